@@ -1,0 +1,103 @@
+"""Folders on whatever file system the cluster shares, reached through Hadoop's client."""
+
+import hashlib
+import json
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach: the session's ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may fall back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillsight-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """Where a job writes: ``output_dir`` if given, else a new folder within the shared one."""
+    return output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+class Folder:
+    """Small bookkeeping files beside a job's data."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._root = self._make_path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._make_path(self._root, name))
+
+    def names(self) -> list[str]:
+        """The names directly within the folder; none if it does not exist."""
+        if not self._files.exists(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._make_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._make_path(self._root, f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._make_path(self._root, name)):
+            raise FileExistsError(f"{self._root.toString()}/{name} was written by another job")
+
+    def fingerprint(self, name: str) -> str:
+        """A digest of the paths, sizes and modification times of all files at or below a name."""
+        found = self._files.listFiles(self._make_path(self._root, name), True)
+        facts = []
+        while found.hasNext():
+            status = found.next()
+            facts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()[:16]
+
+
+class VersionLog:
+    """Numbered JSON records in a folder, of which the latest says what a job's output currently is."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._number = 0
+        self._record: dict = {}
+        self.latest()
+
+    def latest(self) -> dict:
+        """The latest record; empty if there is none."""
+        number = self._number or sum(name.endswith(".json") for name in self._folder.names())
+        while self._folder.has(self._name(number + 1)):
+            number += 1
+        if number != self._number:
+            self._number, self._record = number, json.loads(self._folder.read_text(self._name(number)))
+        return self._record
+
+    def publish(self, record: dict) -> None:
+        """Add the record that follows the last one read. Fails if another job has added it meanwhile."""
+        self._folder.publish_text(self._name(self._number + 1), json.dumps(record))
+        self._number, self._record = self._number + 1, record
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"

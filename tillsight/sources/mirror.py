@@ -1,0 +1,45 @@
+"""A typed table that follows a collection of the document store."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.plans.lineage import cached
+from tillsight.sources.documents import (
+    Collection,
+    accepted_versions,
+    newest_versions,
+    parse_documents,
+    rejected_lines,
+)
+from tillsight.sources.stored import Batch, StoredTable
+
+_ORIGIN_TYPES = {"_id": "string", "source_line_id": "bigint", "source_exported_at": "timestamp_ntz"}
+
+
+class CollectionMirror:
+    """The newest version of each document in ``table``, and every unreadable line in ``quarantine``.
+
+    Each row remembers the export it came from, so an older version that arrives late changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, collection: Collection):
+        self.table = StoredTable(spark, f"{folder}/{collection.table}")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self._collection = collection
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Unless the table exists, fill it with rows that any exported version will override."""
+        if not self.table.exists():
+            no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN_TYPES.items()}
+            self.table.replace(rows.withColumns(no_origin))
+
+    def apply(self, lines: DataFrame, batch: Batch) -> None:
+        """Merge a batch of export lines. Repeating a batch, or any of its lines, has no effect."""
+
+        def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return newest_versions(stored.unionByName(arrived), self._collection)
+
+        with cached(parse_documents(lines, self._collection)) as parsed:
+            self.quarantine.append_unseen(rejected_lines(parsed), ["line_id"], batch)
+            newest = newest_versions(accepted_versions(parsed, self._collection), self._collection)
+            self.table.merge(newest, [self._collection.key], keep_newest, batch)

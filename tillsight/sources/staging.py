@@ -1,0 +1,18 @@
+"""Keeping a result under a name for later queries in the same session."""
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+def stage(rows: DataFrame, name: str, cache: bool = True) -> DataFrame:
+    """Register the rows as a temporary view and return what a query of that name gives.
+
+    With ``cache`` they are computed once, on first use, and spill to disk if memory is short; a block
+    lost with its executor is recomputed. Staging again replaces the view and releases its cache.
+    """
+    spark = rows.sparkSession
+    spark.catalog.dropTempView(name)
+    rows.createTempView(name)
+    if cache:
+        spark.catalog.cacheTable(name, StorageLevel.MEMORY_AND_DISK)
+    return spark.table(name)

@@ -1,0 +1,175 @@
+"""Output tables that change all at once, so a stopped job never leaves a half-written result.
+
+Every write goes to a new folder under ``data/`` and takes effect when a numbered record under
+``versions/`` names it. The same record notes which batch was applied, which makes replays harmless.
+Nothing is overwritten or deleted. A table has one writer at a time.
+"""
+
+import operator
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from tillsight.functions.times import clock_seconds
+from tillsight.plans.joins import filter_by_keys
+from tillsight.plans.lineage import cached
+from tillsight.sources.folders import Folder, VersionLog
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"},
+}
+_RANGES_PER_BATCH = 64
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A delivery of rows. The batches of one feed are applied in rising order of their numbers."""
+
+    feed: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class _Version:
+    schema: dict | None = None
+    paths: list[str] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
+class StoredTable:
+    """A Parquet or JSON-lines table in a folder."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.path = path
+        self._spark = spark
+        self._format = file_format
+        self._versions = VersionLog(spark, f"{path}/versions")
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._current().schema is not None
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether the table already reflects this batch."""
+        return batch.number <= self._current().progress.get(batch.feed, -1)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not disturb the DataFrame returned."""
+        return self._load(self._current().paths)
+
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with any of these rows."""
+        return filter_by_keys(self.read().where(_covering_ranges(rows, key[0])), rows, key, present=True)
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make these rows the whole table, and forget the batches applied before."""
+        self._commit(rows, kept=[], progress={batch.feed: batch.number} if batch else {})
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> DataFrame:
+        """Add, once each, the rows whose key is not stored yet; rows with equal keys must be copies.
+
+        Returns the rows that the latest batch added, also when that batch is replayed, so that a
+        job which stopped after this step can finish the steps that depend on it.
+        """
+        if not self.exists():
+            self._apply(rows.distinct().sortWithinPartitions(*key), [], batch)
+        elif not self.has_applied(batch):
+            with cached(rows.distinct()) as arrived:
+                nearby = self.read().where(_covering_ranges(arrived, key[0]))
+                unseen = filter_by_keys(arrived, nearby, key, present=False)
+                self._apply(unseen.sortWithinPartitions(*key), self._current().paths, batch)
+        return self._load(self._current().paths[-1:])
+
+    def merge(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch,
+    ) -> None:
+        """Fold changes, which are valid table rows, into the table.
+
+        Only files that hold a changed key are rewritten, as ``combine(their rows, changes)``.
+        """
+        if not self.exists():
+            self._apply(changes.sortWithinPartitions(*key), [], batch)
+        elif not self.has_applied(batch):
+            with cached(changes):
+                stored = self.read()
+                nearby = stored.where(_covering_ranges(changes, key[0])).select(*key, "_metadata.file_path")
+                hit = filter_by_keys(nearby, changes, key, present=True).select("file_path").distinct()
+                touched = {_within_table(row.file_path) for row in hit.collect()}
+                kept = {_within_table(path) for path in stored.inputFiles()} - touched
+                combined = combine(self._load(sorted(touched)), changes).select(*stored.columns)
+                # Sorting keeps near keys in the same file; the other columns let a hot key span files.
+                rest = [name for name in stored.columns if name not in key]
+                self._apply(combined.orderBy(*key, *rest), sorted(kept), batch)
+
+    def upsert(self, changes: DataFrame, key: Sequence[str], batch: Batch) -> None:
+        """Put the changes in place of all stored rows with the same keys."""
+
+        def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return filter_by_keys(stored, changed, key, present=False).unionByName(changed)
+
+        self.merge(changes, key, overlay, batch)
+
+    def compact(self, key: Sequence[str]) -> None:
+        """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
+        self._commit(self.read().orderBy(*key), kept=[], progress=self._current().progress)
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
+        used = {path.split("/")[0] for path in self._current().paths}
+        present = Folder(self._spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in present if name not in used]
+
+    def _current(self) -> _Version:
+        return _Version(**self._versions.latest())
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        schema = self._current().schema
+        if schema is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        return reader.schema(StructType.fromJson(schema)).load([f"{self.path}/data/{path}" for path in paths])
+
+    def _apply(self, rows: DataFrame, kept: Sequence[str], batch: Batch) -> None:
+        self._commit(rows, kept, self._current().progress | {batch.feed: batch.number})
+
+    def _commit(self, rows: DataFrame, kept: Sequence[str], progress: dict[str, int]) -> None:
+        folder = uuid.uuid4().hex
+        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        writer.save(f"{self.path}/data/{folder}")
+        self._versions.publish(asdict(_Version(rows.schema.jsonValue(), [*kept, folder], progress)))
+
+
+def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` with these rows and return them as read back."""
+    table = StoredTable(rows.sparkSession, path, file_format)
+    table.replace(rows)
+    return table.read()
+
+
+def _within_table(file_path: str) -> str:
+    return "/".join(file_path.split("/")[-2:])
+
+
+def _covering_ranges(rows: DataFrame, name: str) -> Column:
+    """A filter of a few ranges that hold all the rows' values of an id or time column.
+
+    It reaches the Parquet scan of the stored table, which then skips whatever lies between a batch's
+    recent rows and its stragglers.
+    """
+    column, data_type = F.col(name), rows.schema[name].dataType
+    number = column if isinstance(data_type, NumericType) else clock_seconds(column.cast("timestamp_ntz"))
+    lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+    cell = F.width_bucket(number, F.lit(lowest or 0), F.lit(highest or 0), _RANGES_PER_BATCH)
+    ranges = rows.groupBy(cell).agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
+    tests = (column.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)) for _, low, high in ranges)
+    return reduce(operator.or_, tests, column.isNull())
