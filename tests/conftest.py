@@ -1,8 +1,14 @@
+import itertools
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from tests.awkward_shop import awkward_shop
+from tests.tables import Tables, deliver
 from tillsight.session import build_session
+from tillsight.sources.folders import VersionLog
+from tillsight.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +34,56 @@ def spark(tmp_path_factory):
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def make(spark) -> Tables:
+    return Tables(spark)
+
+
+@pytest.fixture(scope="session")
+def shops(data_root, tmp_path_factory) -> dict[str, str]:
+    """Folders of tables by name: the sample shop, the awkward one, and one whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("shops")
+    for table, rows in awkward_shop().items():
+        deliver(folder / "awkward", table, rows)
+    for table in SCHEMAS:
+        deliver(folder / "empty", table, [])
+    return {"sample": f"{data_root}/sf0.01", "awkward": str(folder / "awkward"), "empty": str(folder / "empty")}
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of a test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def power_cut():
+    """A block that must fail because the power goes off just before, or just after, its nth table commit."""
+
+    @contextmanager
+    def at(commit: int, after: bool = False):
+        commits, publish = itertools.count(1), VersionLog.publish
+
+        def publish_until_cut(log, record):
+            number = next(commits)
+            if number < commit or (number == commit and after):
+                publish(log, record)
+            if number >= commit:
+                raise OSError("power cut")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(VersionLog, "publish", publish_until_cut)
+            yield
+
+    return at

@@ -73,7 +73,8 @@ def approx_top_referers(sessions: DataFrame, min_share: float = 0.001) -> DataFr
             F.count("*").alias("sessions"),
         )
     )
-    merged = lanes.agg(
+    # Grouped, so that no sessions give no row: Spark cannot combine zero sketches.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("sessions").alias("total_sessions"),
     )

@@ -5,10 +5,11 @@ Every write goes to a new folder under ``data/`` and takes effect when a numbere
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import dataclasses
 import operator
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,7 @@ class _Version:
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    last_batch_folder: str | None = None
 
 
 class StoredTable:
@@ -69,7 +71,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows the whole table, and forget the batches applied before."""
-        self._commit(rows, kept=[], progress={batch.feed: batch.number} if batch else {})
+        progress = {batch.feed: batch.number} if batch else {}
+        self._publish(_Version(rows.schema.jsonValue(), [self._write(rows)], progress))
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet; rows with equal keys must be copies.
@@ -84,7 +87,7 @@ class StoredTable:
                 nearby = self.read().where(_covering_ranges(arrived, key[0]))
                 unseen = filter_by_keys(arrived, nearby, key, present=False)
                 self._apply(unseen.sortWithinPartitions(*key), self._current().paths, batch)
-        return self._load(self._current().paths[-1:])
+        return self._load([self._current().last_batch_folder])
 
     def merge(
         self,
@@ -121,11 +124,12 @@ class StoredTable:
 
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
-        self._commit(self.read().orderBy(*key), kept=[], progress=self._current().progress)
+        self._publish(dataclasses.replace(self._current(), paths=[self._write(self.read().orderBy(*key))]))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
-        used = {path.split("/")[0] for path in self._current().paths}
+        version = self._current()
+        used = {version.last_batch_folder, *(path.split("/")[0] for path in version.paths)}
         present = Folder(self._spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
@@ -140,13 +144,18 @@ class StoredTable:
         return reader.schema(StructType.fromJson(schema)).load([f"{self.path}/data/{path}" for path in paths])
 
     def _apply(self, rows: DataFrame, kept: Sequence[str], batch: Batch) -> None:
-        self._commit(rows, kept, self._current().progress | {batch.feed: batch.number})
+        progress = self._current().progress | {batch.feed: batch.number}
+        folder = self._write(rows)
+        self._publish(_Version(rows.schema.jsonValue(), [*kept, folder], progress, folder))
 
-    def _commit(self, rows: DataFrame, kept: Sequence[str], progress: dict[str, int]) -> None:
+    def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.save(f"{self.path}/data/{folder}")
-        self._versions.publish(asdict(_Version(rows.schema.jsonValue(), [*kept, folder], progress)))
+        return folder
+
+    def _publish(self, version: _Version) -> None:
+        self._versions.publish(dataclasses.asdict(version))
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
