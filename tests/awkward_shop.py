@@ -98,7 +98,8 @@ def _items(dice: _Dice, order_ids: list[int]) -> list[dict]:
 def _refunds(dice: _Dice, order_of_item: dict[int, int]) -> list[dict]:
     def refund(id_: int, item: int) -> dict:
         order = order_of_item.get(item if dice.random() < 0.8 else dice.choice(list(order_of_item)), 1000)
-        return {"order_item_refund_id": id_, "order_item_id": item, "order_id": order, "refund_amount_usd": dice.amount()}
+        keys = {"order_item_refund_id": id_, "order_item_id": item, "order_id": order}
+        return keys | {"refund_amount_usd": dice.amount()}
 
     return [refund(id_, dice.parent(list(order_of_item))) for id_ in dice.ids(250)]
 
@@ -115,12 +116,14 @@ def _document(dice: _Dice, row: dict) -> str | None:
     fields = [("_id", f"{dice.getrandbits(32):x}"), *((name, written(value)) for name, value in row.items())]
     fields += dice.sample([("note", 'a "b" \\ é\n'), ('odd " name', {"order_id": 1}), ("", [])], dice.randrange(2))
     text = json.dumps(dict(dice.sample(fields, len(fields) - dice.randrange(2))), ensure_ascii=dice.random() < 0.5)
-    return dice.choice((text,) * 40 + (f" {text}\n", text[:-1], text[:20], text + "}", text + text, f"[{text}]", "", None))
+    broken = (text[:-1], text[:20], text + "}", text + text, f"[{text}]", "", None)
+    return dice.choice((text,) * 40 + (f" {text}\n", *broken))
 
 
 def _export_lines(dice: _Dice, rows: list[dict]) -> list[dict]:
+    nights = [datetime(2015, 1, day) for day in range(1, 10)]
     lines = [
-        {"line_id": id_, "exported_at": datetime(2015, 1, dice.randint(1, 9)), "doc": _document(dice, dice.choice(rows))}
+        {"line_id": id_, "exported_at": dice.choice(nights), "doc": _document(dice, dice.choice(rows))}
         for id_ in dice.ids(600)
     ]
     return lines + dice.choices(lines, k=60)

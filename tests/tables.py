@@ -26,7 +26,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     schema = to_arrow_schema(SCHEMAS[name])
     assert all(set(row) <= set(schema.names) for row in rows)
     complete = [_ALWAYS_FILLED | {schema.names[0]: number} | row for number, row in enumerate(rows, 1)]
-    return pa.table({field.name: [_typed(row.get(field.name), field.type) for row in complete] for field in schema}, schema)
+    columns = {field.name: [_typed(row.get(field.name), field.type) for row in complete] for field in schema}
+    return pa.table(columns, schema)
 
 
 def deliver(data_dir, name: str, rows: list[dict]) -> None:
@@ -51,7 +52,8 @@ class Tables:
 
     def paid_sessions(self, *ids: int) -> DataFrame:
         """Paid search sessions that began during the landing test."""
-        return self.sessions("website_session_id utm_source utm_campaign", *((id_, "gsearch", "nonbrand") for id_ in ids))
+        rows = ((id_, "gsearch", "nonbrand") for id_ in ids)
+        return self.sessions("website_session_id utm_source utm_campaign", *rows)
 
     def views(self, columns: str = "", *rows) -> DataFrame:
         return self._table("website_pageviews", columns, rows)

@@ -57,8 +57,12 @@ def test_a_site_larger_than_the_core_gives_the_same_answers(make):
     views = make.journeys(crawl, *(dice.choices(urls, k=dice.randint(1, 6)) for _ in range(300)))
     orders = make.orders("website_session_id", *range(2, 300, 5))
     chain, pages = DenseChain(views, orders), ["/cart", "/search?q=3", "/archive/18"]
-    assert_same_rows(attribution.page_conversion_probability(views, orders, max_core_states=6), chain.probability_rows())
-    assert_same_rows(attribution.page_removal_effect(views, orders, pages, max_core_states=6), chain.removal_rows(pages))
+    assert_same_rows(
+        attribution.page_conversion_probability(views, orders, max_core_states=6), chain.probability_rows()
+    )
+    assert_same_rows(
+        attribution.page_removal_effect(views, orders, pages, max_core_states=6), chain.removal_rows(pages)
+    )
 
 
 def test_a_page_that_never_leads_to_an_order_is_worth_exactly_nothing(make):
@@ -77,8 +81,8 @@ def test_removal_effects_are_null_without_orders_or_views(make):
 
 def test_walks_that_have_not_ended_are_an_error_and_not_a_wrong_answer(spark):
     states = "abcde"
-    steps = [(source, target, False, 0.24) for source in states for target in states if source != target]
-    steps += [(source, "end", True, 0.04) for source in states]
-    chain = spark.createDataFrame(steps, "source string, target string, final boolean, weight double")
+    steps = [(source, target, 0.24, 0.0) for source in states for target in states if source != target]
+    steps += [(source, None, 0.0, 0.04) for source in states]
+    chain = spark.createDataFrame(steps, "source string, target string, chance double, ended double")
     with pytest.raises(RuntimeError, match="had not ended"):
-        expected_outcomes(chain, ["end"], max_core_states=1, max_sweeps=2)
+        expected_outcomes(chain, ["ended"], max_core_states=1, max_sweeps=2)

@@ -54,7 +54,9 @@ def test_the_latest_export_wins_then_the_highest_line(make):
 
 
 def test_json_lines_files_load_as_a_collection_that_operators_accept(spark, tmp_path):
-    (tmp_path / "orders.json").write_text(f'{{"_id": "a1", {VALID}, "primary_product_id": 4, "price_usd": "9.5"}}\n{{"_id\n')
+    (tmp_path / "orders.json").write_text(
+        f'{{"_id": "a1", {VALID}, "primary_product_id": 4, "price_usd": "9.5"}}\n{{"_id\n'
+    )
     (tmp_path / "products.json").write_text('{"product_id": 4, "product_name": "L\\u00e4mmchen"}\n')
     orders = load_collection(spark, str(tmp_path / "orders.json"), "shop_orders")
     assert_same_rows(orders.select("reject_reason"), [(None,), ("not_object",)])
@@ -63,11 +65,10 @@ def test_json_lines_files_load_as_a_collection_that_operators_accept(spark, tmp_
 
 
 def test_the_profile_tells_missing_from_null_and_text_from_what_it_spells(make):
-    texts = ['{"a": 1, "a": 2}', '{"a": "1"}', '{"a": "{}", "A": {"x": 1, "x": 2}}', '{"a": null, "\\" b": []}', "{}", "{"]
-    assert_same_rows(
-        quality.document_field_profile(notes=make.lines("doc", *texts)).drop("collection"),
-        [("a", "number", 1, 1), ("a", "string", 2, 1), ("a", "null", 1, 1), ("A", "object", 1, 4), ('" b', "array", 1, 4)],
-    )
+    texts = ['{"a": 1, "a": 2}', '{"a": "1"}', '{"a": "{}", "A": {"x": 1, "x": 2}}', '{"a": null, "\\" b": []}']
+    profile = quality.document_field_profile(notes=make.lines("doc", *texts, "{}", "{"))
+    types_of_a = [("a", "number", 1, 1), ("a", "string", 2, 1), ("a", "null", 1, 1)]
+    assert_same_rows(profile.drop("collection"), [*types_of_a, ("A", "object", 1, 4), ('" b', "array", 1, 4)])
 
 
 def test_a_products_orders_run_through_full_chunks_in_order(make):

@@ -70,12 +70,15 @@ def test_the_lift_interval_matches_a_plain_bootstrap(make, size, buyers):
     result = significance.billing_lift_interval(views, orders).first()
     assert result[:3] == (size, size, pytest.approx(treatment.mean() - control.mean()))
     assert lowest <= result.ci_low <= low and high <= result.ci_high <= highest
-    assert significance.billing_lift_interval(views.union(views).repartition(5), orders.repartition(3)).first() == result
+    repeated_views = views.union(views).repartition(5)
+    assert significance.billing_lift_interval(repeated_views, orders.repartition(3)).first() == result
 
 
 def test_resampling_in_many_blocks_has_the_mean_and_spread_of_one_draw(spark):
     values = np.arange(200.0) ** 2
-    histogram = spark.createDataFrame([(True, float(value), 3) for value in values], "treated boolean, revenue double, sessions long")
+    histogram = spark.createDataFrame(
+        [(True, float(value), 3) for value in values], "treated boolean, revenue double, sessions long"
+    )
     means = [row.mean for row in significance.resampled_means(histogram, 4000, seed=1, values_per_block=4).collect()]
     assert np.mean(means) == pytest.approx(values.mean(), rel=0.003)
     assert np.std(means) == pytest.approx(values.std() / 600**0.5, rel=0.05)

@@ -10,14 +10,18 @@ from tillsight.functions.times import clock_micros, created, hour_start, moment,
 
 
 def test_ratios_round_half_up_exactly(spark):
-    fractions = spark.range(-4000, 4000).select(F.col("id").alias("part"), F.explode(F.lit([3, 32, 800])).alias("whole"))
+    fractions = spark.range(-4000, 4000).select(
+        F.col("id").alias("part"), F.explode(F.lit([3, 32, 800])).alias("whole")
+    )
     for part, whole, rate in fractions.withColumn("rate", ratio("part", "whole")).collect():
         assert rate == (Decimal(part) / whole).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
 
 def test_ratios_stay_exact_for_huge_counts_and_are_null_for_none(spark):
     just_below_a_tie = ratio(F.lit(712_499_999_999), F.lit(10**13))
-    row = spark.range(1).select(just_below_a_tie, ratio(F.lit(1), F.lit(0)), money_per(F.lit(Decimal("0.01")), F.lit(32)))
+    row = spark.range(1).select(
+        just_below_a_tie, ratio(F.lit(1), F.lit(0)), money_per(F.lit(Decimal("0.01")), F.lit(32))
+    )
     assert tuple(row.first()) == (Decimal("0.0712"), None, Decimal("0.000313"))
 
 

@@ -131,7 +131,8 @@ def test_clustered_tables_keep_their_rows_and_join_without_a_shuffle(spark, shop
 def test_files_clustered_by_time_do_not_overlap(spark, shops, tmp_path):
     views = Shop(spark, shops["awkward"]).views
     clustered = layout.cluster_by_range(views, "created_at", str(tmp_path), files=6)
-    spans = sorted(row[1:] for row in clustered.groupBy("_metadata.file_name").agg(F.min("created_at"), F.max("created_at")).collect())
+    files = clustered.groupBy("_metadata.file_name").agg(F.min("created_at"), F.max("created_at"))
+    spans = sorted(row[1:] for row in files.collect())
     assert len(spans) == 6 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
     assert_same_rows(clustered, views)
 
@@ -188,6 +189,8 @@ def test_the_command_line_lists_runs_and_shows(spark, shops, tmp_path, capsys):
     assert cli.main(["show", str(tmp_path / "sources")]) == 0
     assert capsys.readouterr().out.count("newsletter") == 2
     assert cli.main(["run", "load_shop_tables", shops["awkward"], str(tmp_path / "tables")]) == 0
-    assert_same_rows(stored(spark, tmp_path / "tables" / "order_items"), load_table(spark, shops["awkward"], "order_items"))
+    assert_same_rows(
+        stored(spark, tmp_path / "tables" / "order_items"), load_table(spark, shops["awkward"], "order_items")
+    )
     assert cli.main(["show", str(tmp_path / "nowhere")]) == 1
     assert "no finished table" in capsys.readouterr().err

@@ -19,7 +19,8 @@ SESSION_LABELS = """
     FROM website_sessions AS visit LEFT JOIN shop_orders USING (website_session_id) GROUP BY ALL
 """
 ITEM_LABELS = """
-    SELECT order_item_id AS id, created_at, [product_id]::VARCHAR AS kind, (count(order_item_refund_id) > 0)::INT AS label
+    SELECT order_item_id AS id, created_at, [product_id]::VARCHAR AS kind,
+        (count(order_item_refund_id) > 0)::INT AS label
     FROM order_items LEFT JOIN order_item_refunds USING (order_item_id) GROUP BY ALL
 """
 PURCHASES = f"""
@@ -39,8 +40,8 @@ def frame(rows) -> pd.DataFrame:
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def log_loss(labels: pd.Series, chances) -> float:
@@ -74,17 +75,21 @@ def test_orders_of_scored_sessions_do_not_leak_into_the_model(spark, shops):
 
 @pytest.mark.parametrize("earlier_sales", [0, 3])
 def test_odd_items_get_a_probability_even_with_nothing_to_learn_from(make, earlier_sales):
-    rows = [("2013-01-01", 1, 5)] * earlier_sales + [("2015-01-01", None, None), ("2015-01-01", 77, 0), ("2015-01-01", 1, -4)]
+    rows = [("2013-01-01", 1, 5)] * earlier_sales
+    rows += [("2015-01-01", None, None), ("2015-01-01", 77, 0), ("2015-01-01", 1, -4)]
     items = make.items("created_at product_id price_usd", *rows)
     scored = propensity.refund_risk_model(items, make.orders(), make.refunds()).collect()
     assert len(scored) == 3 and all(0 < row.probability < 1 and row.refunded == 0 for row in scored)
 
 
 def test_uplift_finds_whom_the_new_page_helps_and_whom_it_hurts(make):
-    buyers_in_ten = {("desktop", "/home"): 2, ("desktop", "/lander-1"): 5, ("mobile", "/home"): 4, ("mobile", "/lander-1"): 1}
+    buyers_in_ten = {("desktop", "/home"): 2, ("desktop", "/lander-1"): 5}
+    buyers_in_ten |= {("mobile", "/home"): 4, ("mobile", "/lander-1"): 1}
     trial = [(*cell, number % 10 < buyers) for cell, buyers in buyers_in_ten.items() for number in range(1000)]
     starts = [("2012-07-01", device) for device, _, _ in trial] + [("2012-09-02", "desktop"), ("2012-09-02", "mobile")]
-    sessions = make.sessions("created_at device_type utm_source utm_campaign", *((*start, "gsearch", "nonbrand") for start in starts))
+    sessions = make.sessions(
+        "created_at device_type utm_source utm_campaign", *((*start, "gsearch", "nonbrand") for start in starts)
+    )
     views = make.journeys(*([page] for _, page, _ in trial))
     orders = make.orders("website_session_id", *(session for session, (_, _, bought) in enumerate(trial, 1) if bought))
     scored = propensity.lander_uplift_model(sessions, views, orders).collect()
@@ -118,13 +123,17 @@ def test_equal_customers_share_a_segment_however_few_there_are(make):
 
 def test_recommendations_hit_more_later_purchases_than_the_best_sellers(spark, large):
     purchases = run_sql(large, PURCHASES).df()
-    owned, bought_later = (purchases[purchases.known == known].groupby("user_id").product_id.agg(set) for known in (True, False))
+    owned, bought_later = (
+        purchases[purchases.known == known].groupby("user_id").product_id.agg(set) for known in (True, False)
+    )
     best_sellers = purchases[purchases.known].product_id.value_counts().index
     offered = frame(queries.product_recommendations(spark, large)).groupby("user_id").product_id.agg(set)
     assert offered.index.equals(owned.index) and all(len(offer - owned[user]) == 3 for user, offer in offered.items())
     returning = owned.index.intersection(bought_later.index)
     baseline = {user: set([id_ for id_ in best_sellers if id_ not in owned[user]][:3]) for user in returning}
-    hits, baseline_hits = (sum(bool(offers[user] & bought_later[user]) for user in returning) for offers in (offered, baseline))
+    hits, baseline_hits = (
+        sum(bool(offers[user] & bought_later[user]) for user in returning) for offers in (offered, baseline)
+    )
     assert len(returning) > 400 and hits > baseline_hits
 
 
@@ -153,7 +162,9 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_held_out_days(make):
     days = [datetime(2014, 1, 6) + timedelta(days=number) for number in range(42)]
     steady = [(day, None) for day in days[:35] for _ in range(day.weekday() + 1)]
     held_out = [(days[-1], None)] * 500 + [(days[-1], "newsletter")]
-    result = forecast.daily_sessions_forecast(make.sessions("created_at utm_source", *steady, *held_out), horizon_days=7)
+    result = forecast.daily_sessions_forecast(
+        make.sessions("created_at utm_source", *steady, *held_out), horizon_days=7
+    )
     expected = [("direct_type_in", day.date(), 500 * (day == days[-1]), day.weekday() + 1.0) for day in days[35:]]
     assert_same_rows(result, expected)
 

@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows
 from tillsight.catalog import all_queries, writes_tables
 from tillsight.operators import queries
 from tillsight.plans import joins
+from tillsight.plans.pruning import covering_ranges
 from tillsight.plans.series import fill_gaps
 from tillsight.plans.slices import SLICE, with_next, with_slices, with_total_before
 
@@ -53,7 +54,8 @@ def test_totals_before_equal_a_plain_running_sum(spark, keyed_rows):
 def test_neither_a_hot_key_nor_a_hot_row_makes_a_large_slice(spark):
     third = F.col("id") % 3
     rows = spark.range(90_000).select(
-        F.when(third == 2, F.col("id")).otherwise(third).alias("key"), F.when(third == 1, 5).otherwise(F.col("id")).alias("place")
+        F.when(third == 2, F.col("id")).otherwise(third).alias("key"),
+        F.when(third == 1, 5).otherwise(F.col("id")).alias("place"),
     )
     largest = with_slices(rows, "key", "place").groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 90_000 / 12
@@ -81,6 +83,13 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_covering_ranges_hold_every_value_and_leave_out_the_widest_gaps(spark):
+    ids = [*range(0, 50_000, 1000), *range(900_000, 901_000)]
+    covered = spark.range(1_000_000).where(covering_ranges(spark.createDataFrame(zip(ids), "id long"), "id"))
+    kept = {row.id for row in covered.collect()}
+    assert kept >= set(ids) and len(kept) < 25_000
+
+
 def test_gaps_are_filled_with_zeros_up_to_the_last_step(spark):
     totals = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), ("b", 4, 5)], "key string, step int, amount int")
     expected = [("a", 1, 10), ("a", 2, 0), ("a", 3, 30), ("a", 4, 0), ("b", 4, 5)]

@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tillsight.definitions import Discount
-from tillsight.operators import cross_sell, customers, refunds, sales
+from tillsight.operators import cross_sell, customers, queries, refunds, sales
+from tillsight.sources.staging import stage
 
 
 def test_an_unsold_product_has_null_revenue_and_totals_include_unlisted_products(make):
@@ -26,7 +27,9 @@ def test_the_discount_starts_strictly_above_its_threshold_and_is_never_rounded(m
 
 
 def test_trailing_revenue_counts_dates_and_not_selling_days(make):
-    items = make.items("product_id created_at price_usd", (1, "2013-01-01", 10), (1, "2013-01-03", 5), (2, "2013-01-04", None))
+    items = make.items(
+        "product_id created_at price_usd", (1, "2013-01-01", 10), (1, "2013-01-03", 5), (2, "2013-01-04", None)
+    )
     assert_same_rows(
         sales.daily_sales_trend(items, trailing_days=(2,)),
         [
@@ -66,6 +69,13 @@ def test_an_order_with_two_add_ons_counts_twice_unless_orders_are_distinct(make)
     )
 
 
+def test_the_matrix_counts_the_rows_of_the_staged_pairs(spark, shops):
+    stage(queries.cross_sell_pairs(spark, shops["awkward"]), "staged_pairs")
+    statement = "SELECT primary_product_id, count(*), count_if(cross_sell_product_id = 1) FROM staged_pairs GROUP BY 1"
+    matrix = queries.cross_sell_matrix(spark, shops["awkward"])
+    assert_same_rows(matrix.select("primary_product_id", "total_orders", "_xsold_p1"), spark.sql(statement))
+
+
 def test_product_sets_exactly_at_the_threshold_are_kept_and_a_huge_basket_is_harmless(make):
     baskets = [[1, 2, 3]] * 6 + [[4, 5]] * 5 + [[1, 1, None]] * 88 + [list(range(1, 500))] + [[None]] * 9
     items = make.items("order_id product_id", *((order, id_) for order, basket in enumerate(baskets) for id_ in basket))

@@ -104,7 +104,7 @@ def test_appending_skips_rows_seen_before_and_a_replay_returns_the_same_rows(tab
 def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table, pairs):
     table.replace(spark.range(0, 400, numPartitions=4).withColumn("value", F.lit("old")))
     files_before = set(table.read().inputFiles())
-    changes = [(0, "new"), (399, "new"), (1000, "new"), (None, "new")]
+    changes = [(0, "new"), (399, "new"), (1000, "new"), (-(2**63), "new"), (None, "new")]
     table.upsert(pairs(*changes), ["id"], Batch("feed"))
     assert len(files_before & set(table.read().inputFiles())) == 2
     table.upsert(pairs((None, "new")), ["id"], Batch("feed", 1))

@@ -49,7 +49,9 @@ def test_a_backlog_is_worked_off_in_batches_and_a_late_view_joins_two_visits(spa
 
     def visits_after(*deliveries: list[tuple[int, int]]):
         for views in deliveries:
-            rows = [{"website_pageview_id": id_, "website_session_id": 1, "created_at": at(minute)} for id_, minute in views]
+            rows = [
+                {"website_pageview_id": id_, "website_session_id": 1, "created_at": at(minute)} for id_, minute in views
+            ]
             deliver(tmp_path / "in", "website_pageviews", rows)
         return pageviews.stream_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 

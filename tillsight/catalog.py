@@ -13,14 +13,15 @@ from tillsight.streaming import pageviews, sales, sessions
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (reports, models, report_suite, load, layout, order_upsert, monthly_trend, publish, pageviews, sessions, sales)
+_JOBS = (report_suite, load, layout, order_upsert, monthly_trend, publish)
+_STREAMS = (pageviews, sessions, sales)
 
 
 def all_queries() -> dict[str, Query]:
     """Every report, model and job that runs on a session and a folder of tables."""
     return {
         name: function
-        for module in _MODULES
+        for module in (reports, models, *_JOBS, *_STREAMS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

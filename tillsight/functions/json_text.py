@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -61,29 +61,35 @@ def typed_field(parsed: Column, field: StructField) -> Column:
     return text.try_cast(field.dataType)
 
 
-def parse_any_object(text: Column) -> Column:
-    """Parse a document whose fields are unknown, for ``is_object`` and ``field_types``.
+def top_level_fields(documents: DataFrame, text: str) -> DataFrame:
+    """Replace a text column by a row per distinct field of its object, with ``field_name`` and ``json_type``.
 
-    A space is put after every quote. That changes no syntax, but makes each string start with a
-    space, which tells ``"1"`` from ``1`` once both are read as text.
+    Each object also gives one row in which both are null, by which objects can be counted in the same
+    pass. A text that is not one complete JSON object gives no rows.
     """
-    return _whole_object(F.replace(text, F.lit('"'), F.lit('" ')), MapType(StringType(), StringType()))
-
-
-def field_types(parsed: Column) -> Column:
-    """An array with the ``field_name`` and ``json_type`` of each distinct top-level field."""
-
-    def describe(spaced_name: Column) -> Column:
-        first = F.left(parsed["body"][spaced_name], F.lit(1))
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == " ", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
+    # A space after every quote changes no syntax, but makes each string start with a space, which
+    # tells "1" from 1 once both are read as text.
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    parsed = F.col("parsed")
+    names = F.map_keys(parsed["body"])
+    name, first = F.col("field.key"), F.substring("field.value", 1, 1)
+    json_type = (
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    return (
+        documents.withColumn("parsed", _whole_object(spaced, MapType(StringType(), StringType())))
+        .where(is_object(parsed))
+        .withColumn("names_if_repeated", F.when(F.size(F.array_distinct(names)) < F.size(names), names))
+        .select("*", F.posexplode(F.array_prepend(F.map_entries(parsed["body"]), None)).alias("place", "field"))
+        .where(F.coalesce(F.array_position("names_if_repeated", name) == F.col("place"), F.lit(True)))
+        .select(
+            *documents.drop(text).columns,
+            F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"')).alias("field_name"),
+            F.when(name.isNotNull(), json_type).alias("json_type"),
         )
-        name = F.replace(F.substr(spaced_name, F.lit(2)), F.lit('" '), F.lit('"'))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
-    return F.transform(F.array_distinct(F.map_keys(parsed["body"])), describe)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.jobs.batching import side_by_side
-from tillsight.plans.lineage import cached
+from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import ORDERS, parse_documents, rejected_lines
 from tillsight.sources.folders import job_folder
 from tillsight.sources.schemas import SHOP_TABLES
@@ -50,10 +50,9 @@ def load_order_documents(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = job_folder(spark, "order-documents", output_dir)
     lines = load_table(spark, data_dir, "order_documents").distinct()
-    with cached(parse_documents(lines, ORDERS)) as parsed:
-        typed = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "doc")
-        accepted = store(typed, f"{folder}/accepted")
-        quarantined = store(rejected_lines(parsed), f"{folder}/quarantine")
+    parsed = materialize(parse_documents(lines, ORDERS))
+    accepted = store(parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "doc"), f"{folder}/accepted")
+    quarantined = store(rejected_lines(parsed), f"{folder}/quarantine")
     return accepted.unionByName(quarantined, allowMissingColumns=True).select(
         "line_id", "reject_reason", "_id", *ORDERS.columns
     )

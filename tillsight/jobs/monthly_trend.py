@@ -1,6 +1,8 @@
 """Keeping the monthly trend current as sessions and orders arrive, in any order and however late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import flag, money_sum
@@ -19,28 +21,31 @@ def _monthly_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _additions(new_events: DataFrame, known_events: DataFrame) -> DataFrame:
-    """What new events add to each month, given all events known of their sessions, the new ones included.
+def _additions(new_events: DataFrame, earlier_events: DataFrame) -> DataFrame:
+    """What each session with new events adds to its month, given its earlier events.
 
     A new session brings all its orders, also those that were waiting for it. A session known before
     brings only its new orders. Orders of a session still unknown keep waiting.
     """
     is_new, is_start = F.col("is_new"), F.col("order_id").isNull()
-    marked = new_events.withColumn("is_new", F.lit(True)).unionByName(known_events.withColumn("is_new", F.lit(False)))
-    order_totals = {
-        name: F.struct(
-            F.count_if(chosen & ~is_start).alias("orders"), F.sum(F.when(chosen, F.col("price_usd"))).alias("revenue")
-        )
-        for name, chosen in (("new", is_new), ("all", ~is_new))
-    }
     session_is_new = F.bool_or(is_new & is_start)
-    per_session = marked.groupBy(SESSION_ID).agg(
-        F.max(F.when(is_start, F.col("created_at"))).alias("started_at"),
-        flag(session_is_new).alias("sessions"),
-        F.when(session_is_new, order_totals["all"]).otherwise(order_totals["new"]).alias("brought"),
+
+    def brought(total: Callable[[Column], Column], name: str) -> Column:
+        return F.when(session_is_new, total(F.col(name))).otherwise(total(F.when(is_new, F.col(name))))
+
+    return (
+        new_events.withColumn("is_new", F.lit(True))
+        .unionByName(earlier_events.withColumn("is_new", F.lit(False)))
+        .groupBy(SESSION_ID)
+        .agg(
+            F.max(F.when(is_start, F.col("created_at"))).alias("started_at"),
+            flag(session_is_new).alias("sessions"),
+            brought(F.count, "order_id").alias("orders"),
+            brought(F.sum, "price_usd").alias("revenue"),
+        )
+        .where(F.col("started_at").isNotNull())
+        .select(*period_keys(time="started_at"), "sessions", "orders", "revenue")
     )
-    started = per_session.where(F.col("started_at").isNotNull())
-    return _monthly_totals(started.select(*period_keys(time="started_at"), "sessions", "brought.*"))
 
 
 class MonthlyTrend:
@@ -54,9 +59,10 @@ class MonthlyTrend:
         """Add a batch to the months that it affects. Repeating a batch, or any of its rows, has no effect."""
         if self.months.has_applied(batch):
             return
-        new_events = self.events.append_unseen(session_events(sessions, orders), [SESSION_ID, "order_id"], batch)
-        additions = _additions(new_events, self.events.matching(new_events, [SESSION_ID]))
-        self.months.merge(additions, ["year", "month"], lambda old, new: _monthly_totals(old.union(new)), batch)
+        arrived = session_events(sessions, orders).drop("utm_source")
+        new_events = self.events.append_unseen(arrived, [SESSION_ID, "order_id"], batch)
+        additions = _additions(new_events, self.events.earlier_rows([SESSION_ID]))
+        self.months.merge(additions, ["year", "month"], _monthly_totals, batch)
 
 
 def refresh_monthly_trend(

@@ -1,16 +1,16 @@
-"""What each page contributes to orders, judged by a walker who moves between pages as visitors do.
+"""What each page contributes to orders, as seen by a walker who moves between pages as visitors do.
 
-The walker takes each observed move out of a page with equal chance. A session's last view moves to
-``bought`` if the session has an order, and to ``left`` otherwise.
+The walker takes each observed move out of a page with equal chance. A session's last view ends the walk
+in ``bought`` if the session has an order, and in ``left`` otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.definitions import FUNNEL_PAGES
-from tillsight.functions.arithmetic import or_zero
+from tillsight.functions.arithmetic import flag, or_zero
 from tillsight.models.markov import MAX_CORE_STATES, expected_outcomes
 from tillsight.operators.navigation import page_moves
 from tillsight.operators.sessions import orders_per_session
@@ -18,34 +18,48 @@ from tillsight.plans.joins import join_summary
 from tillsight.plans.lineage import materialize
 from tillsight.sources.schemas import SESSION_ID, URL
 
-BOUGHT, LEFT = "bought", "left"
-
 
 def _move_counts(views: DataFrame, orders: DataFrame) -> DataFrame:
-    """How often each move was made. Only a session's last view is matched with the orders."""
-    is_last = F.col("to_url").isNull()
-    moves = page_moves(views).groupBy("from_url", "to_url", F.when(is_last, F.col(SESSION_ID)).alias(SESSION_ID)).count()
-    ending = F.when(F.col("orders").isNotNull(), BOUGHT).otherwise(LEFT)
+    """How often each move was made. Moves without a target end a session; ``sales`` counts those with an order.
+
+    Only a session's last view keeps its session id and is matched with the orders.
+    """
+    ending_session = F.when(F.col("to_url").isNull(), F.col(SESSION_ID)).alias(SESSION_ID)
+    moves = page_moves(views).groupBy("from_url", "to_url", ending_session).count()
     return materialize(
         join_summary(moves, orders_per_session(orders), SESSION_ID, "left")
-        .groupBy(F.col("from_url").alias("source"), F.coalesce("to_url", ending).alias("target"), is_last.alias("final"))
-        .agg(F.sum("count").alias("moves"))
+        .groupBy(F.col("from_url").alias("source"), F.col("to_url").alias("target"))
+        .agg(F.sum("count").alias("moves"), F.count("orders").alias("sales"))
     )
 
 
-def _pageviews(move_counts: DataFrame) -> DataFrame:
-    return move_counts.groupBy("source").agg(F.sum("moves").alias("pageviews"))
+def _pages(move_counts: DataFrame) -> DataFrame:
+    """Each page's views, the sessions that end there, and how many of those have an order."""
+    return move_counts.groupBy("source").agg(
+        F.sum("moves").alias("pageviews"),
+        or_zero(F.sum(F.when(F.col("target").isNull(), F.col("moves")))).alias("exits"),
+        F.sum("sales").alias("sales"),
+    )
 
 
-def _steps(move_counts: DataFrame) -> DataFrame:
-    return join_summary(move_counts, _pageviews(move_counts), "source").select(
-        "source", "target", "final", (F.col("moves") / F.col("pageviews")).alias("weight")
+def _walk(move_counts: DataFrame, counters: Mapping[str, str], max_core_states: int) -> DataFrame:
+    """From each page, the chance of ``bought`` and ``left`` and, in the named columns, the visits to some pages."""
+    pages = _pages(move_counts)
+    links = join_summary(move_counts, pages.select("source", "pageviews"), "source").where(F.col("target").isNotNull())
+    outcomes = {
+        "bought": F.col("sales") / F.col("pageviews"),
+        "left": (F.col("exits") - F.col("sales")) / F.col("pageviews"),
+        **{name: flag(F.col("source") == page).cast("double") for page, name in counters.items()},
+    }
+    steps = links.select("source", "target", (F.col("moves") / F.col("pageviews")).alias("chance")).unionByName(
+        pages.withColumns(outcomes).select("source", *outcomes), allowMissingColumns=True
     )
+    return expected_outcomes(steps.fillna(0.0), ["bought", "left"], max_core_states)
 
 
 def _chance(value: Column) -> Column:
-    """A computed chance, kept from exceeding 1 by rounding error."""
-    return F.when(value > 1, 1.0).otherwise(value)
+    """A computed chance, kept from leaving its range by rounding error."""
+    return F.when(value > 1, 1.0).when(value < 0, 0.0).otherwise(value)
 
 
 def page_conversion_probability(
@@ -53,19 +67,17 @@ def page_conversion_probability(
 ) -> DataFrame:
     """Every page's views, and the chance that a walker who starts there ends up buying."""
     move_counts = _move_counts(views, orders)
-    buying = expected_outcomes(_steps(move_counts), [BOUGHT, LEFT], max_core_states).where(F.col("outcome") == BOUGHT)
     return (
-        _pageviews(move_counts)
-        .join(buying, F.col("source") == F.col("state"), "left")
-        .select(F.col("source").alias(URL), "pageviews", _chance(or_zero("expected")).alias("conversion_probability"))
+        _pages(move_counts)
+        .join(_walk(move_counts, {}, max_core_states), "source")
+        .select(F.col("source").alias(URL), "pageviews", _chance(F.col("bought")).alias("conversion_probability"))
     )
 
 
 def _first_pages(move_counts: DataFrame) -> DataFrame:
     """The sessions that start on each page: its views less the moves into it, with no second pass over the log."""
-    departures = move_counts.select(F.col("source").alias("state"), "moves")
-    arrivals = move_counts.where(~F.col("final")).select("target", -F.col("moves"))
-    return departures.union(arrivals).groupBy("state").agg(F.sum("moves").alias("starts"))
+    arrivals = move_counts.select("target", -F.col("moves"))
+    return move_counts.select("source", "moves").union(arrivals).groupBy("source").agg(F.sum("moves").alias("starts"))
 
 
 def page_removal_effect(
@@ -73,35 +85,24 @@ def page_removal_effect(
 ) -> DataFrame:
     """The share of conversions that pass through each listed page, and so would be lost without it.
 
-    One solution serves all pages. Each visit to a listed page earns an outcome of its own; the chance of
-    ever reaching the page is the visits expected from the start over those expected from the page itself.
+    One solution serves all pages: the chance of ever reaching a page is the number of visits to it
+    expected from the start, divided by the number expected from the page itself.
     """
     move_counts = _move_counts(views, orders)
-    visit_prefix = "visit "
-    counters = (
-        move_counts.where(F.col("source").isin(*pages))
-        .select("source", F.concat(F.lit(visit_prefix), "source"), F.lit(True), F.lit(1.0))
-        .distinct()
-    )
-    outcomes = expected_outcomes(_steps(move_counts).union(counters), [BOUGHT, LEFT], max_core_states)
-
-    def from_all_starts(*names: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("outcome").isin(*names), F.col("starts") * F.col("expected"))))
+    counters = {page: f"visits_{number}" for number, page in enumerate(pages)}
 
-    def from_page(page: str, name: str) -> Column:
-        return F.max(F.when((F.col("state") == page) & (F.col("outcome") == name), F.col("expected")))
+    def from_start(outcome: str) -> Column:
+        return F.try_divide(F.sum(F.col("starts") * F.col(outcome)), F.sum("starts"))
 
-    def credit(page: str) -> Column:
-        reaching = from_all_starts(visit_prefix + page) / from_page(page, visit_prefix + page)
-        buying_via_page = or_zero(reaching * from_page(page, BOUGHT))
-        return F.struct(
-            F.lit(page).alias(URL),
-            _chance(F.try_divide(from_all_starts(BOUGHT), from_all_starts(BOUGHT, LEFT))).alias("base_conversion"),
-            _chance(F.try_divide(buying_via_page, from_all_starts(BOUGHT))).alias("removal_effect"),
-        )
+    def buying_via(page: str) -> Column:
+        sales_per_visit = F.max(F.when(F.col("source") == page, F.try_divide("bought", counters[page])))
+        return or_zero(from_start(counters[page]) * sales_per_visit)
 
+    via_each_page = F.map_from_arrays(F.lit(list(pages)), F.array(*map(buying_via, pages)))
     return (
-        outcomes.join(_first_pages(move_counts), "state")
-        .agg(F.array(*map(credit, pages)).alias("credits"))
-        .select(F.inline("credits"))
+        _walk(move_counts, counters, max_core_states)
+        .join(_first_pages(move_counts), "source")
+        .agg(via_each_page.alias("via"), _chance(from_start("bought")).alias("base_conversion"))
+        .select(F.explode("via").alias(URL, "via_page"), "base_conversion")
+        .select(URL, "base_conversion", _chance(F.try_divide("via_page", "base_conversion")).alias("removal_effect"))
     )

@@ -16,7 +16,8 @@ _SHOP_PROFILE_WEIGHT = 2000
 
 def _weekday_forecasts(history: DataFrame) -> DataFrame:
     """The sessions to expect per channel and weekday, from daily counts that lie ``days_back`` of 0 or more."""
-    days_known = history.agg(F.max("days_back") + 1).scalar()
+    weeks_known = history.agg((F.max("days_back") + 1) / 7).scalar()
+    level_weeks = F.greatest(F.least(weeks_known, F.lit(_LEVEL_WEEKS)), F.lit(1))
 
     def in_last(weeks: int) -> Column:
         return or_zero(F.sum(F.when(F.col("days_back") < 7 * weeks, F.col("sessions"))))
@@ -24,7 +25,7 @@ def _weekday_forecasts(history: DataFrame) -> DataFrame:
     # These windows see one row per channel and weekday.
     of_channel, of_weekday = Window.partitionBy("channel"), Window.partitionBy("weekday")
     shop_share = F.try_divide("shop_sessions", F.sum("shop_sessions").over(of_channel))
-    weekly_level = F.sum("recent").over(of_channel) * 7 / F.greatest(F.least(days_known, F.lit(7 * _LEVEL_WEEKS)), F.lit(7))
+    weekly_level = F.sum("recent").over(of_channel) / level_weeks
     return (
         history.groupBy("channel", F.weekday("date").alias("weekday"))
         .agg(in_last(_LEVEL_WEEKS).alias("recent"), in_last(_PROFILE_WEEKS).alias("own_sessions"))

@@ -1,11 +1,12 @@
 """Expected outcomes of a random walk over any number of states, with no limit on its length.
 
-A chain is a DataFrame of steps: ``source``, ``target``, ``final`` and ``weight``. A step leads to the state
-``target`` with chance ``weight`` or, if it is final, earns that much of the outcome named by ``target``.
+A chain is a DataFrame of steps with the columns ``source``, ``target``, ``chance`` and one per outcome.
+A step with a target leads there with its chance, and has 0 for every outcome. A step without one has
+chance 0 and holds what each visit to its source earns of every outcome.
 
 A site's pages form a small, densely linked core and a long tail. So thinly linked states are first
-bypassed, which is exact. A core of bounded size is then solved as one linear system, and whatever tail
-remains is swept with joins until the share of walks still unaccounted for is negligible.
+bypassed with joins, which is exact. A core of bounded size is then solved as one linear system, and
+whatever tail remains is swept with joins until the share of walks still unaccounted for is negligible.
 """
 
 from collections.abc import Sequence
@@ -30,131 +31,127 @@ def expected_outcomes(
     tolerance: float = 1e-10,
     max_sweeps: int = 1000,
 ) -> DataFrame:
-    """For each ``state`` and each ``outcome`` reachable from it, the ``expected`` amount that a walk earns.
+    """Each state, as ``source``, with the expected amount of every outcome that a walk from there earns.
 
     Every walk must end in one of the outcomes ``endings``, whose amounts are therefore chances that add
     up to 1. Their shortfall bounds the error; if it stays above ``tolerance``, this raises an error.
     """
     steps = materialize(steps)
+    states = _states(steps)
     bypassed = []
-    while True:
-        states = materialize(_states(steps))
-        state_count = states.count()
-        if state_count <= max_core_states:
-            break
-        thin = materialize(_thin_unlinked_states(steps, states, seed=len(bypassed)))
+    while states.count() > max_core_states:
+        thin = _thin_unlinked_states(steps, states, seed=len(bypassed))
         if thin.count() <= max_core_states // 100:
+            values = _sweep(steps, states, endings, max_core_states, tolerance, max_sweeps)
             break
         bypassed.append(_steps_leaving(steps, thin))
         steps = materialize(_substitute(steps.join(thin, "source", "left_anti"), bypassed[-1]))
-
-    if state_count <= max_core_states:
-        values = _Core(steps.where(~F.col("final")), states).values(steps.where("final"))
+        states = _states(steps)
     else:
-        values = _sweep(steps, states, endings, max_core_states, tolerance, max_sweeps)
+        values = _Core(states, _links(steps)).values(_earnings(steps))
     for leaving in reversed(bypassed):
         values = materialize(values.unionByName(_substitute(leaving, values)))
-    return values.select(F.col("source").alias("state"), F.col("target").alias("outcome"), F.col("weight").alias("expected"))
+    return values.drop("target", "chance")
+
+
+def _amounts(steps: DataFrame) -> list[str]:
+    return [name for name in steps.columns if name not in ("source", "target")]
+
+
+def _links(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("target").isNotNull())
+
+
+def _earnings(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("target").isNull())
 
 
 def _is_loop() -> Column:
-    return ~F.col("final") & (F.col("source") == F.col("target"))
+    return F.col("source").eqNullSafe(F.col("target"))
 
 
-def _is_link() -> Column:
-    return ~F.col("final") & (F.col("source") != F.col("target"))
+def _as_targets(states: DataFrame) -> DataFrame:
+    return states.select(F.col("source").alias("target"))
 
 
 def _states(steps: DataFrame) -> DataFrame:
     """Each state, as ``source``, with its numbers of links in and out and its chance to ``stay``."""
-    outgoing = steps.select("source", _is_link().alias("is_out"), F.when(_is_loop(), F.col("weight")).alias("stay"))
-    incoming = steps.where(_is_link()).select(F.col("target").alias("source"), F.lit(True).alias("is_in"))
-    return (
+    moves_on = F.col("source") != F.col("target")
+    outgoing = steps.select("source", moves_on.alias("is_out"), F.when(_is_loop(), F.col("chance")).alias("stay"))
+    incoming = steps.where(moves_on).select(F.col("target").alias("source"), F.lit(True).alias("is_in"))
+    return materialize(
         outgoing.unionByName(incoming, allowMissingColumns=True)
         .groupBy("source")
         .agg(F.count_if("is_in").alias("ins"), F.count_if("is_out").alias("outs"), or_zero(F.sum("stay")).alias("stay"))
     )
 
 
-def _into(steps: DataFrame, states: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of steps with the states that they lead to."""
-    leads_there = ~F.col("final") & (F.col("target") == F.col("state"))
-    return steps.join(states.select(F.col("source").alias("state")), leads_there, how)
-
-
 def _thin_unlinked_states(steps: DataFrame, states: DataFrame, seed: int) -> DataFrame:
     """States whose bypass adds no links, no two of them neighbours, so that all can go at once.
 
     Neighbours draw lots, which takes about a third out of a crawler's long chain of pages each time.
     """
+
+    def lot(state: str) -> Column:
+        return F.struct(F.xxhash64(state, F.lit(seed)).alias("lot"), F.col(state).alias("state"))
+
     thin = states.where((F.least("ins", "outs") <= 1) | (F.greatest("ins", "outs") <= 2))
-    lots = [F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("state")) for end in ("source", "target")]
-    rivals = _into(steps.where(_is_link()).join(thin, "source", "left_semi"), thin, "left_semi")
-    return thin.join(rivals.select(F.greatest(*lots)["state"].alias("source")), "source", "left_anti")
+    rivals = steps.where(~_is_loop()).join(thin, "source", "left_semi").join(_as_targets(thin), "target", "left_semi")
+    losers = rivals.select(F.greatest(lot("source"), lot("target"))["state"].alias("source"))
+    return materialize(thin.join(losers, "source", "left_anti"))
 
 
 def _steps_leaving(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """The steps out of these states, with any number of stays folded into their weights."""
-    return (
-        steps.where(~_is_loop())
-        .join(states, "source")
-        .select("source", "target", "final", (F.col("weight") / (1 - F.col("stay"))).alias("weight"))
-    )
+    """The steps out of these states, with any number of stays folded into their amounts."""
+    amounts = ((F.col(name) / (1 - F.col("stay"))).alias(name) for name in _amounts(steps))
+    return steps.where(~_is_loop()).join(states, "source").select("source", "target", *amounts)
 
 
 def _substitute(steps: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each step into a source of ``onward`` by the steps onward from there."""
-    then = onward.select(F.col("source").alias("via"), F.struct("target", "final", "weight").alias("onward"))
+    then = onward.select(F.col("source").alias("target"), F.struct("target", *_amounts(steps)).alias("onward"))
+    target = F.when(F.col("onward").isNull(), F.col("target")).otherwise(F.col("onward.target"))
     return (
-        steps.join(then, ~F.col("final") & (F.col("target") == F.col("via")), "left")
-        .groupBy("source", *(F.coalesce(f"onward.{name}", name).alias(name) for name in ("target", "final")))
-        .agg(F.sum(F.col("weight") * F.coalesce("onward.weight", F.lit(1.0))).alias("weight"))
+        steps.join(then, "target", "left")
+        .groupBy("source", target.alias("target"))
+        .agg(*(F.expr(f"sum(coalesce(chance * onward.{name}, {name})) AS {name}") for name in _amounts(steps)))
     )
 
 
 class _Core:
-    """A bounded number of states, whose values follow from what is earned on leaving them."""
+    """A bounded number of states, whose values follow from what they earn other than from each other."""
 
-    def __init__(self, links: DataFrame, states: DataFrame):
-        self._spark = links.sparkSession
-        self._names = sorted(row.source for row in states.select("source").collect())
-        chances = self._matrix(links).reindex(columns=self._names, fill_value=0.0).to_numpy(dtype=float)
+    def __init__(self, states: DataFrame, links: DataFrame):
+        self._names = pd.Index(sorted(row.source for row in states.select("source").collect()), name="source")
+        known = links.select("source", "target", "chance").toArrow().to_pandas()
+        chances = np.zeros((len(self._names), len(self._names)))
+        chances[self._names.get_indexer(known["source"]), self._names.get_indexer(known["target"])] = known["chance"]
         # The transpose needs no row swaps, so a state that cannot be reached keeps an exact zero.
         self._visits = np.linalg.inv(np.eye(len(self._names)) - chances.T).T
 
     def values(self, earnings: DataFrame) -> DataFrame:
-        """The states' expected outcomes as final steps, given the final steps out of the core."""
-        earned = self._matrix(earnings)
-        expected = self._visits @ earned.to_numpy(dtype=float)
-        rows, columns = np.nonzero(expected > 0)
-        table = {
-            "source": pa.array(earned.index[rows], pa.string()),
-            "target": pa.array(earned.columns[columns], pa.string()),
-            "weight": expected[rows, columns],
-        }
-        return self._spark.createDataFrame(pa.table(table)).withColumn("final", F.lit(True))
-
-    def _matrix(self, steps: DataFrame) -> pd.DataFrame:
-        weights = steps.toArrow().to_pandas().pivot(index="source", columns="target", values="weight")
-        return weights.reindex(self._names).fillna(0.0)
+        """Each state's expected outcomes, as a step without a target."""
+        earned = earnings.drop("target").toArrow().to_pandas().set_index("source").reindex(self._names, fill_value=0.0)
+        expected = pd.DataFrame(self._visits @ earned.to_numpy(), earned.index, earned.columns).reset_index()
+        values = earnings.sparkSession.createDataFrame(pa.table(expected), earnings.select(*expected.columns).schema)
+        return values.withColumn("target", F.lit(None).cast("string"))
 
 
 def _sweep(
     steps: DataFrame, states: DataFrame, endings: Sequence[str], core_size: int, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    """Alternate between solving the best-linked states exactly and moving the others on by one step."""
+    """Move all values on by one step and solve the best-linked states exactly, until all walks have ended."""
     hubs = materialize(states.orderBy(F.desc(F.col("ins") + F.col("outs")), "source").limit(core_size))
     from_hubs = steps.join(hubs, "source", "left_semi")
-    core = _Core(_into(from_hubs, hubs, "left_semi"), hubs)
-    core_exits = materialize(_into(from_hubs, hubs, "left_anti"))
+    core = _Core(hubs, from_hubs.join(_as_targets(hubs), "target", "left_semi"))
+    core_exits = materialize(from_hubs.join(_as_targets(hubs), "target", "left_anti"))
     tail_steps = materialize(_steps_leaving(steps, states.join(hubs, "source", "left_anti")))
     state_count = states.count()
-    values = tail_steps.where("final")
+    tail_values = _earnings(tail_steps)
     for _ in range(max_sweeps):
-        core_values = core.values(_substitute(core_exits, values).where("final"))
-        known = values.join(hubs, "source", "left_anti").unionByName(core_values)
-        values = materialize(_substitute(tail_steps, known).where("final").unionByName(core_values))
-        ended = values.where(F.col("target").isin(*endings)).groupBy("source").agg(F.sum("weight").alias("chance"))
-        if ended.where(F.col("chance") >= 1 - tolerance).count() == state_count:
+        core_values = core.values(_earnings(_substitute(core_exits, tail_values)))
+        tail_values = materialize(_earnings(_substitute(tail_steps, tail_values.unionByName(core_values))))
+        values = tail_values.unionByName(core_values)
+        if values.where(sum(map(F.col, endings)) >= 1 - tolerance).count() == state_count:
             return values
     raise RuntimeError(f"more than {tolerance} of some walks had not ended after {max_sweeps} sweeps")

@@ -16,12 +16,12 @@ def _owned_products(
     orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: str, half_life_days: int
 ) -> DataFrame:
     """Each customer's products, with when they were ``first`` bought and a ``weight`` that fades with age."""
-    dated = orders.where(created(before=cutoff) & F.col("user_id").isNotNull()).select("order_id", "user_id", "created_at")
+    dated = orders.where(created(before=cutoff) & F.col("user_id").isNotNull())
     age = F.datediff(date_of(moment(cutoff)), date_of("first.created_at"))
     return (
         items.select("order_item_id", "order_id", "product_id")
         .join(products, "product_id", "left_semi")
-        .join(dated, "order_id")
+        .join(dated.select("order_id", "user_id", "created_at"), "order_id")
         .groupBy("user_id", "product_id")
         .agg(F.min(F.struct("created_at", "order_item_id")).alias("first"))
         # As decimals, weights add up the same in any order, so ties break the same in every run.
@@ -32,10 +32,8 @@ def _owned_products(
 def _rankings(owned: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Products by ``place`` for each ``entry_product``, and the whole catalogue under a null entry product."""
     share = F.try_divide(F.col("weight").cast("double"), owned.agg(F.sum("weight")).scalar())
-    shop_wide = (
-        products.join(owned.groupBy("product_id").agg(F.sum("weight").alias("weight")), "product_id", "left")
-        .select("product_id", (_SHOP_WEIGHT * or_zero(share)).alias("score"))
-    )
+    sales = products.join(owned.groupBy("product_id").agg(F.sum("weight").alias("weight")), "product_id", "left")
+    shop_wide = sales.select("product_id", (_SHOP_WEIGHT * or_zero(share)).alias("score"))
     by_entry = (
         owned.join(customers, "user_id")
         .where(F.col("product_id") != F.col("entry_product"))
@@ -45,7 +43,8 @@ def _rankings(owned: DataFrame, customers: DataFrame, products: DataFrame) -> Da
         .select("entry_product", "product_id", (F.col("weight") + F.col("score")).alias("score"))
     )
     best_first = Window.partitionBy("entry_product").orderBy(F.desc("score"), "product_id")
-    return by_entry.unionByName(shop_wide, allowMissingColumns=True).withColumn("place", F.row_number().over(best_first))
+    scores = by_entry.unionByName(shop_wide, allowMissingColumns=True)
+    return scores.withColumn("place", F.row_number().over(best_first))
 
 
 def product_recommendations(
@@ -75,8 +74,9 @@ def product_recommendations(
         "user_id", "owns", F.explode(F.array("entry_product", F.lit(None))).alias("ranking")
     ).withColumn("wanted_place", F.explode(F.sequence(F.lit(1), F.col("owns") + per_customer)))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    same_ranking = F.col("ranking").eqNullSafe(F.col("entry_product"))
     return (
-        wanted.join(rankings, F.col("ranking").eqNullSafe(F.col("entry_product")) & (F.col("wanted_place") == F.col("place")))
+        wanted.join(rankings, same_ranking & (F.col("wanted_place") == F.col("place")))
         .select("user_id", "product_id", "score")
         .unionByName(owned.select("user_id", "product_id"), allowMissingColumns=True)
         .groupBy("user_id", "product_id")

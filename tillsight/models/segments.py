@@ -25,7 +25,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return customers.withColumn("segment", F.lit(0))
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
     unscaled = customers.withColumn("logarithms", array_to_vector(logarithms))
-    points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(unscaled).transform(unscaled)
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
+    points = scaler.fit(unscaled).transform(unscaled)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3).fit(points)
     spend = [centre[_MEASURES.index("monetary")] for centre in model.clusterCenters()]
     rank_by_spend = F.lit(np.argsort(np.argsort(spend)).tolist())

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillsight.definitions import FOURTH_PRODUCT_LAUNCH, MAIN_PRODUCTS
 from tillsight.functions.arithmetic import or_zero, ratio
 from tillsight.functions.times import created
-from tillsight.plans.joins import id_set, join_summary, left_join_many, within_id_range
+from tillsight.plans.joins import id_set, join_summary, left_join_many
 from tillsight.plans.lineage import materialize
+from tillsight.plans.pruning import within_id_range
 
 ADD_ON = "cross_sell_product_id"
 

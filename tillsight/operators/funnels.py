@@ -20,7 +20,8 @@ from tillsight.functions.labels import first_match, step_number
 from tillsight.functions.times import date_of, period_keys
 from tillsight.operators.lander_experiment import sessions_during
 from tillsight.operators.sessions import with_orders
-from tillsight.plans.joins import left_join_many, within_id_range
+from tillsight.plans.joins import left_join_many
+from tillsight.plans.pruning import within_id_range
 from tillsight.plans.slices import SLICE, with_slices
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
@@ -61,8 +62,8 @@ def funnel_counts(session_flags: DataFrame, funnel: Funnel = LANDER_FUNNEL) -> D
 
     A session that saw several entry pages belongs to the one that the funnel lists first.
     """
-    segment = first_match({page.session_flag: F.col(page.session_flag) == 1 for page in funnel.entries}, funnel.no_entry)
-    return session_flags.groupBy(segment.alias("segment")).agg(
+    entered = {page.session_flag: F.col(page.session_flag) == 1 for page in funnel.entries}
+    return session_flags.groupBy(first_match(entered, funnel.no_entry).alias("segment")).agg(
         F.count("*").alias("sessions"), *(F.sum(step.session_flag).alias(step.count) for step in funnel.steps)
     )
 
@@ -135,13 +136,10 @@ def cart_abandonment(sessions: DataFrame, views: DataFrame, orders: DataFrame) -
     )
     weeks = sessions.select(SESSION_ID, F.trunc(date_of(), "week").alias("week_start"), "device_type")
     abandoned = F.col("orders") == 0
+    left_at = (F.count_if(abandoned & (F.col("furthest") == place)).alias(name) for place, name in enumerate(stops, 1))
     return (
         with_orders(weeks.join(carts, SESSION_ID), orders)
         .groupBy("week_start", "device_type")
-        .agg(
-            F.count("*").alias("cart_sessions"),
-            F.count_if(abandoned).alias("abandoned"),
-            *(F.count_if(abandoned & (F.col("furthest") == number)).alias(name) for number, name in enumerate(stops, 1)),
-        )
+        .agg(F.count("*").alias("cart_sessions"), F.count_if(abandoned).alias("abandoned"), *left_at)
         .withColumn("abandonment_rate", ratio("abandoned", "cart_sessions"))
     )

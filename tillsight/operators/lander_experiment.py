@@ -1,4 +1,4 @@
-"""The landing page test: conversion from each page, and the orders that the new one has earned.
+"""The landing page test: conversion from each page, and what the new one has earned.
 
 The test's start and the old page's retirement are read off the log as scalar subqueries, so the whole
 analysis is one lazy plan with nothing to copy from one step to the next.
@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.definitions import LANDER_TEST, LanderTest
-from tillsight.functions.arithmetic import RATE, ratio
+from tillsight.functions.arithmetic import MONEY, MONEY_PER_UNIT, RATE, money_per, money_total, ratio
 from tillsight.functions.labels import step_number, tagged
 from tillsight.functions.times import created
 from tillsight.operators.sessions import session_and_order_counts, with_orders
-from tillsight.plans.joins import left_join_many, within_id_range
+from tillsight.plans.joins import left_join_many
+from tillsight.plans.pruning import within_id_range
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
 
@@ -106,18 +107,22 @@ def sessions_since_test(
     )
 
 
+def _of_page(page: str, figure: str) -> Column:
+    """An aggregate that picks one landing page's figure out of a row per page."""
+    return F.max(F.when(F.col("landing_page") == page, F.col(figure)))
+
+
 def lander_test_value(
     sessions: DataFrame, views: DataFrame, orders: DataFrame, test: LanderTest = LANDER_TEST
 ) -> DataFrame:
     """One row: the new page's lift in conversion, times the sessions since the old page was retired."""
-
-    def rate_of(page: str) -> Column:
-        return F.max(F.when(F.col("landing_page") == page, F.col("conv_rate")))
-
     incremental_orders = (F.col("lift") * F.col("sessions_since_test")).cast("decimal(24,4)")
     return (
         landing_page_conversion(sessions, views, orders, test)
-        .agg(rate_of(test.control).alias("control_rate"), rate_of(test.treatment).alias("treatment_rate"))
+        .agg(
+            _of_page(test.control, "conv_rate").alias("control_rate"),
+            _of_page(test.treatment, "conv_rate").alias("treatment_rate"),
+        )
         .select(
             first_test_pageview(views, test).scalar().alias("first_test_pv"),
             "control_rate",
@@ -129,3 +134,24 @@ def lander_test_value(
         .withColumn("incremental_orders", incremental_orders)
         .withColumn("incremental_orders_per_month", (incremental_orders / test.months).cast("decimal(26,6)"))
     )
+
+
+def lander_test_revenue(
+    sessions: DataFrame, views: DataFrame, orders: DataFrame, test: LanderTest = LANDER_TEST
+) -> DataFrame:
+    """One row: ``lander_test_value`` in dollars, from the lift in revenue per session.
+
+    A page that wins more orders but smaller ones looks worse here than it does by conversion.
+    """
+    return (
+        with_orders(session_landing_pages(sessions, views, test), orders)
+        .groupBy("landing_page")
+        .agg(money_per(money_total("revenue"), F.count("*")).alias("revenue"))
+        .agg(
+            _of_page(test.control, "revenue").alias("control_revenue"),
+            _of_page(test.treatment, "revenue").alias("treatment_revenue"),
+        )
+        .withColumn("lift", (F.col("treatment_revenue") - F.col("control_revenue")).cast(MONEY_PER_UNIT))
+        .withColumn("sessions_since_test", sessions_since_test(sessions, views, test).scalar())
+        .withColumn("incremental_revenue", (F.col("lift") * F.col("sessions_since_test")).cast(MONEY))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.sessions import with_orders
-from tillsight.plans.joins import id_set, join_summary, rows_of_heavy_ids
+from tillsight.plans.joins import heavy_ids, id_set, join_summary
 from tillsight.plans.lineage import materialize
 from tillsight.plans.slices import with_next
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
@@ -38,13 +38,9 @@ def page_transitions(views: DataFrame) -> DataFrame:
 
 
 def _most_common_paths(views: DataFrame, orders: DataFrame, top: int) -> DataFrame:
-    urls_in_order = F.sort_array(F.collect_list(F.struct("first_id", URL)))[URL]
-    paths = (
-        views.groupBy(SESSION_ID, URL)
-        .agg(F.min(VIEW_ID).alias("first_id"))
-        .groupBy(SESSION_ID)
-        .agg(F.array_join(urls_in_order, PATH_SEPARATOR).alias("path"))
-    )
+    """The top paths among sessions whose views fit in a row."""
+    urls_in_order = F.sort_array(F.collect_list(F.struct(VIEW_ID, URL)))[URL]
+    paths = views.groupBy(SESSION_ID).agg(F.array_join(F.array_distinct(urls_in_order), PATH_SEPARATOR).alias("path"))
     return (
         with_orders(paths, orders)
         .groupBy("path")
@@ -54,41 +50,34 @@ def _most_common_paths(views: DataFrame, orders: DataFrame, top: int) -> DataFra
     )
 
 
-def _sessions_with_long_paths(views: DataFrame, long_path: int) -> DataFrame:
-    """The sessions whose path has at least about this many characters, with its exact ``size``."""
-    size = F.length(URL) + len(PATH_SEPARATOR)
-    return materialize(
-        rows_of_heavy_ids(views, SESSION_ID, size, long_path)
-        .select(SESSION_ID, URL)
-        .distinct()
-        .groupBy(SESSION_ID)
-        .agg(F.sum(size).alias("size"))
-        .where(F.col("size") >= long_path)
+def _ranked(leaders: DataFrame, top: int) -> DataFrame:
+    """Number the best ``top`` of at most twice as many paths."""
+    standings = F.sort_array(F.collect_list(F.struct((-F.col("sessions")).alias("standing"), *leaders.columns)))
+    return (
+        leaders.agg(F.slice(standings, 1, top).alias("standings"))
+        .select(F.posexplode("standings").alias("place", "entry"))
+        .select((F.col("place") + 1).alias("path_rank"), *(f"entry.{name}" for name in leaders.columns))
     )
 
 
 def top_session_paths(views: DataFrame, orders: DataFrame, top: int = 100, long_path: int = 100_000) -> DataFrame:
     """The most common routes through the shop, as distinct URLs in order of first view, and their buyers.
 
-    A crawler's route may be too long to hold in a row. Equal routes have equal lengths, so one of over
-    ``long_path`` characters is spelled out only if enough sessions share its length to rank. The
-    result is the same as from spelling out all of them.
+    A session whose views hold over ``long_path`` characters is first reduced to its first view of each
+    page. A crawler's route may be too long even then; as equal routes have equal lengths, it is spelled out
+    only if enough sessions share its length to rank. The result is that of spelling out all routes.
     """
-    addressed = addressed_views(views)
-    long_sessions = _sessions_with_long_paths(addressed, long_path)
-    if long_sessions.isEmpty():
-        leaders = _most_common_paths(addressed, orders, top)
-    else:
-        ordinary = addressed.join(id_set(long_sessions, SESSION_ID), SESSION_ID, "left_anti")
-        leaders = materialize(_most_common_paths(ordinary, orders, top))
-        needed = leaders.agg(F.when(F.count("*") == top, F.min("sessions")).otherwise(0)).scalar()
-        common_sizes = long_sessions.groupBy("size").count().where(F.col("count") >= needed)
-        contenders = id_set(join_summary(long_sessions, common_sizes, "size", "left_semi"), SESSION_ID)
-        leaders = leaders.union(_most_common_paths(addressed.join(contenders, SESSION_ID, "left_semi"), orders, top))
-    # At most twice ``top`` rows are left to rank.
-    standings = F.sort_array(F.collect_list(F.struct((-F.col("sessions")).alias("standing"), *leaders.columns)))
-    return (
-        leaders.agg(F.slice(standings, 1, top).alias("standings"))
-        .select(F.posexplode("standings").alias("place", "entry"))
-        .select((F.col("place") + 1).alias("path_rank"), *(f"entry.{name}" for name in leaders.columns))
-    )
+    addressed, size = addressed_views(views), F.length(URL) + len(PATH_SEPARATOR)
+    busy = heavy_ids(addressed, SESSION_ID, size, long_path)
+    ordinary = addressed.join(busy, SESSION_ID, "left_anti")
+    reduced = materialize(addressed.join(busy, SESSION_ID).groupBy(SESSION_ID, URL).agg(F.min(VIEW_ID).alias(VIEW_ID)))
+    crawlers = reduced.groupBy(SESSION_ID).agg(F.sum(size).alias("size")).where(F.col("size") >= long_path)
+    if crawlers.isEmpty():
+        return _ranked(_most_common_paths(ordinary.unionByName(reduced), orders, top), top)
+
+    short = ordinary.unionByName(reduced.join(id_set(crawlers, SESSION_ID), SESSION_ID, "left_anti"))
+    leaders = materialize(_most_common_paths(short, orders, top))
+    needed = leaders.agg(F.when(F.count("*") == top, F.min("sessions")).otherwise(0)).scalar()
+    common_sizes = crawlers.groupBy("size").count().where(F.col("count") >= needed)
+    contenders = reduced.join(id_set(join_summary(crawlers, common_sizes, "size"), SESSION_ID), SESSION_ID)
+    return _ranked(leaders.union(_most_common_paths(contenders, orders, top)), top)

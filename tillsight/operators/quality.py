@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import json_text
 from tillsight.functions.arithmetic import or_zero
+from tillsight.functions.json_text import top_level_fields
+from tillsight.operators.sessions import repeated_views
+from tillsight.plans.joins import id_set
 from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import ORDERS, current_documents
 from tillsight.sources.schemas import SESSION_ID, VIEW_ID
@@ -64,10 +66,19 @@ def integrity_findings(
         F.count_if(F.col("is_primary_item") == 1).alias("primary_items"), F.sum("price_usd").alias("items_total")
     )
     owners = items.select("order_item_id", F.col("order_id").alias("item_order_id"))
+    # Matching a row per session, and going back to the log only for the few strays, spares it a shuffle.
+    unmatched = materialize(
+        sessions.select(SESSION_ID, F.lit(True).alias("known"))
+        .union(views.select(SESSION_ID, F.lit(False)))
+        .groupBy(SESSION_ID)
+        .agg(F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("viewed"))
+        .where(F.col("known") != F.col("viewed"))
+    )
+    stray_views = views.join(id_set(unmatched.where("viewed"), SESSION_ID), SESSION_ID).select(VIEW_ID).distinct()
     parts = [
-        _findings(views.groupBy(VIEW_ID).count(), VIEW_ID, F.col("count") - 1, repeated_pageview=repeats),
-        _orphans("pageview_unknown_session", views, VIEW_ID, sessions, SESSION_ID).distinct(),
-        _orphans("session_without_pageview", sessions, SESSION_ID, views.select(SESSION_ID).distinct(), SESSION_ID),
+        _findings(repeated_views(views), VIEW_ID, F.col("surplus"), repeated_pageview=F.lit(True)),
+        _findings(stray_views, VIEW_ID, pageview_unknown_session=F.lit(True)),
+        _findings(unmatched, SESSION_ID, session_without_pageview=F.col("known")),
         _findings(web_orders.groupBy(SESSION_ID).count(), SESSION_ID, session_many_orders=repeats),
         _orphans("order_unknown_session", web_orders, "order_id", sessions, SESSION_ID),
         _findings(
@@ -123,14 +134,8 @@ def document_field_profile(**collections: DataFrame) -> DataFrame:
     An explicit null is a type of its own; ``missing`` counts the well-formed lines that lack the field.
     """
     named = (lines.select(F.lit(name).alias("collection"), "line_id", "doc") for name, lines in collections.items())
-    parsed = F.col("parsed")
-    # Each document also yields one null field, so that the same pass counts the documents.
     counts = materialize(
-        reduce(DataFrame.unionByName, named)
-        .distinct()
-        .select("collection", json_text.parse_any_object(F.col("doc")).alias("parsed"))
-        .where(json_text.is_object(parsed))
-        .select("collection", F.inline(F.concat(json_text.field_types(parsed), F.array(F.lit(None)))))
+        top_level_fields(reduce(DataFrame.unionByName, named).distinct(), "doc")
         .groupBy("collection", "field_name", "json_type")
         .agg(F.count("*").alias("documents"))
     )

@@ -20,6 +20,7 @@ from tillsight.operators import (
     sales,
     significance,
     sketches,
+    tags,
     traffic,
 )
 from tillsight.sources.staging import stage
@@ -292,6 +293,12 @@ def lander_test_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lander_experiment.lander_test_value(shop.sessions, shop.views, shop.orders)
 
 
+def lander_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra revenue that the new landing page has earned."""
+    shop = Shop(spark, data_dir)
+    return lander_experiment.lander_test_revenue(shop.sessions, shop.views, shop.orders)
+
+
 def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the conversion lifts of the landing and billing tests are more than chance."""
     shop = Shop(spark, data_dir)
@@ -457,6 +464,17 @@ def orders_with_primary_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality
 
 
+def misspelled_traffic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of source, campaign and device, which exact matching counts apart."""
+    return tags.misspelled_tags(Shop(spark, data_dir).sessions)
+
+
+def channel_conversion_with_clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's quarterly conversion rate, with stray spellings counted where they belong."""
+    shop = Shop(spark, data_dir)
+    return traffic.channel_conversion(tags.with_clean_tags(shop.sessions), shop.orders)
+
+
 def order_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the table and the document store disagree."""
     shop = Shop(spark, data_dir)

@@ -46,7 +46,8 @@ def product_refund_rates(
     two windows share gets a row for each, unless both rows are equal; items are still read only once.
     """
     inside = [created(start=start, end=end) for start, end in windows]
-    sold = items.where(reduce(operator.or_, inside)).join(refunds_per(refunds, "order_item_id"), "order_item_id", "left")
+    in_season = items.where(reduce(operator.or_, inside))
+    sold = in_season.join(refunds_per(refunds, "order_item_id"), "order_item_id", "left")
 
     def figures(product_id: int) -> list[Column]:
         of_product = F.col("product_id") == product_id

@@ -32,6 +32,11 @@ def session_and_order_counts() -> list[Column]:
     return [F.count("*").alias("sessions"), F.sum("orders").alias("orders")]
 
 
+def repeated_views(views: DataFrame) -> DataFrame:
+    """The views that were delivered more than once, with their session and their ``surplus`` of rows."""
+    return views.groupBy(SESSION_ID, VIEW_ID).agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
+
+
 def session_facts(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> DataFrame:
     """Each session's channel, depth, landing and exit page, duration, orders and revenue.
 
@@ -39,13 +44,21 @@ def session_facts(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> D
     delivered twice counts once.
     """
     browsing = views.groupBy(SESSION_ID).agg(
-        F.count_distinct(VIEW_ID).alias("pageviews"),
+        F.count("*").alias("pageviews"),
         F.min_by(URL, VIEW_ID).alias("landing_page"),
         F.max_by(URL, VIEW_ID).alias("exit_page"),
         seconds_between(F.min("created_at"), F.max("created_at")).alias("duration_seconds"),
     )
-    described = sessions.select(SESSION_ID, "created_at", channel(), "device_type").join(browsing, SESSION_ID, "left")
-    return with_orders(described, orders).withColumns({name: or_zero(name) for name in ("pageviews", "revenue")})
+    # A distinct count above would shuffle every view twice with its URLs; this shuffles two ids once.
+    repeats = repeated_views(views).groupBy(SESSION_ID).agg(F.sum("surplus").alias("surplus"))
+    described = (
+        sessions.select(SESSION_ID, "created_at", channel(), "device_type")
+        .join(browsing, SESSION_ID, "left")
+        .join(repeats, SESSION_ID, "left")
+        .withColumn("pageviews", or_zero("pageviews") - or_zero("surplus"))
+        .drop("surplus")
+    )
+    return with_orders(described, orders).withColumn("revenue", or_zero("revenue"))
 
 
 def session_events(sessions: DataFrame, orders: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from tillsight.functions.arithmetic import money_sum, or_zero
 from tillsight.operators.billing_experiment import views_during
 from tillsight.operators.lander_experiment import sessions_during
 from tillsight.operators.sessions import with_orders
-from tillsight.plans.joins import within_id_range
 from tillsight.plans.lineage import materialize
+from tillsight.plans.pruning import within_id_range
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
 # The two-sided 5% point of the normal distribution.

@@ -17,19 +17,14 @@ from tillsight.plans.lineage import materialize
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
+def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may have a large share of the children.
 
     Spark cannot split the right side of a left join, but it can split either side of an inner join,
     and broadcast either if it is small. So matches and childless parents are found separately.
-    ``condition`` narrows the matches; with it, ``key`` must be unique among the parents.
     """
-    matches = parents.join(children, key)
-    if condition is not None:
-        matches = matches.where(condition)
-    matched_keys = (children if condition is None else matches).select(key).distinct()
-    childless = join_summary(parents, matched_keys, key, "left_anti")
-    return matches.unionByName(childless, allowMissingColumns=True)
+    childless = join_summary(parents, children.select(key).distinct(), key, "left_anti")
+    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -41,20 +36,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], present: bool) -> DataFrame:
-    """The rows whose key is, or is not, present among the others. Null equals null."""
-    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key)).distinct()
+    # A null-safe join hashes other expressions than the distinct does, so it has its own shuffle to split.
     same = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key))
-    return rows.join(keys, same, "left_semi" if present else "left_anti")
+    return rows.join(keys, same, how)
 
 
-def within_id_range(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose id lies outside the cohort's lowest and highest, ahead of joining the two.
+def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others. Null equals null."""
+    return _filter_by_keys(rows, others, key, "left_semi")
 
-    The join's result is the same for any data. As ids tend to rise with time, a cohort from a few
-    weeks excludes most of a log before it is aggregated or shuffled.
-    """
-    return rows.where(F.col(key).between(cohort.agg(F.min(key)).scalar(), cohort.agg(F.max(key)).scalar()))
+
+def without_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the others. Null equals null."""
+    return _filter_by_keys(rows, others, key, "left_anti")
 
 
 def id_set(rows: DataFrame, key: str) -> DataFrame:
@@ -63,7 +59,6 @@ def id_set(rows: DataFrame, key: str) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("rebalance")
 
 
-def rows_of_heavy_ids(rows: DataFrame, key: str, weight: Column, at_least: int) -> DataFrame:
-    """The rows of those ids whose weights add up to a threshold, to spare the rest a costly step."""
-    heavy = rows.groupBy(key).agg(F.sum(weight).alias("weight")).where(F.col("weight") >= at_least)
-    return rows.join(id_set(heavy, key), key, "left_semi")
+def heavy_ids(rows: DataFrame, key: str, weight: Column, at_least: int) -> DataFrame:
+    """The ``id_set`` of the ids whose rows' weights add up to a threshold, to treat them apart from the rest."""
+    return id_set(rows.groupBy(key).agg(F.sum(weight).alias("weight")).where(F.col("weight") >= at_least), key)

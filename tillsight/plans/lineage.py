@@ -1,8 +1,5 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from tillsight.sources.folders import shared_folder
@@ -10,15 +7,7 @@ from tillsight.sources.folders import shared_folder
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from a checkpoint in the shared folder from here on."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while a few actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a wide report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs ship no JVM code, so all sessions can share one class loader and its compiled plans.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.

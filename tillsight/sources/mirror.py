@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.plans.lineage import cached
+from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import (
     Collection,
     accepted_versions,
@@ -35,11 +35,10 @@ class CollectionMirror:
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
         """Merge a batch of export lines. Repeating a batch, or any of its lines, has no effect."""
-
-        def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return newest_versions(stored.unionByName(arrived), self._collection)
-
-        with cached(parse_documents(lines, self._collection)) as parsed:
-            self.quarantine.append_unseen(rejected_lines(parsed), ["line_id"], batch)
-            newest = newest_versions(accepted_versions(parsed, self._collection), self._collection)
-            self.table.merge(newest, [self._collection.key], keep_newest, batch)
+        if self.table.has_applied(batch):
+            return
+        collection = self._collection
+        parsed = materialize(parse_documents(lines, collection))
+        self.quarantine.append_unseen(rejected_lines(parsed), ["line_id"], batch)
+        versions = accepted_versions(parsed, collection)
+        self.table.merge(versions, [collection.key], lambda rows: newest_versions(rows, collection), batch)

@@ -6,26 +6,22 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import dataclasses
-import operator
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillsight.functions.times import clock_seconds
-from tillsight.plans.joins import filter_by_keys
-from tillsight.plans.lineage import cached
+from tillsight.plans.joins import with_keys_in, without_keys_in
+from tillsight.plans.lineage import materialize
+from tillsight.plans.pruning import covering_ranges
 from tillsight.sources.folders import Folder, VersionLog
 
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
-_RANGES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -40,12 +36,19 @@ class Batch:
 class _Version:
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
+    # The number of each feed's last batch.
     progress: dict[str, int] = field(default_factory=dict)
-    last_batch_folder: str | None = None
+    # What the last batch left in place, and what it wrote.
+    kept: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A Parquet or JSON-lines table in a folder."""
+    """A Parquet or JSON-lines table in a folder.
+
+    Wherever a method takes a key, its first column is an id, date or time. Stored rows far from a
+    batch's values in that column are not read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.path = path
@@ -65,10 +68,6 @@ class StoredTable:
         """The current rows. Later writes do not disturb the DataFrame returned."""
         return self._load(self._current().paths)
 
-    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with any of these rows."""
-        return filter_by_keys(self.read().where(_covering_ranges(rows, key[0])), rows, key, present=True)
-
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows the whole table, and forget the batches applied before."""
         progress = {batch.feed: batch.number} if batch else {}
@@ -77,50 +76,37 @@ class StoredTable:
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet; rows with equal keys must be copies.
 
-        Returns the rows that the latest batch added, also when that batch is replayed, so that a
-        job which stopped after this step can finish the steps that depend on it.
+        Returns the rows that the last batch added, also when that batch is replayed, so that a job
+        which stopped after this step can finish the steps that depend on it.
         """
-        if not self.exists():
-            self._apply(rows.distinct().sortWithinPartitions(*key), [], batch)
-        elif not self.has_applied(batch):
-            with cached(rows.distinct()) as arrived:
-                nearby = self.read().where(_covering_ranges(arrived, key[0]))
-                unseen = filter_by_keys(arrived, nearby, key, present=False)
-                self._apply(unseen.sortWithinPartitions(*key), self._current().paths, batch)
-        return self._load([self._current().last_batch_folder])
+        if not self.has_applied(batch):
+            unseen = without_keys_in(rows, self._near(rows, key, self.read()), key) if self.exists() else rows
+            self._apply(unseen.distinct().sortWithinPartitions(key[0]), self._current().paths, batch)
+        return self._load(self._current().added)
+
+    def earlier_rows(self, key: Sequence[str]) -> DataFrame:
+        """The rows from before the last ``append_unseen`` that share this key with any row that it added."""
+        version = self._current()
+        earlier, added = self._load(version.kept), self._load(version.added)
+        return with_keys_in(self._near(added, key, earlier), added, key) if version.kept else earlier
 
     def merge(
         self,
         changes: DataFrame,
         key: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
         batch: Batch,
     ) -> None:
-        """Fold changes, which are valid table rows, into the table.
-
-        Only files that hold a changed key are rewritten, as ``combine(their rows, changes)``.
-        """
-        if not self.exists():
-            self._apply(changes.sortWithinPartitions(*key), [], batch)
-        elif not self.has_applied(batch):
-            with cached(changes):
-                stored = self.read()
-                nearby = stored.where(_covering_ranges(changes, key[0])).select(*key, "_metadata.file_path")
-                hit = filter_by_keys(nearby, changes, key, present=True).select("file_path").distinct()
-                touched = {_within_table(row.file_path) for row in hit.collect()}
-                kept = {_within_table(path) for path in stored.inputFiles()} - touched
-                combined = combine(self._load(sorted(touched)), changes).select(*stored.columns)
-                # Sorting keeps near keys in the same file; the other columns let a hot key span files.
-                rest = [name for name in stored.columns if name not in key]
-                self._apply(combined.orderBy(*key, *rest), sorted(kept), batch)
+        """Fold changes into the table. ``combine`` reduces any mix of changes and table rows to table rows."""
+        self._rewrite(combine(changes), key, lambda stored, changed: combine(stored.unionByName(changed)), batch)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], batch: Batch) -> None:
         """Put the changes in place of all stored rows with the same keys."""
 
         def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return filter_by_keys(stored, changed, key, present=False).unionByName(changed)
+            return without_keys_in(stored, changed, key).unionByName(changed)
 
-        self.merge(changes, key, overlay, batch)
+        self._rewrite(changes, key, overlay, batch)
 
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
@@ -129,10 +115,36 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
         version = self._current()
-        used = {version.last_batch_folder, *(path.split("/")[0] for path in version.paths)}
+        used = {path.split("/")[0] for path in version.paths + version.kept + version.added}
         present = Folder(self._spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
+    def _rewrite(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        update: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch,
+    ) -> None:
+        """Replace only the files that hold a changed key, with ``update(their rows, changes)``."""
+        if not self.exists():
+            self._apply(changes.sortWithinPartitions(key[0]), [], batch)
+        elif not self.has_applied(batch):
+            changes, stored = materialize(changes), self.read()
+            nearby = self._near(changes, key, stored).select(*key, "_metadata.file_path")
+            hit = with_keys_in(nearby, changes, key).select("file_path").distinct()
+            touched = {_within_table(row.file_path) for row in hit.collect()}
+            kept = {_within_table(path) for path in stored.inputFiles()} - touched
+            updated = update(self._load(sorted(touched)), changes) if touched else changes
+            # Ranges keep near keys in the same file; the other columns let a hot key span several.
+            order = dict.fromkeys([*key, *stored.columns])
+            arranged = updated.select(*stored.columns).repartitionByRange(*order).sortWithinPartitions(key[0])
+            self._apply(arranged, sorted(kept), batch)
+
+    @staticmethod
+    def _near(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
+        return stored.where(covering_ranges(rows, key[0]))
+
     def _current(self) -> _Version:
         return _Version(**self._versions.latest())
 
@@ -143,15 +155,14 @@ class StoredTable:
         reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         return reader.schema(StructType.fromJson(schema)).load([f"{self.path}/data/{path}" for path in paths])
 
-    def _apply(self, rows: DataFrame, kept: Sequence[str], batch: Batch) -> None:
+    def _apply(self, rows: DataFrame, kept: list[str], batch: Batch) -> None:
         progress = self._current().progress | {batch.feed: batch.number}
-        folder = self._write(rows)
-        self._publish(_Version(rows.schema.jsonValue(), [*kept, folder], progress, folder))
+        added = [self._write(rows)]
+        self._publish(_Version(rows.schema.jsonValue(), kept + added, progress, kept, added))
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.save(f"{self.path}/data/{folder}")
+        rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).save(f"{self.path}/data/{folder}")
         return folder
 
     def _publish(self, version: _Version) -> None:
@@ -167,18 +178,3 @@ def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
 
 def _within_table(file_path: str) -> str:
     return "/".join(file_path.split("/")[-2:])
-
-
-def _covering_ranges(rows: DataFrame, name: str) -> Column:
-    """A filter of a few ranges that hold all the rows' values of an id or time column.
-
-    It reaches the Parquet scan of the stored table, which then skips whatever lies between a batch's
-    recent rows and its stragglers.
-    """
-    column, data_type = F.col(name), rows.schema[name].dataType
-    number = column if isinstance(data_type, NumericType) else clock_seconds(column.cast("timestamp_ntz"))
-    lowest, highest = rows.agg(F.min(number), F.max(number)).first()
-    cell = F.width_bucket(number, F.lit(lowest or 0), F.lit(highest or 0), _RANGES_PER_BATCH)
-    ranges = rows.groupBy(cell).agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
-    tests = (column.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)) for _, low, high in ranges)
-    return reduce(operator.or_, tests, column.isNull())

@@ -38,7 +38,7 @@ def stream_hourly_page_traffic(spark: SparkSession, data_dir: str, output_dir: s
 
     def recount(views: DataFrame, batch: Batch) -> None:
         new_views = seen.append_unseen(views, ["hour_start", VIEW_ID], batch)
-        touched = seen.matching(new_views, key).groupBy(*key)
+        touched = new_views.union(seen.earlier_rows(key)).groupBy(*key)
         counts = touched.agg(F.count("*").alias("pageviews"), F.count_distinct(SESSION_ID).alias("sessions"))
         traffic.upsert(counts, key, batch)
 
@@ -65,7 +65,7 @@ def stream_session_funnel(spark: SparkSession, data_dir: str, output_dir: str |
     sessions = StoredTable(spark, f"{folder}/sessions")
 
     def advance(progress: DataFrame, batch: Batch) -> None:
-        sessions.merge(_furthest_progress(progress), [SESSION_ID], lambda old, new: _furthest_progress(old.union(new)), batch)
+        sessions.merge(progress, [SESSION_ID], _furthest_progress, batch)
 
     step = step_number(PURCHASE_STEPS)
     progress_per_view = stream_table(spark, data_dir, "website_pageviews").select(
@@ -120,7 +120,7 @@ def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     seen, visits = StoredTable(spark, f"{folder}/seen"), StoredTable(spark, f"{folder}/visits")
 
     def extend(views: DataFrame, batch: Batch) -> None:
-        new_visits = _join_close_spans(_spans_of_activity(seen.append_unseen(views, [VIEW_ID], batch)))
-        visits.merge(new_visits, [SESSION_ID], lambda old, new: _join_close_spans(old.union(new)), batch)
+        new_views = seen.append_unseen(views, [VIEW_ID], batch)
+        visits.merge(_spans_of_activity(new_views), [SESSION_ID], _join_close_spans, batch)
 
     return catch_up(stream_table(spark, data_dir, "website_pageviews").drop(URL), folder, extend, visits)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import margin, money_sum
 from tillsight.functions.times import date_of
-from tillsight.plans.joins import within_id_range
-from tillsight.plans.lineage import cached
+from tillsight.plans.pruning import covering_ranges
 from tillsight.sources.folders import job_folder
 from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import load_table, stream_table
@@ -30,7 +29,11 @@ def stream_product_revenue(spark: SparkSession, data_dir: str, output_dir: str |
     totals = (
         stream_table(spark, data_dir, "order_items")
         .groupBy(date_of().alias("sale_date"), "product_id")
-        .agg(F.count("*").alias("items_sold"), money_sum("price_usd").alias("revenue"), money_sum(margin()).alias("margin"))
+        .agg(
+            F.count("*").alias("items_sold"),
+            money_sum("price_usd").alias("revenue"),
+            money_sum(margin()).alias("margin"),
+        )
     )
     return catch_up(totals, folder, record, days, output_mode="update")
 
@@ -55,9 +58,9 @@ def stream_refund_watchlist(
     buyers = load_table(spark, data_dir, "shop_orders").select("order_id", "user_id").dropna()
 
     def add_up(refunds: DataFrame, batch: Batch) -> None:
-        with cached(_refund_totals(refunds, "order_id")) as per_order:
-            added = _refund_totals(per_order.join(within_id_range(buyers, per_order, "order_id"), "order_id"), "user_id")
-            customers.merge(added, ["user_id"], lambda old, new: _refund_totals(old.union(new), "user_id"), batch)
+        owners = buyers.where(covering_ranges(refunds, "order_id"))
+        added = _refund_totals(refunds, "order_id").join(owners, "order_id")
+        customers.merge(added, ["user_id"], lambda rows: _refund_totals(rows, "user_id"), batch)
 
     refunds = stream_table(spark, data_dir, "order_item_refunds").select(
         "order_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.sessions import session_events
-from tillsight.plans.joins import left_join_many
+from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import SESSIONS
 from tillsight.sources.folders import job_folder
 from tillsight.sources.mirror import CollectionMirror
@@ -18,9 +18,12 @@ def _conversions(events: DataFrame) -> DataFrame:
     """Each session among the events, once per order within an hour of its start, or once without an order."""
     is_start = F.col("order_id").isNull()
     starts = events.where(is_start).select(SESSION_ID, F.col("created_at").alias("session_at"), "utm_source")
-    orders = events.where(~is_start).select(SESSION_ID, "order_id", F.col("created_at").alias("ordered_at"), "price_usd")
+    orders = events.where(~is_start).drop("utm_source").withColumnRenamed("created_at", "ordered_at")
     prompt = F.col("ordered_at").between(F.col("session_at"), F.col("session_at") + F.expr("INTERVAL 1 HOUR"))
-    return left_join_many(starts, orders, SESSION_ID, prompt).select(
+    # Unlike a left join, an inner join can be split where one session has very many orders.
+    matches = materialize(starts.join(orders, SESSION_ID).where(prompt))
+    unmatched = starts.join(matches.select(SESSION_ID).distinct(), SESSION_ID, "left_anti")
+    return matches.unionByName(unmatched, allowMissingColumns=True).select(
         SESSION_ID, "order_id", "session_at", "utm_source", "ordered_at", "price_usd"
     )
 
@@ -36,7 +39,7 @@ def stream_session_conversions(spark: SparkSession, data_dir: str, output_dir: s
 
     def match(events: DataFrame, batch: Batch) -> None:
         new_events = seen.append_unseen(events, [SESSION_ID, "order_id"], batch)
-        conversions.upsert(_conversions(seen.matching(new_events, [SESSION_ID])), [SESSION_ID], batch)
+        conversions.upsert(_conversions(new_events.union(seen.earlier_rows([SESSION_ID]))), [SESSION_ID], batch)
 
     streams = (stream_table(spark, data_dir, table) for table in ("website_sessions", "shop_orders"))
     return catch_up(session_events(*streams), folder, match, conversions)
