@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import deliver
 from tillsight import cli
 from tillsight.catalog import all_queries, plain_sql
+from tillsight.functions.times import moment
 from tillsight.jobs import layout, load, publish
 from tillsight.jobs.monthly_trend import MonthlyTrend, refresh_monthly_trend
 from tillsight.jobs.order_upsert import upsert_order_documents
@@ -137,6 +138,16 @@ def test_files_clustered_by_time_do_not_overlap(spark, shops, tmp_path):
     assert_same_rows(clustered, views)
 
 
+def test_a_time_with_a_third_of_a_large_table_is_written_by_several_tasks(spark, tmp_path):
+    seconds = F.when(F.col("id") % 3 == 0, 9000).otherwise(F.col("id"))
+    time = moment("2013-03-10") + F.make_dt_interval(secs=seconds)
+    rows = spark.range(0, 1_200_000, numPartitions=8).select(time.alias("at"))
+    files = layout.cluster_by_range(rows, "at", str(tmp_path), files=12).groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in files.agg(F.min("at"), F.max("at"), F.count("*")).collect())
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert sum(size for _, _, size in spans) == 1_200_000 and max(size for _, _, size in spans) < 250_000
+
+
 @pytest.mark.parametrize(
     "job, commit, total", [(upsert_order_documents, 5, 5), (refresh_monthly_trend, 3, 6), (refresh_monthly_trend, 4, 6)]
 )

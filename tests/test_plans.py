@@ -66,7 +66,7 @@ def test_a_left_join_is_split_on_its_hot_right_side(spark, configure):
     parents = spark.range(200).select(F.nullif("id", F.lit(150)).alias("key"))
     children = spark.range(50_000).select(F.when(F.col("id") < 100, F.col("id")).otherwise(7).alias("key"), "id")
     joined = joins.left_join_many(parents, children, "key")
-    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined) and "ReusedExchange" in final_plan(joined)
     assert_same_rows(joined, parents.join(children, "key", "left"))
 
 

@@ -1,5 +1,7 @@
 """Every query that has plain SQL returns what that SQL does, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -8,7 +10,16 @@ from tillsight.catalog import all_queries, plain_sql
 WITH_SQL = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
-@pytest.mark.parametrize("shop", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, shops, name, shop):
-    assert_matches_sql(WITH_SQL[name](spark, shops[shop]), WITH_SQL[name], shops[shop])
+@pytest.fixture(scope="module")
+def sessions(spark, shops):
+    """A session per folder, so that the folders can be worked on at once without sharing staged names."""
+    return {data_dir: spark.newSession() for data_dir in shops.values()}
+
+
+@pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
+def test_query_matches_its_sql(sessions, query):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(sessions[data_dir], data_dir), query, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, sessions))

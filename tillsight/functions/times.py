@@ -20,28 +20,18 @@ def moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def within(
-    time: str,
-    *,
-    after: str | None = None,
-    before: str | None = None,
-    start: str | None = None,
-    end: str | None = None,
+def created(
+    *, after: str | None = None, before: str | None = None, start: str | None = None, end: str | None = None
 ) -> Column:
-    """Whether a time is in a window: ``after`` and ``before`` exclude, ``start`` and ``end`` include.
+    """Whether ``created_at`` is in a window: ``after`` and ``before`` exclude, ``start`` and ``end`` include.
 
     The bare column is compared, so the bounds reach the Parquet scan.
     """
     bounds = ((operator.gt, after), (operator.lt, before), (operator.ge, start), (operator.le, end))
-    tests = [compare(F.col(time), moment(bound)) for compare, bound in bounds if bound is not None]
+    tests = [compare(F.col("created_at"), moment(bound)) for compare, bound in bounds if bound is not None]
     return reduce(operator.and_, tests, F.lit(True))
 
 
-def created(**bounds: str | None) -> Column:
-    """Whether ``created_at`` is ``within`` these bounds."""
-    return within("created_at", **bounds)
-
-
 def period_keys(grain: str = "month", time: Column | str = "created_at") -> list[Column]:
     """The grouping columns ``year`` and either ``quarter`` or ``month``."""
     if grain not in _PARTS_OF_YEAR:

@@ -6,10 +6,10 @@ from itertools import pairwise
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.times import within
+from tillsight.functions.arithmetic import or_zero
 
 Part = TypeVar("Part")
 Result = TypeVar("Result")
@@ -17,13 +17,14 @@ Result = TypeVar("Result")
 _PARTS_AT_ONCE = 6
 
 
-def time_spans(rows: DataFrame, time: str, count: int) -> list[Column]:
-    """Filters that cut the rows' history into equally long spans. Every time lies in exactly one."""
-    if count < 1:
-        raise ValueError("at least one span is needed")
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    cuts = [] if first is None else [str(first + (last - first) * number / count) for number in range(1, count)]
-    return [within(time, start=start, before=before) for start, before in pairwise([None, *cuts, None])]
+def in_order_of_arrival(table: DataFrame, batches: int) -> list[DataFrame]:
+    """A table cut into equal spans of its ids, which rise as rows arrive. Every row is in exactly one batch."""
+    if batches < 1:
+        raise ValueError("at least one batch is needed")
+    row_id = F.col(table.columns[0])
+    lowest, highest = table.agg(or_zero(F.min(row_id)), or_zero(F.max(row_id))).first()
+    starts = [lowest + (highest + 1 - lowest) * number // batches for number in range(batches + 1)]
+    return [table.where(row_id.between(start, next_start - 1)) for start, next_start in pairwise(starts)]
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Part], Result], parts: Iterable[Part]) -> list[Result]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.times import date_of
@@ -17,7 +17,8 @@ from tillsight.sources.tables import Shop
 
 _ROWS_PER_BUCKET = 16_000_000
 _MAX_BUCKETS = 2**16
-_SAMPLES_PER_BUCKET = 200
+_SAMPLES_PER_PART = 200
+_SMALL_TABLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,19 @@ class ClusteredTable:
         return self.bucketed.unionByName(self.overflow)
 
 
-def _oversized_keys(keys: DataFrame, row_count: int, buckets: int) -> list:
-    """The keys that, judging by a sample, fill half a bucket or more: about twice ``buckets`` at most."""
-    sample = keys.sample(fraction=min(1.0, _SAMPLES_PER_BUCKET * buckets / max(row_count, 1)), seed=0)
-    oversized = sample.dropna().groupBy(*keys.columns).count().where(F.col("count") >= _SAMPLES_PER_BUCKET / 2)
-    return [row[0] for row in oversized.collect()]
+def _is_oversized(keys: DataFrame, row_count: int, parts: int) -> Column:
+    """Whether a key, going by a sample, fills half of an even part or more. At most about ``2 * parts`` do."""
+    [field] = keys.schema
+    sample = keys.sample(fraction=min(1.0, _SAMPLES_PER_PART * parts / max(row_count, 1)), seed=0)
+    oversized = sample.dropna().groupBy(field.name).count().where(F.col("count") >= _SAMPLES_PER_PART / 2)
+    # Passed as text, because Spark would take a Python time for one in the session's zone.
+    texts = oversized.select(F.col(field.name).cast("string")).collect()
+    return F.col(field.name).isin([F.lit(text).cast(field.dataType) for (text,) in texts])
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that spreads a key's rows, even copies of one row, and is the same when a task is retried."""
+    return F.hash(F.spark_partition_id(), *rows.columns)
 
 
 def cluster_by_key(
@@ -51,12 +60,12 @@ def cluster_by_key(
     keys = reduce(DataFrame.union, (table.select(key) for table in tables.values()))
     spark, row_count = keys.sparkSession, keys.count()
     buckets = buckets or min(_MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_BUCKET))
-    overflows = F.col(key).isNull() | F.col(key).isin(_oversized_keys(keys, row_count, buckets))
+    overflows = F.col(key).isNull() | _is_oversized(keys, row_count, buckets)
     versions, run = VersionLog(spark, f"{path}/versions"), uuid.uuid4().hex
 
     def write(name: str) -> None:
         # Spark buckets by this hash, so each task writes one bucket's file and its share of the overflow.
-        task = F.pmod(F.when(overflows, F.hash(*tables[name].columns)).otherwise(F.hash(key)), buckets)
+        task = F.pmod(F.when(overflows, _scatter(tables[name])).otherwise(F.hash(key)), buckets)
         placed = tables[name].repartitionById(buckets, task)
         parted = placed.withColumn("part", F.when(overflows, "overflow").otherwise("bucketed"))
         writer = parted.write.partitionBy("part").bucketBy(buckets, key).sortBy(key)
@@ -95,8 +104,15 @@ def open_clustered(spark: SparkSession, path: str) -> dict[str, ClusteredTable]:
 
 
 def cluster_by_range(rows: DataFrame, column: str, path: str, files: int | None = None) -> DataFrame:
-    """Store the rows sorted by a column, in files whose ranges do not overlap, so a range filter skips most."""
-    ranged = rows.repartitionByRange(files, column) if files else rows.repartitionByRange(column)
+    """Store the rows sorted by a column, in files whose ranges do not overlap, so a range filter skips most.
+
+    Only in a large table can one value have too many rows for a task. It then runs on through several files.
+    """
+    row_count, order = rows.count(), [F.col(column)]
+    if row_count > _SMALL_TABLE_ROWS:
+        tasks = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order.append(F.when(_is_oversized(rows.select(column), row_count, tasks), _scatter(rows)))
+    ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     return store(ranged.sortWithinPartitions(column), path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import flag, money_sum
 from tillsight.functions.times import period_keys
-from tillsight.jobs.batching import time_spans
+from tillsight.jobs.batching import in_order_of_arrival
 from tillsight.operators.sessions import session_events
 from tillsight.sources.folders import job_folder
 from tillsight.sources.schemas import SESSION_ID
@@ -75,6 +75,7 @@ def refresh_monthly_trend(
     shop = Shop(spark, data_dir)
     trend = MonthlyTrend(spark, job_folder(spark, "monthly-trend", output_dir))
     feed = f"{input_fingerprint(spark, data_dir, 'website_sessions', 'shop_orders')}/{batches}"
-    for number, span in enumerate(time_spans(shop.sessions, "created_at", batches)):
-        trend.apply(shop.sessions.where(span), shop.orders.where(span), Batch(feed, number))
+    arrivals = zip(in_order_of_arrival(shop.sessions, batches), in_order_of_arrival(shop.orders, batches))
+    for number, (sessions, orders) in enumerate(arrivals):
+        trend.apply(sessions, orders, Batch(feed, number))
     return trend.months.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs.batching import time_spans
+from tillsight.jobs.batching import in_order_of_arrival
 from tillsight.sources.documents import ORDERS
 from tillsight.sources.folders import job_folder
 from tillsight.sources.mirror import CollectionMirror
@@ -23,6 +23,6 @@ def upsert_order_documents(
     mirror = CollectionMirror(spark, job_folder(spark, "order-upsert", output_dir), ORDERS)
     mirror.start_from(shop.orders)
     feed = f"{input_fingerprint(spark, data_dir, 'order_documents')}/{batches}"
-    for number, span in enumerate(time_spans(shop.order_documents, "exported_at", batches)):
-        mirror.apply(shop.order_documents.where(span), Batch(feed, number))
+    for number, lines in enumerate(in_order_of_arrival(shop.order_documents, batches)):
+        mirror.apply(lines, Batch(feed, number))
     return mirror.table.read().select(*ORDERS.columns, "source_line_id")

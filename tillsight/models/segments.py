@@ -20,10 +20,10 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     decides the grouping.
     """
     customers = materialize(customer_measures(orders))
-    all_alike = not any(customers.agg(*(F.min(name) < F.max(name) for name in _MEASURES)).first())
-    if all_alike:
-        return customers.withColumn("segment", F.lit(0))
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
+    any_differ = customers.agg(F.min(logarithms) != F.max(logarithms)).first()[0]
+    if not any_differ:
+        return customers.withColumn("segment", F.lit(0))
     unscaled = customers.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)

@@ -1,7 +1,7 @@
 """The landing page test: conversion from each page, and what the new one has earned.
 
-The test's start and the old page's retirement are read off the log as scalar subqueries, so the whole
-analysis is one lazy plan with nothing to copy from one step to the next.
+The test's start and the old page's retirement are read off the log as scalar subqueries, so nothing has
+to be copied by hand from one step to the next.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from tillsight.functions.labels import step_number, tagged
 from tillsight.functions.times import created
 from tillsight.operators.sessions import session_and_order_counts, with_orders
 from tillsight.plans.joins import left_join_many
+from tillsight.plans.lineage import materialize
 from tillsight.plans.pruning import within_id_range
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
@@ -69,8 +70,7 @@ def landing_sessions_with_orders(
     sessions: DataFrame, views: DataFrame, orders: DataFrame, test: LanderTest = LANDER_TEST
 ) -> DataFrame:
     """Each session of the test with its landing page, once per order, or once with a null order."""
-    # With a shuffle of its own, the join can be split where one session has very many orders.
-    landed = session_landing_pages(sessions, views, test).hint("rebalance")
+    landed = materialize(session_landing_pages(sessions, views, test))
     return left_join_many(landed, orders.select(SESSION_ID, "order_id"), SESSION_ID)
 
 

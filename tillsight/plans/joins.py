@@ -23,8 +23,10 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     Spark cannot split the right side of a left join, but it can split either side of an inner join,
     and broadcast either if it is small. So matches and childless parents are found separately.
     """
-    childless = join_summary(parents, children.select(key).distinct(), key, "left_anti")
-    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+    # With null keys set aside, both joins see the same parents and share one shuffle of them.
+    keyed, keyless = parents.where(F.col(key).isNotNull()), parents.where(F.col(key).isNull())
+    childless = join_summary(keyed, children.select(key).distinct(), key, "left_anti").unionByName(keyless)
+    return keyed.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -92,5 +92,5 @@ def newest_versions(versions: DataFrame, collection: Collection) -> DataFrame:
 
 
 def current_documents(lines: DataFrame, collection: Collection) -> DataFrame:
-    """What the document store holds now, judging by all its export lines."""
+    """What the document store holds now, going by all its export lines."""
     return newest_versions(accepted_versions(parse_documents(lines, collection), collection), collection)

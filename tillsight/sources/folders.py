@@ -1,6 +1,5 @@
 """Folders on whatever file system the cluster shares, reached through Hadoop's client."""
 
-import hashlib
 import json
 import tempfile
 import uuid
@@ -61,15 +60,6 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._make_path(self._root, name)):
             raise FileExistsError(f"{self._root.toString()}/{name} was written by another job")
 
-    def fingerprint(self, name: str) -> str:
-        """A digest of the paths, sizes and modification times of all files at or below a name."""
-        found = self._files.listFiles(self._make_path(self._root, name), True)
-        facts = []
-        while found.hasNext():
-            status = found.next()
-            facts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()[:16]
-
 
 class VersionLog:
     """Numbered JSON records in a folder, of which the latest says what a job's output currently is."""

@@ -18,7 +18,7 @@ from tillsight.plans.lineage import materialize
 from tillsight.plans.pruning import covering_ranges
 from tillsight.sources.folders import Folder, VersionLog
 
-_FORMAT_OPTIONS = {
+_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
@@ -34,6 +34,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Version:
+    file_format: str = "parquet"
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     # The number of each feed's last batch.
@@ -50,10 +51,9 @@ class StoredTable:
     batch's values in that column are not read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._format = file_format
         self._versions = VersionLog(spark, f"{path}/versions")
 
     def exists(self) -> bool:
@@ -68,10 +68,10 @@ class StoredTable:
         """The current rows. Later writes do not disturb the DataFrame returned."""
         return self._load(self._current().paths)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, file_format: str = "parquet") -> None:
         """Make these rows the whole table, and forget the batches applied before."""
         progress = {batch.feed: batch.number} if batch else {}
-        self._publish(_Version(rows.schema.jsonValue(), [self._write(rows)], progress))
+        self._publish(_Version(file_format, rows.schema.jsonValue(), [self._write(rows, file_format)], progress))
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet; rows with equal keys must be copies.
@@ -80,7 +80,7 @@ class StoredTable:
         which stopped after this step can finish the steps that depend on it.
         """
         if not self.has_applied(batch):
-            unseen = without_keys_in(rows, self._near(rows, key, self.read()), key) if self.exists() else rows
+            unseen = without_keys_in(rows, _near(self.read(), rows, key), key) if self.exists() else rows
             self._apply(unseen.distinct().sortWithinPartitions(key[0]), self._current().paths, batch)
         return self._load(self._current().added)
 
@@ -88,7 +88,7 @@ class StoredTable:
         """The rows from before the last ``append_unseen`` that share this key with any row that it added."""
         version = self._current()
         earlier, added = self._load(version.kept), self._load(version.added)
-        return with_keys_in(self._near(added, key, earlier), added, key) if version.kept else earlier
+        return with_keys_in(_near(earlier, added, key), added, key) if version.kept else earlier
 
     def merge(
         self,
@@ -110,7 +110,9 @@ class StoredTable:
 
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
-        self._publish(dataclasses.replace(self._current(), paths=[self._write(self.read().orderBy(*key))]))
+        version = self._current()
+        folder = self._write(_in_key_order(self.read(), key), version.file_format)
+        self._publish(dataclasses.replace(version, paths=[folder]))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
@@ -131,38 +133,32 @@ class StoredTable:
             self._apply(changes.sortWithinPartitions(key[0]), [], batch)
         elif not self.has_applied(batch):
             changes, stored = materialize(changes), self.read()
-            nearby = self._near(changes, key, stored).select(*key, "_metadata.file_path")
+            nearby = _near(stored, changes, key).select(*key, "_metadata.file_path")
             hit = with_keys_in(nearby, changes, key).select("file_path").distinct()
             touched = {_within_table(row.file_path) for row in hit.collect()}
             kept = {_within_table(path) for path in stored.inputFiles()} - touched
             updated = update(self._load(sorted(touched)), changes) if touched else changes
-            # Ranges keep near keys in the same file; the other columns let a hot key span several.
-            order = dict.fromkeys([*key, *stored.columns])
-            arranged = updated.select(*stored.columns).repartitionByRange(*order).sortWithinPartitions(key[0])
-            self._apply(arranged, sorted(kept), batch)
-
-    @staticmethod
-    def _near(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
-        return stored.where(covering_ranges(rows, key[0]))
+            self._apply(_in_key_order(updated.select(*stored.columns), key), sorted(kept), batch)
 
     def _current(self) -> _Version:
         return _Version(**self._versions.latest())
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
-        schema = self._current().schema
-        if schema is None:
+        version = self._current()
+        if version.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        return reader.schema(StructType.fromJson(schema)).load([f"{self.path}/data/{path}" for path in paths])
+        reader = self._spark.read.schema(StructType.fromJson(version.schema)).options(**_OPTIONS[version.file_format])
+        return reader.load([f"{self.path}/data/{path}" for path in paths], version.file_format)
 
     def _apply(self, rows: DataFrame, kept: list[str], batch: Batch) -> None:
-        progress = self._current().progress | {batch.feed: batch.number}
-        added = [self._write(rows)]
-        self._publish(_Version(rows.schema.jsonValue(), kept + added, progress, kept, added))
+        version = self._current()
+        progress = version.progress | {batch.feed: batch.number}
+        added = [self._write(rows, version.file_format)]
+        self._publish(_Version(version.file_format, rows.schema.jsonValue(), kept + added, progress, kept, added))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, file_format: str) -> str:
         folder = uuid.uuid4().hex
-        rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).save(f"{self.path}/data/{folder}")
+        rows.write.options(**_OPTIONS[file_format]).save(f"{self.path}/data/{folder}", file_format)
         return folder
 
     def _publish(self, version: _Version) -> None:
@@ -171,10 +167,19 @@ class StoredTable:
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with these rows and return them as read back."""
-    table = StoredTable(rows.sparkSession, path, file_format)
-    table.replace(rows)
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows, file_format=file_format)
     return table.read()
 
 
+def _near(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return stored.where(covering_ranges(rows, key[0]))
+
+
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Ranges keep near keys in the same file; the other columns let a hot key span several."""
+    return rows.repartitionByRange(*key, *rows.drop(*key).columns).sortWithinPartitions(key[0])
+
+
 def _within_table(file_path: str) -> str:
     return "/".join(file_path.split("/")[-2:])

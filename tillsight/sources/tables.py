@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.sources.folders import Folder
 from tillsight.sources.schemas import SCHEMAS, check_schema
 
 # A stream works off a backlog in batches of about this size, so that a failure loses little work.
@@ -37,8 +36,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A text that changes whenever the files of these tables do, so a rerun can tell new input from old."""
-    folder = Folder(spark, data_dir)
-    return "-".join(folder.fingerprint(f"{table}.parquet") for table in tables)
+    paths = [f"{data_dir}/{table}.parquet" for table in tables]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 class Shop:
