@@ -205,3 +205,5 @@ def test_the_command_line_lists_runs_and_shows(spark, shops, tmp_path, capsys):
     )
     assert cli.main(["show", str(tmp_path / "nowhere")]) == 1
     assert "no finished table" in capsys.readouterr().err
+    assert cli.main(["run", "distinct_utm_sources", str(tmp_path / "nowhere")]) == 1
+    assert "website_sessions.parquet" in capsys.readouterr().err

@@ -5,6 +5,8 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillsight.catalog import all_queries, writes_tables
 from tillsight.session import build_session
 from tillsight.sources.schemas import SchemaError
@@ -14,8 +16,8 @@ from tillsight.sources.stored import StoredTable, store
 def _list(_: argparse.Namespace) -> None:
     queries = all_queries()
     width = max(map(len, queries))
-    for name, query in queries.items():
-        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
+    lines = (f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}\n" for name, query in queries.items())
+    sys.stdout.write("".join(lines))
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -59,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.handler(arguments)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, AnalysisException) as error:
         print(f"tillsight: {error}", file=sys.stderr)
         return 1
     return 0
