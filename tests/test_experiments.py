@@ -35,8 +35,9 @@ def test_the_landing_page_is_checked_only_after_the_first_view_is_chosen(make):
     views = make.views(
         "website_pageview_id website_session_id pageview_url", (9, 1, "/home"), (11, 1, "/products"), (12, 1, "/home")
     )
-    assert_same_rows(lander_experiment.session_first_pageview(sessions, views, min_pageview_id=10), [(1, 11)])
-    assert lander_experiment.session_landing_pages(sessions, views, min_pageview_id=10).isEmpty()
+    from_view_ten = replace(LANDER_TEST, first_pageview_id=10)
+    assert_same_rows(lander_experiment.session_first_pageview(sessions, views, from_view_ten), [(1, 11)])
+    assert lander_experiment.session_landing_pages(sessions, views, from_view_ten).isEmpty()
     assert lander_experiment.session_first_pageview(sessions, views).isEmpty()
 
 
@@ -49,7 +50,8 @@ def test_the_lander_value_follows_from_another_tests_pages(make):
         lander_experiment.lander_test_value(sessions, views, orders, test),
         [(2, 0, two_thirds, two_thirds, 4, 3, Decimal("2.0001"), Decimal("1.00005"))],
     )
-    assert_same_rows(lander_experiment.sessions_since_test(sessions, views, test, after_session_id=1), [(6,)])
+    retired_early = replace(test, last_control_session_id=1)
+    assert_same_rows(lander_experiment.sessions_since_test(sessions, views, retired_early), [(6,)])
 
 
 def test_the_z_score_matches_a_worked_example(make):

@@ -15,10 +15,11 @@ from tillsight import cli
 from tillsight.catalog import all_queries, plain_sql
 from tillsight.functions.times import moment
 from tillsight.jobs import layout, load, publish
-from tillsight.jobs.monthly_trend import MonthlyTrend, refresh_monthly_trend
+from tillsight.jobs.monthly_trend import monthly_trend_table, refresh_monthly_trend
 from tillsight.jobs.order_upsert import upsert_order_documents
 from tillsight.jobs.report_suite import BUSINESS_REPORTS, run_report_suite
 from tillsight.operators import queries
+from tillsight.operators.sessions import session_events
 from tillsight.sources.documents import ORDERS
 from tillsight.sources.mirror import CollectionMirror
 from tillsight.sources.schemas import SESSION_ID, SHOP_TABLES, SchemaError
@@ -170,27 +171,33 @@ def test_exports_can_be_merged_newest_first_and_more_than_once(spark, shops, tmp
 
 
 def test_an_order_waits_for_its_session_and_late_rows_correct_their_month(spark, make, tmp_path):
-    trend = MonthlyTrend(spark, str(tmp_path))
+    trend = monthly_trend_table(spark, str(tmp_path))
     sessions = make.sessions("created_at", "2013-01-05", "2013-02-05")
     orders = make.orders("website_session_id price_usd", (1, 10), (1, 5), (None, 7), (9, 7))
-    trend.apply(sessions.where(F.col(SESSION_ID) == 2), orders.where(F.col("order_id") == 1), Batch("feed", 0))
-    assert_same_rows(trend.months.read(), [(2013, 2, 1, 0, None)])
-    [february_file] = trend.months.read().inputFiles()
-    trend.apply(sessions.where(F.col(SESSION_ID) == 1), make.orders(), Batch("feed", 1))
-    assert_same_rows(trend.months.read(), [(2013, 1, 1, 1, 10), (2013, 2, 1, 0, None)])
+    january, february = (sessions.where(F.col(SESSION_ID) == id_) for id_ in (1, 2))
+    trend.apply(session_events(february, orders.where(F.col("order_id") == 1)), Batch("feed", 0))
+    assert_same_rows(trend.table.read(), [(2013, 2, 1, 0, None)])
+    [february_file] = trend.table.read().inputFiles()
+    trend.apply(session_events(january, make.orders()), Batch("feed", 1))
+    assert_same_rows(trend.table.read(), [(2013, 1, 1, 1, 10), (2013, 2, 1, 0, None)])
     for number in (2, 2, 3):
-        trend.apply(sessions, orders, Batch("feed", number))
-    assert_same_rows(trend.months.read(), [(2013, 1, 1, 2, 15), (2013, 2, 1, 0, None)])
-    assert february_file in trend.months.read().inputFiles()
+        trend.apply(session_events(sessions, orders), Batch("feed", number))
+    assert_same_rows(trend.table.read(), [(2013, 1, 1, 2, 15), (2013, 2, 1, 0, None)])
+    assert february_file in trend.table.read().inputFiles()
 
 
-def test_the_trend_follows_tables_that_grow_between_runs(spark, tmp_path):
-    shop = awkward_shop(seed=2)
-    for part in range(2):
+def test_the_trend_follows_tables_that_grow_between_runs_and_during_a_stop(spark, tmp_path, power_cut):
+    shop, data_dir = awkward_shop(seed=2), str(tmp_path / "in")
+
+    def refresh_with_third(part: int):
         for table in ("website_sessions", "shop_orders"):
-            deliver(tmp_path / "in", table, shop[table][part::2])
-        trend = refresh_monthly_trend(spark, str(tmp_path / "in"), str(tmp_path / "out"), batches=1)
-        assert_matches_sql(trend, refresh_monthly_trend, str(tmp_path / "in"))
+            deliver(data_dir, table, shop[table][part::3])
+        return refresh_monthly_trend(spark, data_dir, str(tmp_path / "out"), batches=1)
+
+    assert_matches_sql(refresh_with_third(0), refresh_monthly_trend, data_dir)
+    with power_cut(commit=2):
+        refresh_with_third(1)
+    assert_matches_sql(refresh_with_third(2), refresh_monthly_trend, data_dir)
 
 
 def test_the_command_line_lists_runs_and_shows(spark, shops, tmp_path, capsys):

@@ -92,12 +92,13 @@ def test_replacing_deletes_nothing_and_leaves_earlier_readers_alone(spark, table
     assert all(Path(superseded).name in path for path in earlier.inputFiles())
 
 
-def test_appending_skips_rows_seen_before_and_a_replay_returns_the_same_rows(table, pairs):
+def test_appending_skips_rows_seen_before_and_a_replay_changes_nothing(table, pairs):
     table.append_unseen(pairs((1, "a"), (1, "a"), (2, None)), ["id", "value"], Batch("feed", 0))
     for _ in range(2):
-        added = table.append_unseen(pairs((2, None), (3, "c"), (3, "c")), ["id", "value"], Batch("feed", 1))
-        assert_same_rows(added, [(3, "c")])
-    assert table.append_unseen(pairs((1, "a")), ["id", "value"], Batch("other feed")).isEmpty()
+        table.append_unseen(pairs((2, None), (3, "c"), (3, "c")), ["id", "value"], Batch("feed", 1))
+        assert_same_rows(table.last_added(), [(3, "c")])
+    table.append_unseen(pairs((1, "a")), ["id", "value"], Batch("other feed"))
+    assert table.last_added().isEmpty() and table.last_batch() == Batch("other feed")
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
 
 
@@ -118,4 +119,4 @@ def test_compacting_keeps_rows_and_progress(table, pairs):
     table.compact(["id"])
     assert len(table.read().inputFiles()) == 1 and table.read().count() == 3
     assert table.has_applied(Batch("feed", 2)) and not table.has_applied(Batch("feed", 3))
-    assert_same_rows(table.append_unseen(pairs((2, "a")), ["id"], Batch("feed", 2)), [(2, "a")])
+    assert_same_rows(table.last_added(), [(2, "a")])

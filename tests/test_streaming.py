@@ -3,11 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.awkward_shop import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import deliver
 from tillsight.sources import tables
+from tillsight.sources.schemas import SchemaError
 from tillsight.sources.stored import StoredTable
 from tillsight.streaming import pageviews, sales, sessions
 
@@ -20,7 +22,7 @@ STREAMS = [
     (sessions.stream_session_conversions, ["website_sessions", "shop_orders"], 2),
     (sessions.stream_session_documents, ["session_documents"], 2),
     (sales.stream_product_revenue, ["order_items"], 1),
-    (sales.stream_refund_watchlist, ["order_item_refunds"], 1),
+    (sales.stream_refund_watchlist, ["order_item_refunds"], 2),
 ]
 
 
@@ -77,3 +79,11 @@ def test_a_stream_on_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_p
     (tmp_path / "website_pageviews.parquet").mkdir()
     result = pageviews.stream_hourly_page_traffic(spark, str(tmp_path))
     assert result.columns == ["hour_start", "pageview_url", "pageviews", "sessions"] and result.isEmpty()
+
+
+def test_a_missing_or_unfit_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        pageviews.stream_pageview_ingest(spark, str(tmp_path))
+    spark.range(1).write.parquet(str(tmp_path / "website_pageviews.parquet"))
+    with pytest.raises(SchemaError, match="website_pageviews.created_at"):
+        pageviews.stream_pageview_ingest(spark, str(tmp_path))

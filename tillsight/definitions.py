@@ -65,11 +65,16 @@ class PageTest:
 
 @dataclass(frozen=True)
 class LanderTest(PageTest):
-    """A test of landing pages on some traffic, valued over the ``months`` up to ``valued_before``."""
+    """A test of landing pages on some traffic, valued over the ``months`` up to ``valued_before``.
+
+    The ids that mark the test's start and the old page's retirement are read off the log unless given.
+    """
 
     traffic: Traffic
     valued_before: str
     months: int
+    first_pageview_id: int | None = None
+    last_control_session_id: int | None = None
 
 
 @dataclass(frozen=True)

@@ -121,20 +121,17 @@ def cluster_by_session(spark: SparkSession, data_dir: str, output_dir: str | Non
     shop = Shop(spark, data_dir)
     tables = {"website_sessions": shop.sessions, "website_pageviews": shop.views, "shop_orders": shop.orders}
     stored = cluster_by_key(tables, SESSION_ID, job_folder(spark, "by-session", output_dir))
-    counts = dict(zip(("session_rows", "pageview_rows", "order_rows"), stored.values()))
-
-    def rows_per_session(parts: list[DataFrame]) -> DataFrame:
-        marked = (part.select(SESSION_ID, F.lit(number).alias("table")) for number, part in enumerate(parts))
-        return (
-            reduce(DataFrame.union, marked)
-            .where(F.col(SESSION_ID).isNotNull())
-            .groupBy(SESSION_ID)
-            .agg(*(F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(counts)))
-        )
+    by_count = dict(zip(("session_rows", "pageview_rows", "order_rows"), stored.values()))
+    bucketed = _rows_per_session({name: table.bucketed for name, table in by_count.items()})
+    return bucketed.union(_rows_per_session({name: table.overflow for name, table in by_count.items()}))
+
 
-    return rows_per_session([table.bucketed for table in counts.values()]).union(
-        rows_per_session([table.overflow for table in counts.values()])
+def _rows_per_session(tables: Mapping[str, DataFrame]) -> DataFrame:
+    counts = (
+        table.dropna(subset=SESSION_ID).groupBy(SESSION_ID).agg(F.count("*").alias(name))
+        for name, table in tables.items()
     )
+    return reduce(lambda left, right: left.join(right, SESSION_ID, "full"), counts).fillna(0, list(tables))
 
 
 def cluster_pageviews_by_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

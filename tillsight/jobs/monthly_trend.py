@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import flag, money_sum
 from tillsight.functions.times import period_keys
 from tillsight.jobs.batching import in_order_of_arrival
-from tillsight.operators.sessions import session_events
+from tillsight.operators.sessions import EVENT_KEY, session_events
 from tillsight.sources.folders import job_folder
+from tillsight.sources.incremental import IncrementalTable
 from tillsight.sources.schemas import SESSION_ID
 from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import Shop, input_fingerprint
@@ -48,21 +49,14 @@ def _additions(new_events: DataFrame, earlier_events: DataFrame) -> DataFrame:
     )
 
 
-class MonthlyTrend:
-    """Sessions, orders and revenue per month in ``months``, kept up from the log of ``events`` seen so far."""
+def monthly_trend_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Sessions, orders and revenue per month. A batch of ``session_events`` changes only the months it affects."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.events = StoredTable(spark, f"{folder}/events")
-        self.months = StoredTable(spark, f"{folder}/months")
+    def add_to_months(seen: StoredTable, months: StoredTable, batch: Batch) -> None:
+        additions = _additions(seen.last_added(), seen.earlier_rows([SESSION_ID]))
+        months.merge(additions, ["year", "month"], _monthly_totals, batch)
 
-    def apply(self, sessions: DataFrame, orders: DataFrame, batch: Batch) -> None:
-        """Add a batch to the months that it affects. Repeating a batch, or any of its rows, has no effect."""
-        if self.months.has_applied(batch):
-            return
-        arrived = session_events(sessions, orders).drop("utm_source")
-        new_events = self.events.append_unseen(arrived, [SESSION_ID, "order_id"], batch)
-        additions = _additions(new_events, self.events.earlier_rows([SESSION_ID]))
-        self.months.merge(additions, ["year", "month"], _monthly_totals, batch)
+    return IncrementalTable(spark, folder, "months", EVENT_KEY, add_to_months)
 
 
 def refresh_monthly_trend(
@@ -73,9 +67,9 @@ def refresh_monthly_trend(
     A rerun goes on after the last finished batch. If the tables have grown, it adds only the new rows.
     """
     shop = Shop(spark, data_dir)
-    trend = MonthlyTrend(spark, job_folder(spark, "monthly-trend", output_dir))
+    trend = monthly_trend_table(spark, job_folder(spark, "monthly-trend", output_dir))
     feed = f"{input_fingerprint(spark, data_dir, 'website_sessions', 'shop_orders')}/{batches}"
     arrivals = zip(in_order_of_arrival(shop.sessions, batches), in_order_of_arrival(shop.orders, batches))
     for number, (sessions, orders) in enumerate(arrivals):
-        trend.apply(sessions, orders, Batch(feed, number))
-    return trend.months.read()
+        trend.apply(session_events(sessions, orders), Batch(feed, number))
+    return trend.table.read()

@@ -32,35 +32,35 @@ def first_test_pageview(views: DataFrame, test: LanderTest = LANDER_TEST) -> Dat
     return views.where(F.col(URL) == test.treatment).agg(F.min(VIEW_ID).alias("first_test_pv"))
 
 
-def _first_views(sessions: DataFrame, views: DataFrame, test: LanderTest, min_pageview_id: int | None) -> DataFrame:
+def _start(views: DataFrame, test: LanderTest) -> Column:
+    given = test.first_pageview_id
+    return first_test_pageview(views, test).scalar() if given is None else F.lit(given).cast("bigint")
+
+
+def _first_views(sessions: DataFrame, views: DataFrame, test: LanderTest) -> DataFrame:
     """Each tested session's first view since the start, and which of the two pages it shows, if either."""
-    start = first_test_pageview(views, test).scalar() if min_pageview_id is None else F.lit(min_pageview_id)
     tested = _traffic_before(sessions, test, test.before)
     # A number in place of the URL lets Spark aggregate by hashing instead of sorting.
     page_number = step_number([page] for page in test.pages)
     return (
         within_id_range(views, tested, SESSION_ID)
-        .where(F.col(VIEW_ID) >= start)
+        .where(F.col(VIEW_ID) >= _start(views, test))
         .groupBy(SESSION_ID)
         .agg(F.min(VIEW_ID).alias("min_pageview_id"), F.min_by(page_number, VIEW_ID).alias("page_number"))
         .join(tested, SESSION_ID)
     )
 
 
-def session_first_pageview(
-    sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST, min_pageview_id: int | None = None
-) -> DataFrame:
-    """Each tested session's lowest view id since the test's start, which ``min_pageview_id`` overrides."""
-    return _first_views(sessions, views, test, min_pageview_id).drop("page_number")
+def session_first_pageview(sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST) -> DataFrame:
+    """Each tested session's lowest view id since the test's start."""
+    return _first_views(sessions, views, test).drop("page_number")
 
 
-def session_landing_pages(
-    sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST, min_pageview_id: int | None = None
-) -> DataFrame:
+def session_landing_pages(sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST) -> DataFrame:
     """The tested sessions whose first view since the start shows one of the two pages, with that page."""
     landing_page = F.element_at(F.lit(list(test.pages)), F.col("page_number"))
     return (
-        _first_views(sessions, views, test, min_pageview_id)
+        _first_views(sessions, views, test)
         .where(F.col("page_number").isNotNull())
         .select(SESSION_ID, "min_pageview_id", landing_page.alias("landing_page"))
     )
@@ -95,14 +95,16 @@ def last_control_session(sessions: DataFrame, views: DataFrame, test: LanderTest
     )
 
 
-def sessions_since_test(
-    sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST, after_session_id: int | None = None
-) -> DataFrame:
-    """One row: the test's traffic since the old page's retirement, which ``after_session_id`` overrides."""
-    last = last_control_session(sessions, views, test).scalar() if after_session_id is None else after_session_id
+def _retirement(sessions: DataFrame, views: DataFrame, test: LanderTest) -> Column:
+    given = test.last_control_session_id
+    return last_control_session(sessions, views, test).scalar() if given is None else F.lit(given).cast("bigint")
+
+
+def sessions_since_test(sessions: DataFrame, views: DataFrame, test: LanderTest = LANDER_TEST) -> DataFrame:
+    """One row: the test's traffic since the old page's retirement."""
     return (
         _traffic_before(sessions, test, test.valued_before)
-        .where(F.col(SESSION_ID) > last)
+        .where(F.col(SESSION_ID) > _retirement(sessions, views, test))
         .agg(F.count("*").alias("sessions_since_test"))
     )
 
@@ -124,11 +126,11 @@ def lander_test_value(
             _of_page(test.treatment, "conv_rate").alias("treatment_rate"),
         )
         .select(
-            first_test_pageview(views, test).scalar().alias("first_test_pv"),
+            _start(views, test).alias("first_test_pv"),
             "control_rate",
             "treatment_rate",
             (F.col("treatment_rate") - F.col("control_rate")).cast(RATE).alias("lift"),
-            last_control_session(sessions, views, test).scalar().alias("last_control_session_id"),
+            _retirement(sessions, views, test).alias("last_control_session_id"),
             sessions_since_test(sessions, views, test).scalar().alias("sessions_since_test"),
         )
         .withColumn("incremental_orders", incremental_orders)

@@ -27,7 +27,7 @@ def order_lines_with_refunds(
     """Every item of a known order and product, once per refund, or once with a null amount if it has none."""
     return (
         left_join_many(items, refunds.select("order_item_id", "refund_amount_usd"), "order_item_id")
-        .join(orders, "order_id", "left_semi")
+        .join(orders.select("order_id"), "order_id")
         .join(products, "product_id")
         .select("order_id", "product_id", "product_name", "refund_amount_usd")
     )

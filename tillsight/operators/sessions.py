@@ -12,6 +12,8 @@ from tillsight.functions.labels import channel
 from tillsight.functions.times import seconds_between
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
+EVENT_KEY = (SESSION_ID, "order_id")
+
 
 def orders_per_session(orders: DataFrame) -> DataFrame:
     """Each ordering session's ``orders`` and ``revenue``, which is null without a priced order."""
@@ -64,7 +66,7 @@ def session_facts(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> D
 def session_events(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Session starts and web orders as one feed, for jobs that receive the two in any order.
 
-    A start has a null ``order_id``, so session id and order id together identify an event.
+    A start has a null ``order_id``, so ``EVENT_KEY`` identifies an event.
     """
     starts = sessions.select(SESSION_ID, "created_at", "utm_source")
     web_orders = orders.where(F.col(SESSION_ID).isNotNull()).select(SESSION_ID, "created_at", "order_id", "price_usd")

@@ -1,0 +1,39 @@
+"""A table that is kept current from each batch's new rows alone."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.sources.stored import Batch, StoredTable
+
+
+class IncrementalTable:
+    """A ``table`` derived from the log of distinct rows ``seen`` so far.
+
+    A batch first adds its unseen rows to the log, so a row delivered again never counts twice. Then
+    ``update(seen, table, batch)`` brings ``seen.last_added()`` into the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        row_key: Sequence[str],
+        update: Callable[[StoredTable, StoredTable, Batch], None],
+    ):
+        self.seen = StoredTable(spark, f"{folder}/seen")
+        self.table = StoredTable(spark, f"{folder}/{name}")
+        self._row_key = row_key
+        self._update = update
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Take in a batch, after finishing any that was stopped between its two steps."""
+        self._finish_last_batch()
+        self.seen.append_unseen(rows, self._row_key, batch)
+        self._finish_last_batch()
+
+    def _finish_last_batch(self) -> None:
+        batch = self.seen.last_batch()
+        if batch is not None and not self.table.has_applied(batch):
+            self._update(self.seen, self.table, batch)

@@ -39,7 +39,8 @@ class _Version:
     paths: list[str] = field(default_factory=list)
     # The number of each feed's last batch.
     progress: dict[str, int] = field(default_factory=dict)
-    # What the last batch left in place, and what it wrote.
+    # The feed of the last batch, what that batch left in place, and what it wrote.
+    last_feed: str | None = None
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
 
@@ -73,15 +74,19 @@ class StoredTable:
         progress = {batch.feed: batch.number} if batch else {}
         self._publish(_Version(file_format, rows.schema.jsonValue(), [self._write(rows, file_format)], progress))
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> DataFrame:
-        """Add, once each, the rows whose key is not stored yet; rows with equal keys must be copies.
-
-        Returns the rows that the last batch added, also when that batch is replayed, so that a job
-        which stopped after this step can finish the steps that depend on it.
-        """
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
+        """Add, once each, the rows whose key is not stored yet. Rows with equal keys must be copies."""
         if not self.has_applied(batch):
             unseen = without_keys_in(rows, _near(self.read(), rows, key), key) if self.exists() else rows
             self._apply(unseen.distinct().sortWithinPartitions(key[0]), self._current().paths, batch)
+
+    def last_batch(self) -> Batch | None:
+        """The batch that was appended or merged last, if any."""
+        version = self._current()
+        return None if version.last_feed is None else Batch(version.last_feed, version.progress[version.last_feed])
+
+    def last_added(self) -> DataFrame:
+        """The rows that the last ``append_unseen`` added."""
         return self._load(self._current().added)
 
     def earlier_rows(self, key: Sequence[str]) -> DataFrame:
@@ -154,7 +159,8 @@ class StoredTable:
         version = self._current()
         progress = version.progress | {batch.feed: batch.number}
         added = [self._write(rows, version.file_format)]
-        self._publish(_Version(version.file_format, rows.schema.jsonValue(), kept + added, progress, kept, added))
+        schema = rows.schema.jsonValue()
+        self._publish(_Version(version.file_format, schema, kept + added, progress, batch.feed, kept, added))
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         folder = uuid.uuid4().hex

@@ -3,6 +3,7 @@
 import re
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,15 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream with its declared schema: each file that appears is a new delivery."""
+    """A table as a stream with its declared schema: each file that appears is a new delivery.
+
+    The table must exist and fit its schema, but its folder may still be empty.
+    """
+    try:
+        load_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
     escaped_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     return (

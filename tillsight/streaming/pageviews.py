@@ -8,6 +8,7 @@ from tillsight.functions.arithmetic import flag, or_zero
 from tillsight.functions.labels import step_number
 from tillsight.functions.times import clock_seconds, hour_start
 from tillsight.sources.folders import job_folder
+from tillsight.sources.incremental import IncrementalTable
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import stream_table
@@ -33,17 +34,16 @@ def stream_hourly_page_traffic(spark: SparkSession, data_dir: str, output_dir: s
     Distinct counts cannot be added up, so the hours that a batch touches are recounted from the views seen.
     """
     folder = job_folder(spark, "hourly-page-traffic", output_dir)
-    seen, traffic = StoredTable(spark, f"{folder}/seen"), StoredTable(spark, f"{folder}/traffic")
     key = ["hour_start", URL]
 
-    def recount(views: DataFrame, batch: Batch) -> None:
-        new_views = seen.append_unseen(views, ["hour_start", VIEW_ID], batch)
-        touched = new_views.union(seen.earlier_rows(key)).groupBy(*key)
+    def recount(seen: StoredTable, traffic: StoredTable, batch: Batch) -> None:
+        touched = seen.last_added().union(seen.earlier_rows(key)).groupBy(*key)
         counts = touched.agg(F.count("*").alias("pageviews"), F.count_distinct(SESSION_ID).alias("sessions"))
         traffic.upsert(counts, key, batch)
 
-    views = stream_table(spark, data_dir, "website_pageviews")
-    return catch_up(views.select(hour_start().alias("hour_start"), VIEW_ID, SESSION_ID, URL), folder, recount, traffic)
+    hours = IncrementalTable(spark, folder, "traffic", ["hour_start", VIEW_ID], recount)
+    views = stream_table(spark, data_dir, "website_pageviews").withColumn("hour_start", hour_start())
+    return catch_up(views.drop("created_at"), folder, hours.apply, hours.table)
 
 
 def _furthest_progress(progress: DataFrame) -> DataFrame:
@@ -117,10 +117,9 @@ def _join_close_spans(spans: DataFrame) -> DataFrame:
 def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each session into visits at pauses of over half an hour. A late view may join two visits."""
     folder = job_folder(spark, "visits", output_dir)
-    seen, visits = StoredTable(spark, f"{folder}/seen"), StoredTable(spark, f"{folder}/visits")
 
-    def extend(views: DataFrame, batch: Batch) -> None:
-        new_views = seen.append_unseen(views, [VIEW_ID], batch)
-        visits.merge(_spans_of_activity(new_views), [SESSION_ID], _join_close_spans, batch)
+    def extend(seen: StoredTable, table: StoredTable, batch: Batch) -> None:
+        table.merge(_spans_of_activity(seen.last_added()), [SESSION_ID], _join_close_spans, batch)
 
-    return catch_up(stream_table(spark, data_dir, "website_pageviews").drop(URL), folder, extend, visits)
+    visits = IncrementalTable(spark, folder, "visits", [VIEW_ID], extend)
+    return catch_up(stream_table(spark, data_dir, "website_pageviews").drop(URL), folder, visits.apply, visits.table)

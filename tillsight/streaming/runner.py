@@ -11,7 +11,7 @@ from tillsight.sources.stored import Batch, StoredTable
 def catch_up(
     stream: DataFrame,
     folder: str,
-    apply_batch: Callable[[DataFrame, Batch], object],
+    apply_batch: Callable[[DataFrame, Batch], None],
     result: StoredTable,
     output_mode: str = "append",
 ) -> DataFrame:

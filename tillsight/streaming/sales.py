@@ -7,6 +7,7 @@ from tillsight.functions.arithmetic import margin, money_sum
 from tillsight.functions.times import date_of
 from tillsight.plans.pruning import covering_ranges
 from tillsight.sources.folders import job_folder
+from tillsight.sources.incremental import IncrementalTable
 from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import load_table, stream_table
 from tillsight.streaming.runner import catch_up
@@ -54,18 +55,19 @@ def stream_refund_watchlist(
     The totals of all refunded customers are stored, since any of them may cross the line later.
     """
     folder = job_folder(spark, "refund-watchlist", output_dir)
-    customers = StoredTable(spark, f"{folder}/customers")
     buyers = load_table(spark, data_dir, "shop_orders").select("order_id", "user_id").dropna()
 
-    def add_up(refunds: DataFrame, batch: Batch) -> None:
+    def add_up(seen: StoredTable, table: StoredTable, batch: Batch) -> None:
+        refunds = seen.last_added().select(
+            "order_id",
+            F.lit(1).alias("refunds"),
+            F.col("refund_amount_usd").alias("refunded"),
+            F.col("order_item_refund_id").alias("last_refund_id"),
+        )
         owners = buyers.where(covering_ranges(refunds, "order_id"))
         added = _refund_totals(refunds, "order_id").join(owners, "order_id")
-        customers.merge(added, ["user_id"], lambda rows: _refund_totals(rows, "user_id"), batch)
+        table.merge(added, ["user_id"], lambda rows: _refund_totals(rows, "user_id"), batch)
 
-    refunds = stream_table(spark, data_dir, "order_item_refunds").select(
-        "order_id",
-        F.lit(1).alias("refunds"),
-        F.col("refund_amount_usd").alias("refunded"),
-        F.col("order_item_refund_id").alias("last_refund_id"),
-    )
-    return catch_up(refunds, folder, add_up, customers).where(F.col("refunded") > min_refund)
+    customers = IncrementalTable(spark, folder, "customers", ["order_item_refund_id"], add_up)
+    totals = catch_up(stream_table(spark, data_dir, "order_item_refunds"), folder, customers.apply, customers.table)
+    return totals.where(F.col("refunded") > min_refund)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.sessions import session_events
+from tillsight.operators.sessions import EVENT_KEY, session_events
 from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import SESSIONS
 from tillsight.sources.folders import job_folder
+from tillsight.sources.incremental import IncrementalTable
 from tillsight.sources.mirror import CollectionMirror
 from tillsight.sources.schemas import SESSION_ID
 from tillsight.sources.stored import Batch, StoredTable
@@ -35,14 +36,13 @@ def stream_session_conversions(spark: SparkSession, data_dir: str, output_dir: s
     sessions. So both streams go into one log, and the sessions that a batch touches are matched anew.
     """
     folder = job_folder(spark, "session-conversions", output_dir)
-    seen, conversions = StoredTable(spark, f"{folder}/seen"), StoredTable(spark, f"{folder}/conversions")
 
-    def match(events: DataFrame, batch: Batch) -> None:
-        new_events = seen.append_unseen(events, [SESSION_ID, "order_id"], batch)
-        conversions.upsert(_conversions(new_events.union(seen.earlier_rows([SESSION_ID]))), [SESSION_ID], batch)
+    def match(seen: StoredTable, table: StoredTable, batch: Batch) -> None:
+        table.upsert(_conversions(seen.last_added().union(seen.earlier_rows([SESSION_ID]))), [SESSION_ID], batch)
 
+    conversions = IncrementalTable(spark, folder, "conversions", EVENT_KEY, match)
     streams = (stream_table(spark, data_dir, table) for table in ("website_sessions", "shop_orders"))
-    return catch_up(session_events(*streams), folder, match, conversions)
+    return catch_up(session_events(*streams), folder, conversions.apply, conversions.table)
 
 
 def stream_session_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
