@@ -7,7 +7,7 @@ import pytest
 from tests.awkward_shop import awkward_shop
 from tests.tables import Tables, deliver
 from tillsight.session import build_session
-from tillsight.sources.folders import VersionLog
+from tillsight.sinks.folders import VersionLog
 from tillsight.sources.schemas import SCHEMAS
 
 

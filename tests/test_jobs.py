@@ -20,10 +20,10 @@ from tillsight.jobs.order_upsert import upsert_order_documents
 from tillsight.jobs.report_suite import BUSINESS_REPORTS, run_report_suite
 from tillsight.operators import queries
 from tillsight.operators.sessions import session_events
+from tillsight.sinks.mirror import CollectionMirror
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.documents import ORDERS
-from tillsight.sources.mirror import CollectionMirror
 from tillsight.sources.schemas import SESSION_ID, SHOP_TABLES, SchemaError
-from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import Shop, load_table
 
 
@@ -115,6 +115,7 @@ def test_the_export_is_one_plain_json_line_per_order(spark, shops, tmp_path):
 def test_clustered_tables_keep_their_rows_and_join_without_a_shuffle(spark, shops, tmp_path, configure):
     shop = Shop(spark, shops["awkward"])
     known = {table.name for table in spark.catalog.listTables()}
+    configure({"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     layout.cluster_by_key({"views": shop.views, "orders": shop.orders}, SESSION_ID, str(tmp_path), buckets=4)
     # As another session would, open them from a catalog that has never heard of them.
     for name in {table.name for table in spark.catalog.listTables()} - known:

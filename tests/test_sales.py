@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tillsight.definitions import Discount
 from tillsight.operators import cross_sell, customers, queries, refunds, sales
-from tillsight.sources.staging import stage
+from tillsight.sinks.staging import stage
 
 
 def test_an_unsold_product_has_null_revenue_and_totals_include_unlisted_products(make):

@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from tests.awkward_shop import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import deliver
+from tillsight.sinks.stored import StoredTable
 from tillsight.sources import tables
 from tillsight.sources.schemas import SchemaError
-from tillsight.sources.stored import StoredTable
 from tillsight.streaming import pageviews, sales, sessions
 
 # Each job with the tables that it streams and the number of tables that a batch writes.

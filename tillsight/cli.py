@@ -9,8 +9,8 @@ from pyspark.errors import AnalysisException
 
 from tillsight.catalog import all_queries, writes_tables
 from tillsight.session import build_session
+from tillsight.sinks.stored import StoredTable, store
 from tillsight.sources.schemas import SchemaError
-from tillsight.sources.stored import StoredTable, store
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import date_of
 from tillsight.jobs.batching import side_by_side
-from tillsight.sources.folders import VersionLog, job_folder
+from tillsight.sinks.folders import Folder, VersionLog, job_folder
+from tillsight.sinks.stored import store
 from tillsight.sources.schemas import SESSION_ID, VIEW_ID
-from tillsight.sources.stored import store
 from tillsight.sources.tables import Shop
 
 _ROWS_PER_BUCKET = 16_000_000
@@ -38,6 +38,24 @@ class ClusteredTable:
         return self.bucketed.unionByName(self.overflow)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How one run stored its tables. ``columns`` holds each table's schema as DDL."""
+
+    number: int
+    run: str
+    key: str
+    buckets: int
+    columns: dict[str, str]
+
+    def catalog_name(self, table: str) -> str:
+        return f"{table}_{self.run}"
+
+    def folder(self, spark: SparkSession, path: str, table: str) -> str:
+        # The catalog would take a relative path as relative to its warehouse.
+        return Folder(spark, f"{path}/data/{self.run}/{table}").absolute_path
+
+
 def _is_oversized(keys: DataFrame, row_count: int, parts: int) -> Column:
     """Whether a key, going by a sample, fills half of an even part or more. At most about ``2 * parts`` do."""
     [field] = keys.schema
@@ -48,11 +66,6 @@ def _is_oversized(keys: DataFrame, row_count: int, parts: int) -> Column:
     return F.col(field.name).isin([F.lit(text).cast(field.dataType) for (text,) in texts])
 
 
-def _scatter(rows: DataFrame) -> Column:
-    """A number that spreads a key's rows, even copies of one row, and is the same when a task is retried."""
-    return F.hash(F.spark_partition_id(), *rows.columns)
-
-
 def cluster_by_key(
     tables: Mapping[str, DataFrame], key: str, path: str, buckets: int | None = None
 ) -> dict[str, ClusteredTable]:
@@ -61,46 +74,41 @@ def cluster_by_key(
     spark, row_count = keys.sparkSession, keys.count()
     buckets = buckets or min(_MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_BUCKET))
     overflows = F.col(key).isNull() | _is_oversized(keys, row_count, buckets)
-    versions, run = VersionLog(spark, f"{path}/versions"), uuid.uuid4().hex
+    versions = VersionLog(spark, f"{path}/versions")
+    columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
+    layout = _Layout(versions.latest()["number"] + 1, uuid.uuid4().hex, key, buckets, columns)
 
     def write(name: str) -> None:
-        # Spark buckets by this hash, so each task writes one bucket's file and its share of the overflow.
-        task = F.pmod(F.when(overflows, _scatter(tables[name])).otherwise(F.hash(key)), buckets)
-        placed = tables[name].repartitionById(buckets, task)
-        parted = placed.withColumn("part", F.when(overflows, "overflow").otherwise("bucketed"))
-        writer = parted.write.partitionBy("part").bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(f"{name}_{run}", format="parquet", path=f"{path}/data/{run}/{name}")
+        folder = layout.folder(spark, path, name)
+        # Spark partitions and buckets by the same hash, so each task writes one file.
+        writer = tables[name].where(~overflows).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(layout.catalog_name(name), format="parquet", path=f"{folder}/bucketed")
+        tables[name].where(overflows).hint("rebalance").write.parquet(f"{folder}/overflow")
 
     side_by_side(spark, write, tables)
-    columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
-    versions.publish({"run": run, "key": key, "buckets": buckets, "columns": columns})
+    versions.publish(asdict(layout))
     return open_clustered(spark, path)
 
 
 def open_clustered(spark: SparkSession, path: str) -> dict[str, ClusteredTable]:
     """The tables that ``cluster_by_key`` last stored at a path, also from another session or catalog."""
-    layout = VersionLog(spark, f"{path}/versions").latest()
-    if not layout:
+    record = VersionLog(spark, f"{path}/versions").latest()
+    if record["number"] == 0:
         raise FileNotFoundError(f"no clustered tables at {path}")
+    layout = _Layout(**record)
 
-    def open_table(name: str, columns: str) -> ClusteredTable:
-        table, location = f"{name}_{layout['run']}", f"{path}/data/{layout['run']}/{name}"
+    def open_table(name: str) -> ClusteredTable:
+        table, folder = layout.catalog_name(name), layout.folder(spark, path, name)
         # Spark knows of buckets only through its catalog.
-        if not spark.catalog.tableExists(table):
-            spark.sql(
-                f"CREATE TABLE `{table}` ({columns}, part string) USING parquet PARTITIONED BY (part) "
-                f"CLUSTERED BY (`{layout['key']}`) SORTED BY (`{layout['key']}`) INTO {layout['buckets']} BUCKETS "
-                "LOCATION {location}",
-                location=location,
-            )
-            spark.catalog.recoverPartitions(table)
-        files = spark.read.schema(f"{columns}, part string").parquet(location)
-        return ClusteredTable(
-            bucketed=spark.table(table).where(F.col("part") == "bucketed").drop("part"),
-            overflow=files.where(F.col("part") == "overflow").drop("part"),
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{table}` ({layout.columns[name]}) USING parquet "
+            f"CLUSTERED BY (`{layout.key}`) SORTED BY (`{layout.key}`) INTO {layout.buckets} BUCKETS "
+            "LOCATION {location}",
+            location=f"{folder}/bucketed",
         )
+        return ClusteredTable(spark.table(table), spark.read.schema(layout.columns[name]).parquet(f"{folder}/overflow"))
 
-    return {name: open_table(name, columns) for name, columns in layout["columns"].items()}
+    return {name: open_table(name) for name in layout.columns}
 
 
 def cluster_by_range(rows: DataFrame, column: str, path: str, files: int | None = None) -> DataFrame:
@@ -111,7 +119,9 @@ def cluster_by_range(rows: DataFrame, column: str, path: str, files: int | None
     row_count, order = rows.count(), [F.col(column)]
     if row_count > _SMALL_TABLE_ROWS:
         tasks = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        order.append(F.when(_is_oversized(rows.select(column), row_count, tasks), _scatter(rows)))
+        # This spreads even copies of one row, and unlike a random number it is the same in a retried task.
+        scatter = F.hash(F.spark_partition_id(), *rows.columns)
+        order.append(F.when(_is_oversized(rows.select(column), row_count, tasks), scatter))
     ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     return store(ranged.sortWithinPartitions(column), path)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.jobs.batching import side_by_side
 from tillsight.plans.lineage import materialize
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.stored import store
 from tillsight.sources.documents import ORDERS, parse_documents, rejected_lines
-from tillsight.sources.folders import job_folder
 from tillsight.sources.schemas import SHOP_TABLES
-from tillsight.sources.stored import store
 from tillsight.sources.tables import load_table
 
 

@@ -9,10 +9,10 @@ from tillsight.functions.arithmetic import flag, money_sum
 from tillsight.functions.times import period_keys
 from tillsight.jobs.batching import in_order_of_arrival
 from tillsight.operators.sessions import EVENT_KEY, session_events
-from tillsight.sources.folders import job_folder
-from tillsight.sources.incremental import IncrementalTable
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.incremental import IncrementalTable
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.schemas import SESSION_ID
-from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import Shop, input_fingerprint
 
 

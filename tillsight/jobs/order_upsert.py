@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs.batching import in_order_of_arrival
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.mirror import CollectionMirror
+from tillsight.sinks.stored import Batch
 from tillsight.sources.documents import ORDERS
-from tillsight.sources.folders import job_folder
-from tillsight.sources.mirror import CollectionMirror
-from tillsight.sources.stored import Batch
 from tillsight.sources.tables import Shop, input_fingerprint
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import nesting, quality, sessions
-from tillsight.sources.folders import job_folder
-from tillsight.sources.stored import store
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.stored import store
 from tillsight.sources.tables import Shop
 
 

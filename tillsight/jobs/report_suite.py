@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillsight.jobs.batching import side_by_side
 from tillsight.operators import queries
-from tillsight.sources.folders import job_folder
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.schemas import SHOP_TABLES
-from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import input_fingerprint, load_table
 
 Report = Callable[[SparkSession, str], DataFrame]

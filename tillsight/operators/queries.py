@@ -23,7 +23,8 @@ from tillsight.operators import (
     tags,
     traffic,
 )
-from tillsight.sources.staging import stage
+from tillsight.sinks.staging import stage
+from tillsight.sources.documents import ORDERS, current_documents
 from tillsight.sources.tables import Shop
 
 # Sales and refunds
@@ -47,7 +48,7 @@ def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_refund_rates_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same refund rates, with each season totalled apart from the other."""
+    """The main products' monthly refund rates, with each season totalled apart from the other."""
     shop = Shop(spark, data_dir)
     return refunds.product_refund_rates(shop.items, shop.refunds, per_window=True)
 
@@ -418,6 +419,11 @@ def order_price_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.order_price_and_cost(Shop(spark, data_dir).orders)
 
 
+def order_price_and_cost_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and cost of the fourth product's orders as the document store has them, under its own ids."""
+    return extracts.order_price_and_cost(current_documents(Shop(spark, data_dir).order_documents, ORDERS))
+
+
 def session_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desktop sessions from paid search."""
     return extracts.session_segment(Shop(spark, data_dir).sessions)

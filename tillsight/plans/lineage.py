@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.folders import shared_folder
+from tillsight.session import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

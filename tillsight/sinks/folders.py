@@ -1,22 +1,11 @@
-"""Folders on whatever file system the cluster shares, reached through Hadoop's client."""
+"""Output folders on whatever file system the cluster shares, reached through Hadoop's client."""
 
 import json
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: the session's ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may fall back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None and context.master.split("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder or tempfile.mkdtemp(prefix="tillsight-")
+from tillsight.session import shared_folder
 
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -28,11 +17,14 @@ class Folder:
     """Small bookkeeping files beside a job's data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._make_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._make_path(self._root, name))
 
@@ -58,31 +50,29 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._make_path(self._root, name)):
-            raise FileExistsError(f"{self._root.toString()}/{name} was written by another job")
+            raise FileExistsError(f"{self.absolute_path}/{name} was written by another job")
 
 
 class VersionLog:
-    """Numbered JSON records in a folder, of which the latest says what a job's output currently is."""
+    """JSON records, each with a ``number`` counting from 1, of which the latest says what an output now is."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._number = 0
-        self._record: dict = {}
-        self.latest()
+        self._latest: dict = {"number": 0}
 
     def latest(self) -> dict:
-        """The latest record; empty if there is none."""
-        number = self._number or sum(name.endswith(".json") for name in self._folder.names())
+        """The latest record, or only the number 0 if there is none."""
+        number = self._latest["number"] or sum(name.endswith(".json") for name in self._folder.names())
         while self._folder.has(self._name(number + 1)):
             number += 1
-        if number != self._number:
-            self._number, self._record = number, json.loads(self._folder.read_text(self._name(number)))
-        return self._record
+        if number != self._latest["number"]:
+            self._latest = json.loads(self._folder.read_text(self._name(number)))
+        return self._latest
 
     def publish(self, record: dict) -> None:
-        """Add the record that follows the last one read. Fails if another job has added it meanwhile."""
-        self._folder.publish_text(self._name(self._number + 1), json.dumps(record))
-        self._number, self._record = self._number + 1, record
+        """Add a record. Fails if another job has taken its number meanwhile."""
+        self._folder.publish_text(self._name(record["number"]), json.dumps(record))
+        self._latest = record
 
     @staticmethod
     def _name(number: int) -> str:

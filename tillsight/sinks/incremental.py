@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.stored import Batch, StoredTable
+from tillsight.sinks.stored import Batch, StoredTable
 
 
 class IncrementalTable:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.plans.lineage import materialize
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.documents import (
     Collection,
     accepted_versions,
@@ -11,7 +12,6 @@ from tillsight.sources.documents import (
     parse_documents,
     rejected_lines,
 )
-from tillsight.sources.stored import Batch, StoredTable
 
 _ORIGIN_TYPES = {"_id": "string", "source_line_id": "bigint", "source_exported_at": "timestamp_ntz"}
 

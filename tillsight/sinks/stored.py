@@ -2,13 +2,12 @@
 
 Every write goes to a new folder under ``data/`` and takes effect when a numbered record under
 ``versions/`` names it. The same record notes which batch was applied, which makes replays harmless.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Nothing is overwritten or deleted. A table takes one writer at a time; of two, the slower one fails.
 """
 
-import dataclasses
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillsight.plans.joins import with_keys_in, without_keys_in
 from tillsight.plans.lineage import materialize
 from tillsight.plans.pruning import covering_ranges
-from tillsight.sources.folders import Folder, VersionLog
+from tillsight.sinks.folders import Folder, VersionLog
 
 _OPTIONS = {
     "parquet": {},
@@ -34,6 +33,9 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Version:
+    """A table's state. Paths name folders or single files under ``data/``."""
+
+    number: int = 0
     file_format: str = "parquet"
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
@@ -44,6 +46,9 @@ class _Version:
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
 
+    def has_applied(self, batch: Batch) -> bool:
+        return batch.number <= self.progress.get(batch.feed, -1)
+
 
 class StoredTable:
     """A Parquet or JSON-lines table in a folder.
@@ -59,11 +64,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._current().schema is not None
+        return self._current().number > 0
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already reflects this batch."""
-        return batch.number <= self._current().progress.get(batch.feed, -1)
+        return self._current().has_applied(batch)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the DataFrame returned."""
@@ -72,13 +77,16 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch: Batch | None = None, file_format: str = "parquet") -> None:
         """Make these rows the whole table, and forget the batches applied before."""
         progress = {batch.feed: batch.number} if batch else {}
-        self._publish(_Version(file_format, rows.schema.jsonValue(), [self._write(rows, file_format)], progress))
+        base = _Version(self._current().number, file_format, rows.schema.jsonValue(), progress=progress)
+        self._publish(base, paths=[self._write(rows, file_format)])
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
         """Add, once each, the rows whose key is not stored yet. Rows with equal keys must be copies."""
-        if not self.has_applied(batch):
-            unseen = without_keys_in(rows, _near(self.read(), rows, key), key) if self.exists() else rows
-            self._apply(unseen.distinct().sortWithinPartitions(key[0]), self._current().paths, batch)
+        base = self._current()
+        if base.has_applied(batch):
+            return
+        unseen = without_keys_in(rows, _near(self._load(base.paths), rows, key), key) if base.paths else rows
+        self._apply(base, unseen.distinct().sortWithinPartitions(key[0]), base.paths, batch)
 
     def last_batch(self) -> Batch | None:
         """The batch that was appended or merged last, if any."""
@@ -115,9 +123,8 @@ class StoredTable:
 
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
-        version = self._current()
-        folder = self._write(_in_key_order(self.read(), key), version.file_format)
-        self._publish(dataclasses.replace(version, paths=[folder]))
+        base = self._current()
+        self._publish(base, paths=[self._write(_in_key_order(self._load(base.paths), key), base.file_format)])
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
@@ -134,16 +141,19 @@ class StoredTable:
         batch: Batch,
     ) -> None:
         """Replace only the files that hold a changed key, with ``update(their rows, changes)``."""
-        if not self.exists():
-            self._apply(changes.sortWithinPartitions(key[0]), [], batch)
-        elif not self.has_applied(batch):
-            changes, stored = materialize(changes), self.read()
-            nearby = _near(stored, changes, key).select(*key, "_metadata.file_path")
-            hit = with_keys_in(nearby, changes, key).select("file_path").distinct()
-            touched = {_within_table(row.file_path) for row in hit.collect()}
-            kept = {_within_table(path) for path in stored.inputFiles()} - touched
-            updated = update(self._load(sorted(touched)), changes) if touched else changes
-            self._apply(_in_key_order(updated.select(*stored.columns), key), sorted(kept), batch)
+        base = self._current()
+        if base.has_applied(batch):
+            return
+        if not base.paths:
+            self._apply(base, changes.sortWithinPartitions(key[0]), [], batch)
+            return
+        changes, stored = materialize(changes), self._load(base.paths)
+        nearby = _near(stored, changes, key).select(*key, "_metadata.file_path")
+        hit = with_keys_in(nearby, changes, key).select("file_path").distinct()
+        touched = {_within_table(row.file_path) for row in hit.collect()}
+        kept = {_within_table(path) for path in stored.inputFiles()} - touched
+        updated = update(self._load(sorted(touched)), changes) if touched else changes
+        self._apply(base, _in_key_order(updated.select(*stored.columns), key), sorted(kept), batch)
 
     def _current(self) -> _Version:
         return _Version(**self._versions.latest())
@@ -155,20 +165,25 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(version.schema)).options(**_OPTIONS[version.file_format])
         return reader.load([f"{self.path}/data/{path}" for path in paths], version.file_format)
 
-    def _apply(self, rows: DataFrame, kept: list[str], batch: Batch) -> None:
-        version = self._current()
-        progress = version.progress | {batch.feed: batch.number}
-        added = [self._write(rows, version.file_format)]
-        schema = rows.schema.jsonValue()
-        self._publish(_Version(version.file_format, schema, kept + added, progress, batch.feed, kept, added))
+    def _apply(self, base: _Version, rows: DataFrame, kept: list[str], batch: Batch) -> None:
+        added = [self._write(rows, base.file_format)]
+        self._publish(
+            base,
+            schema=rows.schema.jsonValue(),
+            paths=kept + added,
+            progress=base.progress | {batch.feed: batch.number},
+            last_feed=batch.feed,
+            kept=kept,
+            added=added,
+        )
 
     def _write(self, rows: DataFrame, file_format: str) -> str:
         folder = uuid.uuid4().hex
         rows.write.options(**_OPTIONS[file_format]).save(f"{self.path}/data/{folder}", file_format)
         return folder
 
-    def _publish(self, version: _Version) -> None:
-        self._versions.publish(dataclasses.asdict(version))
+    def _publish(self, base: _Version, **changed) -> None:
+        self._versions.publish(asdict(base) | changed | {"number": base.number + 1})
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

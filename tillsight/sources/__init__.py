@@ -1 +1 @@
-"""Reading the shop's tables and document exports, and storing results."""
+"""Reading the shop's tables and document exports against their declared schemas."""

@@ -7,10 +7,10 @@ from tillsight.definitions import PURCHASE_STEPS
 from tillsight.functions.arithmetic import flag, or_zero
 from tillsight.functions.labels import step_number
 from tillsight.functions.times import clock_seconds, hour_start
-from tillsight.sources.folders import job_folder
-from tillsight.sources.incremental import IncrementalTable
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.incremental import IncrementalTable
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
-from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import stream_table
 from tillsight.streaming.runner import catch_up
 

@@ -1,11 +1,12 @@
 """Running a stream into stored tables, with every batch taking effect exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.stored import Batch, StoredTable
+from tillsight.sinks.stored import Batch, StoredTable
 
 
 def catch_up(
@@ -22,10 +23,11 @@ def catch_up(
     """
     spark = stream.sparkSession
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema))
+    # Batch numbers start over with a new checkpoint, and so does the query's id, which names the feed.
+    query_id: Future[str] = Future()
 
     def handle(rows: DataFrame, number: int) -> None:
-        # Batch numbers start over with a new checkpoint, and so does the query's id.
-        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        batch = Batch(query_id.result(), number)
         if result.has_applied(batch):
             # Spark saves an aggregation's state only as its rows are read.
             rows.write.format("noop").mode("append").save()
@@ -34,7 +36,9 @@ def catch_up(
             apply_batch(no_rows.union(rows), batch)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query_id.set_result(query.id)
+    query.awaitTermination()
     if not result.exists():
         apply_batch(no_rows, Batch("nothing arrived"))
     return result.read()

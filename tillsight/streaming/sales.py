@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import margin, money_sum
 from tillsight.functions.times import date_of
 from tillsight.plans.pruning import covering_ranges
-from tillsight.sources.folders import job_folder
-from tillsight.sources.incremental import IncrementalTable
-from tillsight.sources.stored import Batch, StoredTable
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.incremental import IncrementalTable
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.tables import load_table, stream_table
 from tillsight.streaming.runner import catch_up
 

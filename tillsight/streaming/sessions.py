@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.sessions import EVENT_KEY, session_events
 from tillsight.plans.lineage import materialize
+from tillsight.sinks.folders import job_folder
+from tillsight.sinks.incremental import IncrementalTable
+from tillsight.sinks.mirror import CollectionMirror
+from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.documents import SESSIONS
-from tillsight.sources.folders import job_folder
-from tillsight.sources.incremental import IncrementalTable
-from tillsight.sources.mirror import CollectionMirror
 from tillsight.sources.schemas import SESSION_ID
-from tillsight.sources.stored import Batch, StoredTable
 from tillsight.sources.tables import stream_table
 from tillsight.streaming.runner import catch_up
 
