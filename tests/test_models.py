@@ -119,6 +119,8 @@ def test_equal_customers_share_a_segment_however_few_there_are(make):
     assert segments.customer_segments(make.orders("user_id", 1)).first().segment == 0
     orders = make.orders("user_id price_usd", (1, -5), (2, None), (3, 80), (4, 80))
     assert_same_rows(segments.customer_segments(orders).select("user_id", "segment"), [(1, 0), (2, 0), (3, 1), (4, 1)])
+    three_kinds = make.orders("user_id price_usd", *enumerate([1, 1, 8, 8, 40, 40]))
+    assert_same_rows(segments.customer_segments(three_kinds).select("segment"), zip([0, 0, 1, 1, 2, 2]))
 
 
 def test_recommendations_hit_more_later_purchases_than_the_best_sellers(spark, large):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tillsight.definitions import Discount
-from tillsight.operators import cross_sell, customers, queries, refunds, sales
+from tillsight.operators import cross_sell, customers, quality, queries, refunds, sales
 from tillsight.sinks.staging import stage
 
 
@@ -99,3 +99,15 @@ def test_customers_with_equal_values_get_equal_grades(make):
     orders = make.orders("user_id price_usd", (1, 10), (2, 10), (3, 10), (4, 20), (5, 30), (None, 99))
     grades = customers.customer_rfm_scores(orders).select("user_id", "r_score", "f_score", "m_score")
     assert_same_rows(grades, [(1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 1, 1), (4, 1, 1, 4), (5, 1, 1, 5)])
+
+
+def test_reorder_rates_count_only_orders_that_have_had_the_time(make):
+    orders = make.orders(
+        "user_id created_at", (1, "2013-01-01"), (1, "2013-01-31 23:00"), (2, "2013-01-02"), (None, "2013-02-10")
+    )
+    assert_same_rows(customers.reorder_rates(orders, horizons=(29, 30, 90)), [(None, 3, 0, Decimal("0.5"), None)])
+
+
+def test_an_order_stored_again_is_a_duplicate_but_a_strangers_equal_order_is_not(make):
+    orders = make.orders("user_id price_usd", (1, 10), (1, 10), (1, 10), (1, 11), (None, 10), (None, 10))
+    assert_same_rows(quality.duplicate_orders(orders).select("order_id", "duplicate_of"), [(2, 1), (3, 1)])

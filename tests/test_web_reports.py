@@ -83,6 +83,14 @@ def test_setting_long_paths_aside_never_changes_the_ranking(spark, data_root, to
     )
 
 
+def test_search_terms_are_decoded_and_a_session_counts_once_per_term(make):
+    views = make.journeys(
+        ["/search?q=S%C3%BC%C3%9F+Owl&page=2", "/search?q=süß owl ", None], ["/search?q=süß+owl", "/search?q=100%"]
+    )
+    report = navigation.site_search_terms(views, make.orders("website_session_id", 2))
+    assert_same_rows(report, [("süß owl", 2, Decimal("0.5"), Decimal("0.5")), ("100%", 1, 1, 1)])
+
+
 def test_a_minute_of_views_may_straddle_blocks_and_excludes_its_end(make):
     start = datetime(2013, 5, 1, 9, 59, 30)
     seconds = {1: [0, 0, 59.999999], 2: [0, 30, 60], 3: [0, 600, 1200, 1800]}

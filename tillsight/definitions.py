@@ -17,6 +17,9 @@ BILLING = "/billing"
 NEW_BILLING = "/billing-2"
 THANK_YOU = "/thank-you-for-your-order"
 
+# The address of the shop's search results, up to the words searched for.
+SEARCH_PREFIX = "/search?q="
+
 BILLING_PAGES = (BILLING, NEW_BILLING)
 FUNNEL_PAGES = (HOME, LANDER, PRODUCT_LIST, FLAGSHIP_PRODUCT, CART, SHIPPING, *BILLING_PAGES, THANK_YOU)
 

@@ -20,14 +20,14 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     decides the grouping.
     """
     customers = materialize(customer_measures(orders))
-    logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
-    any_differ = customers.agg(F.min(logarithms) != F.max(logarithms)).first()[0]
-    if not any_differ:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
+    logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
     unscaled = customers.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3).fit(points)
+    # Unlike the default, the row solver copes with fewer distinct customers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3, solver="row").fit(points)
     spend = [centre[_MEASURES.index("monetary")] for centre in model.clusterCenters()]
     rank_by_spend = F.lit(np.argsort(np.argsort(spend)).tolist())
     return model.transform(points).select(*customers.columns, rank_by_spend[F.col("prediction")].alias("segment"))

@@ -1,14 +1,16 @@
 """Who the customers are, what they are worth, and whether they return."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import MONEY, flag, money_per, money_sum, money_total, or_zero
+from tillsight.functions.arithmetic import MONEY, flag, money_per, money_sum, money_total, or_zero, ratio
 from tillsight.functions.times import date_of
 from tillsight.operators.refunds import refunds_per
 from tillsight.plans.lineage import materialize
 from tillsight.plans.series import fill_gaps
-from tillsight.plans.slices import with_total_before
+from tillsight.plans.slices import with_next, with_total_before
 from tillsight.sources.schemas import SESSION_ID
 
 # Wide enough for a sum of 64-bit ids.
@@ -127,6 +129,29 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def reorder_rates(orders: DataFrame, horizons: Sequence[int] = (30, 90, 365)) -> DataFrame:
+    """Per primary product, the share of customers' orders that were followed by another within so many days.
+
+    A share counts only the orders old enough to have had that many days, so new products are not held back.
+    """
+    timeline = _customer_orders(orders).select(
+        "user_id", F.struct("created_at", "order_id").alias("position"), date_of().alias("date"), "primary_product_id"
+    )
+    today = date_of(orders.agg(F.max("created_at")).scalar())
+
+    def rate(days: int) -> Column:
+        old_enough = F.col("age") >= days
+        followed = F.count_if(old_enough & (F.datediff("next_date", "date") <= days))
+        return ratio(followed, F.count_if(old_enough)).alias(f"reorder_rate_{days}d")
+
+    return (
+        with_next(timeline, "user_id", "position", "date", "next_date")
+        .withColumn("age", F.datediff(today, "date"))
+        .groupBy("primary_product_id")
+        .agg(F.count("*").alias("orders"), *map(rate, horizons))
+    )
+
+
 def customer_measures(orders: DataFrame) -> DataFrame:
     """Each customer's days since their last order, as of the shop's last, their orders and their spend."""
     today = date_of(orders.agg(F.max("created_at")).scalar())

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.definitions import SEARCH_PREFIX
+from tillsight.functions.arithmetic import ratio
 from tillsight.operators.sessions import with_orders
 from tillsight.plans.joins import heavy_ids, id_set, join_summary
 from tillsight.plans.lineage import materialize
@@ -37,6 +39,27 @@ def page_transitions(views: DataFrame) -> DataFrame:
     )
 
 
+def site_search_terms(views: DataFrame, orders: DataFrame, prefix: str = SEARCH_PREFIX) -> DataFrame:
+    """For each term searched in the shop, its sessions and the shares that left on its results or ordered.
+
+    Terms that many leave on show what the catalogue lacks. They are decoded and taken in lower case.
+    """
+    written = F.substring_index(F.substr(URL, F.lit(len(prefix) + 1)), "&", 1)
+    term = F.lower(F.trim(F.coalesce(F.try_url_decode(written), written)))
+    addressed = addressed_views(views)
+    searches = addressed.where(F.col(URL).startswith(prefix)).groupBy(SESSION_ID, term.alias("term"))
+    endings = with_orders(addressed.groupBy(SESSION_ID).agg(F.max(VIEW_ID).alias("last_view")), orders)
+    return (
+        join_summary(searches.agg(F.max(VIEW_ID).alias("last_search")), endings, SESSION_ID)
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("sessions"),
+            ratio(F.count_if(F.col("last_search") == F.col("last_view")), F.count("*")).alias("exit_rate"),
+            ratio(F.count_if(F.col("orders") > 0), F.count("*")).alias("order_rate"),
+        )
+    )
+
+
 def _most_common_paths(views: DataFrame, orders: DataFrame, top: int) -> DataFrame:
     """The top paths among sessions whose views fit in a row."""
     urls_in_order = F.sort_array(F.collect_list(F.struct(VIEW_ID, URL)))[URL]

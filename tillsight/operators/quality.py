@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import or_zero
 from tillsight.functions.json_text import top_level_fields
 from tillsight.operators.sessions import repeated_views
-from tillsight.plans.joins import id_set
+from tillsight.plans.joins import id_set, join_summary
 from tillsight.plans.lineage import materialize
 from tillsight.sources.documents import ORDERS, current_documents
 from tillsight.sources.schemas import SESSION_ID, VIEW_ID
@@ -109,6 +109,25 @@ def violations_per_check(findings: DataFrame) -> DataFrame:
     return counted.groupBy("check_name").agg(F.sum("violations").alias("violations"))
 
 
+def duplicate_orders(orders: DataFrame) -> DataFrame:
+    """The orders that equal one with a lower id in every other column, and so count its revenue again.
+
+    Orders with neither customer nor session are left out, as two such strangers may well order alike.
+    """
+    traceable = orders.where(F.col("user_id").isNotNull() | F.col(SESSION_ID).isNotNull())
+    contents = traceable.select("order_id", F.struct(*orders.drop("order_id").columns).alias("content"))
+    originals = (
+        contents.groupBy("content")
+        .agg(F.min("order_id").alias("duplicate_of"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        join_summary(contents, originals, "content")
+        .where(F.col("order_id") != F.col("duplicate_of"))
+        .select("order_id", "duplicate_of", "content.created_at", "content.price_usd")
+    )
+
+
 def order_store_reconciliation(orders: DataFrame, order_documents: DataFrame) -> DataFrame:
     """The orders that are in only one of the two stores, or whose newest document differs from the table."""
     compared = sorted(name for name in ORDERS.columns if name != ORDERS.key)

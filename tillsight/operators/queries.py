@@ -149,6 +149,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(Shop(spark, data_dir).orders)
 
 
+def reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an order of each product is followed by another within a month, a quarter and a year."""
+    return customers.reorder_rates(Shop(spark, data_dir).orders)
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend, graded from 1 to 5."""
     return customers.customer_rfm_scores(Shop(spark, data_dir).orders)
@@ -362,6 +367,12 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.page_transitions(Shop(spark, data_dir).views)
 
 
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, and how often they then leave or order."""
+    shop = Shop(spark, data_dir)
+    return navigation.site_search_terms(shop.views, shop.orders)
+
+
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most common routes through the shop, and how many end in an order."""
     shop = Shop(spark, data_dir)
@@ -481,6 +492,11 @@ def channel_conversion_with_clean_tags(spark: SparkSession, data_dir: str) -> Da
     return traffic.channel_conversion(tags.with_clean_tags(shop.sessions), shop.orders)
 
 
+def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were stored again under another id."""
+    return quality.duplicate_orders(Shop(spark, data_dir).orders)
+
+
 def order_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the table and the document store disagree."""
     shop = Shop(spark, data_dir)
