@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillsight.definitions import FUNNEL_PAGES
@@ -85,4 +86,15 @@ def test_walks_that_have_not_ended_are_an_error_and_not_a_wrong_answer(spark):
     steps += [(source, None, 0.0, 0.04) for source in states]
     chain = spark.createDataFrame(steps, "source string, target string, chance double, ended double")
     with pytest.raises(RuntimeError, match="had not ended"):
-        expected_outcomes(chain, ["ended"], max_core_states=1, max_sweeps=2)
+        expected_outcomes(chain, max_core_states=1, max_sweeps=2)
+
+
+def test_a_long_line_of_states_is_solved_by_bypassing_alone(spark):
+    length, number = 3000, F.col("id")
+    earnings = spark.range(length).select(number.cast("string").alias("source"), F.lit(1.0).alias("steps_taken"))
+    links = spark.range(length - 1).select(
+        number.cast("string").alias("source"), (number + 1).cast("string").alias("target"), F.lit(1.0).alias("chance")
+    )
+    chain = links.unionByName(earnings, allowMissingColumns=True).fillna(0.0)
+    solved = expected_outcomes(chain, max_core_states=8, max_sweeps=0)
+    assert_same_rows(solved, [(str(state), float(length - state)) for state in range(length)])

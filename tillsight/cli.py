@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -59,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         arguments.handler(arguments)
     except (SchemaError, FileNotFoundError, AnalysisException) as error:

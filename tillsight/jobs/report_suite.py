@@ -1,5 +1,6 @@
 """The twelve business reports as one job that can be stopped and resumed."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.schemas import SHOP_TABLES
 from tillsight.sources.tables import input_fingerprint, load_table
 
+_LOG = logging.getLogger(__name__)
+
 Report = Callable[[SparkSession, str], DataFrame]
 
 BUSINESS_REPORTS: tuple[Report, ...] = (
@@ -46,7 +49,9 @@ def run_report_suite(
 
     def publish(report: Report) -> DataFrame:
         output = StoredTable(spark, f"{folder}/{report.__name__}")
-        if not output.has_applied(this_input):
+        if output.has_applied(this_input):
+            _LOG.info("%s is already finished for this input", output.path)
+        else:
             output.replace(report(spark, data_dir), this_input)
         return output.read().agg(F.lit(report.__name__).alias("report"), F.count("*").alias("row_count"))
 

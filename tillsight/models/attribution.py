@@ -1,7 +1,7 @@
 """What each page contributes to orders, as seen by a walker who moves between pages as visitors do.
 
-The walker takes each observed move out of a page with equal chance. A session's last view ends the walk
-in ``bought`` if the session has an order, and in ``left`` otherwise.
+The walker takes each observed move out of a page with equal chance. A session's last view ends the walk,
+with a purchase if the session has an order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,27 +34,31 @@ def _move_counts(views: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _pages(move_counts: DataFrame) -> DataFrame:
-    """Each page's views, the sessions that end there, and how many of those have an order."""
+    """Each page's views, those not followed by a reload, and those that end a session with an order."""
+    is_reload = F.col("target").eqNullSafe(F.col("source"))
     return move_counts.groupBy("source").agg(
         F.sum("moves").alias("pageviews"),
-        or_zero(F.sum(F.when(F.col("target").isNull(), F.col("moves")))).alias("exits"),
+        F.sum(F.when(~is_reload, F.col("moves"))).alias("departures"),
         F.sum("sales").alias("sales"),
     )
 
 
 def _walk(move_counts: DataFrame, counters: Mapping[str, str], max_core_states: int) -> DataFrame:
-    """From each page, the chance of ``bought`` and ``left`` and, in the named columns, the visits to some pages."""
+    """From each page, the chance of ``bought`` and, in the named columns, the expected arrivals on some pages.
+
+    Reloads only delay a walk, so they are left out; a robot's would otherwise drown the other moves' digits.
+    """
     pages = _pages(move_counts)
-    links = join_summary(move_counts, pages.select("source", "pageviews"), "source").where(F.col("target").isNotNull())
-    outcomes = {
-        "bought": F.col("sales") / F.col("pageviews"),
-        "left": (F.col("exits") - F.col("sales")) / F.col("pageviews"),
-        **{name: flag(F.col("source") == page).cast("double") for page, name in counters.items()},
-    }
-    steps = links.select("source", "target", (F.col("moves") / F.col("pageviews")).alias("chance")).unionByName(
-        pages.withColumns(outcomes).select("source", *outcomes), allowMissingColumns=True
+    onward = move_counts.where(F.col("target") != F.col("source"))
+    links = join_summary(onward, pages.select("source", "departures"), "source").select(
+        "source", "target", (F.col("moves") / F.col("departures")).alias("chance")
+    )
+    earnings = pages.select(
+        "source",
+        (F.col("sales") / F.col("departures")).alias("bought"),
+        *(flag(F.col("source") == page).cast("double").alias(name) for page, name in counters.items()),
     )
-    return expected_outcomes(steps.fillna(0.0), ["bought", "left"], max_core_states)
+    return expected_outcomes(links.unionByName(earnings, allowMissingColumns=True).fillna(0.0), max_core_states)
 
 
 def _chance(value: Column) -> Column:

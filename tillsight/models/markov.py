@@ -9,8 +9,6 @@ bypassed with joins, which is exact. A core of bounded size is then solved as on
 whatever tail remains is swept with joins until the share of walks still unaccounted for is negligible.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,23 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import or_zero
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize, write_out
 
 # The core's matrix takes 32 MB at this size.
 MAX_CORE_STATES = 2048
 
 
 def expected_outcomes(
-    steps: DataFrame,
-    endings: Sequence[str],
-    max_core_states: int = MAX_CORE_STATES,
-    tolerance: float = 1e-10,
-    max_sweeps: int = 1000,
+    steps: DataFrame, max_core_states: int = MAX_CORE_STATES, tolerance: float = 1e-10, max_sweeps: int = 1000
 ) -> DataFrame:
     """Each state, as ``source``, with the expected amount of every outcome that a walk from there earns.
 
-    Every walk must end in one of the outcomes ``endings``, whose amounts are therefore chances that add
-    up to 1. Their shortfall bounds the error; if it stays above ``tolerance``, this raises an error.
+    Every state needs one step without a target, and every walk must end sooner or later. If more than
+    ``tolerance`` of the walks from some state are still going after ``max_sweeps``, this raises an error.
     """
     steps = materialize(steps)
     states = _states(steps)
@@ -42,15 +36,15 @@ def expected_outcomes(
     while states.count() > max_core_states:
         thin = _thin_unlinked_states(steps, states, seed=len(bypassed))
         if thin.count() <= max_core_states // 100:
-            values = _sweep(steps, states, endings, max_core_states, tolerance, max_sweeps)
+            values = _sweep(steps, states, max_core_states, tolerance, max_sweeps)
             break
         bypassed.append(_steps_leaving(steps, thin))
-        steps = materialize(_substitute(steps.join(thin, "source", "left_anti"), bypassed[-1]))
+        steps = write_out(_substitute(steps.join(thin, "source", "left_anti"), bypassed[-1]))
         states = _states(steps)
     else:
         values = _Core(states, _links(steps)).values(_earnings(steps))
     for leaving in reversed(bypassed):
-        values = materialize(values.unionByName(_substitute(leaving, values)))
+        values = write_out(values.unionByName(_substitute(leaving, values)))
     return values.drop("target", "chance")
 
 
@@ -122,12 +116,15 @@ class _Core:
     """A bounded number of states, whose values follow from what they earn other than from each other."""
 
     def __init__(self, states: DataFrame, links: DataFrame):
-        self._names = pd.Index(sorted(row.source for row in states.select("source").collect()), name="source")
-        known = links.select("source", "target", "chance").toArrow().to_pandas()
-        chances = np.zeros((len(self._names), len(self._names)))
-        chances[self._names.get_indexer(known["source"]), self._names.get_indexer(known["target"])] = known["chance"]
+        names = dict(sorted(states.select(F.xxhash64("source"), "source").collect()))
+        self._names = pd.Index(names.values(), name="source")
+        # Links name their ends by hash, so that they take 24 bytes each however long the names are.
+        known = links.select(F.xxhash64("source"), F.xxhash64("target"), "chance").toArrow()
+        sources, targets = (np.searchsorted(list(names), known[end].to_numpy()) for end in (0, 1))
+        chances = np.zeros((len(names), len(names)))
+        chances[sources, targets] = known["chance"].to_numpy()
         # The transpose needs no row swaps, so a state that cannot be reached keeps an exact zero.
-        self._visits = np.linalg.inv(np.eye(len(self._names)) - chances.T).T
+        self._visits = np.linalg.inv(np.eye(len(names)) - chances.T).T
 
     def values(self, earnings: DataFrame) -> DataFrame:
         """Each state's expected outcomes, as a step without a target."""
@@ -137,21 +134,21 @@ class _Core:
         return values.withColumn("target", F.lit(None).cast("string"))
 
 
-def _sweep(
-    steps: DataFrame, states: DataFrame, endings: Sequence[str], core_size: int, tolerance: float, max_sweeps: int
-) -> DataFrame:
-    """Move all values on by one step and solve the best-linked states exactly, until all walks have ended."""
+def _sweep(steps: DataFrame, states: DataFrame, core_size: int, tolerance: float, max_sweeps: int) -> DataFrame:
+    """Solve the best-linked states exactly and move the others on by one step, in turns.
+
+    Meanwhile, a value's ``chance`` is the share of its walks that have not been followed to their end.
+    """
     hubs = materialize(states.orderBy(F.desc(F.col("ins") + F.col("outs")), "source").limit(core_size))
+    tail = states.join(hubs, "source", "left_anti")
     from_hubs = steps.join(hubs, "source", "left_semi")
     core = _Core(hubs, from_hubs.join(_as_targets(hubs), "target", "left_semi"))
     core_exits = materialize(from_hubs.join(_as_targets(hubs), "target", "left_anti"))
-    tail_steps = materialize(_steps_leaving(steps, states.join(hubs, "source", "left_anti")))
-    state_count = states.count()
-    tail_values = _earnings(tail_steps)
+    tail_steps = materialize(_steps_leaving(steps, tail))
+    tail_values = _earnings(tail_steps).withColumn("chance", F.lit(1.0))
     for _ in range(max_sweeps):
-        core_values = core.values(_earnings(_substitute(core_exits, tail_values)))
-        tail_values = materialize(_earnings(_substitute(tail_steps, tail_values.unionByName(core_values))))
-        values = tail_values.unionByName(core_values)
-        if values.where(sum(map(F.col, endings)) >= 1 - tolerance).count() == state_count:
-            return values
+        core_values = core.values(_substitute(core_exits, tail_values))
+        tail_values = write_out(_substitute(tail_steps, tail_values.unionByName(core_values)))
+        if tail_values.where(F.col("chance") > tolerance).isEmpty():
+            return tail_values.unionByName(core.values(_substitute(core_exits, tail_values)))
     raise RuntimeError(f"more than {tolerance} of some walks had not ended after {max_sweeps} sweeps")

@@ -47,10 +47,15 @@ def site_search_terms(views: DataFrame, orders: DataFrame, prefix: str = SEARCH_
     written = F.substring_index(F.substr(URL, F.lit(len(prefix) + 1)), "&", 1)
     term = F.lower(F.trim(F.coalesce(F.try_url_decode(written), written)))
     addressed = addressed_views(views)
-    searches = addressed.where(F.col(URL).startswith(prefix)).groupBy(SESSION_ID, term.alias("term"))
-    endings = with_orders(addressed.groupBy(SESSION_ID).agg(F.max(VIEW_ID).alias("last_view")), orders)
+    searches = materialize(
+        addressed.where(F.col(URL).startswith(prefix))
+        .groupBy(SESSION_ID, term.alias("term"))
+        .agg(F.max(VIEW_ID).alias("last_search"))
+    )
+    endings = addressed.groupBy(SESSION_ID).agg(F.max(VIEW_ID).alias("last_view"))
+    searchers = with_orders(endings.join(searches.select(SESSION_ID).distinct(), SESSION_ID), orders)
     return (
-        join_summary(searches.agg(F.max(VIEW_ID).alias("last_search")), endings, SESSION_ID)
+        join_summary(searches, searchers, SESSION_ID)
         .groupBy("term")
         .agg(
             F.count("*").alias("sessions"),

@@ -1,5 +1,7 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tillsight.session import shared_folder
@@ -7,7 +9,17 @@ from tillsight.session import shared_folder
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from a checkpoint in the shared folder from here on."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for loops that join their own results again and again.
+
+    A checkpoint inherits the estimated size of its plan, and those estimates multiply with every join
+    until computing them takes longer than the work. A table is measured afresh.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

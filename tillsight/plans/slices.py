@@ -40,9 +40,9 @@ def _cut(rows: DataFrame, key: str, position: str) -> tuple[DataFrame, DataFrame
     placed = rows.join(F.broadcast(points), key, "left").withColumn(SLICE, F.lit(0))
     # A binary search for the number of cut points at or before the row.
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        passed = F.get("cut_points", further - 1) <= F.col(position)
-        placed = placed.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        further = f"{SLICE} + {2**bit}"
+        passed = f"get(cut_points, {further} - 1) <= `{position}`"
+        placed = placed.withColumn(SLICE, F.expr(f"if({passed}, {further}, {SLICE})"))
     is_cut = F.get("cut_points", F.col(SLICE) - 1).eqNullSafe(F.col(position))
     # Unlike a filter, a generator is not pushed below the search, which would copy it at every level.
     others = placed.select(*rows.columns, F.explode(F.when(~is_cut, F.array(SLICE))).alias(SLICE))

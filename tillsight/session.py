@@ -32,12 +32,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: the session's ``spark.checkpoint.dir``.
+    """The session's ``spark.checkpoint.dir``, which all executors can reach, ready for checkpoints.
 
     Only a session on a single machine may fall back on a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None and context.master.split("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder or tempfile.mkdtemp(prefix="tillsight-")
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillsight-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder

@@ -5,6 +5,7 @@ Every write goes to a new folder under ``data/`` and takes effect when a numbere
 Nothing is overwritten or deleted. A table takes one writer at a time; of two, the slower one fails.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -17,6 +18,7 @@ from tillsight.plans.lineage import materialize
 from tillsight.plans.pruning import covering_ranges
 from tillsight.sinks.folders import Folder, VersionLog
 
+_LOG = logging.getLogger(__name__)
 _OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"},
@@ -184,6 +186,7 @@ class StoredTable:
 
     def _publish(self, base: _Version, **changed) -> None:
         self._versions.publish(asdict(base) | changed | {"number": base.number + 1})
+        _LOG.info("%s is now at version %d", self.path, base.number + 1)
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

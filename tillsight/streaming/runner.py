@@ -38,7 +38,10 @@ def catch_up(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     query_id.set_result(query.id)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not result.exists():
         apply_batch(no_rows, Batch("nothing arrived"))
     return result.read()
