@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tillsight.definitions import TRAINING_CUTOFF
 from tillsight.functions.times import created
-from tillsight.models import forecast, propensity, queries, recommendations, segments
+from tillsight.models import forecast, logistic, propensity, queries, recommendations, segments
 from tillsight.sources.tables import Shop
 
 SESSION_LABELS = """
@@ -63,6 +63,16 @@ def test_probabilities_hold_up_against_past_rates_on_later_rows(spark, large, qu
     assert area_under_curve(later.label, scored.probability) > area_under_curve(later.label, past_rates) - 0.01
 
 
+def test_known_rates_are_recovered_from_very_unequal_groups(spark):
+    percent = F.when(F.col("id") < 10_000, 60).when(F.col("id") < 1_000_000, 10).otherwise(1)
+    rows = spark.range(20_000_000).select(
+        percent.alias("percent"), (F.col("id") % 100 < percent).cast("int").alias("hit")
+    )
+    terms = logistic.feature_terms({"percent": F.col("percent")})
+    scored = logistic.ProbabilityModel(rows, terms, "hit").score(rows.select("percent").distinct(), terms)
+    assert dict(scored.collect()) == pytest.approx({60: 0.6, 10: 0.1, 1: 0.01}, rel=0.02)
+
+
 def test_orders_of_scored_sessions_do_not_leak_into_the_model(spark, shops):
     shop = Shop(spark, shops["awkward"])
     earlier_orders = shop.orders.join(shop.sessions.where(created(start=TRAINING_CUTOFF)), "website_session_id", "anti")

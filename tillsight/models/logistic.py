@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.plans.lineage import materialize
 
-# The model's size. Should there be more terms, the rarest get no weight of their own.
-_MAX_WEIGHTS = 2048
 # Weights are drawn toward zero as by a normal prior of this spread, which fades as the data grows.
 _PRIOR_DEVIATION = 0.3
+# Further steps mostly shift weight between features that overlap, and hardly change the estimates.
+_SOLVER_STEPS = 30
+_LEAST_PROBABILITY = 1e-12
 
 
 def feature_terms(features: Mapping[str, Column]) -> Column:
@@ -23,23 +25,28 @@ def feature_terms(features: Mapping[str, Column]) -> Column:
 class ProbabilityModel:
     """Estimates the chance of a 0/1 label from a row's ``feature_terms``. Unseen terms have no effect.
 
-    Rows with equal terms are counted first and fitted as one weighted row, so the solver's few passes
-    run over the distinct combinations only.
+    Rows with equal terms and label are counted first and fitted as one weighted row, so the solver's
+    passes run over the distinct combinations only.
     """
 
     def __init__(self, training: DataFrame, terms: Column, label: str):
-        observed = training.groupBy(terms.alias("terms")).agg(F.avg(label).alias("label"), F.count("*").alias("rows"))
+        observed = training.groupBy(terms.alias("terms"), F.col(label).alias("label")).agg(F.count("*").alias("rows"))
         # One imagined row of each label keeps the fit defined if a label never occurs.
-        smoothing = training.sparkSession.range(1, numPartitions=1).select(F.lit(["imagined"]), F.lit(0.5), F.lit(2))
-        cells = materialize(observed.union(smoothing))
-        rows, positives = cells.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("label"))).first()
-        # The solver divides its loss by the summed variance of the labels, so the penalty is divided alike.
-        penalty = 1 / (_PRIOR_DEVIATION**2 * positives * (1 - positives / rows))
-        self._encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS).fit(cells)
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=penalty)
-        self._model = regression.fit(self._encoder.transform(cells))
+        smoothing = training.sparkSession.range(2, numPartitions=1).select(F.lit(["imagined"]), "id", F.lit(1))
+        # Sorted, so that the fit does not depend on the order in which the rows were read.
+        cells = materialize(observed.union(smoothing).orderBy("terms", "label"))
+        rows = cells.agg(F.sum("rows")).first()[0]
+        self._encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(cells)
+        self._model = LogisticRegression(
+            weightCol="rows",
+            regParam=1 / (_PRIOR_DEVIATION**2 * rows),
+            standardization=False,
+            maxIter=_SOLVER_STEPS,
+            probabilityCol="chances",
+        ).fit(self._encoder.transform(cells))
 
     def score(self, rows: DataFrame, terms: Column, name: str = "probability") -> DataFrame:
         """Add the estimate, strictly between 0 and 1, as column ``name``."""
         scored = self._model.transform(self._encoder.transform(rows.withColumn("terms", terms)))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        estimate = vector_to_array("chances")[1] * (1 - 2 * _LEAST_PROBABILITY) + _LEAST_PROBABILITY
+        return scored.select(*rows.columns, estimate.alias(name))
