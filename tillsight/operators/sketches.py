@@ -43,12 +43,12 @@ def approx_page_reach(views: DataFrame) -> DataFrame:
 
 def approx_time_on_page(views: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the whole seconds from a view of each page to the session's next view in time."""
-    timeline = views.select(SESSION_ID, F.struct("created_at", VIEW_ID).alias("position"), "created_at", URL)
-    seconds = seconds_between("created_at", "left_at")
+    timeline = views.select(SESSION_ID, F.struct("created_at", VIEW_ID).alias("position"), URL)
+    seconds = seconds_between("position.created_at", "next_view.created_at")
     estimates = F.percentile_approx(seconds, [percent / 100 for percent in percentiles], _PERCENTILE_ACCURACY)
     return (
-        with_next(timeline, SESSION_ID, "position", "created_at", "left_at")
-        .dropna(subset=[URL, "left_at"])
+        with_next(timeline, SESSION_ID, "position", "position", "next_view")
+        .dropna(subset=[URL, "next_view"])
         .groupBy(URL)
         .agg(
             F.count("*").alias("timed_views"),

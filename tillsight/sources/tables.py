@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
     # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
-    escaped_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
+    escaped_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
