@@ -33,7 +33,11 @@ class DenseChain:
     def chances(self, removed: str | None = None) -> np.ndarray:
         """The chance to buy from each page, if walkers who reach the removed page are lost."""
         kept = np.array([url != removed for url in self.index])
-        return np.linalg.solve(np.diag(self.views) - self.moves * kept[:, None], self.sales * kept)
+        onward, bought = self.moves * (kept / self.views)[:, None], self.sales * kept / self.views
+        # Each pass doubles the number of steps that have been followed.
+        while onward.max() > 1e-18:
+            onward, bought = onward @ onward, bought + onward @ bought
+        return bought
 
     def probability_rows(self) -> list[tuple]:
         return list(zip(self.index, self.views.tolist(), self.chances().tolist()))

@@ -112,6 +112,22 @@ def _substitute(steps: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
+def _expected_visits(chances: np.ndarray) -> np.ndarray:
+    """The inverse of ``I - chances``, by bypassing one half of the states and solving the other.
+
+    Only products and sums are taken, so a state that cannot be reached keeps an exact zero. ``np.linalg.inv``
+    is avoided because, with some builds of OpenBLAS, it hangs in a process that has forked to start the JVM.
+    """
+    if len(chances) <= 1:
+        return 1 / (1 - chances)
+    half = len(chances) // 2
+    within_first = _expected_visits(chances[:half, :half])
+    across, back = within_first @ chances[:half, half:], chances[half:, :half] @ within_first
+    second = _expected_visits(chances[half:, half:] + chances[half:, :half] @ across)
+    first_to_second = across @ second
+    return np.block([[within_first + first_to_second @ back, first_to_second], [second @ back, second]])
+
+
 class _Core:
     """A bounded number of states, whose values follow from what they earn other than from each other."""
 
@@ -123,8 +139,7 @@ class _Core:
         sources, targets = (np.searchsorted(list(names), known[end].to_numpy()) for end in (0, 1))
         chances = np.zeros((len(names), len(names)))
         chances[sources, targets] = known["chance"].to_numpy()
-        # The transpose needs no row swaps, so a state that cannot be reached keeps an exact zero.
-        self._visits = np.linalg.inv(np.eye(len(names)) - chances.T).T
+        self._visits = _expected_visits(chances)
 
     def values(self, earnings: DataFrame) -> DataFrame:
         """Each state's expected outcomes, as a step without a target."""
