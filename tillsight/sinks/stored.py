@@ -82,6 +82,12 @@ class StoredTable:
         base = _Version(self._current().number, file_format, rows.schema.jsonValue(), progress=progress)
         self._publish(base, paths=[self._write(rows, file_format)])
 
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the rows as they are."""
+        base = self._current()
+        if not base.has_applied(batch):
+            self._apply(base, rows, base.paths, batch)
+
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
         """Add, once each, the rows whose key is not stored yet. Rows with equal keys must be copies."""
         base = self._current()

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.sources.schemas import SCHEMAS, check_schema
 
@@ -32,14 +33,19 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or the files that appear in a folder, as a stream."""
     # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
-    escaped_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    parent, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # By default, a file whose time stamp is a week behind the newest one would be skipped.
         .option("maxFileAge", "36500d")
-        .parquet(f"{escaped_dir}/{{{table}.parquet}}")
+        .parquet(f"{parent}{slash}{{{name}}}")
     )
 
 
