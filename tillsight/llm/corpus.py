@@ -1,7 +1,7 @@
 """The corpus tables, and the column expressions that the text operators share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array of many numbers, or of texts without commas, as one expression instead of one per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
 def other_columns(rows: DataFrame, *replaced: str) -> Column:
     """All columns but the replaced ones as a struct, in which they cannot clash with working columns."""
     return F.struct(*(F.col("`{}`".format(name.replace("`", "``"))) for name in rows.drop(*replaced).columns))

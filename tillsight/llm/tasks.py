@@ -4,9 +4,12 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.llm import ragged
+
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some twenty times the text that they describe.
@@ -34,6 +37,21 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(work, schema)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Turn each batch into the columns that ``work`` returns by name."""
-    return map_partitions(rows, lambda batches: (pa.record_batch(work(batch)) for batch in batches), schema)
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, text_bytes: int | None = None
+) -> DataFrame:
+    """Turn each batch, or each ``text_bytes`` of its ``text``, into the columns that ``work`` returns by name."""
+
+    def each(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_slices(batch["text"], text_bytes) if text_bytes else [slice(None)]:
+                yield pa.record_batch(work(batch[part]))
+
+    return map_partitions(rows, each, schema)
+
+
+def text_slices(texts: pa.Array, size: int) -> list[slice]:
+    """Cut a batch into runs of whole texts of about ``size`` bytes."""
+    _, edges = ragged.from_binary(texts, np.uint8)
+    cuts = [0, *(np.flatnonzero(np.diff(edges[:-1] // size)) + 1).tolist(), len(texts)]
+    return list(map(slice, cuts, cuts[1:]))
