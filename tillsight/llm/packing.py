@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillsight.llm import ragged
 from tillsight.llm.corpus import other_columns
 from tillsight.llm.packing_plan import Placement, plan_packing
-from tillsight.llm.tasks import Batches, map_partitions
-from tillsight.llm.tokenizing import SegmentEncoder, share_tokenizer
+from tillsight.llm.tasks import map_batches
+from tillsight.llm.tokenizing import share_tokenizer, worker_encoder
 from tillsight.plans.lineage import materialize
 
 CAPACITY = 4096
@@ -24,26 +24,22 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
-    def cut(batches: Batches) -> Batches:
-        encoder = SegmentEncoder(definition.value)
-        for batch in batches:
-            ids, bounds = encoder.encode(batch["text"])
-            totals = np.diff(bounds) + 1
-            counts = -(-totals // capacity)
-            row, piece = ragged.owners(ragged.bounds_of(counts)), ragged.ranges(0, counts)
-            lengths = np.minimum(totals[row] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": lengths,
-                    "ids": ragged.to_binary(np.insert(ids, bounds[1:], end_id), ragged.bounds_of(lengths)),
-                }
-            )
+    def cut(batch: pa.RecordBatch) -> dict:
+        ids, bounds = worker_encoder(definition.value).encode(batch["text"])
+        totals = np.diff(bounds) + 1
+        counts = -(-totals // capacity)
+        row, piece = ragged.owners(ragged.bounds_of(counts)), ragged.ranges(0, counts)
+        lengths = np.minimum(totals[row] - piece * capacity, capacity)
+        return {
+            "doc_id": batch["doc_id"].take(row),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": lengths,
+            "ids": ragged.to_binary(np.insert(ids, bounds[1:], end_id), ragged.bounds_of(lengths)),
+        }
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_partitions(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256) -> DataFrame:

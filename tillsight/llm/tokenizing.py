@@ -1,10 +1,10 @@
-"""Token ids from a ``tokenizers`` vocabulary file, with each distinct pre-token encoded once per task.
+"""Token ids from a ``tokenizers`` vocabulary file, with each distinct pre-token encoded once per worker.
 
 Word-level and byte-level BPE never let a token run from a word into the white space or punctuation after it.
 Texts can therefore be cut there into segments that are encoded apart, and remembered.
 """
 
-from itertools import islice
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,8 @@ from tillsight.llm import ragged
 from tillsight.llm.words import Words, as_bytes, split_at
 
 TOKEN_ID = np.dtype("<u4")
-# About 70 MB.
-MAX_REMEMBERED_SEGMENTS = 2**19
+# About 100 MB.
+MAX_REMEMBERED_SEGMENTS = 650_000
 _SEGMENTS_PER_CALL = 4096
 _PROBE = "It's 12.5%,  isn't it?\n\n Déjà, vu!! a  b\t(c).\r\nEnd "
 
@@ -35,14 +35,14 @@ _LETTER = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 def split_segments(texts: pa.Array) -> Words:
     """Cut texts where a pre-token is sure to end, going by the characters on either side alone."""
     data, edges = ragged.from_binary(texts, np.uint8)
-    places = np.flatnonzero((_SPACE | _PUNCTUATION).take(data))
+    places = np.flatnonzero(data <= ord("?"))
     last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     may_follow_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     # C3 starts the accented Latin letters, and the signs for times (97) and divide (B7).
-    follows_letter = _LETTER[last] | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
+    follows_letter = _LETTER.take(last) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     cuts = np.zeros(len(data), np.bool_)
-    cuts[places] = np.where(_SPACE[data[places]], ~may_follow_space, follows_letter)
+    cuts[places] = (_SPACE.take(data[places]) & ~may_follow_space) | (_PUNCTUATION.take(data[places]) & follows_letter)
     return split_at(data, edges, cuts)
 
 
@@ -77,9 +77,10 @@ class SegmentEncoder:
             places = missing[first : first + _SEGMENTS_PER_CALL]
             for place, ids in zip(places, self._encode_new([segments[place] for place in places])):
                 found[place] = self._known[segments[place]] = ids
-        # Frequent segments turn up early, so the latest ones are forgotten first.
-        for segment in list(islice(reversed(self._known), max(len(self._known) - MAX_REMEMBERED_SEGMENTS, 0))):
-            del self._known[segment]
+        if len(self._known) > MAX_REMEMBERED_SEGMENTS:
+            # Frequent segments turn up early, so the latest ones are forgotten first.
+            for _ in range(len(self._known) - MAX_REMEMBERED_SEGMENTS * 3 // 4):
+                self._known.popitem()
         return pa.array(found, pa.large_binary())
 
     def _encode_new(self, segments: list[bytes]) -> list[bytes]:
@@ -89,6 +90,12 @@ class SegmentEncoder:
         return as_bytes(ragged.to_binary(np.array(encoding.ids, TOKEN_ID), bounds))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> SegmentEncoder:
+    """This process's encoder, whose memory of segments outlasts a task."""
+    return SegmentEncoder(definition)
+
+
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file to the executors. Fails if its tokens can run across the ends of segments."""
     definition = Path(path).read_text(encoding="utf-8")
