@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.corpus import or_empty, read_table, tokenizer_file, words_of
+from tillsight.llm.corpus import in_fold, or_empty, read_table, tokenizer_file, words_of
 from tillsight.llm.exact_dedup import mark_exact_duplicates
+from tillsight.llm.lm_scoring import score_documents
 from tillsight.llm.near_dedup import near_duplicate_groups
 from tillsight.llm.packing import pack, token_pieces
+from tillsight.llm.piece_encoding import decoded_text, encode_texts
+from tillsight.llm.piece_model import PieceModel
 from tillsight.llm.quality import judge_quality, learn_quality_rules
 from tillsight.llm.substring_dedup import remove_repeated_passages
+from tillsight.llm.subwords import SubwordClassifier
+from tillsight.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity_model
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+# The number of folds, and the one that each model never learns from.
+TOXICITY_TEST_FOLD = (4, 2)
+LANGUAGE_TEST_FOLD = (10, 0)
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -48,3 +57,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(documents, learn_quality_rules(documents, read_table(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with SentencePiece, and give a digest of what its ids decode to."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_texts(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2(decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """A toxicity model of the folder's labelled documents outside the test fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    documents = read_table(spark, data_dir, "documents")
+    score = toxicity_score(documents, toxicity_model(spark, data_dir))
+    scored = documents.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on nine tenths of the documents, and give each document's log10 probability."""
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD))
