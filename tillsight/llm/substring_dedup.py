@@ -159,7 +159,7 @@ def _cut(block: pa.Table, words: Words, firsts: np.ndarray, window: int) -> pa.T
     return pa.table(
         {
             "rest": block["rest"],
-            "text": pc.if_else(block["text"].is_valid(), texts, None),
+            "text": texts.take(pa.array(np.arange(len(block)), mask=block["text"].is_null().to_numpy())),
             "n_words": words.sizes,
             "n_removed": ragged.sums(ends - starts, spans),
             "removed_spans": ragged.to_lists(removed, spans),
