@@ -6,6 +6,7 @@ one, each task trains its own copy of the network, and the copies are averaged t
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from tillsight.llm import ragged
 from tillsight.llm.adam import Adam
 from tillsight.llm.lexicon import SYMBOL, Totals, spell_documents
 from tillsight.llm.recurrent import Network, Shape
-from tillsight.llm.tasks import BATCH_BYTES, Batches, map_batches, map_partitions
+from tillsight.llm.tasks import BATCH_BYTES, Batches, map_partitions
 
 _WEIGHTED = "tokens long, weighted binary"
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 # No task, and not the caller, receives more networks than this.
 _FAN_IN = 64
+_BATCHES_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,13 @@ def score_documents(
             "score": of_symbols + batch["spelling"].to_numpy(),
         }
 
-    return map_batches(spelled, score, _SCORED)
+    return map_partitions(spelled, lambda batches: map(pa.record_batch, map(score, _joined(batches))), _SCORED)
+
+
+def _joined(batches: Batches) -> Batches:
+    """A few batches at a time, since scoring takes a step per token of the longest document among them."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield pa.concat_batches(some)
 
 
 def _train(spelled: DataFrame, totals: Totals, training: Training) -> Network:

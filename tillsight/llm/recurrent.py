@@ -175,12 +175,14 @@ class _Output:
     def __init__(self, weights: _Weights, states: np.ndarray, valid: np.ndarray, targets: np.ndarray):
         classes, members, features = weights.to_member.shape
         self.order = np.argsort(targets // members, kind="stable")
-        self._targets = np.divmod(targets[self.order], members)
-        self._weights, self._window, self._cells = weights, valid.shape, np.flatnonzero(valid)[self.order]
+        class_of, member_of = np.divmod(targets[self.order].astype(np.intp), members)
+        # Where each token's class and member are among the flattened chances.
+        self._targets = [rows * len(targets) + np.arange(len(targets)) for rows in (class_of, member_of)]
+        self._weights, self._valid, self._cells = weights, valid, np.flatnonzero(valid)[self.order]
         extended = np.ones((*valid.shape, features), np.float32)
         extended[..., :-1] = states.transpose(0, 2, 1)
         self._features = extended.reshape(-1, features).take(self._cells, axis=0)
-        bounds = np.searchsorted(self._targets[0], np.arange(classes + 1)).tolist()
+        bounds = np.searchsorted(class_of, np.arange(classes + 1)).tolist()
         self._parts = list(map(slice, bounds, bounds[1:]))
 
         self._chances = weights.to_class @ self._features.T, np.empty((members, len(targets)), np.float32)
@@ -192,21 +194,23 @@ class _Output:
         """Fill in the gradient of the output matrices, and return that of the states."""
         at_class, at_member = self._chances
         for errors, targets in zip(self._chances, self._targets):
-            errors[targets, np.arange(len(targets))] -= 1
+            errors.ravel()[targets] -= 1
         gradient.to_class[:] = at_class @ self._features
-        at_features = at_class.T @ self._weights.to_class
-        for matrix, at_matrix, part in zip(self._weights.to_member, gradient.to_member, self._parts):
+        at_states = at_class.T @ self._weights.to_class[:, :-1]
+        for matrix, at_matrix, part in zip(self._weights.to_member[..., :-1], gradient.to_member, self._parts):
             np.matmul(at_member[:, part], self._features[part], out=at_matrix)
-            at_features[part] += at_member[:, part].T @ matrix
-        at_states = np.zeros((np.prod(self._window), at_features.shape[1]), np.float32)
-        at_states[self._cells] = at_features
-        return np.ascontiguousarray(at_states.reshape(*self._window, -1)[..., :-1].transpose(0, 2, 1))
+            at_states[part] += at_member[:, part].T @ matrix
+        token_in = np.zeros(self._valid.shape, np.intp)
+        token_in.put(self._cells, np.arange(len(self._cells)))
+        by_cell = at_states.take(token_in, axis=0)
+        by_cell[~self._valid] = 0
+        return np.ascontiguousarray(by_cell.transpose(0, 2, 1))
 
 
 def _softmax_in_place(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Turn each column into chances, and return the logarithm of its target's."""
     logits -= logits.max(axis=0)
-    chosen = logits[targets, np.arange(len(targets))]
+    chosen = logits.take(targets)
     totals = np.exp(logits, out=logits).sum(axis=0)
     logits *= 1 / totals
     return chosen - np.log(totals)

@@ -11,6 +11,8 @@ from tillsight.llm import ragged
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many hashes stay in the processor's cache while they are mixed.
+_MIXED_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,12 @@ def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned numbers."""
     mixed = left * _GOLDEN
     mixed += right
-    for multiplier in _MIXERS:
-        mixed ^= mixed >> 31
-        mixed *= multiplier
-    mixed ^= mixed >> 31
+    for first in range(0, len(mixed), _MIXED_AT_ONCE):
+        part = mixed[first : first + _MIXED_AT_ONCE]
+        for multiplier in _MIXERS:
+            part ^= part >> 31
+            part *= multiplier
+        part ^= part >> 31
     return mixed
 
 
