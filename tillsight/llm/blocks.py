@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillsight.llm.corpus import or_empty
 from tillsight.llm.tasks import BATCH_BYTES, prepare_workers
@@ -36,8 +38,9 @@ class Blocks:
 
     def receive(self, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """What ``work`` makes of each block and of the replies to it, which it gets in order of shard."""
+        types = to_arrow_schema(StructType.fromDDL(schema))
         paired = self._blocks.cogroup(replies.groupBy("block"))
-        return paired.applyInArrow(lambda block, received: work(block, received.sort_by("shard")), schema)
+        return paired.applyInArrow(lambda block, received: work(block, received.sort_by("shard")).cast(types), schema)
 
 
 def answer(sent: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
