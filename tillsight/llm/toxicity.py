@@ -17,7 +17,9 @@ MAX_GRAMS = 4096
 TOXIC_FROM = 0.3
 # A text has four times as many n-grams as characters, so it is worked on in smaller portions than usual.
 _PORTION_BYTES = 2**20
-# The G statistic that chance alone exceeds once in a hundred times.
+# A text holds an n-gram densely if it does so more than once in so many words.
+_DENSE_WORDS = 250
+# What a single G statistic exceeds by chance once in a hundred times.
 _LEAST_EVIDENCE = 6.63
 
 
@@ -53,25 +55,34 @@ def train_toxicity_model(
 
 
 def _telling_grams(sample: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose presence in a text depends most clearly on its label, and their G statistics."""
+    """The n-grams most clearly tied to the label, and the evidence for each.
+
+    That is the sum of two G statistics: for a text holding the n-gram at all, which any long text may by chance,
+    and for holding it densely.
+    """
 
     def presence(batch: pa.RecordBatch) -> dict:
         bags = SubwordBags(batch["text"])
         grams = pc.unique(bags.grams).to_numpy()
-        rows, places, _ = bags.counts(grams)
-        toxic = np.bincount(places[batch["label"].to_numpy()[rows] == 1], minlength=len(grams))
-        return {"gram": grams, "texts": np.bincount(places, minlength=len(grams)), "toxic": toxic}
+        rows, places, counts = bags.counts(grams)
+        toxic, dense = batch["label"].to_numpy()[rows] == 1, counts * _DENSE_WORDS > bags.words.sizes[rows]
+        among = {"any": slice(None), "any_toxic": toxic, "dense": dense, "dense_toxic": dense & toxic}
+        return {"gram": grams} | {name: np.bincount(places[some], minlength=len(grams)) for name, some in among.items()}
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
 
+    def g_statistic(kind: str) -> Column:
+        texts, toxic = F.sum(kind), F.sum(f"{kind}_toxic")
+        split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+        return 2 * (split - log_likelihood(all_toxic, all_texts))
+
     all_texts, all_toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    split = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+    schema = "gram long, any long, any_toxic long, dense long, dense_toxic long"
     best = (
-        map_batches(sample, presence, "gram long, texts long, toxic long", _PORTION_BYTES)
+        map_batches(sample, presence, schema, _PORTION_BYTES)
         .groupBy("gram")
-        .agg((2 * (split - log_likelihood(all_toxic, all_texts))).alias("evidence"))
+        .agg((g_statistic("any") + g_statistic("dense")).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "gram")
         .limit(max_grams)
