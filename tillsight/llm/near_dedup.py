@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm import ragged
@@ -155,39 +155,62 @@ def _unsettled_members(walkers: DataFrame, components: DataFrame, search: Chosen
     reached = map_batches(grouped, search.descend, _MEMBER)
     spans = reached.groupBy("node").agg((F.min("component_id") < F.max("component_id")).alias("mixed"))
     members = write_out(reached.join(id_set(spans.where("mixed"), "node"), "node"))
-    # Nodes with the same members, as a pair of copies has in most trees, get the same roster.
     nodes = (
         members.groupBy("node", "component_id")
-        .agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
         .agg(
-            F.sum("weight").alias("total"),
-            F.max(F.struct("weight", "component_id")).alias("largest"),
-            F.bit_xor("roster").alias("roster"),
+            F.sum("weight").alias("node_weight"),
+            (F.sum("weight") - F.max("weight") > search.small_node).alias("crowded"),
+            F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
         )
-        .withColumn("crowded", F.col("total") - F.col("largest.weight") > search.small_node)
     )
     return join_summary(members, nodes, "node")
 
 
+def _pooled(members: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Add the ``pool`` of nodes with which a member's node is compared, and that pool's number of ``slices``.
+
+    Most trees lead to the same documents around a group, so nodes with the same largest group are pooled:
+    small ones as far as their outsiders fit together, and crowded ones in two pools, whose slices then cross.
+    """
+    crowded, small = F.col("crowded"), search.small_node
+    hub = F.when(crowded & (F.col("depth") >= search.max_depth), F.col("node")).otherwise(F.col("largest"))
+    is_sliced = crowded | (F.col("component_id") == F.col("largest"))
+    members = members.withColumns({"hub": F.struct(crowded, hub.alias("name")), "sliced": is_sliced})
+
+    def total(sliced: bool, times: Column | int) -> Column:
+        return F.sum(F.when(F.col("sliced") == sliced, F.col("weight") * times))
+
+    pools = F.when(F.col("hub.crowded"), 2).when(total(False, 1) <= small, 1)
+    pools = pools.otherwise(F.ceil(total(False, F.col("nodes")) / small))
+    per_pool = F.least(total(True, 1), F.greatest(total(True, F.col("nodes")) / pools, F.max("node_weight")))
+    hubs = (
+        members.groupBy("hub", "doc_id", "sliced", "weight")
+        .agg(F.count("*").alias("nodes"), F.max("node_weight").alias("node_weight"))
+        .groupBy("hub")
+        .agg(pools.alias("pools"), F.ceil(per_pool / small).alias("slices"))
+    )
+    return join_summary(members, hubs, "hub").withColumn("pool", F.xxhash64("hub", F.pmod("node", "pools")))
+
+
 def _cells(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Deal each node's members into cells of bounded size.
+    """Deal each pool's members into cells of bounded size.
 
     In a small node, the largest group is sliced and everyone else joins every slice. A crowded node is just
     sliced, which connects the near copies in it before it branches. At the greatest depth, every two of its
     slices make a cell instead, so that nothing is left uncompared.
     """
-    crowded, is_deepest = F.col("crowded"), F.col("depth") >= search.max_depth
-    name = F.when(crowded & ~is_deepest, F.col("node")).otherwise(F.col("roster"))
-    slices = F.ceil(F.when(crowded, F.col("total")).otherwise(F.col("largest.weight")) / search.small_node)
-    own, every = F.pmod(F.xxhash64(name, "doc_id"), slices), F.sequence(F.lit(0), slices - 1)
+    crowded, slices = F.col("crowded"), F.col("slices")
+    own, every = F.pmod(F.xxhash64("pool", "doc_id"), slices), F.sequence(F.lit(0), slices - 1)
+    paired = F.transform(every, lambda other: F.least(own, other) * slices + F.greatest(own, other))
     joined = (
-        F.when(crowded & is_deepest, F.transform(every, lambda to: F.least(own, to) * slices + F.greatest(own, to)))
-        .when(crowded | (F.col("component_id") == F.col("largest.component_id")), F.array(own))
+        F.when(crowded & (F.col("depth") >= search.max_depth), paired)
+        .when(F.col("sliced"), F.array(own))
         .otherwise(every)
     )
-    dealt = members.select("doc_id", name.alias("name"), F.explode(joined).alias("slice"))
-    return dealt.select("doc_id", F.xxhash64("name", "slice").alias("cell"))
+    dealt = _pooled(members, search).select("doc_id", "pool", F.explode(joined).alias("slice"))
+    return dealt.select("doc_id", F.xxhash64("pool", "slice").alias("cell"))
 
 
 def _compare_cells(texts: DataFrame, cells: DataFrame, search: ChosenPaths) -> DataFrame:
