@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.corpus import constant_array
+from tillsight.llm.corpus import constant_array, let
 from tillsight.llm.piece_model import PieceModel
 from tillsight.plans.lineage import write_out
 from tillsight.session import with_settings
@@ -45,7 +45,7 @@ class _Edge:
         """The piece's row in the piece table."""
         return self.packed.bitwiseAND(2**24 - 1)
 
-    def fact(self, name: str, data_type: str = "long") -> Column:
+    def fact(self, name: str, data_type: str = "int") -> Column:
         return constant_array(self.model.pieces[name].to_pylist(), data_type)[self.row]
 
 
@@ -96,19 +96,21 @@ def _best_path(edges: Column, model: PieceModel) -> Column:
 
     def longest_built(best: Column, packed: Column) -> Column:
         edge = _Edge(packed, model)
-        before = _Edge(best[edge.end - edge.fact("back") - 1], model).row
-        is_built = (edge.fact("back") == 0) | ((before >= edge.fact("low")) & (before <= edge.fact("high")))
-        return F.when((F.size(best) < edge.end) & is_built, F.concat(best, F.array(packed))).otherwise(best)
+        before = _Edge(best[edge.fact("back") - 1], model).row
+        is_built = (before >= edge.fact("low", "long")) & (before <= edge.fact("high", "long"))
+        is_first = packed > best[0].bitwiseOR(2**32 - 1)
+        return F.when(is_first & is_built, F.array_prepend(best, packed)).otherwise(best)
 
     def step_back(path: Column, packed: Column) -> Column:
-        is_passed_over = _Edge(F.get(path, 0), model).start < _Edge(packed, model).end
-        return F.when(is_passed_over, path).otherwise(F.concat(F.array(packed), path))
-
-    no_edges = F.array().cast("array<long>")
-    if model.is_unigram:
-        origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(None).cast("long").alias("edge")))
-        best = F.array_compact(F.aggregate(edges, origin, likelier)["edge"])
-    else:
-        best = F.aggregate(edges, no_edges, longest_built)
-    path = F.aggregate(F.reverse(best), no_edges, step_back)
-    return F.transform(path, lambda packed: _Edge(packed, model).fact("id", "int"))
+        is_next = _Edge(path[0], model).start == _Edge(packed, model).end
+        return F.when(is_next, F.array_prepend(path, packed)).otherwise(path)
+
+    def followed_back(best: Column) -> Column:
+        path = F.aggregate(best, F.slice(best, 1, 1), step_back)
+        return F.transform(F.array_remove(path, origin), lambda packed: _Edge(packed, model).fact("id"))
+
+    origin = F.lit(0).cast("long")
+    if not model.is_unigram:
+        return F.aggregate(edges, F.array(origin), longest_built, followed_back)
+    start = F.array(F.struct(F.lit(0.0).alias("score"), origin.alias("edge")))
+    return let(F.reverse(F.aggregate(edges, start, likelier)["edge"]), followed_back)

@@ -6,18 +6,20 @@ from that lexicon.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillsight.llm import ragged
 from tillsight.llm.corpus import constant_array, let, or_empty
 from tillsight.llm.lattice import segment_words
 from tillsight.llm.piece_model import PieceModel, WordCutter
 from tillsight.llm.tasks import map_batches
+from tillsight.llm.words import as_bytes
 from tillsight.plans.lineage import write_out
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+_SPARK_HASH_SEED = 42
 _STRETCH = "doc_id long, digest string, place long, ids array<int>, word string"
 
 
@@ -58,26 +60,40 @@ def decoded_text(ids: Column, model: PieceModel) -> Column:
 
 
 def _frequent_words(lexicon: DataFrame, max_bytes: int) -> tuple[pa.Table, bool]:
-    """The words above the lowest power of two in count at which they fit the bound, and whether that is all."""
-    tier, size = F.floor(F.log2("count")), F.octet_length("word") + 4 * F.size("ids") + 8
+    """The ``ids`` of the most frequent words that fit the bound, by rising hash, and whether that is all words.
+
+    Words that share their hash with another are left to the join, so a lookup by hash is exact.
+    """
+    tier, size = F.floor(F.log2("count")), 12 + 4 * F.size("ids")
     sizes = dict(lexicon.groupBy(tier).agg(F.sum(size)).collect())
     lowest = next(low for low in range(65) if sum(sizes.get(higher, 0) for higher in range(low, 64)) <= max_bytes)
-    return lexicon.where(tier >= lowest).select("word", "ids").toArrow().combine_chunks(), lowest == 0
+    frequent = (
+        lexicon.select(F.xxhash64("word").alias("hash"), "count", "ids")
+        .repartitionByRange("hash")
+        .withColumn("words", F.count("*").over(Window.partitionBy("hash")))
+        .where((F.col("words") == 1) & (tier >= lowest))
+        .orderBy("hash")
+        .select("hash", "ids")
+        .toArrow()
+    )
+    return frequent.combine_chunks(), len(frequent) == lexicon.count()
+
+
+def _spellings(distinct: pa.Array, frequent: pa.Table) -> pa.Array:
+    """Each word's ids as a binary value, which is empty unless the word is frequent."""
+    hashes = np.array([xxh64_intdigest(word, _SPARK_HASH_SEED) for word in as_bytes(distinct)], np.uint64).view(np.int64)
+    known, rising = frequent["hash"].to_numpy(), np.argsort(hashes)
+    firsts, ends = np.empty((2, len(hashes)), np.int64)
+    firsts[rising], ends[rising] = (np.searchsorted(known, hashes[rising], side) for side in ("left", "right"))
+    ids = frequent["ids"].take(pa.array(firsts, mask=firsts == ends)).combine_chunks()
+    return ragged.to_binary(ids.flatten().to_numpy(), ragged.bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
 
 
 def _stretches(batch: pa.RecordBatch, cutter: WordCutter, frequent: pa.Table) -> dict:
     """Each text as stretches of ``ids`` of frequent words. All but its last are followed by a rare ``word``."""
     words = cutter.cut(batch["text"])
-    distinct = words.distinct.cast(pa.string())
-    # Probing the batch's words with the lexicon's spares hashing the whole lexicon for each batch.
-    codes = pc.index_in(frequent["word"], distinct)
-    entries = np.full(len(distinct), -1)
-    entries[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
-    spellings = frequent["ids"].take(pa.array(entries, mask=entries < 0)).combine_chunks()
-    sizes = spellings.value_lengths().fill_null(0).to_numpy()
-    ids = spellings.flatten().to_numpy()[ragged.ranges(ragged.bounds_of(sizes)[words.codes], sizes[words.codes])]
-
-    rare = np.flatnonzero(entries[words.codes] < 0)
+    ids, ids_before = ragged.from_binary(_spellings(words.distinct, frequent).take(words.codes), np.int32)
+    rare = np.flatnonzero(ids_before[1:] == ids_before[:-1])
     rare_before = np.searchsorted(rare, words.bounds)
     ends = np.insert(rare, rare_before[1:], words.bounds[1:])
     following = np.insert(words.codes[rare], rare_before[1:], -1)
@@ -87,8 +103,8 @@ def _stretches(batch: pa.RecordBatch, cutter: WordCutter, frequent: pa.Table) ->
         "doc_id": batch["doc_id"].take(rows),
         "digest": batch["digest"].take(rows),
         "place": ragged.ranges(0, per_text),
-        "ids": ragged.to_lists(ids, ragged.bounds_of(sizes[words.codes])[np.append(0, ends)]),
-        "word": distinct.take(pa.array(following, mask=following < 0)),
+        "ids": ragged.to_lists(ids, ids_before[np.append(0, ends)]),
+        "word": words.distinct.take(pa.array(following, mask=following < 0)).cast(pa.string()),
     }
 
 

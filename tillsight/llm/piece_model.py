@@ -92,7 +92,8 @@ def _merge_conditions(scores: Mapping[str, float]) -> dict[str, dict[str, int]]:
     """For each piece, the rows ``low`` to ``high`` of the pieces that may end ``back`` places before it does.
 
     Those are its left part, and whatever that part grows into by merges after the piece's own. Listing each
-    piece just before those that grow from it, latest merge first, makes them one range.
+    piece just before those that grow from it, latest merge first, makes them one range. A single character
+    may follow anything.
     """
     merges = {piece: merge for piece in scores if (merge := _last_merge(piece, scores))}
     grown_from = defaultdict(list)
@@ -110,7 +111,9 @@ def _merge_conditions(scores: Mapping[str, float]) -> dict[str, dict[str, int]]:
         number(character)
 
     def condition(piece: str) -> dict[str, int]:
-        rank, left, right = merges.get(piece, (0, piece, ""))
+        if piece not in merges:
+            return {"back": 1, "low": 0, "high": len(numbers)}
+        rank, left, right = merges[piece]
         later = (last_below[longer] for longer in grown_from[left] if merges[longer].rank > rank)
         return {"back": len(right), "low": numbers[left], "high": max(later, default=numbers[left])}
 
