@@ -13,6 +13,17 @@ from tillsight.models.markov import expected_outcomes
 from tillsight.sources.tables import Shop
 
 
+def eliminated(onward: np.ndarray, earned: np.ndarray) -> np.ndarray:
+    """The solution of ``values = earned + onward @ values``, by block elimination."""
+    if len(onward) == 1:
+        return earned / (1 - onward)
+    half = len(onward) // 2
+    solved = eliminated(onward[:half, :half], np.hstack((onward[:half, half:], earned[:half])))
+    across, own = np.hsplit(solved, [len(onward) - half])
+    second = eliminated(onward[half:, half:] + onward[half:, :half] @ across, earned[half:] + onward[half:, :half] @ own)
+    return np.vstack((own + across @ second, second))
+
+
 class DenseChain:
     def __init__(self, views, orders):
         journeys = {}
@@ -34,10 +45,7 @@ class DenseChain:
         """The chance to buy from each page, if walkers who reach the removed page are lost."""
         kept = np.array([url != removed for url in self.index])
         onward, bought = self.moves * (kept / self.views)[:, None], self.sales * kept / self.views
-        # Each pass doubles the number of steps that have been followed.
-        while onward.max() > 1e-18:
-            onward, bought = onward @ onward, bought + onward @ bought
-        return bought
+        return eliminated(onward, bought[:, None])[:, 0]
 
     def probability_rows(self) -> list[tuple]:
         return list(zip(self.index, self.views.tolist(), self.chances().tolist()))
@@ -55,19 +63,25 @@ def test_chances_and_removal_effects_equal_the_dense_solution(spark, shops, name
     assert_same_rows(attribution.page_removal_effect(shop.views, shop.orders), chain.removal_rows(FUNNEL_PAGES))
 
 
-def test_a_site_larger_than_the_core_gives_the_same_answers(make):
+def test_a_site_with_a_tail_and_a_crawlers_chain_gives_the_same_answers(make):
     dice = random.Random(5)
     urls = ["/home", "/products", "/cart"] * 40 + [f"/search?q={number}" for number in range(12)]
-    crawl = [f"/archive/{number // 2}" for number in range(40)] + ["/archive/18", "/home"]
+    crawl = [f"/archive/{number // 2}" for number in range(300)] + ["/archive/18", "/home"]
     views = make.journeys(crawl, *(dice.choices(urls, k=dice.randint(1, 6)) for _ in range(300)))
     orders = make.orders("website_session_id", *range(2, 300, 5))
     chain, pages = DenseChain(views, orders), ["/cart", "/search?q=3", "/archive/18"]
-    assert_same_rows(
-        attribution.page_conversion_probability(views, orders, max_core_states=6), chain.probability_rows()
-    )
-    assert_same_rows(
-        attribution.page_removal_effect(views, orders, pages, max_core_states=6), chain.removal_rows(pages)
-    )
+    assert_same_rows(attribution.page_conversion_probability(views, orders), chain.probability_rows())
+    assert_same_rows(attribution.page_removal_effect(views, orders, pages), chain.removal_rows(pages))
+
+
+def test_a_crawler_that_wanders_over_thousands_of_pages_is_followed_to_its_end(make):
+    dice = random.Random(6)
+    crawl = ["/home", *(f"/archive/{dice.randrange(3000)}" for _ in range(60_000))]
+    crawl[30_000] = "/cart"
+    views = make.journeys(crawl, *(dice.choices(["/home", "/products", "/cart"], k=3) for _ in range(300)))
+    orders = make.orders("website_session_id", *range(1, 300, 5))
+    expected = DenseChain(views, orders).probability_rows()
+    assert_same_rows(attribution.page_conversion_probability(views, orders), expected)
 
 
 def test_a_page_that_never_leads_to_an_order_is_worth_exactly_nothing(make):
@@ -84,21 +98,20 @@ def test_removal_effects_are_null_without_orders_or_views(make):
     assert attribution.page_conversion_probability(make.views(), make.orders()).isEmpty()
 
 
-def test_walks_that_have_not_ended_are_an_error_and_not_a_wrong_answer(spark):
+def test_walks_that_linger_are_followed_until_all_have_ended(spark):
     states = "abcde"
     steps = [(source, target, 0.24, 0.0) for source in states for target in states if source != target]
     steps += [(source, None, 0.0, 0.04) for source in states]
     chain = spark.createDataFrame(steps, "source string, target string, chance double, ended double")
-    with pytest.raises(RuntimeError, match="had not ended"):
-        expected_outcomes(chain, max_core_states=1, max_sweeps=2)
+    assert_same_rows(expected_outcomes(chain), [(state, 1.0) for state in states])
 
 
-def test_a_long_line_of_states_is_solved_by_bypassing_alone(spark):
+def test_a_long_line_of_states_is_solved_without_a_step_per_state(spark):
     length, number = 3000, F.col("id")
     earnings = spark.range(length).select(number.cast("string").alias("source"), F.lit(1.0).alias("steps_taken"))
     links = spark.range(length - 1).select(
         number.cast("string").alias("source"), (number + 1).cast("string").alias("target"), F.lit(1.0).alias("chance")
     )
     chain = links.unionByName(earnings, allowMissingColumns=True).fillna(0.0)
-    solved = expected_outcomes(chain, max_core_states=8, max_sweeps=0)
+    solved = expected_outcomes(chain)
     assert_same_rows(solved, [(str(state), float(length - state)) for state in range(length)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.definitions import FUNNEL_PAGES
 from tillsight.functions.arithmetic import flag, or_zero
-from tillsight.models.markov import MAX_CORE_STATES, expected_outcomes
+from tillsight.models.markov import expected_outcomes
 from tillsight.operators.navigation import page_moves
 from tillsight.operators.sessions import orders_per_session
 from tillsight.plans.joins import join_summary
@@ -43,7 +43,7 @@ def _pages(move_counts: DataFrame) -> DataFrame:
     )
 
 
-def _walk(move_counts: DataFrame, counters: Mapping[str, str], max_core_states: int) -> DataFrame:
+def _walk(move_counts: DataFrame, counters: Mapping[str, str]) -> DataFrame:
     """From each page, the chance of ``bought`` and, in the named columns, the expected arrivals on some pages.
 
     Reloads only delay a walk, so they are left out; a robot's would otherwise drown the other moves' digits.
@@ -58,7 +58,7 @@ def _walk(move_counts: DataFrame, counters: Mapping[str, str], max_core_states:
         (F.col("sales") / F.col("departures")).alias("bought"),
         *(flag(F.col("source") == page).cast("double").alias(name) for page, name in counters.items()),
     )
-    return expected_outcomes(links.unionByName(earnings, allowMissingColumns=True).fillna(0.0), max_core_states)
+    return expected_outcomes(links.unionByName(earnings, allowMissingColumns=True).fillna(0.0))
 
 
 def _chance(value: Column) -> Column:
@@ -66,14 +66,12 @@ def _chance(value: Column) -> Column:
     return F.when(value > 1, 1.0).when(value < 0, 0.0).otherwise(value)
 
 
-def page_conversion_probability(
-    views: DataFrame, orders: DataFrame, max_core_states: int = MAX_CORE_STATES
-) -> DataFrame:
+def page_conversion_probability(views: DataFrame, orders: DataFrame) -> DataFrame:
     """Every page's views, and the chance that a walker who starts there ends up buying."""
     move_counts = _move_counts(views, orders)
     return (
         _pages(move_counts)
-        .join(_walk(move_counts, {}, max_core_states), "source")
+        .join(_walk(move_counts, {}), "source")
         .select(F.col("source").alias(URL), "pageviews", _chance(F.col("bought")).alias("conversion_probability"))
     )
 
@@ -84,9 +82,7 @@ def _first_pages(move_counts: DataFrame) -> DataFrame:
     return move_counts.select("source", "moves").union(arrivals).groupBy("source").agg(F.sum("moves").alias("starts"))
 
 
-def page_removal_effect(
-    views: DataFrame, orders: DataFrame, pages: Sequence[str] = FUNNEL_PAGES, max_core_states: int = MAX_CORE_STATES
-) -> DataFrame:
+def page_removal_effect(views: DataFrame, orders: DataFrame, pages: Sequence[str] = FUNNEL_PAGES) -> DataFrame:
     """The share of conversions that pass through each listed page, and so would be lost without it.
 
     One solution serves all pages: the chance of ever reaching a page is the number of visits to it
@@ -104,7 +100,7 @@ def page_removal_effect(
 
     via_each_page = F.map_from_arrays(F.lit(list(pages)), F.array(*map(buying_via, pages)))
     return (
-        _walk(move_counts, counters, max_core_states)
+        _walk(move_counts, counters)
         .join(_first_pages(move_counts), "source")
         .agg(via_each_page.alias("via"), _chance(from_start("bought")).alias("base_conversion"))
         .select(F.explode("via").alias(URL, "via_page"), "base_conversion")

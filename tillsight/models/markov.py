@@ -4,50 +4,50 @@ A chain is a DataFrame of steps with the columns ``source``, ``target``, ``chanc
 A step with a target leads there with its chance, and has 0 for every outcome. A step without one has
 chance 0 and holds what each visit to its source earns of every outcome.
 
-A site's pages form a small, densely linked core and a long tail. So thinly linked states are first
-bypassed with joins, which is exact. A core of bounded size is then solved as one linear system, and
-whatever tail remains is swept with joins until the share of walks still unaccounted for is negligible.
+A site's pages form a densely linked core and a long tail, with chains of pages that only a crawler follows.
+Thinly linked states are first bypassed with joins, which is exact and shortens a chain by a third each time.
+The rest is solved by a Krylov method. Both steps are distributed, and the same at every size.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import or_zero
-from tillsight.plans.lineage import materialize, write_out
+from tillsight.models import krylov
+from tillsight.plans.lineage import RollingTable, materialize, write_out
 
-# The core's matrix takes 32 MB at this size.
-MAX_CORE_STATES = 2048
+# A state that stays costs the solver about one more step, and a round of bypassing as much as this many.
+_WORTH_BYPASSING = 24
 
 
-def expected_outcomes(
-    steps: DataFrame, max_core_states: int = MAX_CORE_STATES, tolerance: float = 1e-10, max_sweeps: int = 1000
-) -> DataFrame:
+def expected_outcomes(steps: DataFrame) -> DataFrame:
     """Each state, as ``source``, with the expected amount of every outcome that a walk from there earns.
 
-    Every state needs one step without a target, and every walk must end sooner or later. If more than
-    ``tolerance`` of the walks from some state are still going after ``max_sweeps``, this raises an error.
+    Every state needs one step without a target, and every walk must end sooner or later.
     """
-    steps = materialize(steps)
-    states = _states(steps)
-    bypassed = []
-    while states.count() > max_core_states:
-        thin = _thin_unlinked_states(steps, states, seed=len(bypassed))
-        if thin.count() <= max_core_states // 100:
-            values = _sweep(steps, states, max_core_states, tolerance, max_sweeps)
-            break
-        bypassed.append(_steps_leaving(steps, thin))
-        steps = write_out(_substitute(steps.join(thin, "source", "left_anti"), bypassed[-1]))
-        states = _states(steps)
-    else:
-        values = _Core(states, _links(steps)).values(_earnings(steps))
+    remaining, solved, bypassed = RollingTable(), RollingTable(), []
+    steps = remaining.replace(steps)
+    while (thin := _thin_unlinked_states(steps, _states(steps), seed=len(bypassed))).count() >= _WORTH_BYPASSING:
+        bypassed.append(write_out(_steps_leaving(steps, thin)))
+        steps = remaining.replace(_substitute(steps.join(thin, "source", "left_anti"), bypassed[-1]))
+    values = solved.replace(_solved(write_out(_steps_leaving(steps, _states(steps)))))
     for leaving in reversed(bypassed):
-        values = write_out(values.unionByName(_substitute(leaving, values)))
+        values = solved.replace(values.unionByName(_substitute(leaving, values)))
     return values.drop("target", "chance")
 
 
+def _solved(steps: DataFrame) -> DataFrame:
+    """Each state's expected outcomes, as a step without a target."""
+    outcomes = [name for name in _amounts(steps) if name != "chance"]
+    earned = _earnings(steps).unpivot("source", outcomes, "outcome", "value")
+    return (
+        krylov.solve(_links(steps).select("source", "target", "chance"), earned)
+        .groupBy("source")
+        .agg(*(F.max(F.when(F.col("outcome") == name, F.col("value"))).alias(name) for name in outcomes))
+        .withColumns({"target": F.lit(None).cast("string"), "chance": F.lit(0.0)})
+    )
+
+
 def _amounts(steps: DataFrame) -> list[str]:
     return [name for name in steps.columns if name not in ("source", "target")]
 
@@ -110,60 +110,3 @@ def _substitute(steps: DataFrame, onward: DataFrame) -> DataFrame:
         .groupBy("source", target.alias("target"))
         .agg(*(F.expr(f"sum(coalesce(chance * onward.{name}, {name})) AS {name}") for name in _amounts(steps)))
     )
-
-
-def _expected_visits(chances: np.ndarray) -> np.ndarray:
-    """The inverse of ``I - chances``, by bypassing one half of the states and solving the other.
-
-    Only products and sums are taken, so a state that cannot be reached keeps an exact zero. ``np.linalg.inv``
-    is avoided because, with some builds of OpenBLAS, it hangs in a process that has forked to start the JVM.
-    """
-    if len(chances) <= 1:
-        return 1 / (1 - chances)
-    half = len(chances) // 2
-    within_first = _expected_visits(chances[:half, :half])
-    across, back = within_first @ chances[:half, half:], chances[half:, :half] @ within_first
-    second = _expected_visits(chances[half:, half:] + chances[half:, :half] @ across)
-    first_to_second = across @ second
-    return np.block([[within_first + first_to_second @ back, first_to_second], [second @ back, second]])
-
-
-class _Core:
-    """A bounded number of states, whose values follow from what they earn other than from each other."""
-
-    def __init__(self, states: DataFrame, links: DataFrame):
-        names = dict(sorted(states.select(F.xxhash64("source"), "source").collect()))
-        self._names = pd.Index(names.values(), name="source")
-        # Links name their ends by hash, so that they take 24 bytes each however long the names are.
-        known = links.select(F.xxhash64("source"), F.xxhash64("target"), "chance").toArrow()
-        sources, targets = (np.searchsorted(list(names), known[end].to_numpy()) for end in (0, 1))
-        chances = np.zeros((len(names), len(names)))
-        chances[sources, targets] = known["chance"].to_numpy()
-        self._visits = _expected_visits(chances)
-
-    def values(self, earnings: DataFrame) -> DataFrame:
-        """Each state's expected outcomes, as a step without a target."""
-        earned = earnings.drop("target").toArrow().to_pandas().set_index("source").reindex(self._names, fill_value=0.0)
-        expected = pd.DataFrame(self._visits @ earned.to_numpy(), earned.index, earned.columns).reset_index()
-        values = earnings.sparkSession.createDataFrame(pa.table(expected), earnings.select(*expected.columns).schema)
-        return values.withColumn("target", F.lit(None).cast("string"))
-
-
-def _sweep(steps: DataFrame, states: DataFrame, core_size: int, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Solve the best-linked states exactly and move the others on by one step, in turns.
-
-    Meanwhile, a value's ``chance`` is the share of its walks that have not been followed to their end.
-    """
-    hubs = materialize(states.orderBy(F.desc(F.col("ins") + F.col("outs")), "source").limit(core_size))
-    tail = states.join(hubs, "source", "left_anti")
-    from_hubs = steps.join(hubs, "source", "left_semi")
-    core = _Core(hubs, from_hubs.join(_as_targets(hubs), "target", "left_semi"))
-    core_exits = materialize(from_hubs.join(_as_targets(hubs), "target", "left_anti"))
-    tail_steps = materialize(_steps_leaving(steps, tail))
-    tail_values = _earnings(tail_steps).withColumn("chance", F.lit(1.0))
-    for _ in range(max_sweeps):
-        core_values = core.values(_substitute(core_exits, tail_values))
-        tail_values = write_out(_substitute(tail_steps, tail_values.unionByName(core_values)))
-        if tail_values.where(F.col("chance") > tolerance).isEmpty():
-            return tail_values.unionByName(core.values(_substitute(core_exits, tail_values)))
-    raise RuntimeError(f"more than {tolerance} of some walks had not ended after {max_sweeps} sweeps")

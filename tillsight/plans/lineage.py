@@ -19,7 +19,21 @@ def write_out(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimated size of its plan, and those estimates multiply with every join
     until computing them takes longer than the work. A table is measured afresh.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return RollingTable().replace(rows)
+
+
+class RollingTable:
+    """A loop's latest result, written out as by ``write_out``. The table that it wrote before is then removed."""
+
+    def __init__(self):
+        self._written: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        path = f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        if self._written:
+            earlier = spark._jvm.org.apache.hadoop.fs.Path(self._written)
+            earlier.getFileSystem(spark._jsc.hadoopConfiguration()).delete(earlier, True)
+        self._written = path
+        return spark.read.schema(rows.schema).parquet(path)
