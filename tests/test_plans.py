@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillsight.catalog import all_queries, writes_tables
-from tillsight.operators import queries
+from tillsight.operators import navigation, queries, robots
 from tillsight.plans import joins
 from tillsight.plans.pruning import covering_ranges
 from tillsight.plans.series import fill_gaps
 from tillsight.plans.slices import SLICE, with_next, with_slices, with_total_before
+from tillsight.sources.tables import Shop
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are a skewed partition.
 AS_IF_LARGE = {
@@ -83,6 +84,29 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, configure, monkeypatch):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize("report", ["robots", "paths"])
+def test_a_robot_is_split_even_if_nothing_is_broadcast_or_replanned(spark, shops, configure, monkeypatch, report):
+    shop = Shop(spark, shops["awkward"])
+    run = {
+        "robots": lambda: robots.suspected_robot_sessions(shop.views),
+        "paths": lambda: navigation.top_session_paths(shop.views, shop.orders, long_path=1000),
+    }[report]
+    expected = run().collect()
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    assert_same_rows(run(), expected)
+    assert re.search(r"hashpartitioning\(website_session_id#\d+L, salt", final_plan(run()))
+
+
+def test_the_rows_of_a_heavy_id_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") < 60_000, -1).otherwise(F.col("id") % 20_000))
+    heavy = joins.HeavyIds(rows, "key", F.lit(1), 2)
+    per_task = [size for _, size in heavy.their_rows().groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(per_task), heavy.other_rows().count()) == (80_000, 10_000) and max(per_task) < 35_000
+
+
 def test_covering_ranges_hold_every_value_and_leave_out_the_widest_gaps(spark):
     ids = [*range(0, 50_000, 1000), *range(900_000, 901_000)]
     covered = spark.range(1_000_000).where(covering_ranges(spark.createDataFrame(zip(ids), "id long"), "id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.definitions import SEARCH_PREFIX
 from tillsight.functions.arithmetic import ratio
 from tillsight.operators.sessions import with_orders
-from tillsight.plans.joins import heavy_ids, id_set, join_summary
+from tillsight.plans.joins import HeavyIds, id_set, join_summary
 from tillsight.plans.lineage import materialize
 from tillsight.plans.slices import with_next
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
@@ -96,9 +96,9 @@ def top_session_paths(views: DataFrame, orders: DataFrame, top: int = 100, long_
     only if enough sessions share its length to rank. The result is that of spelling out all routes.
     """
     addressed, size = addressed_views(views), F.length(URL) + len(PATH_SEPARATOR)
-    busy = heavy_ids(addressed, SESSION_ID, size, long_path)
-    ordinary = addressed.join(busy, SESSION_ID, "left_anti")
-    reduced = materialize(addressed.join(busy, SESSION_ID).groupBy(SESSION_ID, URL).agg(F.min(VIEW_ID).alias(VIEW_ID)))
+    busy = HeavyIds(addressed, SESSION_ID, size, long_path)
+    ordinary = busy.other_rows()
+    reduced = materialize(busy.their_rows().groupBy(SESSION_ID, URL).agg(F.min(VIEW_ID).alias(VIEW_ID)))
     crawlers = reduced.groupBy(SESSION_ID).agg(F.sum(size).alias("size")).where(F.col("size") >= long_path)
     if crawlers.isEmpty():
         return _ranked(_most_common_paths(ordinary.unionByName(reduced), orders, top), top)

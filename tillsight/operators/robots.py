@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import or_zero
 from tillsight.functions.times import clock_micros, clock_seconds
-from tillsight.plans.joins import heavy_ids
+from tillsight.plans.joins import HeavyIds
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
 _MINUTE_SECONDS = 60
@@ -47,7 +47,7 @@ def suspected_robot_sessions(views: DataFrame, min_views: int = 100, min_views_p
 
     A plain count of rows first rules out the great majority, which are too short to meet either limit.
     """
-    busy = views.join(heavy_ids(views, SESSION_ID, F.lit(1), min(min_views, min_views_per_minute)), SESSION_ID)
+    busy = HeavyIds(views, SESSION_ID, F.lit(1), min(min_views, min_views_per_minute)).their_rows()
     breadth = busy.groupBy(SESSION_ID).agg(F.count_distinct(URL).alias("distinct_pages"))
     return (
         _pace(busy)

@@ -17,15 +17,18 @@ from tillsight.plans.lineage import materialize
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def left_join_many(parents: DataFrame, children: DataFrame, key: str, nullable: bool = True) -> DataFrame:
     """A left join in which one parent may have a large share of the children.
 
     Spark cannot split the right side of a left join, but it can split either side of an inner join,
     and broadcast either if it is small. So matches and childless parents are found separately.
+    Unless the parents' key is ``nullable``, a third pass for those without one is spared.
     """
     # With null keys set aside, both joins see the same parents and share one shuffle of them.
     keyed, keyless = parents.where(F.col(key).isNotNull()), parents.where(F.col(key).isNull())
-    childless = join_summary(keyed, children.select(key).distinct(), key, "left_anti").unionByName(keyless)
+    childless = join_summary(keyed, children.select(key).distinct(), key, "left_anti")
+    if nullable:
+        childless = childless.unionByName(keyless)
     return keyed.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
@@ -55,12 +58,42 @@ def without_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return _filter_by_keys(rows, others, key, "left_anti")
 
 
-def id_set(rows: DataFrame, key: str) -> DataFrame:
-    """A column of ids, computed once, counted, and marked for broadcast only if there are few."""
-    ids = materialize(rows.select(key))
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("rebalance")
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each, counted, and marked for broadcast only if there are few."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored.hint("rebalance")
 
 
-def heavy_ids(rows: DataFrame, key: str, weight: Column, at_least: int) -> DataFrame:
-    """The ``id_set`` of the ids whose rows' weights add up to a threshold, to treat them apart from the rest."""
-    return id_set(rows.groupBy(key).agg(F.sum(weight).alias("weight")).where(F.col("weight") >= at_least), key)
+def id_set(rows: DataFrame, key: str) -> DataFrame:
+    """A column of ids, computed once, and broadcast only if there are few."""
+    return broadcast_if_few(materialize(rows.select(key)))
+
+
+class HeavyIds:
+    """The ids whose rows' weights add up to a threshold, to treat their rows apart from the rest."""
+
+    def __init__(self, rows: DataFrame, key: str, weight: Column, at_least: int):
+        self._rows, self._key = rows, key
+        self._ids = materialize(rows.groupBy(key).agg(F.sum(weight).alias("weight")).where(F.col("weight") >= at_least))
+        self._count, self._total = self._ids.agg(F.count("*"), F.sum("weight")).first()
+
+    def their_rows(self) -> DataFrame:
+        return self._filtered("left_semi")
+
+    def other_rows(self) -> DataFrame:
+        return self._filtered("left_anti")
+
+    def _filtered(self, how: str) -> DataFrame:
+        """Too many ids to broadcast are joined with a salt, so that no task gets much more than its share.
+
+        Only ids heavier than that share get several salts, and there are fewer of those than partitions.
+        """
+        rows, key = self._rows, self._key
+        if self._count <= MAX_BROADCAST_IDS:
+            return rows.join(F.broadcast(self._ids.select(key)), key, how)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = self._ids.select(key, F.ceil(F.col("weight") / self._total * partitions).alias("salts"))
+        # This spreads even copies of one row, and unlike a random number it is the same in a retried task.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("salts", F.lit(1)))
+        salted = rows.join(F.broadcast(salts.where(F.col("salts") > 1)), key, "left").withColumn("salt", salt)
+        every_salt = salts.select(key, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+        return salted.join(every_salt, [key, "salt"], how).drop("salts", "salt")

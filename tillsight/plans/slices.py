@@ -18,18 +18,33 @@ SLICE = "slice"
 CUTS_PER_PARTITION = 16
 # Bounds everything that is broadcast here, and the slices of any one key.
 MAX_CUTS = 2**18
+_KEPT_IN_FULL = 256
 
 
 def _draw_cuts(rows: DataFrame, key: str, position: str) -> tuple[DataFrame, int]:
     """Rows at which to cut, each with the number of the slice that it opens, and a bound on their count."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
-    drawn = rows.sample(fraction=wanted / max(rows.count(), 2 * wanted), seed=0).limit(2 * wanted).distinct()
+    # A task keeps its nth row with a chance of about k / n, which gives a sample and a count in a single pass.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    weighted = rows.select(F.struct("*").alias("row"), F.rand(0).alias("lot"), (place / _KEPT_IN_FULL + 1).alias("weight"))
+    sample = materialize(weighted.where(F.col("lot") * F.col("weight") < 1))
+    fraction = wanted / F.greatest(sample.agg(F.sum("weight")).scalar(), F.lit(2 * wanted))
+    drawn = sample.where(F.col("lot") < fraction).select("row.*").limit(2 * wanted).distinct()
     numbered = drawn.withColumn(SLICE, F.row_number().over(Window.partitionBy(key).orderBy(position)))
     # Every use, and every retried task, must see the same draw.
     return materialize(numbered), 2 * wanted
 
 
+def with_points_passed(rows: DataFrame, points: str, position: str, most_points: int, name: str) -> DataFrame:
+    """Add the number of a sorted array's points that lie at or before a position, found by binary search."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_points.bit_length())):
+        further = f"{name} + {2**bit}"
+        rows = rows.withColumn(name, F.expr(f"if(get({points}, {further} - 1) <= `{position}`, {further}, {name})"))
+    return rows
+
+
 def _cut(rows: DataFrame, key: str, position: str) -> tuple[DataFrame, DataFrame]:
     """The cut rows, once each, and all other rows, both with their slice numbers.
 
@@ -37,12 +52,7 @@ def _cut(rows: DataFrame, key: str, position: str) -> tuple[DataFrame, DataFrame
     """
     cuts, most_cuts = _draw_cuts(rows, key, position)
     points = cuts.groupBy(key).agg(F.sort_array(F.collect_list(position)).alias("cut_points"))
-    placed = rows.join(F.broadcast(points), key, "left").withColumn(SLICE, F.lit(0))
-    # A binary search for the number of cut points at or before the row.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{SLICE} + {2**bit}"
-        passed = f"get(cut_points, {further} - 1) <= `{position}`"
-        placed = placed.withColumn(SLICE, F.expr(f"if({passed}, {further}, {SLICE})"))
+    placed = with_points_passed(rows.join(F.broadcast(points), key, "left"), "cut_points", position, most_cuts, SLICE)
     is_cut = F.get("cut_points", F.col(SLICE) - 1).eqNullSafe(F.col(position))
     # Unlike a filter, a generator is not pushed below the search, which would copy it at every level.
     others = placed.select(*rows.columns, F.explode(F.when(~is_cut, F.array(SLICE))).alias(SLICE))
