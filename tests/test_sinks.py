@@ -87,15 +87,26 @@ def test_appending_skips_rows_seen_before_and_a_replay_changes_nothing(table, pa
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table, pairs):
-    table.replace(spark.range(0, 400, numPartitions=4).withColumn("value", F.lit("old")))
-    files_before = set(table.read().inputFiles())
-    changes = [(0, "new"), (399, "new"), (1000, "new"), (-(2**63), "new"), (None, "new")]
+def test_an_upsert_rewrites_only_the_partitions_with_its_keys(spark, table, pairs):
+    table.replace(spark.range(16_000).withColumn("value", F.lit("old")), key=["id"])
+    before = set(table.folders())
+    changes = [(0, "new"), (15_999, "new"), (20_000, "new"), (None, "new")]
     table.upsert(pairs(*changes), ["id"], Batch("feed"))
-    assert len(files_before & set(table.read().inputFiles())) == 2
-    table.upsert(pairs((None, "new")), ["id"], Batch("feed", 1))
+    table.upsert(pairs((None, "new"), (-(2**63), "new")), ["id"], Batch("feed", 1))
     table.upsert(pairs(), ["id"], Batch("feed", 2))
-    assert_same_rows(table.read(), changes + [(id_, "old") for id_ in range(1, 399)])
+    assert (len(before), len(before & set(table.folders()))) == (4, 2)
+    assert_same_rows(table.read(), changes + [(-(2**63), "new")] + [(id_, "old") for id_ in range(1, 15_999)])
+
+
+@pytest.mark.parametrize("first_id", [0, 2**60])
+def test_a_batch_with_a_straggler_opens_only_its_own_partitions(spark, table, pairs, first_id):
+    table.append_unseen(spark.range(first_id, first_id + 100_000).withColumn("value", F.lit("a")), ["id"], Batch("feed"))
+    batch = [(first_id + number, "b") for number in (12_345, 99_999, 100_000)]
+    table.append_unseen(pairs(*batch), ["id", "value"], Batch("feed", 1))
+    earlier = table.earlier_rows(["id"])
+    assert_same_rows(earlier, [(id_, "a") for id_, _ in batch[:2]])
+    assert (len(table.folders()), len(earlier.inputFiles())) == (10 + 1, 2 + 1)
+    assert ".parquet" not in Path(table.path, "versions", "00000002.json").read_text()
 
 
 def test_compacting_keeps_rows_and_progress(table, pairs):

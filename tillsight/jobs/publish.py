@@ -25,7 +25,10 @@ def shop_integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def export_nested_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each order with its items and their refunds as a JSON line, and return the lines as read back."""
+    """Write each order with its items and their refunds as a JSON line, and return the lines as read back.
+
+    ``StoredTable.folders`` names the folder that holds the current export.
+    """
     shop = Shop(spark, data_dir)
     documents = nesting.nested_orders(shop.orders, shop.items, shop.refunds, shop.products)
     return store(documents, job_folder(spark, "nested-orders", output_dir), file_format="json")

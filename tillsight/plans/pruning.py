@@ -5,14 +5,20 @@ lie close together.
 """
 
 import heapq
+from dataclasses import dataclass
+from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillsight.functions.times import date_of
+from tillsight.functions.times import clock_seconds
 
+# An id, or a date or time as text, which sorts the same way.
+Bound = int | str
+
+_CELLS = 2**14
 _MAX_RANGES = 32
 
 
@@ -21,27 +27,53 @@ def within_id_range(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(cohort.agg(F.min(key)).scalar(), cohort.agg(F.max(key)).scalar()))
 
 
-def covering_ranges(rows: DataFrame, name: str) -> Column:
-    """A filter of a few ranges that hold all the rows' values of an id, date or time column.
+def ordinal(rows: DataFrame, name: str) -> Column:
+    """An id, date or time column as a whole number that never falls as it rises."""
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        return F.col(name).cast("long")
+    return clock_seconds(F.col(name).cast("timestamp_ntz"))
+
+
+def as_bound(value: int | date | None) -> Bound | None:
+    return str(value) if isinstance(value, date) else value
+
+
+@dataclass(frozen=True)
+class Cover:
+    """A few ranges that hold all of some rows' values of an id, date or time column.
 
     The ranges leave out the widest gaps, such as those between a batch's recent rows and its stragglers.
-    They are literals, so they reach the Parquet scan.
     """
-    data_type = rows.schema[name].dataType
-    # One cell per date, or per thousandth of an id's size: fewer than 90,000 for all 64-bit ids.
-    cell = F.floor(F.asinh(name) * 1000) if isinstance(data_type, IntegralType) else F.unix_date(date_of(name))
-    cells = rows.groupBy(cell.alias("cell")).agg(F.min(name).alias("low"), F.max(name).alias("high")).dropna()
-    as_type = f"AS {data_type.simpleString()}"
-    ranges = _join_cells(sorted(cells.collect()))
-    tests = [f"`{name}` BETWEEN CAST('{low}' {as_type}) AND CAST('{high}' {as_type})" for low, high in ranges]
-    return F.expr(" OR ".join([f"`{name}` IS NULL", *tests]))
-
-
-def _join_cells(cells: list[Row]) -> list[tuple]:
-    """The lowest and highest values of the runs of cells that lie between the widest gaps."""
-    if not cells:
-        return []
-    gaps = [(left.high, right.low) for left, right in pairwise(cells) if right.cell > left.cell + 1]
-    widest = sorted(heapq.nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    bounds = [cells[0].low, *(bound for gap in widest for bound in gap), cells[-1].high]
-    return list(zip(bounds[::2], bounds[1::2]))
+
+    name: str
+    sql_type: str
+    ranges: list[tuple[Bound, Bound]]
+    has_null: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> "Cover":
+        """Cut the span of the values into a bounded number of cells, and join the cells that hold any."""
+        number = ordinal(rows, name)
+        lowest, highest, nulls = rows.agg(F.min(number), F.max(number), F.count_if(number.isNull())).first()
+        bounds = []
+        if lowest is not None:
+            cell = F.shiftright(number, ((highest - lowest) // _CELLS).bit_length()).alias("cell")
+            cells = sorted(rows.groupBy(cell).agg(F.min(name).alias("low"), F.max(name).alias("high")).dropna().collect())
+            gaps = [(left.high, right.low) for left, right in pairwise(cells) if right.cell > left.cell + 1]
+            widest = sorted(heapq.nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+            bounds = list(map(as_bound, [cells[0].low, *(bound for gap in widest for bound in gap), cells[-1].high]))
+        return cls(name, rows.schema[name].dataType.simpleString(), list(zip(bounds[::2], bounds[1::2])), nulls > 0)
+
+    def overlaps(self, low: Bound, high: Bound) -> bool:
+        return any(low <= last and first <= high for first, last in self.ranges)
+
+    def holds(self) -> Column:
+        """Whether a row's value is covered. The bounds are literals, so they reach the Parquet scan."""
+        column, as_type = f"`{self.name}`", f"AS {self.sql_type}"
+        tests = [f"{column} BETWEEN CAST('{low}' {as_type}) AND CAST('{high}' {as_type})" for low, high in self.ranges]
+        return F.expr(" OR ".join([f"{column} IS NULL", *tests]))
+
+
+def covering_ranges(rows: DataFrame, name: str) -> Column:
+    """A filter for the ``Cover`` of the rows' values."""
+    return Cover.of(rows, name).holds()

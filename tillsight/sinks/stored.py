@@ -11,12 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.plans.joins import with_keys_in, without_keys_in
 from tillsight.plans.lineage import materialize
-from tillsight.plans.pruning import covering_ranges
+from tillsight.plans.pruning import Cover
 from tillsight.sinks.folders import Folder, VersionLog
+from tillsight.sinks.partitions import RANGE, Partition, in_ranges
 
 _LOG = logging.getLogger(__name__)
 _OPTIONS = {
@@ -35,18 +37,23 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Version:
-    """A table's state. Paths name folders or single files under ``data/``."""
+    """A table's state. Partitions name folders under ``data/``, never single files."""
 
     number: int = 0
     file_format: str = "parquet"
     schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
+    partitions: list[Partition] = field(default_factory=list)
     # The number of each feed's last batch.
     progress: dict[str, int] = field(default_factory=dict)
-    # The feed of the last batch, what that batch left in place, and what it wrote.
+    # The feed of the last batch and what it wrote; also what it left in place, if that has since been compacted.
     last_feed: str | None = None
-    kept: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
+    added: list[Partition] = field(default_factory=list)
+    compacted: list[Partition] | None = None
+
+    @property
+    def kept(self) -> list[Partition]:
+        """What the last batch left in place."""
+        return sorted(set(self.partitions) - set(self.added)) if self.compacted is None else self.compacted
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.number <= self.progress.get(batch.feed, -1)
@@ -55,8 +62,8 @@ class _Version:
 class StoredTable:
     """A Parquet or JSON-lines table in a folder.
 
-    Wherever a method takes a key, its first column is an id, date or time. Stored rows far from a
-    batch's values in that column are not read.
+    Wherever a method takes a key, its first column is an id, date or time. The table is partitioned by ranges
+    of that column, and a batch opens only the partitions near its own values.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,27 +81,37 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the DataFrame returned."""
-        return self._load(self._current().paths)
+        return self._load(self._current().partitions)
+
+    def folders(self) -> list[str]:
+        """The folders that hold just the current rows, for another system to read."""
+        return [f"{self.path}/data/{partition.path}" for partition in self._current().partitions]
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, file_format: str = "parquet") -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, file_format: str = "parquet", key: Sequence[str] = ()
+    ) -> None:
         """Make these rows the whole table, and forget the batches applied before."""
         progress = {batch.feed: batch.number} if batch else {}
         base = _Version(self._current().number, file_format, rows.schema.jsonValue(), progress=progress)
-        self._publish(base, paths=[self._write(rows, file_format)])
+        self._publish(base, partitions=self._write(rows, base, key))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows as they are."""
         base = self._current()
         if not base.has_applied(batch):
-            self._apply(base, rows, base.paths, batch)
+            self._apply(base, rows, (), base.partitions, batch)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: Batch) -> None:
         """Add, once each, the rows whose key is not stored yet. Rows with equal keys must be copies."""
         base = self._current()
         if base.has_applied(batch):
             return
-        unseen = without_keys_in(rows, _near(self._load(base.paths), rows, key), key) if base.paths else rows
-        self._apply(base, unseen.distinct().sortWithinPartitions(key[0]), base.paths, batch)
+        unseen = without_keys_in(rows, self._near(base.partitions, rows, key), key) if base.partitions else rows
+        self._apply(base, unseen.distinct(), key, base.partitions, batch)
+
+    def rows_like(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share this key with any of the given rows."""
+        return with_keys_in(self._near(self._current().partitions, rows, key), rows, key)
 
     def last_batch(self) -> Batch | None:
         """The batch that was appended or merged last, if any."""
@@ -108,8 +125,8 @@ class StoredTable:
     def earlier_rows(self, key: Sequence[str]) -> DataFrame:
         """The rows from before the last ``append_unseen`` that share this key with any row that it added."""
         version = self._current()
-        earlier, added = self._load(version.kept), self._load(version.added)
-        return with_keys_in(_near(earlier, added, key), added, key) if version.kept else earlier
+        added = self._load(version.added)
+        return with_keys_in(self._near(version.kept, added, key), added, key) if version.kept else self._load([])
 
     def merge(
         self,
@@ -132,12 +149,12 @@ class StoredTable:
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the small files of many batches in key order. Rows and applied batches stay the same."""
         base = self._current()
-        self._publish(base, paths=[self._write(_in_key_order(self._load(base.paths), key), base.file_format)])
+        self._publish(base, partitions=self._write(self._load(base.partitions), base, key), compacted=base.kept)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to clear while no writer runs."""
         version = self._current()
-        used = {path.split("/")[0] for path in version.paths + version.kept + version.added}
+        used = {partition.path.split("/")[0] for partition in version.partitions + version.kept + version.added}
         present = Folder(self._spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
@@ -148,47 +165,61 @@ class StoredTable:
         update: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch,
     ) -> None:
-        """Replace only the files that hold a changed key, with ``update(their rows, changes)``."""
+        """Replace only the partitions that hold a changed key, with ``update(their rows, changes)``."""
         base = self._current()
         if base.has_applied(batch):
             return
-        if not base.paths:
-            self._apply(base, changes.sortWithinPartitions(key[0]), [], batch)
+        if not base.partitions:
+            self._apply(base, changes, key, [], batch)
             return
-        changes, stored = materialize(changes), self._load(base.paths)
-        nearby = _near(stored, changes, key).select(*key, "_metadata.file_path")
-        hit = with_keys_in(nearby, changes, key).select("file_path").distinct()
-        touched = {_within_table(row.file_path) for row in hit.collect()}
-        kept = {_within_table(path) for path in stored.inputFiles()} - touched
-        updated = update(self._load(sorted(touched)), changes) if touched else changes
-        self._apply(base, _in_key_order(updated.select(*stored.columns), key), sorted(kept), batch)
+        changes = materialize(changes)
+        folder = F.regexp_extract("_metadata.file_path", f"([^/]+(?:/{RANGE}=[^/]+)?)/[^/]+$", 1).alias("folder")
+        nearby = self._near(base.partitions, changes, key).select(*key, folder)
+        hit = {row.folder for row in with_keys_in(nearby, changes, key).select("folder").distinct().collect()}
+        touched = {partition for partition in base.partitions if partition.path in hit}
+        stored = self._load(sorted(touched))
+        updated = update(stored, changes) if touched else changes
+        self._apply(base, updated.select(*stored.columns), key, sorted(set(base.partitions) - touched), batch)
 
     def _current(self) -> _Version:
-        return _Version(**self._versions.latest())
+        record = self._versions.latest()
+        lists = {name: record[name] for name in ("partitions", "added", "compacted") if record.get(name)}
+        return _Version(**record | {name: [Partition(*facts) for facts in each] for name, each in lists.items()})
+
+    def _near(self, partitions: Sequence[Partition], rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        cover = Cover.of(rows, key[0])
+        return self._load([partition for partition in partitions if partition.may_hold(cover)]).where(cover.holds())
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def _load(self, partitions: Sequence[Partition]) -> DataFrame:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         reader = self._spark.read.schema(StructType.fromJson(version.schema)).options(**_OPTIONS[version.file_format])
-        return reader.load([f"{self.path}/data/{path}" for path in paths], version.file_format)
+        return reader.load([f"{self.path}/data/{partition.path}" for partition in partitions], version.file_format)
 
-    def _apply(self, base: _Version, rows: DataFrame, kept: list[str], batch: Batch) -> None:
-        added = [self._write(rows, base.file_format)]
+    def _apply(self, base: _Version, rows: DataFrame, key: Sequence[str], kept: list[Partition], batch: Batch) -> None:
+        added = self._write(rows, base, key)
         self._publish(
             base,
             schema=rows.schema.jsonValue(),
-            paths=kept + added,
+            partitions=kept + added,
             progress=base.progress | {batch.feed: batch.number},
             last_feed=batch.feed,
-            kept=kept,
             added=added,
+            compacted=None,
         )
 
-    def _write(self, rows: DataFrame, file_format: str) -> str:
+    def _write(self, rows: DataFrame, base: _Version, key: Sequence[str]) -> list[Partition]:
         folder = uuid.uuid4().hex
-        rows.write.options(**_OPTIONS[file_format]).save(f"{self.path}/data/{folder}", file_format)
-        return folder
+        target, options = (f"{self.path}/data/{folder}", base.file_format), _OPTIONS[base.file_format]
+        if not key:
+            rows.write.options(**options).save(*target)
+            return [Partition(folder)]
+        ranged, partitions = in_ranges(materialize(rows), key[0], sum(old.rows or 0 for old in base.partitions), folder)
+        if partitions:
+            in_order = ranged.hint("rebalance", RANGE).sortWithinPartitions(RANGE, key[0])
+            in_order.write.options(**options).partitionBy(RANGE).save(*target)
+        return partitions
 
     def _publish(self, base: _Version, **changed) -> None:
         self._versions.publish(asdict(base) | changed | {"number": base.number + 1})
@@ -200,16 +231,3 @@ def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows, file_format=file_format)
     return table.read()
-
-
-def _near(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return stored.where(covering_ranges(rows, key[0]))
-
-
-def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Ranges keep near keys in the same file; the other columns let a hot key span several."""
-    return rows.repartitionByRange(*key, *rows.drop(*key).columns).sortWithinPartitions(key[0])
-
-
-def _within_table(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])

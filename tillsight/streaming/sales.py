@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import margin, money_sum
+from tillsight.functions.arithmetic import margin, money_sum, or_zero
 from tillsight.functions.times import date_of
 from tillsight.plans.pruning import covering_ranges
 from tillsight.sinks.folders import job_folder
@@ -52,11 +52,15 @@ def stream_refund_watchlist(
 ) -> DataFrame:
     """Keep the list of customers who were refunded strictly more than an amount current.
 
-    The totals of all refunded customers are stored, since any of them may cross the line later.
+    The totals of all refunded customers are stored, since any of them may cross the line later;
+    ``on_list`` marks those who have.
     """
     folder = job_folder(spark, "refund-watchlist", output_dir)
     buyers = load_table(spark, data_dir, "shop_orders").select("order_id", "user_id").dropna()
 
+    def per_customer(rows: DataFrame) -> DataFrame:
+        return _refund_totals(rows, "user_id").withColumn("on_list", or_zero("refunded") > min_refund)
+
     def add_up(seen: StoredTable, table: StoredTable, batch: Batch) -> None:
         refunds = seen.last_added().select(
             "order_id",
@@ -66,8 +70,8 @@ def stream_refund_watchlist(
         )
         owners = buyers.where(covering_ranges(refunds, "order_id"))
         added = _refund_totals(refunds, "order_id").join(owners, "order_id")
-        table.merge(added, ["user_id"], lambda rows: _refund_totals(rows, "user_id"), batch)
+        table.merge(added, ["user_id"], per_customer, batch)
 
     customers = IncrementalTable(spark, folder, "customers", ["order_item_refund_id"], add_up)
     totals = catch_up(stream_table(spark, data_dir, "order_item_refunds"), folder, customers.apply, customers.table)
-    return totals.where(F.col("refunded") > min_refund)
+    return totals.where(F.col("refunded") > min_refund).drop("on_list")
