@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import or_zero
+from tillsight.sinks.stored import Batch
 
+ApplyBatch = Callable[[DataFrame, Batch], None]
 Part = TypeVar("Part")
 Result = TypeVar("Result")
 
@@ -27,6 +29,19 @@ def in_order_of_arrival(table: DataFrame, batches: int) -> list[DataFrame]:
     return [table.where(row_id.between(start, next_start - 1)) for start, next_start in pairwise(starts)]
 
 
+def first_in_parts(apply: ApplyBatch, batches: int) -> ApplyBatch:
+    """Apply a stream's first delivery, which holds all history, as several batches, so that a stop loses less."""
+
+    def apply_delivery(rows: DataFrame, batch: Batch) -> None:
+        if batch.number > 0:
+            apply(rows, batch)
+            return
+        for number, part in enumerate(in_order_of_arrival(rows, batches)):
+            apply(part, Batch(f"{batch.feed} in {batches} parts", number))
+
+    return apply_delivery
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Part], Result], parts: Iterable[Part]) -> list[Result]:
     """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import flag, money_sum
 from tillsight.functions.times import period_keys
-from tillsight.jobs.batching import in_order_of_arrival
+from tillsight.jobs.batching import first_in_parts
 from tillsight.operators.sessions import EVENT_KEY, session_events
 from tillsight.sinks.folders import job_folder
 from tillsight.sinks.incremental import IncrementalTable
 from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.schemas import SESSION_ID
-from tillsight.sources.tables import Shop, input_fingerprint
+from tillsight.sources.tables import stream_table
+from tillsight.streaming.runner import catch_up
 
 
 def _monthly_totals(rows: DataFrame) -> DataFrame:
@@ -64,12 +65,9 @@ def refresh_monthly_trend(
 ) -> DataFrame:
     """Feed all sessions and orders to the stored monthly trend in batches, and return it.
 
-    A rerun goes on after the last finished batch. If the tables have grown, it adds only the new rows.
+    A rerun goes on after the last finished batch, and reads only the files that have arrived since.
     """
-    shop = Shop(spark, data_dir)
-    trend = monthly_trend_table(spark, job_folder(spark, "monthly-trend", output_dir))
-    feed = f"{input_fingerprint(spark, data_dir, 'website_sessions', 'shop_orders')}/{batches}"
-    arrivals = zip(in_order_of_arrival(shop.sessions, batches), in_order_of_arrival(shop.orders, batches))
-    for number, (sessions, orders) in enumerate(arrivals):
-        trend.apply(session_events(sessions, orders), Batch(feed, number))
-    return trend.table.read()
+    folder = job_folder(spark, "monthly-trend", output_dir)
+    trend = monthly_trend_table(spark, folder)
+    events = session_events(*(stream_table(spark, data_dir, table) for table in ("website_sessions", "shop_orders")))
+    return catch_up(events, folder, first_in_parts(trend.apply, batches), trend.table)

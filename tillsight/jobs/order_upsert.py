@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs.batching import in_order_of_arrival
+from tillsight.jobs.batching import first_in_parts
 from tillsight.sinks.folders import job_folder
 from tillsight.sinks.mirror import CollectionMirror
-from tillsight.sinks.stored import Batch
 from tillsight.sources.documents import ORDERS
-from tillsight.sources.tables import Shop, input_fingerprint
+from tillsight.sources.tables import load_table, stream_table
+from tillsight.streaming.runner import catch_up
 
 
 def upsert_order_documents(
@@ -16,13 +16,12 @@ def upsert_order_documents(
     """Start a stored table from the orders table, merge the exports into it in batches, and return it.
 
     The newest version of an order wins whatever batch it comes in; ``source_line_id`` names its line.
-    A rerun skips the batches already applied. If the exports have grown, it merges them anew, which
-    leaves alone what is already current.
+    A rerun reads only the export files that have arrived since, and rewrites only the partitions of orders
+    for which they hold a newer version.
     """
-    shop = Shop(spark, data_dir)
-    mirror = CollectionMirror(spark, job_folder(spark, "order-upsert", output_dir), ORDERS)
-    mirror.start_from(shop.orders)
-    feed = f"{input_fingerprint(spark, data_dir, 'order_documents')}/{batches}"
-    for number, lines in enumerate(in_order_of_arrival(shop.order_documents, batches)):
-        mirror.apply(lines, Batch(feed, number))
-    return mirror.table.read().select(*ORDERS.columns, "source_line_id")
+    folder = job_folder(spark, "order-upsert", output_dir)
+    mirror = CollectionMirror(spark, folder, ORDERS)
+    lines = stream_table(spark, data_dir, "order_documents")
+    mirror.start_from(load_table(spark, data_dir, "shop_orders"))
+    orders = catch_up(lines, folder, first_in_parts(mirror.apply, batches), mirror.table)
+    return orders.select(*ORDERS.columns, "source_line_id")

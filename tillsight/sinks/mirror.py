@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.plans.joins import without_keys_in
 from tillsight.plans.lineage import materialize
 from tillsight.sinks.stored import Batch, StoredTable
 from tillsight.sources.documents import (
@@ -31,7 +32,7 @@ class CollectionMirror:
         """Unless the table exists, fill it with rows that any exported version will override."""
         if not self.table.exists():
             no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN_TYPES.items()}
-            self.table.replace(rows.withColumns(no_origin))
+            self.table.replace(rows.withColumns(no_origin), key=[self._collection.key])
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
         """Merge a batch of export lines. Repeating a batch, or any of its lines, has no effect."""
@@ -40,5 +41,10 @@ class CollectionMirror:
         collection = self._collection
         parsed = materialize(parse_documents(lines, collection))
         self.quarantine.append_unseen(rejected_lines(parsed), ["line_id"], batch)
-        versions = accepted_versions(parsed, collection)
-        self.table.merge(versions, [collection.key], lambda rows: newest_versions(rows, collection), batch)
+        versions, key = materialize(newest_versions(accepted_versions(parsed, collection), collection)), [collection.key]
+        if self.table.exists():
+            # Only a version that beats the stored one may cause its partition to be rewritten.
+            stored = self.table.rows_like(versions, key)
+            winners = newest_versions(stored.unionByName(versions), collection)
+            versions = without_keys_in(winners, stored, [*key, "source_line_id"])
+        self.table.upsert(versions, key, batch)
