@@ -18,7 +18,7 @@ from tillsight.sources.tables import Shop
 _ROWS_PER_BUCKET = 16_000_000
 _MAX_BUCKETS = 2**16
 _SAMPLES_PER_PART = 200
-_SMALL_TABLE_ROWS = 1_000_000
+_COPIES_PER_ARRAY = 2**16
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def cluster_by_key(
     overflows = F.col(key).isNull() | _is_oversized(keys, row_count, buckets)
     versions = VersionLog(spark, f"{path}/versions")
     columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
-    layout = _Layout(versions.latest()["number"] + 1, uuid.uuid4().hex, key, buckets, columns)
+    earlier = versions.latest()
+    layout = _Layout(earlier["number"] + 1, uuid.uuid4().hex, key, buckets, columns)
 
     def write(name: str) -> None:
         folder = layout.folder(spark, path, name)
@@ -87,6 +88,9 @@ def cluster_by_key(
 
     side_by_side(spark, write, tables)
     versions.publish(asdict(layout))
+    for name in earlier.get("columns", ()):
+        # The tables are external, so this only forgets their names and leaves their files.
+        spark.sql(f"DROP TABLE IF EXISTS `{_Layout(**earlier).catalog_name(name)}`")
     return open_clustered(spark, path)
 
 
@@ -114,16 +118,17 @@ def open_clustered(spark: SparkSession, path: str) -> dict[str, ClusteredTable]:
 def cluster_by_range(rows: DataFrame, column: str, path: str, files: int | None = None) -> DataFrame:
     """Store the rows sorted by a column, in files whose ranges do not overlap, so a range filter skips most.
 
-    Only in a large table can one value have too many rows for a task. It then runs on through several files.
+    Copies of a row cross the shuffle as one row with their number, and are written out again at the end.
     """
-    row_count, order = rows.count(), [F.col(column)]
-    if row_count > _SMALL_TABLE_ROWS:
-        tasks = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # This spreads even copies of one row, and unlike a random number it is the same in a retried task.
-        scatter = F.hash(F.spark_partition_id(), *rows.columns)
-        order.append(F.when(_is_oversized(rows.select(column), row_count, tasks), scatter))
-    ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
-    return store(ranged.sortWithinPartitions(column), path)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    ranged = counted.repartitionByRange(files, column) if files else counted.repartitionByRange(column)
+    copies, first = F.col("_copies"), F.col("_first")
+    expanded = (
+        ranged.sortWithinPartitions(column)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_ARRAY))))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, copies))))
+    )
+    return store(expanded.select(*rows.columns), path)
 
 
 def cluster_by_session(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
