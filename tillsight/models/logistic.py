@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from tillsight.plans.lineage import materialize
 
 # Weights are drawn toward zero as by a normal prior of this spread, which fades as the data grows.
 _PRIOR_DEVIATION = 0.3
-# Further steps mostly shift weight between features that overlap, and hardly change the estimates.
-_SOLVER_STEPS = 30
+# The fit ends when a step improves the loss by less than this share, however many steps that takes.
+_TOLERANCE = 1e-6
+_NO_STEP_LIMIT = 2**31 - 1
+# The solver keeps some twenty vectors of weights, of 8 MB each at this size.
+_MAX_WEIGHTS = 2**20
 _LEAST_PROBABILITY = 1e-12
 
 
@@ -23,7 +26,10 @@ def feature_terms(features: Mapping[str, Column]) -> Column:
 
 
 class ProbabilityModel:
-    """Estimates the chance of a 0/1 label from a row's ``feature_terms``. Unseen terms have no effect.
+    """Estimates the chance of a 0/1 label from a row's ``feature_terms``.
+
+    Terms are hashed to weights, so every term counts however many there are. There are weights to spare, so that
+    two terms rarely share one, and an unseen term rarely has any effect.
 
     Rows with equal terms and label are counted first and fitted as one weighted row, so the solver's
     passes run over the distinct combinations only.
@@ -36,12 +42,15 @@ class ProbabilityModel:
         # Sorted, so that the fit does not depend on the order in which the rows were read.
         cells = materialize(observed.union(smoothing).orderBy("terms", "label"))
         rows = cells.agg(F.sum("rows")).first()[0]
-        self._encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(cells)
+        distinct_terms = cells.select(F.explode("terms")).distinct().count()
+        weights = min(8 * distinct_terms**2, _MAX_WEIGHTS)
+        self._encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=weights)
         self._model = LogisticRegression(
             weightCol="rows",
             regParam=1 / (_PRIOR_DEVIATION**2 * rows),
             standardization=False,
-            maxIter=_SOLVER_STEPS,
+            tol=_TOLERANCE,
+            maxIter=_NO_STEP_LIMIT,
             probabilityCol="chances",
         ).fit(self._encoder.transform(cells))
 

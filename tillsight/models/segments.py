@@ -1,5 +1,7 @@
 """Groups of customers with similar recency, frequency and spend."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from tillsight.operators.customers import customer_measures
 from tillsight.plans.lineage import materialize
 
+_LOG = logging.getLogger(__name__)
+_MAX_STEPS = 100
 _MEASURES = ("recency_days", "frequency", "monetary")
 
 
@@ -27,7 +31,9 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)
     # Unlike the default, the row solver copes with fewer distinct customers than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3, solver="row").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=3e-3, solver="row").fit(points)
+    if model.summary.numIter == _MAX_STEPS:
+        _LOG.warning("the customer segments were still shifting after %d steps", _MAX_STEPS)
     spend = [centre[_MEASURES.index("monetary")] for centre in model.clusterCenters()]
     rank_by_spend = F.lit(np.argsort(np.argsort(spend)).tolist())
     return model.transform(points).select(*customers.columns, rank_by_spend[F.col("prediction")].alias("segment"))
