@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.comparison import assert_same_rows
-from tillsight.operators import funnels, navigation, queries, robots, traffic
+from tillsight.operators import funnels, navigation, queries, robots, tags, traffic
 from tillsight.sources.tables import Shop
 
 
@@ -114,3 +114,8 @@ def test_a_minute_of_views_may_straddle_blocks_and_excludes_its_end(make):
 def test_trends_and_rankings_come_in_order(spark, shops, query, position):
     positions = [position(row) for row in query(spark, shops["sample"]).collect()]
     assert len(positions) > 5 and positions == sorted(positions)
+
+
+def test_both_unicode_forms_of_a_campaign_are_cleaned_to_one(make):
+    sessions = make.sessions("utm_campaign", "fête", "fe\u0302te", " FE\u0302TE", None)
+    assert_same_rows(tags.with_clean_tags(sessions).groupBy("utm_campaign").count(), [("fête", 3), (None, 1)])

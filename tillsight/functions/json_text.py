@@ -30,22 +30,36 @@ def _whole_object(text: Column, shape: DataType) -> Column:
     # Spark's parser ignores whatever follows the first value. No such rest can be legal both inside
     # an array of one element and inside an object, so reading the text within both rules it out.
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    parsed = F.from_json(F.when(one_value, F.concat(F.lit('{"body":'), text, F.lit("}"))), envelope, _STRICT)
+    return F.from_json(F.when(one_value, F.concat(F.lit('{"body":'), text, F.lit("}"))), envelope, _STRICT)
+
+
+def _once(parsed: Column) -> Column:
     # A generator keeps filters on the fields from being pushed below it, where each would parse anew.
     return F.explode(F.array(parsed))
 
 
 def parse_object(text: Column, fields: Sequence[StructField]) -> Column:
-    """Parse a document once, for ``is_object`` and ``typed_field``.
+    """Parse a document, for ``is_object`` and ``typed_field``.
 
-    Fields are kept untyped at first, so that one unreadable value leaves the others intact. Amounts
-    are kept as variants, which hold their digits exactly.
+    Fields are kept as text, so that one unreadable value leaves the others intact. Amounts are read as variants,
+    which hold their digits exactly. Not all JSON makes a variant, so a text that fails is read again without
+    any, and once more for each amount alone.
     """
-    untyped = [
-        StructField(field.name, VariantType() if isinstance(field.dataType, DecimalType) else StringType())
-        for field in fields
-    ]
-    return _whole_object(text, StructType(untyped))
+    names = [field.name for field in fields]
+    amounts = [field.name for field in fields if isinstance(field.dataType, DecimalType)]
+
+    def body(exact: Sequence[str]) -> StructType:
+        return StructType([StructField(name, VariantType() if name in exact else StringType()) for name in names])
+
+    def parsed(exact: Sequence[str]) -> Column:
+        return _whole_object(text, body(exact)).cast(StructType().add("body", body(())).add("unparsed", StringType()))
+
+    def with_each_amount(plain: Column) -> Column:
+        values = (parsed([name]) if name in amounts else plain for name in names)
+        return plain.withField("body", F.struct(*(of["body"][name].alias(name) for of, name in zip(values, names))))
+
+    at_once, without_amounts = (F.filter(F.array(parsed(exact)), is_object) for exact in (amounts, ()))
+    return _once(F.coalesce(F.get(at_once, 0), F.get(F.transform(without_amounts, with_each_amount), 0)))
 
 
 def is_object(parsed: Column) -> Column:
@@ -82,7 +96,7 @@ def top_level_fields(documents: DataFrame, text: str) -> DataFrame:
         .otherwise("number")
     )
     return (
-        documents.withColumn("parsed", _whole_object(spaced, MapType(StringType(), StringType())))
+        documents.withColumn("parsed", _once(_whole_object(spaced, MapType(StringType(), StringType()))))
         .where(is_object(parsed))
         .withColumn("names_if_repeated", F.when(F.size(F.array_distinct(names)) < F.size(names), names))
         .select("*", F.posexplode(F.array_prepend(F.map_entries(parsed["body"]), None)).alias("place", "field"))

@@ -2,7 +2,7 @@
 SELECT
     tag,
     stored_as,
-    nullif(nullif(lower(trim(stored_as, ' ')), ''), 'null') AS cleaned_to,
+    nullif(nullif(nfc_normalize(lower(trim(stored_as, ' '))), ''), 'null') AS cleaned_to,
     count(*) AS sessions,
     min(created_at) AS first_at,
     max(created_at) AS last_at

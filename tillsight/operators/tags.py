@@ -1,28 +1,51 @@
 """Traffic tags that were typed in more than one way.
 
-The reports match text exactly, so ``GSearch`` is not ``gsearch`` to them. Pass them sessions from
-``with_clean_tags`` to count such spellings together, as a case-insensitive database would.
+The reports match text exactly, so ``GSearch`` is not ``gsearch`` to them, and an accented letter is not the same
+letter followed by a combining accent. Pass them sessions from ``with_clean_tags`` to count such spellings together.
 """
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.plans.lineage import write_out
+
 TAGS = ("utm_source", "utm_campaign", "device_type")
 
 
-def _clean(tag: str) -> Column:
+def _tidy(tag: str) -> Column:
     """A tag in lower case without surrounding spaces; null if that leaves nothing, or the word for nothing."""
     text = F.lower(F.trim(tag))
     return F.when(~text.isin("", "null"), text)
 
 
+def _composed(text: Column) -> Column:
+    """A text in Unicode form NFC. Spark has no function for that, so it is only ever applied to distinct values."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        return pa.array([each and unicodedata.normalize("NFC", each) for each in texts.to_pylist()], pa.string())
+
+    return compose(text)
+
+
 def with_clean_tags(sessions: DataFrame) -> DataFrame:
     """The sessions with source, campaign and device in their one clean spelling."""
-    return sessions.withColumns({tag: _clean(tag) for tag in TAGS})
+    cleaned = sessions.withColumns({tag: _tidy(tag) for tag in TAGS})
+    spellings = cleaned.select(F.explode(F.array(*TAGS)).alias("tidy"))
+    accented = spellings.where(F.length("tidy") < F.octet_length("tidy")).distinct()
+    forms = write_out(accented.withColumn("composed", _composed(F.col("tidy"))))
+    for tag in TAGS:
+        joined = cleaned.join(forms.withColumnRenamed("tidy", tag), tag, "left")
+        cleaned = joined.withColumn(tag, F.coalesce("composed", tag)).select(*sessions.columns)
+    return cleaned
 
 
 def misspelled_tags(sessions: DataFrame) -> DataFrame:
     """Each spelling that cleaning would change, with its sessions and when it was in use, to trace it to a link."""
+    cleaned_to = _composed(_tidy("stored_as")).alias("cleaned_to")
     return (
         sessions.unpivot("created_at", list(TAGS), "tag", "stored_as")
         .groupBy("tag", "stored_as")
@@ -31,6 +54,6 @@ def misspelled_tags(sessions: DataFrame) -> DataFrame:
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
         )
-        .select("tag", "stored_as", _clean("stored_as").alias("cleaned_to"), "sessions", "first_at", "last_at")
+        .select("tag", "stored_as", cleaned_to, "sessions", "first_at", "last_at")
         .where(~F.col("stored_as").eqNullSafe(F.col("cleaned_to")))
     )
