@@ -3,6 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.comparison import assert_same_rows
 from tillsight.operators import extracts, nesting, quality
 from tillsight.sources.documents import ORDERS, current_documents, load_collection, parse_documents
@@ -78,3 +80,33 @@ def test_a_products_orders_run_through_full_chunks_in_order(make):
         nested.withColumn("related_orders", nested.related_orders.order_id),
         [(1, 0, "a", 5, [1, 2]), (1, 1, "a", 5, [4, 6]), (1, 2, "a", 5, [8]), (2, 0, "b", 1, [3]), (3, 0, "c", 0, [])],
     )
+
+
+def test_an_amount_that_is_an_object_with_a_repeated_key_spoils_nothing_else(make):
+    texts = ["{" + VALID + ', "price_usd": {"a": 1, "a": 2}, "cogs_usd": 1.00499999999999999999, "user_id": 3}']
+    row = parse_documents(make.lines("doc", *texts), ORDERS).first()
+    assert (row.reject_reason, row.price_usd, row.cogs_usd, row.user_id) == (None, None, Decimal("1.00"), 3)
+
+
+def test_a_lookup_matches_different_fields_and_null_to_null(spark):
+    parents = spark.createDataFrame([(1, "a"), (2, None), (3, "a"), (4, "z")], "id int, mine string")
+    children = spark.createDataFrame([(9, "a"), (8, "a"), (7, None), (6, "b")], "id int, theirs string")
+    nested = nesting.lookup(parents, children, "mine", "found", ["id"], "id", foreign="theirs")
+    assert_same_rows(nested.select("id", nested.found.id), [(1, [8, 9]), (2, [7]), (3, [8, 9]), (4, [])])
+
+
+def test_a_hot_order_keeps_every_item_in_order_and_a_hot_unknown_one_is_never_gathered(spark, make):
+    item = F.col("id") * 7919 % 90_000
+    items = spark.range(90_000).select(item.alias("order_item_id"), F.lit([1, 404, 404])[item % 3].alias("order_id"))
+    nested = nesting.lookup(make.orders("user_id", 5, 6), items, "order_id", "lines", ["order_item_id"], "order_item_id")
+    found = {row.order_id: [line.order_item_id for line in row.lines] for row in nested.collect()}
+    assert found == {1: list(range(0, 90_000, 3)), 2: []}
+    plan = nested._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list(struct(position, position") < plan.index("Join LeftSemi")
+
+
+def test_orders_nest_all_their_flags_or_just_their_primary_items(make):
+    orders = make.orders("user_id", 5, None)
+    items = make.items("order_id product_id is_primary_item", (1, 3, 0), (1, 4, 1), (1, 4, None), (9, 1, 1))
+    assert_same_rows(nesting.orders_with_item_flags(orders, items), [(1, 5, [(0,), (1,), (None,)]), (2, None, [])])
+    assert_same_rows(nesting.orders_with_primary_items(orders, items), [(1, 5, [(2, 4, 1)]), (2, None, [])])

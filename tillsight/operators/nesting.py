@@ -5,69 +5,149 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import or_zero
+from tillsight.functions.arithmetic import money_total, or_zero
+from tillsight.functions.labels import first_match
 from tillsight.plans.joins import join_summary
-from tillsight.plans.slices import with_total_before
+from tillsight.plans.lineage import materialize
+from tillsight.plans.slices import SLICE, with_slices, with_total_before
 
+# A join key within a struct, where null equals null.
+_MATCH = "matched_on"
 
-def _sorted_structs(fields: Sequence[str], order_by: str) -> Column:
-    """An aggregate: the rows' fields as an array of structs, in rising order of a unique column."""
-    keyed = F.struct(F.col(order_by).alias("position"), F.struct(*fields).alias("child"))
-    return F.sort_array(F.collect_list(keyed))["child"]
+
+def _in_order(values: Column, position: str) -> Column:
+    """An aggregate: the values as an array, in rising order of a unique column."""
+    return F.sort_array(F.collect_list(F.struct(F.col(position).alias("position"), values.alias("value"))))["value"]
+
+
+def _matched_on(field: str) -> Column:
+    return F.struct(F.col(field).alias("key")).alias(_MATCH)
+
+
+def _keyed_children(children: DataFrame, foreign: str, fields: Sequence[str], order_by: str) -> DataFrame:
+    return children.select(_matched_on(foreign), F.col(order_by).alias("position"), F.struct(*fields).alias("child"))
 
 
 def lookup(
-    parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str], order_by: str
+    parents: DataFrame,
+    children: DataFrame,
+    local: str,
+    name: str,
+    fields: Sequence[str],
+    order_by: str,
+    foreign: str | None = None,
 ) -> DataFrame:
-    """Add the array ``name``, never null, with the ``fields`` of each child that has the parent's key.
+    """Add the array ``name``, never null, with the ``fields`` of each child whose ``foreign`` equals ``local``.
 
-    A parent's children end up in one row, so this suits parents that are one document by nature, like an
-    order. See ``products_with_orders`` for parents whose children grow with the table.
+    ``foreign`` is by default the same name, and null equals null. Children without a parent are dropped before
+    any are gathered, and a large parent's are sorted slice by slice. They still end up in one row, so this suits
+    parents that are one document by nature, like an order; see ``lookup_in_chunks`` for others.
     """
-    nested = children.groupBy(key).agg(_sorted_structs(fields, order_by).alias(name))
-    return parents.join(nested, key, "left").withColumn(name, F.coalesce(name, F.array()))
+    keyed = parents.select("*", _matched_on(local))
+    nested = (
+        with_slices(_keyed_children(children, foreign or local, fields, order_by), _MATCH, "position")
+        .join(keyed, _MATCH, "left_semi")
+        .repartition(_MATCH, SLICE)
+        .groupBy(_MATCH, SLICE)
+        .agg(_in_order(F.col("child"), "position").alias("sorted"))
+        .groupBy(_MATCH)
+        .agg(F.flatten(_in_order(F.col("sorted"), SLICE)).alias(name))
+    )
+    return keyed.join(nested, _MATCH, "left").drop(_MATCH).withColumn(name, F.coalesce(name, F.array()))
 
 
-def orders_with_item_flags(orders: DataFrame, items: DataFrame, primary_only: bool = False) -> DataFrame:
-    """Each order with the primary flags of all its items, or of the primary ones only."""
-    shown = items.where(F.col("is_primary_item") == 1) if primary_only else items
-    nested = lookup(orders, shown, "order_id", "primary_product", ["is_primary_item"], "order_item_id")
+def lookup_in_chunks(
+    parents: DataFrame,
+    children: DataFrame,
+    local: str,
+    name: str,
+    fields: Sequence[str],
+    order_by: str,
+    foreign: str | None = None,
+    chunk_size: int = 1000,
+) -> DataFrame:
+    """Like ``lookup``, with a row per ``chunk`` of at most ``chunk_size`` children, and the count of all ``matches``.
+
+    Chunks are numbered from 0 in order. A parent without children has one chunk with an empty array.
+    """
+    keyed = _keyed_children(children, foreign or local, fields, order_by).withColumn("one", F.lit(1))
+    chunks = materialize(
+        with_total_before(keyed, _MATCH, "position", "one", "earlier")
+        .groupBy(_MATCH, F.floor(F.col("earlier") / chunk_size).cast("int").alias("chunk"))
+        .agg(_in_order(F.col("child"), "position").alias(name))
+    )
+    counts = chunks.groupBy(_MATCH).agg(F.sum(F.size(name)).alias("matches"))
+    counted = parents.select("*", _matched_on(local)).join(counts, _MATCH, "left")
+    filled = join_summary(chunks, counted, _MATCH)
+    return filled.unionByName(counted.where(F.col("matches").isNull()), allowMissingColumns=True).select(
+        *parents.columns,
+        or_zero("chunk").alias("chunk"),
+        or_zero("matches").alias("matches"),
+        F.coalesce(name, F.array()).alias(name),
+    )
+
+
+def _orders_with(orders: DataFrame, items: DataFrame, fields: Sequence[str]) -> DataFrame:
+    nested = lookup(orders, items, "order_id", "primary_product", fields, "order_item_id")
     return nested.select(F.col("order_id").alias("_id"), "user_id", "primary_product")
 
 
+def orders_with_item_flags(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order with the primary flags of all its items."""
+    return _orders_with(orders, items, ["is_primary_item"])
+
+
+def orders_with_primary_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order with the ids and products of its primary items."""
+    primary = items.where(F.col("is_primary_item") == 1)
+    return _orders_with(orders, primary, ["order_item_id", "product_id", "is_primary_item"])
+
+
+def primary_item_per_order(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's first primary item with its product, and whether that is the product that the order names."""
+    primaries = (
+        items.where(F.col("is_primary_item") == 1)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("primary_items"),
+            F.min("order_item_id").alias("order_item_id"),
+            F.min_by("product_id", "order_item_id").alias("product_id"),
+        )
+    )
+    count, agrees = or_zero("primary_items"), F.col("product_id").eqNullSafe(F.col("primary_product_id"))
+    status = first_match({"none": count == 0, "several": count > 1, "agrees": agrees}, "differs")
+    return orders.join(primaries.join(products, "product_id", "left"), "order_id", "left").select(
+        *("order_id", "user_id", "primary_product_id", count.alias("primary_items")),
+        *("order_item_id", "product_id", "product_name", status.alias("status")),
+    )
+
+
 def nested_orders(orders: DataFrame, items: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
     """Each order as one document: its lines with their product names, and each line's refunds."""
     refund_fields = ["order_item_refund_id", "refund_amount_usd"]
     line_fields = ["order_item_id", "product_id", "is_primary_item", "price_usd", "product_name", "refunds"]
     lines = lookup(items, refunds, "order_item_id", "refunds", refund_fields, "order_item_refund_id")
-    named_lines = lines.join(products, "product_id", "left")
+    named_lines = materialize(lines.join(products, "product_id", "left"))
     heads = orders.select("order_id", "created_at", "user_id", "price_usd")
     return lookup(heads, named_lines, "order_id", "order_lines", line_fields, "order_item_id")
 
 
+def _with_related_orders(products: DataFrame, orders: DataFrame, fields: Sequence[str], chunk_size: int) -> DataFrame:
+    name, others = "related_orders", products.drop("product_id").columns
+    nested = lookup_in_chunks(products, orders, "product_id", name, fields, "order_id", "primary_product_id", chunk_size)
+    return nested.select("product_id", "chunk", *others, F.col("matches").alias("order_count"), name)
+
+
 def products_with_orders(
     products: DataFrame, orders: DataFrame, fields: Sequence[str] | None = None, chunk_size: int = 1000
 ) -> DataFrame:
-    """Each product with all the orders in which it is primary, as rows of at most ``chunk_size`` orders.
+    """Each product with all the orders in which it is primary. A best seller's run through several chunks."""
+    return _with_related_orders(products, orders, fields or orders.columns, chunk_size)
 
-    A best seller's orders would not fit one row, so they run in order of id through chunks numbered
-    from 0. A product without orders has one chunk with an empty array.
-    """
-    fields = list(fields or orders.columns)
-    assigned = orders.where(F.col("primary_product_id").isNotNull()).select(
-        F.col("primary_product_id").alias("product_id"), F.lit(1).alias("one"), *dict.fromkeys(["order_id", *fields])
-    )
-    chunks = (
-        with_total_before(assigned, "product_id", "order_id", "one", "earlier_orders")
-        .groupBy("product_id", F.floor(F.col("earlier_orders") / chunk_size).cast("int").alias("chunk"))
-        .agg(_sorted_structs(fields, "order_id").alias("related_orders"))
-    )
-    counted = products.join(assigned.groupBy("product_id").count(), "product_id", "left")
-    filled = join_summary(chunks, counted, "product_id")
-    return filled.unionByName(counted.where(F.col("count").isNull()), allowMissingColumns=True).select(
-        "product_id",
-        or_zero("chunk").alias("chunk"),
-        "product_name",
-        or_zero("count").alias("order_count"),
-        F.coalesce("related_orders", F.array()).alias("related_orders"),
-    )
+
+def uncatalogued_sales(items: DataFrame, products: DataFrame, orders: DataFrame, chunk_size: int = 1000) -> DataFrame:
+    """The sales of each product id that the catalogue lacks, null included, and the orders that name it primary."""
+    sold = items.groupBy("product_id").agg(F.count("*").alias("items_sold"), money_total("price_usd").alias("revenue"))
+    unnamed = orders.join(products, F.col("primary_product_id") == F.col("product_id"), "left_anti")
+    fields = ["order_id", "created_at", "user_id", "price_usd"]
+    return _with_related_orders(sold.join(products, "product_id", "left_anti"), materialize(unnamed), fields, chunk_size)

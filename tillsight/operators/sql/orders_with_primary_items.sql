@@ -1,6 +1,6 @@
--- Each order with the flags of its primary items.
+-- Each order with the ids and products of its primary items.
 WITH baskets AS (
-    SELECT order_id, list({'is_primary_item': is_primary_item} ORDER BY order_item_id) AS flags
+    SELECT order_id, list(struct_pack(order_item_id, product_id, is_primary_item) ORDER BY order_item_id) AS flags
     FROM order_items
     WHERE is_primary_item = 1
     GROUP BY ALL
