@@ -21,7 +21,7 @@ def views_during(views: DataFrame, test: BillingTest) -> DataFrame:
 def billing_views_with_orders(views: DataFrame, orders: DataFrame, test: BillingTest = BILLING_TEST) -> DataFrame:
     """Every billing view of the test, once per order of its session, or once with a null order."""
     seen = views_during(views, test).select(SESSION_ID, F.col(URL).alias(VERSION))
-    return left_join_many(seen, orders.select(SESSION_ID, "order_id", "price_usd"), SESSION_ID)
+    return left_join_many(seen, orders.select(SESSION_ID, "order_id", "price_usd"), SESSION_ID, nullable=False)
 
 
 def _revenue_by_version(views: DataFrame, orders: DataFrame, test: BillingTest) -> DataFrame:

@@ -34,7 +34,7 @@ def _add_ons(items: DataFrame, taken: DataFrame) -> DataFrame:
 def cross_sell_pairs(orders: DataFrame, items: DataFrame, after: str | None = FOURTH_PRODUCT_LAUNCH) -> DataFrame:
     """Each order after a date, once per add-on, or once with a null product if nothing was added."""
     taken = primary_orders_since(orders, after)
-    return left_join_many(taken, _add_ons(items, taken), "order_id")
+    return left_join_many(taken, _add_ons(items, taken), "order_id", nullable=False)
 
 
 def cross_sell_matrix(

@@ -35,7 +35,7 @@ def funnel_pageview_flags(
     """
     tested = sessions_during(sessions, test).select(SESSION_ID)
     return (
-        left_join_many(tested, within_id_range(views, tested, SESSION_ID), SESSION_ID)
+        left_join_many(tested, within_id_range(views, tested, SESSION_ID), SESSION_ID, nullable=False)
         .orderBy(SESSION_ID, "created_at", VIEW_ID)
         .select(SESSION_ID, URL, *(flag(F.col(URL) == page.url).alias(page.view_flag) for page in funnel.pages))
     )

@@ -4,6 +4,8 @@ The test's start and the old page's retirement are read off the log as scalar su
 to be copied by hand from one step to the next.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def landing_sessions_with_orders(
 ) -> DataFrame:
     """Each session of the test with its landing page, once per order, or once with a null order."""
     landed = materialize(session_landing_pages(sessions, views, test))
-    return left_join_many(landed, orders.select(SESSION_ID, "order_id"), SESSION_ID)
+    return left_join_many(landed, orders.select(SESSION_ID, "order_id"), SESSION_ID, nullable=False)
 
 
 def landing_page_conversion(
@@ -109,6 +111,13 @@ def sessions_since_test(sessions: DataFrame, views: DataFrame, test: LanderTest
     )
 
 
+def _with_markers(sessions: DataFrame, views: DataFrame, test: LanderTest) -> LanderTest:
+    """The test with its start and retirement read off the log once, for a report that uses each several times."""
+    one_row = views.sparkSession.range(1, numPartitions=1)
+    [(start, retirement)] = one_row.select(_start(views, test), _retirement(sessions, views, test)).collect()
+    return replace(test, first_pageview_id=start, last_control_session_id=retirement)
+
+
 def _of_page(page: str, figure: str) -> Column:
     """An aggregate that picks one landing page's figure out of a row per page."""
     return F.max(F.when(F.col("landing_page") == page, F.col(figure)))
@@ -118,6 +127,7 @@ def lander_test_value(
     sessions: DataFrame, views: DataFrame, orders: DataFrame, test: LanderTest = LANDER_TEST
 ) -> DataFrame:
     """One row: the new page's lift in conversion, times the sessions since the old page was retired."""
+    test = _with_markers(sessions, views, test)
     incremental_orders = (F.col("lift") * F.col("sessions_since_test")).cast("decimal(24,4)")
     return (
         landing_page_conversion(sessions, views, orders, test)

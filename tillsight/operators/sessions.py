@@ -45,20 +45,24 @@ def session_facts(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> D
     Landing and exit follow the order of view ids, the duration follows the views' times, and a view
     delivered twice counts once.
     """
-    browsing = views.groupBy(SESSION_ID).agg(
-        F.count("*").alias("pageviews"),
+    # Copies of a view fall in the same run of ids, whose length bounds the set that tells them apart.
+    runs = views.groupBy(SESSION_ID, F.shiftright(VIEW_ID, 16).alias("run")).agg(
+        F.size(F.collect_set(VIEW_ID)).alias("pageviews"),
         F.min_by(URL, VIEW_ID).alias("landing_page"),
         F.max_by(URL, VIEW_ID).alias("exit_page"),
-        seconds_between(F.min("created_at"), F.max("created_at")).alias("duration_seconds"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    browsing = runs.groupBy(SESSION_ID).agg(
+        F.sum("pageviews").alias("pageviews"),
+        F.min_by("landing_page", "run").alias("landing_page"),
+        F.max_by("exit_page", "run").alias("exit_page"),
+        seconds_between(F.min("first_at"), F.max("last_at")).alias("duration_seconds"),
     )
-    # A distinct count above would shuffle every view twice with its URLs; this shuffles two ids once.
-    repeats = repeated_views(views).groupBy(SESSION_ID).agg(F.sum("surplus").alias("surplus"))
     described = (
         sessions.select(SESSION_ID, "created_at", channel(), "device_type")
         .join(browsing, SESSION_ID, "left")
-        .join(repeats, SESSION_ID, "left")
-        .withColumn("pageviews", or_zero("pageviews") - or_zero("surplus"))
-        .drop("surplus")
+        .withColumn("pageviews", or_zero("pageviews"))
     )
     return with_orders(described, orders).withColumn("revenue", or_zero("revenue"))
 
