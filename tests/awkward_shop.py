@@ -46,7 +46,7 @@ def _sessions(dice: _Dice) -> list[dict]:
             "website_session_id": id_,
             "created_at": dice.time(),
             "utm_source": dice.choice(("gsearch",) * 8 + ("bsearch", "GSearch", "", "NULL", None, None)),
-            "utm_campaign": dice.choice(("nonbrand",) * 6 + ("brand", "fête", "fête", None)),
+            "utm_campaign": dice.choice(("nonbrand",) * 6 + ("brand", "fête", "fe\u0302te", None)),
             "http_referer": dice.choice(("https://a.example", "https://b.example", "", None)),
             "device_type": dice.choice(("desktop", "desktop", "mobile", "desktop ", None)),
         }
@@ -130,7 +130,7 @@ def _export_lines(dice: _Dice, rows: list[dict]) -> list[dict]:
 
 
 def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all eight tables, each in no particular order."""
+    """The rows of all nine tables, each in no particular order."""
     dice = _Dice(seed)
     sessions = _sessions(dice)
     starts = {row["website_session_id"]: row["created_at"] for row in sessions}
@@ -146,5 +146,9 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
         "products": [{"product_id": id_, "product_name": name} for id_, name in enumerate(names, 1)],
         "order_documents": _export_lines(dice, orders),
         "session_documents": _export_lines(dice, sessions),
+        "product_pages": [
+            {"product_id": product, "page_url": url}
+            for product, url in zip((1, 1, 1, 2, 3, 4, 99, None), ("/süß", "/süß", "", "/süß", "/cart", None, "/home", ""))
+        ],
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -3,7 +3,6 @@
 import json
 from itertools import pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +14,10 @@ from tillsight import cli
 from tillsight.catalog import all_queries, plain_sql
 from tillsight.functions.times import moment
 from tillsight.jobs import layout, load, publish
+from tillsight.jobs.document_suite import run_document_suite
 from tillsight.jobs.monthly_trend import monthly_trend_table, refresh_monthly_trend
 from tillsight.jobs.order_upsert import upsert_order_documents
+from tillsight.jobs.price_history import product_price_history
 from tillsight.jobs.report_suite import BUSINESS_REPORTS, run_report_suite
 from tillsight.operators import queries
 from tillsight.operators.sessions import session_events
@@ -106,7 +107,8 @@ def test_the_audit_stores_the_offending_ids(spark, shops, tmp_path):
 
 def test_the_export_is_one_plain_json_line_per_order(spark, shops, tmp_path):
     exported = publish.export_nested_orders(spark, shops["awkward"], str(tmp_path))
-    texts = [Path(urlparse(file).path).read_text(encoding="utf-8") for file in exported.inputFiles()]
+    [folder] = StoredTable(spark, str(tmp_path)).folders()
+    texts = [file.read_text(encoding="utf-8") for file in Path(folder).glob("*.json")]
     documents = [json.loads(line) for text in texts for line in text.splitlines()]
     assert len(documents) == Shop(spark, shops["awkward"]).orders.count()
     assert all(list(document) == exported.columns for document in documents)
@@ -140,14 +142,57 @@ def test_files_clustered_by_time_do_not_overlap(spark, shops, tmp_path):
     assert_same_rows(clustered, views)
 
 
-def test_a_time_with_a_third_of_a_large_table_is_written_by_several_tasks(spark, tmp_path):
+def test_a_time_with_a_third_of_a_large_table_stays_in_one_file(spark, tmp_path):
     seconds = F.when(F.col("id") % 3 == 0, 9000).otherwise(F.col("id"))
     time = moment("2013-03-10") + F.make_dt_interval(secs=seconds)
     rows = spark.range(0, 1_200_000, numPartitions=8).select(time.alias("at"))
     files = layout.cluster_by_range(rows, "at", str(tmp_path), files=12).groupBy("_metadata.file_name")
-    spans = sorted(row[1:] for row in files.agg(F.min("at"), F.max("at"), F.count("*")).collect())
-    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
-    assert sum(size for _, _, size in spans) == 1_200_000 and max(size for _, _, size in spans) < 250_000
+    spans = sorted(row[1:] for row in files.agg(F.min("at"), F.max("at"), F.count("*"), F.count_distinct("at")).collect())
+    assert len(spans) == 12 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+    assert sum(span[2] for span in spans) == 1_200_000 and max(span[3] for span in spans) < 150_000
+
+
+def test_clustering_again_forgets_the_earlier_tables_but_keeps_their_files(spark, tmp_path):
+    first = layout.cluster_by_key({"ids": spark.range(9)}, "id", str(tmp_path), buckets=2)["ids"].bucketed.inputFiles()
+    tables = spark.sql("SHOW TABLES").count()
+    layout.cluster_by_key({"ids": spark.range(5)}, "id", str(tmp_path), buckets=2)
+    assert spark.sql("SHOW TABLES").count() == tables and spark.read.parquet(*first).count() == 9
+
+
+def make_unreadable(folder: Path) -> None:
+    """Deliberately corrupt the rows of Parquet files, but not their footers, so that reading them fails."""
+    for file in folder.glob("*.parquet"):
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+
+
+def test_the_trend_reads_only_files_that_it_has_not_applied(spark, tmp_path):
+    arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    deliver(tmp_path / "in", "website_sessions", [{}] * 30)
+    deliver(tmp_path / "in", "shop_orders", [{SESSION_ID: 31, "price_usd": 5}])
+    assert_same_rows(refresh_monthly_trend(*arguments), [(2012, 7, 30, 0, None)])
+    assert commits(tmp_path / "out" / "months") == 3
+    for table in ("website_sessions", "shop_orders"):
+        make_unreadable(tmp_path / "in" / f"{table}.parquet")
+    deliver(tmp_path / "in", "website_sessions", [{SESSION_ID: 31}])
+    assert_same_rows(refresh_monthly_trend(*arguments), [(2012, 7, 31, 1, 5)])
+
+
+def test_the_upsert_reads_only_new_exports_and_rewrites_only_what_they_beat(spark, tmp_path):
+    def export(line_id: int, night: str, order_id: int):
+        doc = json.dumps({"order_id": order_id, "created_at": "2013-01-01 00:00:00"})
+        deliver(tmp_path / "in", "order_documents", [{"line_id": line_id, "exported_at": night, "doc": doc}])
+        orders = upsert_order_documents(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        make_unreadable(tmp_path / "in" / "order_documents.parquet")
+        return orders
+
+    deliver(tmp_path / "in", "shop_orders", [{}] * 40_000)
+    files = set(export(1, "2015-01-05", 7).inputFiles())
+    assert set(export(2, "2015-01-01", 7).inputFiles()) == files
+    orders = export(3, "2015-01-06", 30_000)
+    assert len(files) > 5 and len(files - set(orders.inputFiles())) == 1 and orders.count() == 40_000
+    assert_same_rows(orders.select("order_id", "source_line_id").dropna(), [(7, 1), (30_000, 3)])
 
 
 @pytest.mark.parametrize(
@@ -215,3 +260,39 @@ def test_the_command_line_lists_runs_and_shows(spark, shops, tmp_path, capsys):
     assert "no finished table" in capsys.readouterr().err
     assert cli.main(["run", "distinct_utm_sources", str(tmp_path / "nowhere")]) == 1
     assert "website_sessions.parquet" in capsys.readouterr().err
+
+
+def test_late_items_split_and_join_price_periods_across_a_stop(spark, tmp_path, power_cut):
+    def history_after(*sales: tuple[int, int]):
+        items = [{"product_id": 1, "created_at": f"2013-01-0{day}", "price_usd": price, "cogs_usd": 1} for day, price in sales]
+        deliver(tmp_path / "in", "order_items", items)
+        history = product_price_history(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return history.select(F.day("valid_from"), F.day("valid_to"), "price_usd", "items_sold")
+
+    with power_cut(commit=4):
+        history_after((1, 10), (5, 10), (5, 9))
+    assert_same_rows(history_after((3, 12)), [(1, 3, 10, 1), (3, 5, 12, 1), (5, None, 10, 2)])
+    assert_same_rows(history_after((3, 10), (3, 10)), [(1, None, 10, 6)])
+
+
+def test_the_document_suite_resumes_and_reports_on_the_rebuilt_collections(spark, shops, tmp_path, power_cut):
+    output, rebuilt = tmp_path / "out", tmp_path / "rebuilt"
+    with power_cut(commit=9):
+        run_document_suite(spark, shops["awkward"], str(output))
+    row_counts = dict(run_document_suite(spark, shops["awkward"], str(output)).collect())
+    assert (len(row_counts), commits(output)) == (12, 4 + 12)
+    assert_same_rows(stored(spark, output / "order_documents/quarantine"), expected_quarantine(shops["awkward"]))
+
+    statements = {
+        "shop_orders": f"FROM ({plain_sql(upsert_order_documents)}) WHERE source_line_id IS NOT NULL",
+        "website_sessions": plain_sql(all_queries()["stream_session_documents"]),
+        "order_items": "FROM order_items",
+        "products": "FROM products",
+    }
+    rebuilt.mkdir()
+    for table, statement in statements.items():
+        columns = ", ".join(SHOP_TABLES[table].names)
+        run_sql(shops["awkward"], f"COPY (SELECT {columns} FROM ({statement})) TO '{rebuilt}/{table}.parquet'")
+    for name, rows in row_counts.items():
+        assert_matches_sql(stored(spark, output / name), all_queries()[name], str(rebuilt))
+        assert rows == stored(spark, output / name).count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tillsight.definitions import TRAINING_CUTOFF
 from tillsight.functions.times import created
-from tillsight.models import forecast, logistic, propensity, queries, recommendations, segments
+from tillsight.models import forecast, logistic, propensity, queries, recommendations, segments, spend
 from tillsight.sources.tables import Shop
 
 SESSION_LABELS = """
@@ -192,3 +192,34 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_held_out_days(make):
 )
 def test_empty_tables_give_empty_results(spark, shops, query):
     assert query(spark, shops["empty"]).collect() == []
+
+
+def test_the_rarest_of_very_many_terms_still_count(spark):
+    # 300,000 terms are seen four times each, half of them with either label, and two are seen only thrice.
+    common = spark.range(1_200_000).select(F.floor(F.col("id") / 4).alias("kind"), (F.col("id") % 2).alias("label"))
+    rare = spark.range(6).select((-1 - F.col("id") % 2).alias("kind"), (F.col("id") % 2).alias("label"))
+    terms = logistic.feature_terms({"kind": F.col("kind")})
+    model = logistic.ProbabilityModel(common.union(rare), terms, "label")
+    chances = dict(model.score(rare, terms).select("label", "probability").collect())
+    assert chances[0] < 0.48 and chances[1] > 0.52
+
+
+def test_the_spend_forecast_adds_up_and_ranks_about_as_well_as_recency(spark, data_root):
+    orders = Shop(spark, f"{data_root}/sf0.1").orders
+    known = orders.where(created(before=TRAINING_CUTOFF))
+    latest = known.groupBy("user_id").agg(F.max("created_at").alias("latest"))
+    found = spend.customer_spend_forecast(orders).join(latest, "user_id").toPandas()
+    returned = found.actual_spend > 0
+
+    def area_under_curve(score: pd.Series) -> float:
+        return (score.rank()[returned].mean() - (returned.sum() + 1) / 2) / (~returned).sum()
+
+    assert found.forecast_spend.sum() == pytest.approx(float(found.actual_spend.sum()), rel=0.35)
+    assert area_under_curve(found.forecast_spend) > area_under_curve(found.latest) - 0.02
+    blind = spend.customer_spend_forecast(known).select("user_id", "forecast_spend")
+    assert_same_rows(blind, list(zip(found.user_id, found.forecast_spend)))
+
+
+@pytest.mark.parametrize("name", ["awkward", "empty"])
+def test_spend_forecasts_are_finite_and_never_negative(spark, shops, name):
+    assert all(0 <= row.forecast_spend < np.inf for row in queries.customer_spend_forecast(spark, shops[name]).collect())

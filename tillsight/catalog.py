@@ -6,14 +6,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tillsight.jobs import layout, load, monthly_trend, order_upsert, publish, report_suite
+from tillsight.jobs import document_suite, layout, load, monthly_trend, order_upsert, price_history, publish, report_suite
 from tillsight.models import queries as models
 from tillsight.operators import queries as reports
 from tillsight.streaming import pageviews, sales, sessions
 
 Query = Callable[..., DataFrame]
 
-_JOBS = (report_suite, load, layout, order_upsert, monthly_trend, publish)
+_JOBS = (report_suite, document_suite, load, layout, order_upsert, monthly_trend, price_history, publish)
 _STREAMS = (pageviews, sessions, sales)
 
 

@@ -49,10 +49,19 @@ def run_report_suite(
 
     def publish(report: Report) -> DataFrame:
         output = StoredTable(spark, f"{folder}/{report.__name__}")
-        if output.has_applied(this_input):
-            _LOG.info("%s is already finished for this input", output.path)
-        else:
-            output.replace(report(spark, data_dir), this_input)
-        return output.read().agg(F.lit(report.__name__).alias("report"), F.count("*").alias("row_count"))
+        return row_count(report.__name__, published(output, lambda: report(spark, data_dir), this_input))
 
     return reduce(DataFrame.union, side_by_side(spark, publish, reports))
+
+
+def published(output: StoredTable, report: Callable[[], DataFrame], this_input: Batch) -> DataFrame:
+    """A report as read back from its table, to which it is written unless it is finished for this input."""
+    if output.has_applied(this_input):
+        _LOG.info("%s is already finished for this input", output.path)
+    else:
+        output.replace(report(), this_input)
+    return output.read()
+
+
+def row_count(report: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.lit(report).alias("report"), F.count("*").alias("row_count"))

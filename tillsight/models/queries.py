@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.models import attribution, forecast, propensity, recommendations, segments
+from tillsight.models import attribution, forecast, propensity, recommendations, segments, spend
 from tillsight.sources.tables import Shop
 
 
@@ -41,6 +41,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(Shop(spark, data_dir).orders)
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend in the ninety days after the cutoff, as forecast and as it was."""
+    return spend.customer_spend_forecast(Shop(spark, data_dir).orders)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three products to offer each customer."""
     shop = Shop(spark, data_dir)

@@ -12,8 +12,10 @@ from tillsight.operators import (
     extracts,
     funnels,
     lander_experiment,
+    margins,
     navigation,
     nesting,
+    product_funnels,
     quality,
     refunds,
     robots,
@@ -59,6 +61,17 @@ def refund_rate_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.refund_rate_year_over_year(shop.items, shop.refunds)
 
 
+def refund_surge_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's stretch of sale dates with the most refunds beyond its usual rate."""
+    shop = Shop(spark, data_dir)
+    return refunds.refund_surge_periods(shop.items, shop.refunds)
+
+
+def margin_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly change in margin, split by volume, price and cost."""
+    return margins.margin_change_breakdown(Shop(spark, data_dir).items)
+
+
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily sales without gaps, with trailing and running revenue."""
     return sales.daily_sales_trend(Shop(spark, data_dir).items)
@@ -356,6 +369,12 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.ordered_funnel(shop.sessions, shop.views)
 
 
+def product_page_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel from each product's own page to the order."""
+    shop = Shop(spark, data_dir)
+    return product_funnels.product_page_funnels(shop.products, shop.product_pages, shop.views, shop.orders)
+
+
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """By week and device, the carts that led to no order, and where they were left."""
     shop = Shop(spark, data_dir)
@@ -473,9 +492,21 @@ def orders_with_item_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_primary_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with one flag per primary item, leaving out the add-ons."""
+    """Each order with the ids and products of its primary items, leaving out the add-ons."""
+    shop = Shop(spark, data_dir)
+    return nesting.orders_with_primary_items(shop.orders, shop.items)
+
+
+def primary_item_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's primary item, and whether its product is the one that the order names."""
+    shop = Shop(spark, data_dir)
+    return nesting.primary_item_per_order(shop.orders, shop.items, shop.products)
+
+
+def uncatalogued_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of products that the catalogue lacks, with the orders that name them."""
     shop = Shop(spark, data_dir)
-    return nesting.orders_with_item_flags(shop.orders, shop.items, primary_only=True)
+    return nesting.uncatalogued_sales(shop.items, shop.products, shop.orders)
 
 
 # Data quality

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.definitions import MAIN_PRODUCTS
 from tillsight.functions.arithmetic import money_sum, money_total, or_zero, ratio
-from tillsight.functions.times import created, period_keys
+from tillsight.functions.times import created, date_of, period_keys
 from tillsight.plans.joins import left_join_many
 
 # First and last midnight of the selling seasons that the refund report compares.
@@ -26,7 +26,7 @@ def order_lines_with_refunds(
 ) -> DataFrame:
     """Every item of a known order and product, once per refund, or once with a null amount if it has none."""
     return (
-        left_join_many(items, refunds.select("order_item_id", "refund_amount_usd"), "order_item_id")
+        left_join_many(items, refunds.select("order_item_id", "refund_amount_usd"), "order_item_id", nullable=False)
         .join(orders.select("order_id"), "order_id")
         .join(products, "product_id")
         .select("order_id", "product_id", "product_name", "refund_amount_usd")
@@ -79,3 +79,44 @@ def refund_rate_year_over_year(items: DataFrame, refunds: DataFrame) -> DataFram
         .withColumn("refund_rate", F.col("items_refunded") / F.col("items_sold"))
         .withColumn("prior_year_rate", F.max("refund_rate").over(a_year_earlier))
     )
+
+
+def refund_surge_periods(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """For each product, the stretch of sale dates with the most refunded items beyond its usual rate, if any.
+
+    The best stretch that ends on a date starts where the running excess was lowest, so one pass over a product's
+    dates finds it. The excess is scaled by the product's items to a whole number, which compares exactly.
+    """
+    daily = (
+        items.dropna(subset="product_id")
+        .join(refunds_per(refunds, "order_item_id"), "order_item_id", "left")
+        .groupBy("product_id", date_of().alias("date"))
+        .agg(F.count("*").alias("sold"), F.count("refunds").alias("refunded"))
+    )
+    product = Window.partitionBy("product_id")
+    so_far = product.orderBy("date")
+    totals = {f"all_{name}": F.sum(name).over(product) for name in ("sold", "refunded")}
+    totals |= {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("sold", "refunded")}
+
+    def excess(sold: Column, refunded: Column) -> Column:
+        return refunded.cast("decimal(17,0)") * F.col("all_sold") - sold.cast("decimal(17,0)") * F.col("all_refunded")
+
+    before = F.col("sold_before"), F.col("refunded_before")
+    sold, refunded = (F.col(f"{name}_before") + F.col(name) - F.col(f"start.{name}_before") for name in daily.columns[2:])
+    period = F.struct(
+        F.col("start.date").alias("first_date"),
+        F.col("date").alias("last_date"),
+        sold.alias("items_sold"),
+        refunded.alias("items_refunded"),
+        (excess(sold, refunded).cast("double") / F.col("all_sold")).alias("excess_refunds"),
+        (refunded / sold).alias("refund_rate"),
+        F.try_divide(F.col("all_refunded") - refunded, F.col("all_sold") - sold).alias("other_refund_rate"),
+    )
+    return (
+        daily.withColumns(totals)
+        .withColumn("start", F.max(F.struct(-excess(*before), "date", *before)).over(so_far))
+        .where(excess(sold, refunded) > 0)
+        .groupBy("product_id")
+        .agg(F.min_by(period, F.struct(-excess(sold, refunded), "date")).alias("period"))
+        .select("product_id", "period.*")
+    )

@@ -66,7 +66,11 @@ SHOP_TABLES = {
 }
 
 _EXPORT_LINES = _schema(line_id=_ID, exported_at=_TIME, doc=_TEXT)
-SCHEMAS = SHOP_TABLES | {"order_documents": _EXPORT_LINES, "session_documents": _EXPORT_LINES}
+SCHEMAS = SHOP_TABLES | {
+    "order_documents": _EXPORT_LINES,
+    "session_documents": _EXPORT_LINES,
+    "product_pages": _schema(product_page_id=_ID, product_id=_ID, page_url=_TEXT),
+}
 
 
 class SchemaError(ValueError):

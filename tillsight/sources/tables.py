@@ -87,6 +87,10 @@ class Shop:
     def products(self) -> DataFrame:
         return load_table(self._spark, self._data_dir, "products")
 
+    @cached_property
+    def product_pages(self) -> DataFrame:
+        return load_table(self._spark, self._data_dir, "product_pages")
+
     @cached_property
     def order_documents(self) -> DataFrame:
         return load_table(self._spark, self._data_dir, "order_documents")
