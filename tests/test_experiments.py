@@ -93,3 +93,10 @@ def test_small_or_empty_arms_get_no_interval(make):
     assert interval([10] * 29, [12] * 30) == [(29, 30, 2.0, None, None)]
     assert interval([], [12] * 30) == [(0, 30, None, None, None)]
     assert interval([], []) == [(0, 0, None, None, None)]
+
+
+def test_the_landing_test_in_dollars_is_its_lift_in_revenue_times_the_later_sessions(make):
+    views = make.journeys(["/lander-1"], ["/home"], ["/home"], ["/lander-1"], [])
+    orders = make.orders("website_session_id price_usd", (1, 25), (2, 10))
+    value = lander_experiment.lander_test_revenue(make.paid_sessions(1, 2, 3, 4, 5), views, orders)
+    assert_same_rows(value, [(5, Decimal("12.5"), Decimal("7.5"), 2, 15)])
