@@ -13,8 +13,8 @@ AWKWARD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two   WORDS \n",
-    "no break     　  wide\u0085 \x1c \x00 end",
-    "naïve é İstanbul ΟΔΟΣ. 日本語のテキスト 🙂🙂 ×. ÷, 1.5%",
+    "no\u00a0break \u00a0 \u2003 \u3000  wide\u0085 \x1c \x00 end",
+    "naïve e\u0301 İstanbul ΟΔΟΣ. 日本語のテキスト 🙂🙂 ×. ÷, 1.5%",
     "it's <|endoftext|> they'll; a!!\n\n\n b..., 'quoted'.\r\n" + " " * 37 + "x",
     "z" * 3000,
 ]

@@ -62,7 +62,7 @@ def test_a_unigram_model_gets_the_likeliest_of_all_segmentations(spark, model):
 
 def test_odd_ids_decode_to_a_defined_text(spark, model, library):
     hello, broken_byte = library.encode("hello"), model.byte_ids[0xFF]
-    rows = [([1, *hello, 2], "hello"), ([None, -1, 10**6, 0], ""), ([broken_byte], "�"), ([], ""), (None, None)]
+    rows = [([1, *hello, 2], "hello"), ([None, -1, 10**6, 0], ""), ([broken_byte], "\ufffd"), ([], ""), (None, None)]
     table = spark.createDataFrame(rows, "ids array<int>, text string")
     assert_same_rows(table.withColumn("text", decoded_text(F.col("ids"), model)), rows)
 

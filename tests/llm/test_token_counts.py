@@ -38,7 +38,7 @@ def test_awkward_rows_are_counted_whole(spark, path):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_stored_trees_follow_any_edits(spark, name, tmp_path):
     draw, path = random.Random(0), tokenizer_file(name)
-    insertions = ["", " ", "  ", "\n", "'", "s", ".", " ", "́", "7", "🙂", prose(0, 40)]
+    insertions = ["", " ", "  ", "\n", "'", "s", ".", "\u00a0", "\u0301", "7", "🙂", prose(0, 40)]
     texts = AWKWARD_TEXTS[1:-1] * 20 + [prose(number, number) for number in range(60)]
 
     def edits(text):

@@ -20,7 +20,7 @@ TOKEN_ID = np.dtype("<u4")
 # About 100 MB.
 MAX_REMEMBERED_SEGMENTS = 650_000
 _SEGMENTS_PER_CALL = 4096
-_PROBE = "It's 12.5%,  isn't it?\n\n Déjà, vu!! a  b\t(c).\r\nEnd "
+_PROBE = "It's 12.5%,  isn't it?\n\n Déjà, vu!! a\u00a0 b\t(c).\r\nEnd "
 
 
 def _byte_set(members: bytes) -> np.ndarray:
