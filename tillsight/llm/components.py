@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.plans.joins import join_summary
-from tillsight.plans.lineage import write_out
+from tillsight.plans.lineage import RollingTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     they only take minima and join, so a component of any size stays spread over tasks.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = write_out(ends.where(F.col("high") != F.col("low")).distinct())
+    table = RollingTable()
+    edges = table.replace(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = write_out(_small_star(_large_star(edges)))
+        edges = table.replace(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 

@@ -24,7 +24,7 @@ from tillsight.llm.components import connected_components
 from tillsight.llm.shingles import SIGNATURE_TOKENS, TOKEN, ShingleSets
 from tillsight.llm.tasks import map_batches
 from tillsight.llm.words import combine
-from tillsight.plans.joins import id_set, join_summary
+from tillsight.plans.joins import broadcast_if_few, id_set, join_summary
 from tillsight.plans.lineage import write_out
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, signature binary"
@@ -130,16 +130,22 @@ def _search(texts: DataFrame, originals: DataFrame, copies: DataFrame, search: C
     walkers = _at_roots(originals, waves[0])
     for step in count(1):
         members = write_out(_unsettled_members(walkers, components, search))
-        links = components.union(_compare_cells(texts, _cells(members, search), search))
+        links = components.union(_compare_cells(_among(texts, members), _cells(members, search), search))
         crowded = members.where(F.col("crowded") & (F.col("depth") < search.max_depth))
         if step >= len(waves) and crowded.isEmpty():
             return connected_components(links.union(copies))
-        components = connected_components(links)
-        walkers = originals.join(crowded.groupBy("doc_id", "depth").agg(F.collect_set("node").alias("nodes")), "doc_id")
+        components = broadcast_if_few(connected_components(links))
+        going_on = crowded.groupBy("doc_id", "depth").agg(F.collect_set("node").alias("nodes"))
+        walkers = _among(originals, crowded).join(going_on, "doc_id")
         if step < len(waves):
             walkers = walkers.unionByName(_at_roots(originals, waves[step]))
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of these members' documents, picked out before anything as large as a text is shuffled."""
+    return rows.join(id_set(members.select("doc_id").distinct(), "doc_id"), "doc_id")
+
+
 def _at_roots(originals: DataFrame, trees: list[int]) -> DataFrame:
     return originals.withColumns({"depth": F.lit(0), "nodes": F.lit(trees).cast("array<long>")})
 
@@ -214,6 +220,5 @@ def _cells(members: DataFrame, search: ChosenPaths) -> DataFrame:
 
 
 def _compare_cells(texts: DataFrame, cells: DataFrame, search: ChosenPaths) -> DataFrame:
-    wanted = texts.join(id_set(cells.select("doc_id").distinct(), "doc_id"), "doc_id")
-    filled = wanted.join(cells.distinct(), "doc_id")
+    filled = texts.join(cells.distinct(), "doc_id")
     return filled.groupBy("cell").applyInArrow(lambda cell: search.compare(cell.sort_by("doc_id")), _LINK)
