@@ -3,10 +3,20 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillsight.jobs import document_suite, layout, load, monthly_trend, order_upsert, price_history, publish, report_suite
+from tillsight.jobs import (
+    document_suite,
+    layout,
+    load,
+    monthly_trend,
+    order_upsert,
+    price_history,
+    publish,
+    report_suite,
+)
 from tillsight.models import queries as models
 from tillsight.operators import queries as reports
 from tillsight.streaming import pageviews, sales, sessions
@@ -19,9 +29,14 @@ _STREAMS = (pageviews, sessions, sales)
 
 def all_queries() -> dict[str, Query]:
     """Every report, model and job that runs on a session and a folder of tables."""
+    return queries_in(reports, models, *_JOBS, *_STREAMS)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The modules' own functions of a session and a folder of tables, by name."""
     return {
         name: function
-        for module in (reports, models, *_JOBS, *_STREAMS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -37,5 +52,7 @@ def writes_tables(query: Query) -> bool:
 def plain_sql(query: Query) -> str | None:
     """The query's result stated in the simplest DuckDB SQL, without regard for scale; None if SQL cannot."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

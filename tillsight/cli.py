@@ -4,25 +4,25 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
-from tillsight.catalog import all_queries, writes_tables
+from tillsight.catalog import Query, all_queries, writes_tables
 from tillsight.session import build_session
 from tillsight.sinks.stored import StoredTable, store
 from tillsight.sources.schemas import SchemaError
 
 
-def _list(_: argparse.Namespace) -> None:
-    queries = all_queries()
+def _list(arguments: argparse.Namespace) -> None:
+    queries = arguments.queries
     width = max(map(len, queries))
     lines = (f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}\n" for name, query in queries.items())
     sys.stdout.write("".join(lines))
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark, query = build_session(arguments.master), all_queries()[arguments.query]
+    spark, query = build_session(arguments.master), arguments.queries[arguments.query]
     if writes_tables(query):
         result = query(spark, arguments.data_dir, arguments.output_dir)
     elif arguments.output_dir:
@@ -36,17 +36,18 @@ def _show(arguments: argparse.Namespace) -> None:
     StoredTable(build_session(arguments.master), arguments.table).read().show(arguments.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     shared.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     parser = argparse.ArgumentParser(prog="tillsight", description="E-commerce and clickstream analytics on Spark.")
+    parser.set_defaults(queries=queries)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     commands.add_parser("list", help="list the reports, models and jobs").set_defaults(handler=_list)
 
     run = commands.add_parser("run", parents=[shared], help="run a report, model or job")
-    run.add_argument("query", choices=all_queries(), metavar="query", help="a name from the list")
+    run.add_argument("query", choices=queries, metavar="query", help="a name from the list")
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("output_dir", nargs="?", help="folder to write to; give the same one again to resume or replace")
     run.set_defaults(handler=_run)
@@ -57,9 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> int:
+    """Run a command on some queries, by default the shop's, and return the exit status."""
+    arguments = _parser(queries or all_queries()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
