@@ -17,6 +17,7 @@ _BOUNDS = (
 ).split()
 _BUSY_DAYS = ("2012-07-01", "2012-07-10", "2012-10-01", "2012-10-31T23:50", "2013-07-01", "2014-07-01", "2014-12-10")
 _URLS = (*FUNNEL_PAGES * 3, None, "", "/Products", "/cart ", "/süß", "/\U0001f9f8", "/～", "bought", "/a > /b")
+_PRODUCT_PAGES = ((1, "/süß"), (1, "/süß"), (1, ""), (2, "/süß"), (3, "/cart"), (4, None), (99, "/home"), (None, ""))
 _PAUSES = (0, 0.000001, 0.9, 3, 59.999999, 60, 300, 1800, 1800.000001, 3600, 3600.000001, -120, 90000)
 
 
@@ -146,9 +147,6 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
         "products": [{"product_id": id_, "product_name": name} for id_, name in enumerate(names, 1)],
         "order_documents": _export_lines(dice, orders),
         "session_documents": _export_lines(dice, sessions),
-        "product_pages": [
-            {"product_id": product, "page_url": url}
-            for product, url in zip((1, 1, 1, 2, 3, 4, 99, None), ("/süß", "/süß", "", "/süß", "/cart", None, "/home", ""))
-        ],
+        "product_pages": [{"product_id": product, "page_url": url} for product, url in _PRODUCT_PAGES],
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}

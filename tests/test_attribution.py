@@ -20,7 +20,8 @@ def eliminated(onward: np.ndarray, earned: np.ndarray) -> np.ndarray:
     half = len(onward) // 2
     solved = eliminated(onward[:half, :half], np.hstack((onward[:half, half:], earned[:half])))
     across, own = np.hsplit(solved, [len(onward) - half])
-    second = eliminated(onward[half:, half:] + onward[half:, :half] @ across, earned[half:] + onward[half:, :half] @ own)
+    back = onward[half:, :half]
+    second = eliminated(onward[half:, half:] + back @ across, earned[half:] + back @ own)
     return np.vstack((own + across @ second, second))
 
 

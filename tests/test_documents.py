@@ -98,7 +98,8 @@ def test_a_lookup_matches_different_fields_and_null_to_null(spark):
 def test_a_hot_order_keeps_every_item_in_order_and_a_hot_unknown_one_is_never_gathered(spark, make):
     item = F.col("id") * 7919 % 90_000
     items = spark.range(90_000).select(item.alias("order_item_id"), F.lit([1, 404, 404])[item % 3].alias("order_id"))
-    nested = nesting.lookup(make.orders("user_id", 5, 6), items, "order_id", "lines", ["order_item_id"], "order_item_id")
+    orders = make.orders("user_id", 5, 6)
+    nested = nesting.lookup(orders, items, "order_id", "lines", ["order_item_id"], "order_item_id")
     found = {row.order_id: [line.order_item_id for line in row.lines] for row in nested.collect()}
     assert found == {1: list(range(0, 90_000, 3)), 2: []}
     plan = nested._jdf.queryExecution().optimizedPlan().toString()

@@ -147,7 +147,8 @@ def test_a_time_with_a_third_of_a_large_table_stays_in_one_file(spark, tmp_path)
     time = moment("2013-03-10") + F.make_dt_interval(secs=seconds)
     rows = spark.range(0, 1_200_000, numPartitions=8).select(time.alias("at"))
     files = layout.cluster_by_range(rows, "at", str(tmp_path), files=12).groupBy("_metadata.file_name")
-    spans = sorted(row[1:] for row in files.agg(F.min("at"), F.max("at"), F.count("*"), F.count_distinct("at")).collect())
+    facts = files.agg(F.min("at"), F.max("at"), F.count("*"), F.count_distinct("at"))
+    spans = sorted(row[1:] for row in facts.collect())
     assert len(spans) == 12 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
     assert sum(span[2] for span in spans) == 1_200_000 and max(span[3] for span in spans) < 150_000
 
@@ -264,7 +265,8 @@ def test_the_command_line_lists_runs_and_shows(spark, shops, tmp_path, capsys):
 
 def test_late_items_split_and_join_price_periods_across_a_stop(spark, tmp_path, power_cut):
     def history_after(*sales: tuple[int, int]):
-        items = [{"product_id": 1, "created_at": f"2013-01-0{day}", "price_usd": price, "cogs_usd": 1} for day, price in sales]
+        alike = {"product_id": 1, "cogs_usd": 1}
+        items = [alike | {"created_at": f"2013-01-0{day}", "price_usd": price} for day, price in sales]
         deliver(tmp_path / "in", "order_items", items)
         history = product_price_history(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return history.select(F.day("valid_from"), F.day("valid_to"), "price_usd", "items_sold")

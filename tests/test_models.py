@@ -222,4 +222,5 @@ def test_the_spend_forecast_adds_up_and_ranks_about_as_well_as_recency(spark, da
 
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_spend_forecasts_are_finite_and_never_negative(spark, shops, name):
-    assert all(0 <= row.forecast_spend < np.inf for row in queries.customer_spend_forecast(spark, shops[name]).collect())
+    forecasts = queries.customer_spend_forecast(spark, shops[name]).collect()
+    assert all(0 <= row.forecast_spend < np.inf for row in forecasts)

@@ -20,6 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
+NEVER_REPLANNED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false", "spark.sql.adaptive.enabled": "false"}
 
 
 def final_plan(rows) -> str:
@@ -92,14 +93,14 @@ def test_a_robot_is_split_even_if_nothing_is_broadcast_or_replanned(spark, shops
         "paths": lambda: navigation.top_session_paths(shop.views, shop.orders, long_path=1000),
     }[report]
     expected = run().collect()
-    configure(AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false", "spark.sql.adaptive.enabled": "false"})
+    configure(AS_IF_LARGE | NEVER_REPLANNED)
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     assert_same_rows(run(), expected)
     assert re.search(r"hashpartitioning\(website_session_id#\d+L, salt", final_plan(run()))
 
 
 def test_the_rows_of_a_heavy_id_are_spread_over_tasks(spark, configure, monkeypatch):
-    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    configure(AS_IF_LARGE | NEVER_REPLANNED)
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") < 60_000, -1).otherwise(F.col("id") % 20_000))
     heavy = joins.HeavyIds(rows, "key", F.lit(1), 2)

@@ -100,7 +100,8 @@ def test_an_upsert_rewrites_only_the_partitions_with_its_keys(spark, table, pair
 
 @pytest.mark.parametrize("first_id", [0, 2**60])
 def test_a_batch_with_a_straggler_opens_only_its_own_partitions(spark, table, pairs, first_id):
-    table.append_unseen(spark.range(first_id, first_id + 100_000).withColumn("value", F.lit("a")), ["id"], Batch("feed"))
+    history = spark.range(first_id, first_id + 100_000).withColumn("value", F.lit("a"))
+    table.append_unseen(history, ["id"], Batch("feed"))
     batch = [(first_id + number, "b") for number in (12_345, 99_999, 100_000)]
     table.append_unseen(pairs(*batch), ["id", "value"], Batch("feed", 1))
     earlier = table.earlier_rows(["id"])

@@ -53,7 +53,9 @@ def _walked(links: DataFrame, values: DataFrame, earned: DataFrame | None = None
     for _ in range(_STEPS_PER_PRODUCT):
         onward = join_summary(links, values.withColumnRenamed("source", "target"), "target")
         terms = onward.select(*_KEY, (F.col("chance") * F.col("value")).alias("value"))
-        values = (terms if earned is None else terms.unionByName(earned)).groupBy(*_KEY).agg(F.sum("value").alias("value"))
+        if earned is not None:
+            terms = terms.unionByName(earned)
+        values = terms.groupBy(*_KEY).agg(F.sum("value").alias("value"))
     return values
 
 

@@ -16,7 +16,7 @@ from tillsight.functions.arithmetic import or_zero
 from tillsight.models import krylov
 from tillsight.plans.lineage import RollingTable, materialize, write_out
 
-# A state that stays costs the solver about one more step, and a round of bypassing as much as this many.
+# A state that stays costs the solver about one more step, and a pass of bypassing as much as this many.
 _WORTH_BYPASSING = 24
 
 

@@ -133,9 +133,9 @@ def nested_orders(orders: DataFrame, items: DataFrame, refunds: DataFrame, produ
 
 
 def _with_related_orders(products: DataFrame, orders: DataFrame, fields: Sequence[str], chunk_size: int) -> DataFrame:
-    name, others = "related_orders", products.drop("product_id").columns
-    nested = lookup_in_chunks(products, orders, "product_id", name, fields, "order_id", "primary_product_id", chunk_size)
-    return nested.select("product_id", "chunk", *others, F.col("matches").alias("order_count"), name)
+    name, key = "related_orders", "product_id"
+    nested = lookup_in_chunks(products, orders, key, name, fields, "order_id", "primary_product_id", chunk_size)
+    return nested.select(key, "chunk", *products.drop(key).columns, F.col("matches").alias("order_count"), name)
 
 
 def products_with_orders(
@@ -148,6 +148,6 @@ def products_with_orders(
 def uncatalogued_sales(items: DataFrame, products: DataFrame, orders: DataFrame, chunk_size: int = 1000) -> DataFrame:
     """The sales of each product id that the catalogue lacks, null included, and the orders that name it primary."""
     sold = items.groupBy("product_id").agg(F.count("*").alias("items_sold"), money_total("price_usd").alias("revenue"))
-    unnamed = orders.join(products, F.col("primary_product_id") == F.col("product_id"), "left_anti")
+    unnamed = materialize(orders.join(products, F.col("primary_product_id") == F.col("product_id"), "left_anti"))
     fields = ["order_id", "created_at", "user_id", "price_usd"]
-    return _with_related_orders(sold.join(products, "product_id", "left_anti"), materialize(unnamed), fields, chunk_size)
+    return _with_related_orders(sold.join(products, "product_id", "left_anti"), unnamed, fields, chunk_size)

@@ -102,7 +102,8 @@ def refund_surge_periods(items: DataFrame, refunds: DataFrame) -> DataFrame:
         return refunded.cast("decimal(17,0)") * F.col("all_sold") - sold.cast("decimal(17,0)") * F.col("all_refunded")
 
     before = F.col("sold_before"), F.col("refunded_before")
-    sold, refunded = (F.col(f"{name}_before") + F.col(name) - F.col(f"start.{name}_before") for name in daily.columns[2:])
+    sold = F.col("sold_before") + F.col("sold") - F.col("start.sold_before")
+    refunded = F.col("refunded_before") + F.col("refunded") - F.col("start.refunded_before")
     period = F.struct(
         F.col("start.date").alias("first_date"),
         F.col("date").alias("last_date"),

@@ -58,7 +58,8 @@ class Cover:
         bounds = []
         if lowest is not None:
             cell = F.shiftright(number, ((highest - lowest) // _CELLS).bit_length()).alias("cell")
-            cells = sorted(rows.groupBy(cell).agg(F.min(name).alias("low"), F.max(name).alias("high")).dropna().collect())
+            spans = rows.groupBy(cell).agg(F.min(name).alias("low"), F.max(name).alias("high"))
+            cells = sorted(spans.dropna().collect())
             gaps = [(left.high, right.low) for left, right in pairwise(cells) if right.cell > left.cell + 1]
             widest = sorted(heapq.nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
             bounds = list(map(as_bound, [cells[0].low, *(bound for gap in widest for bound in gap), cells[-1].high]))

@@ -26,8 +26,8 @@ def _draw_cuts(rows: DataFrame, key: str, position: str) -> tuple[DataFrame, int
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
     # A task keeps its nth row with a chance of about k / n, which gives a sample and a count in a single pass.
-    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    weighted = rows.select(F.struct("*").alias("row"), F.rand(0).alias("lot"), (place / _KEPT_IN_FULL + 1).alias("weight"))
+    weight = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) / _KEPT_IN_FULL + 1
+    weighted = rows.select(F.struct("*").alias("row"), F.rand(0).alias("lot"), weight.alias("weight"))
     sample = materialize(weighted.where(F.col("lot") * F.col("weight") < 1))
     fraction = wanted / F.greatest(sample.agg(F.sum("weight")).scalar(), F.lit(2 * wanted))
     drawn = sample.where(F.col("lot") < fraction).select("row.*").limit(2 * wanted).distinct()

@@ -38,10 +38,10 @@ class CollectionMirror:
         """Merge a batch of export lines. Repeating a batch, or any of its lines, has no effect."""
         if self.table.has_applied(batch):
             return
-        collection = self._collection
+        collection, key = self._collection, [self._collection.key]
         parsed = materialize(parse_documents(lines, collection))
         self.quarantine.append_unseen(rejected_lines(parsed), ["line_id"], batch)
-        versions, key = materialize(newest_versions(accepted_versions(parsed, collection), collection)), [collection.key]
+        versions = materialize(newest_versions(accepted_versions(parsed, collection), collection))
         if self.table.exists():
             # Only a version that beats the stored one may cause its partition to be rewritten.
             stored = self.table.rows_like(versions, key)
