@@ -37,7 +37,7 @@ def prose(seed: int, length: int) -> str:
 
 def awkward_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
     """Awkward texts, a very long one, a row without an id, a repeated row, and an id used for two texts."""
-    odd_ids = [(None, prose(1, 40)), (-7, prose(2, 40)), (-7, prose(2, 40)), (2**62, prose(3, 9)), (2**62, prose(4, 50))]
+    odd_ids = [(None, prose(1, 40)), *[(-7, prose(2, 40))] * 2, (2**62, prose(3, 9)), (2**62, prose(4, 50))]
     return [*enumerate([*AWKWARD_TEXTS, prose(0, long_words)]), *odd_ids]
 
 

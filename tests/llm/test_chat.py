@@ -39,21 +39,22 @@ def assert_reads_back(windows, rows):
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     draw = random.Random(0)
     table = spark.createDataFrame([("".join(draw.choices(FRAGMENTS, k=6)),) for _ in range(3000)], "text string")
-    for text, safe, restored in table.select("text", escaped(F.col("text")), unescaped(escaped(F.col("text")))).collect():
+    written = escaped(F.col("text"))
+    for text, safe, restored in table.select("text", written, unescaped(written)).collect():
         assert restored == text and not any(control in safe for control in FRAGMENTS[:6])
 
 
 def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
     rows = [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)]
-    result = format_conversations(turns(spark, rows), budget=50, history=20, tokens=F.lit(6)).orderBy("window").collect()
+    result = format_conversations(turns(spark, rows), budget=50, history=20, tokens=F.lit(6))
 
     def rendered(*numbers):
         return "".join(f"<s>{roles[turn]}<|text|>t{turn}</s>" for turn in numbers)
 
     found = [
         (row.text, row.n_tokens, row.repeated_turns, [row.text[start:][:length] for start, length in row.loss_spans])
-        for row in result
+        for row in result.orderBy("window").collect()
     ]
     assert found == [(rendered(0, 1, 2, 3, 4), 50, 0, ["t2", "t4"]), (rendered(0, 3, 4, 5, 6), 50, 3, ["t6"])]
 

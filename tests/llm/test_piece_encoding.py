@@ -29,7 +29,8 @@ def library():
 def test_the_sample_gets_the_librarys_ids_and_decodes_to_itself(spark, sample_dir, sample_texts, library):
     found = {row.doc_id: (row.ids, row.decoded_sha256) for row in piece_encoded_documents(spark, sample_dir).collect()}
     assert found == {
-        doc_id: (library.encode(text), hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in sample_texts.items()
+        doc_id: (library.encode(text), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in sample_texts.items()
     }
 
 

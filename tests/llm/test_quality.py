@@ -42,7 +42,8 @@ def test_the_sample_is_judged_natively_in_one_pass(spark, sample_dir, sample_tex
 def test_learned_rules_hold_on_documents_they_have_not_seen(spark, sample_dir, sample_labels):
     table, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     rules = learn_quality_rules(table, labels.where("doc_id % 3 != 0"))
-    unseen = [row for row in judge_quality(table.where("doc_id % 3 = 0"), rules).collect() if row.doc_id in sample_labels]
+    judged = judge_quality(table.where("doc_id % 3 = 0"), rules)
+    unseen = [row for row in judged.collect() if row.doc_id in sample_labels]
     assert np.mean([(row.failed_rule is None) == sample_labels[row.doc_id]["quality"] for row in unseen]) > 0.97
 
 

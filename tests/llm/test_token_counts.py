@@ -62,7 +62,8 @@ def test_an_edit_to_a_long_text_encodes_little_of_it(spark, path):
 
 def test_null_and_out_of_range_edits(spark, path):
     cases = [(None, "a b"), ([None], "a b"), ([(None, None, "x")], "xa b"), ([(-5, 1, None), (9, -1, "!")], " b!")]
-    table = spark.createDataFrame([(1, "a b", *case) for case in cases], f"doc_id int, text string, edits {EDITS}, want string")
+    schema = f"doc_id int, text string, edits {EDITS}, want string"
+    table = spark.createDataFrame([(1, "a b", *case) for case in cases], schema)
     rows = apply_edits(count_tokens(table.coalesce(1), path), F.col("edits"), path).collect()
     count = counter(path)
     assert [(row.text, row.n_tokens) for row in rows] == [(row.want, count(row.want)) for row in rows]

@@ -10,7 +10,8 @@ from tillsight.llm import tokenizing
 from tillsight.llm.corpus import tokenizer_file
 from tillsight.llm.words import hash_runs, split_words
 
-texts = st.lists(st.none() | st.text("ab Zé'st.,!\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301×1日🙂<|>", max_size=30), max_size=6)
+CHARACTERS = "ab Zé'st.,!\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301×1日🙂<|>"
+texts = st.lists(st.none() | st.text(CHARACTERS, max_size=30), max_size=6)
 
 
 @given(texts)

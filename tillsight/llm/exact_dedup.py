@@ -56,7 +56,8 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def _located(rows: DataFrame, digest: Digest, replaced: tuple[str, ...] = ()) -> DataFrame:
     """Rows of Parquet files with their ``digest``, and their id, file and place there as ``entry``."""
-    entry = F.struct("doc_id", "_metadata.file_path", "_metadata.row_index")
+    origin = rows.metadataColumn("_metadata")
+    entry = F.struct("doc_id", *(origin[name].alias(name) for name in ("file_path", "row_index")))
     return rows.select(
         digest(or_empty("text")).alias("digest"),
         entry.alias("entry"),

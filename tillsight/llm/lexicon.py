@@ -24,7 +24,9 @@ from tillsight.plans.lineage import write_out
 SMOOTHING = 0.1
 SYMBOL = np.dtype("<u2")
 _ENTRY = np.dtype([("count", "<i8"), ("symbol", SYMBOL)])
-_SPELLED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, spelling double, symbols binary"
+_SPELLED = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, spelling double, symbols binary"
+)
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,9 @@ def _count_words(rows: DataFrame, symbols: int) -> tuple[DataFrame, Totals]:
     counts = write_out(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     frequent = counts.where(F.col("count") > 0).orderBy(F.desc("count"), "word").limit(symbols // 2).toArrow()["word"]
     first_shared = END + 1 + len(frequent)
-    own = rows.sparkSession.createDataFrame(pa.table({"word": frequent, "own": np.arange(END + 1, first_shared)}))
+    own = rows.sparkSession.createDataFrame(pa.table({"word": frequent, "symbol": np.arange(END + 1, first_shared)}))
     shared = first_shared + F.pmod(F.xxhash64(F.substring("word", 1, 2)), symbols - first_shared)
-    table = counts.join(F.broadcast(own), "word", "left").select("word", "count", F.coalesce("own", shared).alias("symbol"))
+    table = counts.join(F.broadcast(own), "word", "left").withColumn("symbol", F.coalesce("symbol", shared))
 
     ends = rows.where(~F.col("held_out")).count()
     tokens, types = np.zeros((2, symbols), np.int64)
@@ -99,8 +101,8 @@ class _Lookup:
     @staticmethod
     def _in_shard_order(words: Words) -> tuple[np.ndarray, np.ndarray]:
         hashes = np.fromiter(map(zlib.crc32, as_bytes(words.distinct)), np.uint64) << 32
-        order = pc.sort_indices(pa.table([hashes, words.distinct], ["hash", "word"]), [(0, "ascending"), (1, "ascending")])
-        return order.to_numpy(), hashes
+        keys = pa.record_batch({"hash": hashes, "word": words.distinct})
+        return pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy(), hashes
 
     def ask(self, block: pa.Table) -> pa.Table:
         words = _words(block)

@@ -20,8 +20,10 @@ from tillsight.llm.recurrent import Network, Shape
 from tillsight.llm.tasks import BATCH_BYTES, Batches, map_partitions
 
 _WEIGHTED = "tokens long, weighted binary"
-_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-# No task, and not the caller, receives more networks than this.
+_SCORED = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
+# Sums of networks are added up so many at a time, until this few are left to collect.
 _FAN_IN = 64
 _BATCHES_AT_ONCE = 2
 

@@ -81,7 +81,8 @@ def _frequent_words(lexicon: DataFrame, max_bytes: int) -> tuple[pa.Table, bool]
 
 def _spellings(distinct: pa.Array, frequent: pa.Table) -> pa.Array:
     """Each word's ids as a binary value, which is empty unless the word is frequent."""
-    hashes = np.array([xxh64_intdigest(word, _SPARK_HASH_SEED) for word in as_bytes(distinct)], np.uint64).view(np.int64)
+    unsigned = (xxh64_intdigest(word, _SPARK_HASH_SEED) for word in as_bytes(distinct))
+    hashes = np.fromiter(unsigned, np.uint64).view(np.int64)
     known, rising = frequent["hash"].to_numpy(), np.argsort(hashes)
     firsts, ends = np.empty((2, len(hashes)), np.int64)
     firsts[rising], ends[rising] = (np.searchsorted(known, hashes[rising], side) for side in ("left", "right"))
@@ -114,6 +115,9 @@ def _with_rare_words(stretches: DataFrame, lexicon: DataFrame) -> DataFrame:
     part = F.struct("place", F.concat("ids", F.coalesce("word_ids", F.array())).alias("ids"))
     return (
         spelled.groupBy("doc_id", "digest")
-        .agg(F.flatten(F.sort_array(F.collect_set(part))["ids"]).alias("ids"), F.count_if(F.col("place") == 0).alias("rows"))
+        .agg(
+            F.flatten(F.sort_array(F.collect_set(part))["ids"]).alias("ids"),
+            F.count_if(F.col("place") == 0).alias("rows"),
+        )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
     )

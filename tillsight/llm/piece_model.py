@@ -125,7 +125,7 @@ class WordCutter:
 
     def __init__(self, model: PieceModel):
         self._normaliser = SentencePieceProcessor(model_proto=model.serialized)
-        pairs = {(ord(left), ord(right)) for piece in model.pieces["piece"].to_pylist() for left, right in pairwise(piece)}
+        pairs = {pair for piece in model.pieces["piece"].to_pylist() for pair in pairwise(map(ord, piece))}
         alphabet, numbered = np.unique(np.array(sorted(pairs), np.int64).reshape(-1, 2), return_inverse=True)
         # Number 0 is for all characters that are in no pair.
         self._numbers = np.zeros(alphabet.max(initial=0) + 2, np.intp)

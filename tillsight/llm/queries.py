@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.chat import format_conversations
 from tillsight.llm.corpus import in_fold, or_empty, read_table, tokenizer_file, words_of
 from tillsight.llm.exact_dedup import mark_exact_duplicates
 from tillsight.llm.lm_scoring import score_documents
@@ -13,9 +14,11 @@ from tillsight.llm.piece_model import PieceModel
 from tillsight.llm.quality import judge_quality, learn_quality_rules
 from tillsight.llm.substring_dedup import remove_repeated_passages
 from tillsight.llm.subwords import SubwordClassifier
+from tillsight.llm.token_counts import count_tokens
 from tillsight.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity_model
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 # The number of folds, and the one that each model never learns from.
 TOXICITY_TEST_FOLD = (4, 2)
@@ -70,16 +73,15 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: s
     )
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
-    """A toxicity model of the folder's labelled documents outside the test fold."""
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
-    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
+    """A toxicity model of the labelled documents outside the test fold."""
+    return train_toxicity_model(documents, labels.where(~in_fold(*TOXICITY_TEST_FOLD)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the model has not seen."""
     documents = read_table(spark, data_dir, "documents")
-    score = toxicity_score(documents, toxicity_model(spark, data_dir))
+    score = toxicity_score(documents, toxicity_model(documents, read_table(spark, data_dir, "labels")))
     scored = documents.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -87,3 +89,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language model on nine tenths of the documents, and give each document's log10 probability."""
     return score_documents(read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD))
+
+
+def token_count_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Give every document its number of tokens, and the tree through which later edits update it."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as training windows with loss masks."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
