@@ -6,29 +6,30 @@ from that lexicon.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillsight.llm import ragged
-from tillsight.llm.corpus import constant_array, let, or_empty
+from tillsight.llm.corpus import constant_array, let
 from tillsight.llm.lattice import segment_words
 from tillsight.llm.piece_model import PieceModel, WordCutter
 from tillsight.llm.tasks import map_batches
 from tillsight.llm.words import as_bytes
+from tillsight.plans.joins import join_summary
 from tillsight.plans.lineage import write_out
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 _SPARK_HASH_SEED = 42
-_STRETCH = "doc_id long, digest string, place long, ids array<int>, word string"
 
 
 def encode_texts(documents: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, as the SentencePiece library gives them.
 
     The most frequent words, up to ``max_broadcast_bytes`` of them, are looked up where the texts lie. If the
-    lexicon holds more, the rest are joined. A null or empty text has no ids. Each row gives one row, whether
-    its id is null or repeated, and other columns are ignored.
+    lexicon holds more, each text is first joined with its other words. A null or empty text has no ids. Each row
+    gives one row, whether its id is null or repeated, and other columns are ignored.
     """
     cutter = WordCutter(model)
 
@@ -40,10 +41,23 @@ def encode_texts(documents: DataFrame, model: PieceModel, max_broadcast_bytes: i
     lexicon = segment_words(write_out(tallies.groupBy("word").agg(F.sum("count").alias("count"))), model)
     frequent, is_whole = _frequent_words(lexicon, max_broadcast_bytes)
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
-    digest = F.lit("") if is_whole else F.md5(or_empty("text"))
-    texts = documents.select(F.col("doc_id").cast("long"), digest.alias("digest"), "text")
-    stretches = map_batches(texts, lambda batch: _stretches(batch, cutter, shared.value), _STRETCH)
-    return (stretches if is_whole else _with_rare_words(stretches, lexicon)).select("doc_id", "ids")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+
+    def rare_words(batch: pa.RecordBatch) -> dict:
+        words = cutter.cut(batch["text"])
+        rare = np.flatnonzero(_rows_among(shared.value, words.distinct)[words.codes] < 0)
+        rows = np.searchsorted(words.bounds, rare, "right") - 1
+        return {"digest": batch["digest"].take(rows), "word": words.distinct.take(words.codes[rare]).cast(pa.string())}
+
+    if is_whole:
+        texts = texts.withColumn("rare", F.lit(None).cast("array<struct<word: string, ids: array<int>>>"))
+    else:
+        # Texts that share a digest by chance merely get more words than they need.
+        texts = texts.withColumn("digest", F.xxhash64("text"))
+        wanted = map_batches(texts, rare_words, "digest long, word string").distinct().join(lexicon, "word")
+        glossaries = wanted.groupBy("digest").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+        texts = join_summary(texts, glossaries, "digest", "left")
+    return map_batches(texts, lambda batch: _encoded(batch, cutter, shared.value), "doc_id long, ids array<int>")
 
 
 def decoded_text(ids: Column, model: PieceModel) -> Column:
@@ -79,45 +93,23 @@ def _frequent_words(lexicon: DataFrame, max_bytes: int) -> tuple[pa.Table, bool]
     return frequent.combine_chunks(), len(frequent) == lexicon.count()
 
 
-def _spellings(distinct: pa.Array, frequent: pa.Table) -> pa.Array:
-    """Each word's ids as a binary value, which is empty unless the word is frequent."""
-    unsigned = (xxh64_intdigest(word, _SPARK_HASH_SEED) for word in as_bytes(distinct))
+def _rows_among(frequent: pa.Table, words: pa.Array) -> np.ndarray:
+    """Each word's row among the frequent words, or -1."""
+    unsigned = (xxh64_intdigest(word, _SPARK_HASH_SEED) for word in as_bytes(words))
     hashes = np.fromiter(unsigned, np.uint64).view(np.int64)
     known, rising = frequent["hash"].to_numpy(), np.argsort(hashes)
     firsts, ends = np.empty((2, len(hashes)), np.int64)
     firsts[rising], ends[rising] = (np.searchsorted(known, hashes[rising], side) for side in ("left", "right"))
-    ids = frequent["ids"].take(pa.array(firsts, mask=firsts == ends)).combine_chunks()
-    return ragged.to_binary(ids.flatten().to_numpy(), ragged.bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-
-
-def _stretches(batch: pa.RecordBatch, cutter: WordCutter, frequent: pa.Table) -> dict:
-    """Each text as stretches of ``ids`` of frequent words. All but its last are followed by a rare ``word``."""
-    words = cutter.cut(batch["text"])
-    ids, ids_before = ragged.from_binary(_spellings(words.distinct, frequent).take(words.codes), np.int32)
-    rare = np.flatnonzero(ids_before[1:] == ids_before[:-1])
-    rare_before = np.searchsorted(rare, words.bounds)
-    ends = np.insert(rare, rare_before[1:], words.bounds[1:])
-    following = np.insert(words.codes[rare], rare_before[1:], -1)
-    per_text = np.diff(rare_before) + 1
-    rows = ragged.owners(ragged.bounds_of(per_text))
-    return {
-        "doc_id": batch["doc_id"].take(rows),
-        "digest": batch["digest"].take(rows),
-        "place": ragged.ranges(0, per_text),
-        "ids": ragged.to_lists(ids, ids_before[np.append(0, ends)]),
-        "word": words.distinct.take(pa.array(following, mask=following < 0)).cast(pa.string()),
-    }
-
-
-def _with_rare_words(stretches: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Join in the rare words and put each text together. Repeated rows are assembled once, then repeated."""
-    spelled = stretches.join(lexicon.select("word", F.col("ids").alias("word_ids")), "word", "left")
-    part = F.struct("place", F.concat("ids", F.coalesce("word_ids", F.array())).alias("ids"))
-    return (
-        spelled.groupBy("doc_id", "digest")
-        .agg(
-            F.flatten(F.sort_array(F.collect_set(part))["ids"]).alias("ids"),
-            F.count_if(F.col("place") == 0).alias("rows"),
-        )
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
-    )
+    return np.where(firsts < ends, firsts, -1)
+
+
+def _encoded(batch: pa.RecordBatch, cutter: WordCutter, frequent: pa.Table) -> dict:
+    """Put together the ids of each text's words, from the frequent words and the batch's ``rare`` ones."""
+    words, rare = cutter.cut(batch["text"]), batch["rare"].flatten()
+    rows = _rows_among(frequent, words.distinct)
+    spellings = pa.concat_arrays([rare.field("ids"), *frequent["ids"].take(rows[rows >= 0]).chunks])
+    among_rare = pc.index_in(words.distinct, rare.field("word")).fill_null(0).to_numpy()
+    entries = np.where(rows >= 0, len(rare) + np.cumsum(rows >= 0) - 1, among_rare)
+    as_binary = ragged.to_binary(spellings.flatten().to_numpy(), ragged.bounds_of(spellings.value_lengths()))
+    ids, bounds = ragged.from_binary(as_binary.take(entries).take(words.codes), np.int32)
+    return {"doc_id": batch["doc_id"], "ids": ragged.to_lists(ids, bounds[words.bounds])}
