@@ -13,6 +13,8 @@ Statistics = Mapping[str, np.ndarray] | Mapping[str, Column]
 
 _MAX_CONDITIONS = 4
 _MIN_SUPPORT = 2
+# A later rule can catch a missed target, but none can undo a false alarm, which therefore counts this many times.
+_FALSE_ALARM_COST = 5
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,16 @@ def _offers(name: str, values: np.ndarray, targets: np.ndarray) -> list[tuple[fl
     sides = {True: (len(targets) - rows_below, targets.sum() - hits_below), False: (rows_below, hits_below)}
     offers = []
     for above, (rows, hits) in sides.items():
-        gains = hits * np.log(np.maximum(hits, 1) / rows / targets.mean())
+        gains = hits * np.log(_precision(np.maximum(hits, 1), rows) / _precision(targets.sum(), len(targets)))
         cut = gains.argmax()
         offers.append((gains[cut], Condition(name, above, float(distinct[cut : cut + 2].mean()))))
     return offers
 
 
+def _precision(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return hits / (hits + _FALSE_ALARM_COST * (rows - hits))
+
+
 def _prune(
     conditions: list[Condition], statistics: Mapping[str, np.ndarray], targets: np.ndarray, rows: np.ndarray
 ) -> Rule:
@@ -103,6 +109,6 @@ def _prune(
 
     def worth(rule: Rule) -> int:
         covered = targets[rows & rule.holds(statistics)]
-        return covered.sum() - (~covered).sum()
+        return covered.sum() - _FALSE_ALARM_COST * (~covered).sum()
 
     return max((Rule(tuple(conditions[:kept])) for kept in range(1, len(conditions) + 1)), key=worth)

@@ -85,7 +85,8 @@ def _statistics() -> dict[str, Column]:
         "symbols_per_word": share("n_symbols", "n_words"),
         "capital_share": share("n_capitals", "word_chars"),
         "repeat_word_share": share("n_repeat_words", "n_words"),
-        "distinct_word_share": share("n_distinct_words", "n_words"),
+        # Unlike the share of distinct words, this hardly falls as a good text grows longer.
+        "vocabulary_growth": F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1))),
         "duplicate_line_share": share("n_dup_lines", "n_lines"),
         "mean_word_length": share("word_chars", "n_words"),
         "words_per_line": share("n_words", "n_lines"),
