@@ -1,6 +1,7 @@
 """Texts as bags of character n-grams, and a classifier that averages their vectors (Joulin et al., 2017)."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,14 +56,18 @@ class SubwordBags:
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled bags: text ``rows[i]`` holds n-gram ``places[i]`` of the vocabulary ``shares[i]`` times per word."""
+    """Some labelled bags, as ragged lists of n-grams' ``places`` in a vocabulary and their counts per word."""
 
     labels: np.ndarray
-    rows: np.ndarray
+    bounds: np.ndarray
     places: np.ndarray
     shares: np.ndarray
 
 
+# An imagined empty text of each label keeps the fit defined without examples.
+_IMAGINED = Examples(np.array([0, 1]), np.zeros(3, int), np.zeros(0, int), np.zeros(0))
+
+
 @dataclass(frozen=True)
 class SubwordClassifier:
     """A word is the sum of its n-grams' vectors, a text the mean of its words, and a softmax decides on that.
@@ -91,27 +96,29 @@ class SubwordClassifier:
         return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - margins))
 
     @classmethod
-    def train(cls, vocabulary: np.ndarray, evidence: np.ndarray, examples: Examples) -> "SubwordClassifier":
+    def train(cls, vocabulary: np.ndarray, evidence: np.ndarray, examples: Sequence[Examples]) -> "SubwordClassifier":
         """Fit vectors and output layer together, on cross-entropy.
 
         A vector's length is penalised, the more the weaker its n-gram's ``evidence``, so that the few n-grams
-        that explain many labels win over the many that explain one. An imagined empty text of each label
-        keeps the fit defined without examples.
+        that explain many labels win over the many that explain one.
         """
         output = np.random.default_rng(0).normal(size=(2, _DIMENSIONS))
         model = cls(vocabulary, np.zeros((len(vocabulary), _DIMENSIONS)), output, np.zeros(2))
-        labels, toward = np.append(examples.labels, [0, 1]), np.array([-1, 1])
+        toward = np.array([-1, 1])
         penalties = _PENALTY * (evidence.max(initial=0) / evidence) ** 2
         optimiser = Adam([model.vectors, model.output, model.bias])
         for step in range(_STEPS):
-            margins = np.bincount(examples.rows, model._margins()[examples.places] * examples.shares, len(labels))
-            errors = model._chances(margins) - labels
-            pulls = np.bincount(examples.places, errors[examples.rows] * examples.shares, len(vocabulary))
+            margins, pulls, error = model._margins(), 0.0, 0.0
+            for some in (*examples, _IMAGINED):
+                places = some.places.astype(np.intp)
+                errors = model._chances(ragged.sums(margins[places] * some.shares, some.bounds)) - some.labels
+                pulls += np.bincount(places, np.repeat(errors, np.diff(some.bounds)) * some.shares, len(vocabulary))
+                error += errors.sum()
             shrinking = penalties / (np.linalg.norm(model.vectors, axis=1) + 0.01)
             gradients = [
                 np.outer(pulls, toward @ model.output) + shrinking[:, None] * model.vectors,
                 np.outer(toward, pulls @ model.vectors) + _PENALTY * model.output,
-                toward * errors.sum(),
+                toward * error,
             ]
             optimiser.step(gradients, _RATE * (1 - step / _STEPS))
         return model

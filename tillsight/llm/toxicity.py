@@ -17,6 +17,7 @@ MAX_GRAMS = 4096
 TOXIC_FROM = 0.3
 # A text has four times as many n-grams as characters, so it is worked on in smaller portions than usual.
 _PORTION_BYTES = 2**20
+_EXAMPLES_AT_ONCE = 256
 # A text holds an n-gram densely if it does so more than once in so many words.
 _DENSE_WORDS = 250
 # What a single G statistic exceeds by chance once in a hundred times.
@@ -48,10 +49,12 @@ def train_toxicity_model(
 
     schema = "doc_id long, label int, places binary, shares binary"
     bags = map_batches(sample, count, schema, _PORTION_BYTES).toArrow().sort_by("doc_id")
+    return SubwordClassifier.train(vocabulary, evidence, list(map(_examples, bags.to_batches(_EXAMPLES_AT_ONCE))))
+
+
+def _examples(bags: pa.RecordBatch) -> Examples:
     places, bounds = ragged.from_binary(bags["places"], np.int32)
-    shares, _ = ragged.from_binary(bags["shares"], np.float32)
-    examples = Examples(bags["label"].to_numpy(), ragged.owners(bounds), places.astype(np.intp), shares)
-    return SubwordClassifier.train(vocabulary, evidence, examples)
+    return Examples(bags["label"].to_numpy(), bounds, places, ragged.from_binary(bags["shares"], np.float32)[0])
 
 
 def _telling_grams(sample: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
