@@ -9,10 +9,11 @@ from tillsight.functions.arithmetic import money_total, or_zero
 from tillsight.functions.labels import first_match
 from tillsight.plans.joins import join_summary
 from tillsight.plans.lineage import materialize
-from tillsight.plans.slices import SLICE, with_slices, with_total_before
+from tillsight.plans.slices import with_total_before
 
 # A join key within a struct, where null equals null.
 _MATCH = "matched_on"
+_SLICE_BITS = 16
 
 
 def _in_order(values: Column, position: str) -> Column:
@@ -39,19 +40,21 @@ def lookup(
 ) -> DataFrame:
     """Add the array ``name``, never null, with the ``fields`` of each child whose ``foreign`` equals ``local``.
 
-    ``foreign`` is by default the same name, and null equals null. Children without a parent are dropped before
-    any are gathered, and a large parent's are sorted slice by slice. They still end up in one row, so this suits
-    parents that are one document by nature, like an order; see ``lookup_in_chunks`` for others.
+    ``foreign`` is by default the same name, null equals null, and ``order_by`` is the children's id. Children
+    without a parent are dropped before any are gathered, and a large parent's are sorted in slices of ids. They
+    still end up in one row, so this suits parents that are one document by nature, like an order; see
+    ``lookup_in_chunks`` for others.
     """
     keyed = parents.select("*", _matched_on(local))
     nested = (
-        with_slices(_keyed_children(children, foreign or local, fields, order_by), _MATCH, "position")
+        _keyed_children(children, foreign or local, fields, order_by)
         .join(keyed, _MATCH, "left_semi")
-        .repartition(_MATCH, SLICE)
-        .groupBy(_MATCH, SLICE)
+        .withColumn("slice", F.shiftright("position", _SLICE_BITS))
+        .repartition(_MATCH, "slice")
+        .groupBy(_MATCH, "slice")
         .agg(_in_order(F.col("child"), "position").alias("sorted"))
         .groupBy(_MATCH)
-        .agg(F.flatten(_in_order(F.col("sorted"), SLICE)).alias(name))
+        .agg(F.flatten(_in_order(F.col("sorted"), "slice")).alias(name))
     )
     return keyed.join(nested, _MATCH, "left").drop(_MATCH).withColumn(name, F.coalesce(name, F.array()))
 
