@@ -111,11 +111,13 @@ def sessions_since_test(sessions: DataFrame, views: DataFrame, test: LanderTest
     )
 
 
-def _with_markers(sessions: DataFrame, views: DataFrame, test: LanderTest) -> LanderTest:
-    """The test with its start and retirement read off the log once, for a report that uses each several times."""
-    one_row = views.sparkSession.range(1, numPartitions=1)
-    [(start, retirement)] = one_row.select(_start(views, test), _retirement(sessions, views, test)).collect()
-    return replace(test, first_pageview_id=start, last_control_session_id=retirement)
+def _narrowed(sessions: DataFrame, views: DataFrame, test: LanderTest) -> tuple[DataFrame, DataFrame, LanderTest]:
+    """The test's traffic, the views near it, and the test with its start, each read once for repeated use."""
+    [(start,)] = views.sparkSession.range(1, numPartitions=1).select(_start(views, test)).collect()
+    wanted = tagged(test.traffic) & (created(before=test.before) | created(before=test.valued_before))
+    traffic = materialize(sessions.where(wanted).select(SESSION_ID, "created_at", "utm_source", "utm_campaign"))
+    nearby = materialize(within_id_range(views, traffic, SESSION_ID).select(SESSION_ID, VIEW_ID, URL))
+    return traffic, nearby, replace(test, first_pageview_id=start)
 
 
 def _of_page(page: str, figure: str) -> Column:
@@ -127,7 +129,7 @@ def lander_test_value(
     sessions: DataFrame, views: DataFrame, orders: DataFrame, test: LanderTest = LANDER_TEST
 ) -> DataFrame:
     """One row: the new page's lift in conversion, times the sessions since the old page was retired."""
-    test = _with_markers(sessions, views, test)
+    sessions, views, test = _narrowed(sessions, views, test)
     incremental_orders = (F.col("lift") * F.col("sessions_since_test")).cast("decimal(24,4)")
     return (
         landing_page_conversion(sessions, views, orders, test)
