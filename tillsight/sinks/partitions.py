@@ -10,8 +10,7 @@ from tillsight.plans.pruning import Bound, Cover, as_bound, ordinal
 from tillsight.plans.slices import with_points_passed
 
 RANGE = "key_range"
-# Also the most partitions that one write makes.
-_QUANTILES = 1024
+_MAX_RANGES_PER_WRITE = 1024
 
 
 class Partition(NamedTuple):
@@ -34,11 +33,11 @@ def in_ranges(rows: DataFrame, column: str, stored_rows: int, folder: str) -> tu
 
     Ranges hold about equally many rows. Both their size and their number grow as the root of the table's rows.
     """
-    number = ordinal(rows, column)
-    shares = F.expr(f"array({', '.join(f'{cut / _QUANTILES}d' for cut in range(_QUANTILES))})")
-    count, quantiles = rows.agg(F.count("*"), F.approx_percentile(number, shares)).first()
-    ranges = math.ceil(count / (32 * math.sqrt(max(count, stored_rows, 1)))) if quantiles else 1
-    cuts = sorted({quantiles[_QUANTILES * cut // ranges] for cut in range(1, ranges)})
+    number, count = ordinal(rows, column), rows.count()
+    ranges = min(math.ceil(count / (32 * math.sqrt(max(count, stored_rows, 1)))), _MAX_RANGES_PER_WRITE)
+    shares = [cut / ranges for cut in range(1, ranges)]
+    quantiles = rows.agg(F.approx_percentile(number, shares)).first()[0] if shares else None
+    cuts = sorted(set(quantiles or []))
     located = rows.withColumns({"_cuts": F.lit(cuts), "_at": number})
     ranged = with_points_passed(located, "_cuts", "_at", len(cuts), RANGE).drop("_cuts", "_at")
     facts = ranged.groupBy(RANGE).agg(F.count("*"), F.min(column), F.max(column), F.bool_or(F.isnull(column)))
