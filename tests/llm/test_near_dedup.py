@@ -84,9 +84,11 @@ def test_higher_recall_takes_more_trees():
         ChosenPaths(recall=1)
 
 
-def test_components_of_a_long_path_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_a_long_path_and_a_random_graph(spark, edges_per_task):
     draw = random.Random(0)
     path = draw.sample(range(-100, 100), 200)
     links = [*zip(path, path[1:]), *((draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(220))]
     expected = [(member, root) for member, root in smallest_reachable(links).items() if member != root]
-    assert_same_rows(connected_components(spark.createDataFrame(links, "one long, other long")), expected)
+    table = spark.createDataFrame(links, "one long, other long")
+    assert_same_rows(connected_components(table, edges_per_task), expected)

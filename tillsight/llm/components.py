@@ -1,26 +1,46 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.tasks import Batches, map_partitions
 from tillsight.plans.joins import join_summary
-from tillsight.plans.lineage import RollingTable
+from tillsight.plans.lineage import RollingTable, materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id reachable from it as ``component_id``, unless that is its own.
 
-    ``links`` has two columns of ids. The steps needed grow with the logarithm of a component's size, and
-    they only take minima and join, so a component of any size stays spread over tasks.
+    ``links`` has two columns of ids. Each task first turns an even share of them into stars. The steps that
+    join those up grow with the logarithm of a component's size, and they only take minima and join, so a
+    component of any size stays spread over tasks.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    table = RollingTable()
-    edges = table.replace(ends.where(F.col("high") != F.col("low")).distinct())
+    stored, table = materialize(links), RollingTable()
+    shares = stored.repartition(stored.count() // edges_per_task + 1)
+    edges = table.replace(map_partitions(shares, _local_stars, "high long, low long"))
     while not _are_stars(edges):
         edges = table.replace(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 
+def _local_stars(batches: Batches) -> Batches:
+    """Tie each id to the lowest that a partition's links connect it with, by hooking roots and jumping pointers."""
+    links = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    tied = ids != ids[roots]
+    yield pa.record_batch({"high": ids[tied], "low": ids[roots][tied]})
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

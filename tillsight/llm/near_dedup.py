@@ -28,7 +28,7 @@ from tillsight.plans.joins import broadcast_if_few, id_set, join_summary
 from tillsight.plans.lineage import write_out
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, signature binary"
-_MEMBER = "node long, depth int, doc_id long, component_id long, weight long"
+_MEMBER = "node long, doc_id long, component_id long, weight long"
 _LINK = "doc_id long, component_id long"
 # A longer document weighs as several in a cell, so that a cell's memory is bounded too.
 _SHINGLES_PER_WEIGHT = 1024
@@ -79,9 +79,8 @@ class ChosenPaths:
             rows = np.repeat(rows, branches)
             choices = combine(np.repeat(nodes, branches), ragged.ranges(1, branches).astype(np.uint64))
             nodes = combine(choices, tokens[rows, choices % SIGNATURE_TOKENS])
-        depths = batch["depth"].to_numpy()[rows] + self.levels_per_step
         carried = {name: batch[name].take(rows) for name in ("doc_id", "component_id", "weight")}
-        return {"node": nodes.view(np.int64), "depth": depths} | carried
+        return {"node": nodes.view(np.int64)} | carried
 
     def compare(self, cell: pa.Table) -> pa.Table:
         """Compare all documents of a cell, and tie each to the first that it is connected with there."""
@@ -123,22 +122,19 @@ def drop_near_duplicates(documents: DataFrame, search: ChosenPaths = ChosenPaths
 
 
 def _search(texts: DataFrame, originals: DataFrame, copies: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Walk all trees, a few levels per step. The first goes ahead, and settles most groups for the others."""
-    trees = list(range(1, search.trees + 1))
-    waves = [wave for wave in (trees[:1], trees[1:]) if wave]
+    """Walk down all trees together, a few levels per step, for as long as any node is crowded."""
     components = texts.sparkSession.createDataFrame([], _LINK).limit(0)
-    walkers = _at_roots(originals, waves[0])
-    for step in count(1):
+    walkers = originals.withColumn("nodes", F.sequence(F.lit(1), F.lit(search.trees)).cast("array<long>"))
+    for depth in count(search.levels_per_step, search.levels_per_step):
+        is_deepest = depth >= search.max_depth
         members = write_out(_unsettled_members(walkers, components, search))
-        links = components.union(_compare_cells(_among(texts, members), _cells(members, search), search))
-        crowded = members.where(F.col("crowded") & (F.col("depth") < search.max_depth))
-        if step >= len(waves) and crowded.isEmpty():
+        links = components.union(_compare_cells(_among(texts, members), _cells(members, search, is_deepest), search))
+        crowded = members.where("crowded")
+        if is_deepest or crowded.isEmpty():
             return connected_components(links.union(copies))
         components = broadcast_if_few(connected_components(links))
-        going_on = crowded.groupBy("doc_id", "depth").agg(F.collect_set("node").alias("nodes"))
+        going_on = crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         walkers = _among(originals, crowded).join(going_on, "doc_id")
-        if step < len(waves):
-            walkers = walkers.unionByName(_at_roots(originals, waves[step]))
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -146,15 +142,13 @@ def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(id_set(members.select("doc_id").distinct(), "doc_id"), "doc_id")
 
 
-def _at_roots(originals: DataFrame, trees: list[int]) -> DataFrame:
-    return originals.withColumns({"depth": F.lit(0), "nodes": F.lit(trees).cast("array<long>")})
-
-
 def _unsettled_members(walkers: DataFrame, components: DataFrame, search: ChosenPaths) -> DataFrame:
     """Move the walkers down, and return the members of the nodes that hold several groups, with facts on the node."""
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(max(search.small_node // 4, 1)))
     grouped = walkers.join(components, "doc_id", "left").select(
-        *("doc_id", "signature", "depth", "nodes"),
+        "doc_id",
+        "signature",
+        "nodes",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         weight.alias("weight"),
     )
@@ -174,14 +168,14 @@ def _unsettled_members(walkers: DataFrame, components: DataFrame, search: Chosen
     return join_summary(members, nodes, "node")
 
 
-def _pooled(members: DataFrame, search: ChosenPaths) -> DataFrame:
+def _pooled(members: DataFrame, search: ChosenPaths, is_deepest: bool) -> DataFrame:
     """Add the ``pool`` of nodes with which a member's node is compared, and that pool's number of ``slices``.
 
     Most trees lead to the same documents around a group, so nodes with the same largest group are pooled:
     small ones as far as their outsiders fit together, and crowded ones in two pools, whose slices then cross.
     """
     crowded, small = F.col("crowded"), search.small_node
-    hub = F.when(crowded & (F.col("depth") >= search.max_depth), F.col("node")).otherwise(F.col("largest"))
+    hub = F.when(crowded & is_deepest, F.col("node")).otherwise(F.col("largest"))
     is_sliced = crowded | (F.col("component_id") == F.col("largest"))
     members = members.withColumns({"hub": F.struct(crowded, hub.alias("name")), "sliced": is_sliced})
 
@@ -200,7 +194,7 @@ def _pooled(members: DataFrame, search: ChosenPaths) -> DataFrame:
     return join_summary(members, hubs, "hub").withColumn("pool", F.xxhash64("hub", F.pmod("node", "pools")))
 
 
-def _cells(members: DataFrame, search: ChosenPaths) -> DataFrame:
+def _cells(members: DataFrame, search: ChosenPaths, is_deepest: bool) -> DataFrame:
     """Deal each pool's members into cells of bounded size.
 
     In a small node, the largest group is sliced and everyone else joins every slice. A crowded node is just
@@ -211,11 +205,11 @@ def _cells(members: DataFrame, search: ChosenPaths) -> DataFrame:
     own, every = F.pmod(F.xxhash64("pool", "doc_id"), slices), F.sequence(F.lit(0), slices - 1)
     paired = F.transform(every, lambda other: F.least(own, other) * slices + F.greatest(own, other))
     joined = (
-        F.when(crowded & (F.col("depth") >= search.max_depth), paired)
+        F.when(crowded & is_deepest, paired)
         .when(F.col("sliced"), F.array(own))
         .otherwise(every)
     )
-    dealt = _pooled(members, search).select("doc_id", "pool", F.explode(joined).alias("slice"))
+    dealt = _pooled(members, search, is_deepest).select("doc_id", "pool", F.explode(joined).alias("slice"))
     return dealt.select("doc_id", F.xxhash64("pool", "slice").alias("cell"))
 
 
