@@ -66,6 +66,11 @@ def test_a_long_tailed_corpus_is_packed_almost_without_waste():
     assert planned_sequences(Counter(lengths), 4096, 256) <= 1.003 * sum(lengths) / 4096
 
 
+def test_rounding_up_costs_no_sequences_where_small_pieces_can_fill_the_gaps():
+    # Rounded up to 61, every 29 would open a sequence of its own.
+    assert planned_sequences({61: 60, 29: 60, 9: 60}, 100, 1) == 60
+
+
 def test_the_plan_stays_small_for_billions_of_pieces():
     histogram = {length: 10**10 // (length + 100) for length in range(1, 4097)}
     plan = plan_packing(histogram, 4096, 256)

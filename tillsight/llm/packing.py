@@ -45,8 +45,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
 def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 without gaps.
 
-    Pieces of over a quarter of the capacity are rounded up within ``groups`` equally large groups, the few
-    sizes are combined optimally, actual pieces take their places, and the rest go where they fit best.
+    Pieces of over a quarter or a third of the capacity are rounded up within ``groups`` equally large groups,
+    the few sizes are combined optimally, actual pieces take their places, and the rest go where they fit best.
     That is planned on the count of each length, at most ``capacity`` rows, and the pieces are joined to it.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity, or this raises an error.

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A piece is large if no more than this many of its length fit in a sequence.
-_LARGE_PER_SEQUENCE = 3
+# A piece is large if no more than so many of its length fit in a sequence. Both bounds are tried.
+_LARGE_PER_SEQUENCE = (3, 2)
 _TOLERANCE = 1e-9
 
 
@@ -36,18 +36,27 @@ class _Run(NamedTuple):
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int) -> list[Placement]:
-    """Place every piece, given the number of pieces of each length from 1 to ``capacity``."""
+    """Place every piece, given the number of pieces of each length from 1 to ``capacity``.
+
+    The more pieces count as large, the more are combined optimally, but rounding them up leaves gaps that may
+    be too narrow for any small piece. The corpus decides: the plan with the fewest sequences is taken.
+    """
+    plans = (_grouped_plan(histogram, capacity, groups, per_sequence) for per_sequence in _LARGE_PER_SEQUENCE)
+    return min(plans, key=lambda plan: plan.sequences).placements
+
+
+def _grouped_plan(histogram: Mapping[int, int], capacity: int, groups: int, large_per_sequence: int) -> "_Plan":
     plan = _Plan(histogram, capacity)
     if capacity in histogram:
         plan.best_fit(capacity)
-    large = {length: n for length, n in histogram.items() if capacity // (_LARGE_PER_SEQUENCE + 1) < length < capacity}
+    large = {length: n for length, n in histogram.items() if capacity // (large_per_sequence + 1) < length < capacity}
     members = linear_groups(large, groups)
     demand = {size: lengths.total() for size, lengths in members.items()}
     for sizes, sequences in optimal_configurations(demand, capacity):
         plan.substitute([members[size] for size in sizes], sequences)
     for length in sorted(histogram, reverse=True):
         plan.best_fit(length)
-    return plan.placements
+    return plan
 
 
 def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
@@ -116,9 +125,9 @@ class _Plan:
 
     def __init__(self, histogram: Mapping[int, int], capacity: int):
         self.placements: list[Placement] = []
+        self.sequences = 0
         self._histogram, self._left = histogram, dict(histogram)
         self._capacity = capacity
-        self._sequences = 0
         self._by_room: list[_Run] = []
 
     def substitute(self, places: list[Counter], sequences: int) -> None:
@@ -147,8 +156,8 @@ class _Plan:
             self._keep(*self._place(run, length, min(run.count, left // each), each))
 
     def _open(self, sequences: int) -> _Run:
-        self._sequences += sequences
-        return _Run(self._capacity, self._sequences - sequences, sequences)
+        self.sequences += sequences
+        return _Run(self._capacity, self.sequences - sequences, sequences)
 
     def _place(self, run: _Run, length: int, sequences: int, each: int) -> tuple[_Run, _Run]:
         """Add pieces to a run's first sequences, and return those and the others."""
