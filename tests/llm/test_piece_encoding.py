@@ -1,6 +1,7 @@
 import hashlib
 import random
 from dataclasses import replace
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -45,17 +46,30 @@ def test_awkward_texts_get_the_librarys_ids_however_much_is_broadcast(spark, mod
     assert_same_rows(result.withColumn("decoded", decoded_text(F.col("ids"), model)), expected)
 
 
+def test_words_of_hundreds_of_thousands_of_characters_get_the_librarys_ids(spark, model, library):
+    draw = random.Random(0)
+    mixed = ["".join(draw.choices("aenrst", k=length)) for length in (1022, 1023, 1024, 2047, 100_000)]
+    rows = list(enumerate(["z" * 300_000, "=" * 5000, *mixed]))
+    assert dict(encode_texts(documents(spark, rows), model).collect()) == {n: library.encode(text) for n, text in rows}
+
+
 def test_a_unigram_model_gets_the_likeliest_of_all_segmentations(spark, model):
     draw = random.Random(0)
     pieces = ["a", "b", "ab", "ba", "aa", "bab", "abba"]
     scores = [draw.uniform(-6, -1) for _ in pieces]
     unigram = replace(model, pieces=pa.table({"piece": pieces, "id": range(len(pieces)), "score": scores}))
 
+    @cache
     def best(word):
         ways = (score + best(word[len(piece) :]) for piece, score in zip(pieces, scores) if word.startswith(piece))
         return max(ways, default=0)
 
+    long_word = "".join(random.Random(1).choices("ab", k=3000))
+    # Short endings first, so that the recursion stays shallow.
+    for start in reversed(range(len(long_word))):
+        best(long_word[start:])
     words = [(word, 1) for word in {"".join(draw.choices("ab", k=draw.randint(1, 11))) for _ in range(80)}]
+    words.append((long_word, 1))
     for row in segment_words(spark.createDataFrame(words, "word string, count long"), unigram).collect():
         assert "".join(pieces[piece] for piece in row.ids) == row.word
         assert sum(scores[piece] for piece in row.ids) == pytest.approx(best(row.word))

@@ -4,6 +4,7 @@ A word's substrings, up to the length of the longest piece, are joined to the pi
 edges of its lattice; they are grouped by word, and an ``aggregate`` folds them into the best path.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tillsight.session import with_settings
 # The edges of so many characters are grouped in memory.
 _CHARACTERS_PER_TASK = 200_000
 _GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARACTERS_PER_TASK)}
+# Reaching into a text or adding to an array costs its length, so a long word is worked on in stretches.
+_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -52,33 +55,65 @@ class _Edge:
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """A table of each distinct ``word``, its ``count``, and the ``ids`` of its best segmentation.
 
-    A word of any length is segmented whole, but the time grows with the square of that length.
+    A word of any length is segmented whole, in one task.
     """
     spark, pieces = words.sparkSession, model.pieces["piece"]
     table = spark.createDataFrame(pa.table({"piece": pieces, "row": range(len(pieces))}))
     tasks = (words.agg(F.sum(F.length("word"))).first()[0] or 0) // _CHARACTERS_PER_TASK
-    end, reach = F.col("end"), F.least("end", F.lit(pc.max(pc.utf8_length(pieces)).as_py()))
+    end, reach = F.col("end"), F.col("reach")
     # Edges name their word by two hashes, so that they stay small however long it is.
     keyed = words.select("*", F.xxhash64("word").alias("key"), F.xxhash64(F.lit(1), "word").alias("check"))
     substrings = (
-        keyed.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumns({"tail": F.substr("word", end - reach + 1, reach), "word": F.when(end == 1, F.col("word"))})
+        _with_tails(keyed.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key"), _longest_piece(model))
+        .withColumn("word", F.when(end == 1, F.col("word")))
         .withColumn("first", F.explode(F.sequence(F.lit(1), reach)))
         .withColumn("piece", F.substr("tail", "first"))
     )
     edges = F.sort_array(F.collect_list(_Edge.pack(end, reach - F.col("first") + 1, F.col("row"))))
+    # Only a word's first edge carries it. Unlike a list, ``first`` would copy it again at every other edge.
+    word = F.collect_list("word")[0]
     lattices = (
         substrings.join(F.broadcast(table), "piece", "left")
         .where(F.col("row").isNotNull() | (end == 1))
         .groupBy("key", "check", "count")
-        .agg(F.first("word", ignorenulls=True).alias("word"), edges.alias("edges"))
+        .agg(word.alias("word"), edges.alias("edges"))
     )
     ids = F.when(F.size("edges") > 0, _best_path(F.col("edges"), model)).otherwise(_spelled_in_bytes(model))
     with with_settings(spark, _GROUP_IN_MEMORY):
         return write_out(lattices.select("word", "count", ids.alias("ids")))
 
 
+def _longest_piece(model: PieceModel) -> int:
+    return pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+
+
+def _with_tails(words: DataFrame, longest: int) -> DataFrame:
+    """A row per ``end`` place of each word, with the ``reach`` characters up to there as ``tail``."""
+    stretch, end = F.col("stretch"), F.col("end")
+    skipped = F.greatest(stretch - longest, F.lit(0))
+    # Unless the generator of the ends reads the excerpt, compiled code cuts it out anew for each of them.
+    return (
+        words.withColumn("stretch", F.explode(F.sequence(F.lit(1), F.length("word"), F.lit(_STRETCH))))
+        .withColumn("excerpt", F.substr("word", skipped + 1, stretch + _STRETCH - 1 - skipped))
+        .withColumn("end", F.explode(F.sequence(stretch, skipped + F.length("excerpt"))))
+        .withColumn("reach", F.least(end, F.lit(longest)))
+        .withColumn("tail", F.substr("excerpt", end - skipped - F.col("reach") + 1, "reach"))
+    )
+
+
+def _fold_newest_first(values: Column, start: Column, step: Callable[[Column, Column], Column], sight: int) -> Column:
+    """``aggregate`` for a step that reads and changes only the first ``sight`` entries of a growing array.
+
+    The other entries are set aside for each stretch of values, so they are not copied at every step.
+    """
+
+    def through_stretch(grown: Column, first: Column) -> Column:
+        newest = F.aggregate(F.slice(values, first, _STRETCH), F.slice(grown, 1, sight), step)
+        return F.concat(newest, F.slice(grown, sight + 1, F.size(grown)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(values), F.lit(_STRETCH)), start, through_stretch)
+
+
 def _spelled_in_bytes(model: PieceModel) -> Column:
     """The ids of a word without edges. That is a character in no piece, which is always a word by itself."""
     digits = F.regexp_extract_all(F.hex("word"), F.lit(".."), 0)
@@ -89,10 +124,11 @@ def _best_path(edges: Column, model: PieceModel) -> Column:
     """Viterbi: fold the edges into the best path's last edge at each place, and follow those back from the end."""
 
     def likelier(best: Column, packed: Column) -> Column:
-        edge = _Edge(packed, model)
-        score, end = best[edge.start]["score"] + edge.fact("score", "double"), edge.end.cast("int")
-        improved = F.array_append(F.slice(best, 1, end), F.struct(score.alias("score"), packed.alias("edge")))
-        return F.when(F.get(best, end)["score"] >= score, best).otherwise(improved)
+        edge, reached = _Edge(packed, model), _Edge(best[0]["edge"], model).end
+        score, is_rival = best[reached - edge.start]["score"] + edge.fact("score", "double"), edge.end == reached
+        earlier = F.slice(best, is_rival.cast("int") + 1, F.size(best))
+        improved = F.array_prepend(earlier, F.struct(score.alias("score"), packed.alias("edge")))
+        return F.when(is_rival & (best[0]["score"] >= score), best).otherwise(improved)
 
     def longest_built(best: Column, packed: Column) -> Column:
         edge = _Edge(packed, model)
@@ -106,11 +142,11 @@ def _best_path(edges: Column, model: PieceModel) -> Column:
         return F.when(is_next, F.array_prepend(path, packed)).otherwise(path)
 
     def followed_back(best: Column) -> Column:
-        path = F.aggregate(best, F.slice(best, 1, 1), step_back)
+        path = _fold_newest_first(best, F.slice(best, 1, 1), step_back, 1)
         return F.transform(F.array_remove(path, origin), lambda packed: _Edge(packed, model).fact("id"))
 
-    origin = F.lit(0).cast("long")
+    origin, sight = F.lit(0).cast("long"), _longest_piece(model) + 1
     if not model.is_unigram:
-        return F.aggregate(edges, F.array(origin), longest_built, followed_back)
+        return let(_fold_newest_first(edges, F.array(origin), longest_built, sight), followed_back)
     start = F.array(F.struct(F.lit(0.0).alias("score"), origin.alias("edge")))
-    return let(F.reverse(F.aggregate(edges, start, likelier)["edge"]), followed_back)
+    return let(_fold_newest_first(edges, start, likelier, sight)["edge"], followed_back)
