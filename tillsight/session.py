@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs ship no JVM code, so all sessions can share one class loader and its compiled plans.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A suite compiles far more than the hundred classes kept by default, and would compile them all on every run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
