@@ -4,13 +4,18 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import deliver
+from tests.tasks import OUTGROWN, groups_whole_splits, most_rows_in_a_task
+from tillsight.functions.times import moment
+from tillsight.plans.lineage import materialize
+from tillsight.sinks import stored
 from tillsight.sinks.stored import StoredTable
 from tillsight.sources import tables
-from tillsight.sources.schemas import SchemaError
+from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID, SchemaError
 from tillsight.streaming import pageviews, sales, sessions
 
 # Each job with the tables that it streams and the number of tables that a batch writes.
@@ -65,6 +70,24 @@ def test_a_backlog_is_worked_off_in_batches_and_a_late_view_joins_two_visits(spa
     assert_same_rows(visits_after([(3, 30)]), [(1, at(0), at(60), 3)])
 
 
+def test_large_deliveries_are_ingested_in_tasks_of_bounded_size(spark, tmp_path, configure, monkeypatch):
+    configure(OUTGROWN | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batches = []
+
+    def watch(unseen):
+        computed = materialize(unseen)
+        batches.append((most_rows_in_a_task(computed), groups_whole_splits(unseen)))
+        return computed
+
+    monkeypatch.setattr(stored, "materialize", watch)
+    fields = {SESSION_ID: F.col(VIEW_ID) % 9, "created_at": moment("2013-03-10"), URL: F.lit("/home")}
+    for first, end in ((0, 700_000), (600_000, 1_400_000)):
+        views = spark.range(first, end, numPartitions=1).toDF(VIEW_ID).withColumns(fields)
+        views.write.parquet(str(tmp_path / "in" / "website_pageviews.parquet"), mode="append")
+        assert pageviews.stream_pageview_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == end
+    assert len(batches) == 2 and all(most < 550_000 and not whole_splits for most, whole_splits in batches)
+
+
 def test_unreadable_session_documents_are_quarantined_once(spark, tmp_path):
     # The cut-off text is made up for the test.
     line = {"line_id": 4, "doc": '{"website_session_id": 1, "crea'}

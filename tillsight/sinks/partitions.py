@@ -36,7 +36,9 @@ def in_ranges(rows: DataFrame, column: str, stored_rows: int, folder: str) -> tu
     number, count = ordinal(rows, column), rows.count()
     ranges = min(math.ceil(count / (32 * math.sqrt(max(count, stored_rows, 1)))), _MAX_RANGES_PER_WRITE)
     shares = [cut / ranges for cut in range(1, ranges)]
-    quantiles = rows.agg(F.approx_percentile(number, shares)).first()[0] if shares else None
+    # One task merges the sketches, so their number must not grow with the rows.
+    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    quantiles = per_core.agg(F.approx_percentile(number, shares)).first()[0] if shares else None
     cuts = sorted(set(quantiles or []))
     located = rows.withColumns({"_cuts": F.lit(cuts), "_at": number})
     ranged = with_points_passed(located, "_cuts", "_at", len(cuts), RANGE).drop("_cuts", "_at")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillsight.plans.joins import with_keys_in, without_keys_in
 from tillsight.plans.lineage import materialize
 from tillsight.plans.pruning import Cover
+from tillsight.plans.shares import distinct_rows, unseen_rows
 from tillsight.sinks.folders import Folder, VersionLog
 from tillsight.sinks.partitions import RANGE, Partition, in_ranges
 
@@ -106,8 +107,11 @@ class StoredTable:
         base = self._current()
         if base.has_applied(batch):
             return
-        unseen = without_keys_in(rows, self._near(base.partitions, rows, key), key) if base.partitions else rows
-        self._apply(base, unseen.distinct(), key, base.partitions, batch)
+        if base.partitions:
+            unseen = unseen_rows(rows, self._near(base.partitions, rows, key), key)
+        else:
+            unseen = distinct_rows(rows)
+        self._apply(base, unseen, key, base.partitions, batch)
 
     def rows_like(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share this key with any of the given rows."""
