@@ -10,6 +10,7 @@ from tillsight.functions.json_text import top_level_fields
 from tillsight.operators.sessions import repeated_views
 from tillsight.plans.joins import id_set, join_summary
 from tillsight.plans.lineage import materialize
+from tillsight.plans.shares import distinct_rows, grouped
 from tillsight.sources.documents import ORDERS, current_documents
 from tillsight.sources.schemas import SESSION_ID, VIEW_ID
 
@@ -48,6 +49,13 @@ def _orphans(check: str, rows: DataFrame, offender: str, parents: DataFrame, key
     return _findings(rows.join(parents.select(key), key, "left_anti"), offender, **{check: F.lit(True)})
 
 
+def _mentions_per_session(**tables: DataFrame) -> DataFrame:
+    """Each session id with its number of rows in each named table."""
+    ids = (table.select(SESSION_ID, F.lit(number).alias("table")) for number, table in enumerate(tables.values()))
+    counts = (F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(tables))
+    return grouped(reduce(DataFrame.union, ids), [SESSION_ID], *counts)
+
+
 def integrity_findings(
     sessions: DataFrame,
     views: DataFrame,
@@ -66,21 +74,17 @@ def integrity_findings(
         F.count_if(F.col("is_primary_item") == 1).alias("primary_items"), F.sum("price_usd").alias("items_total")
     )
     owners = items.select("order_item_id", F.col("order_id").alias("item_order_id"))
-    # Matching a row per session, and going back to the log only for the few strays, spares it a shuffle.
-    unmatched = materialize(
-        sessions.select(SESSION_ID, F.lit(True).alias("known"))
-        .union(views.select(SESSION_ID, F.lit(False)))
-        .groupBy(SESSION_ID)
-        .agg(F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("viewed"))
-        .where(F.col("known") != F.col("viewed"))
-    )
-    stray_views = views.join(id_set(unmatched.where("viewed"), SESSION_ID), SESSION_ID).select(VIEW_ID).distinct()
+    # Matching session ids alone, and going back only for the few strays, spares the large tables a sorted join.
+    known, viewed, many_orders = F.col("sessions") > 0, F.col("views") > 0, F.col("orders") > 1
+    mentions = _mentions_per_session(sessions=sessions, views=views, orders=web_orders)
+    suspects = materialize(mentions.where(~known | ~viewed | many_orders))
+    unknown = id_set(suspects.where(~known), SESSION_ID)
+    stray_views = distinct_rows(views.join(unknown, SESSION_ID).select(VIEW_ID))
     parts = [
         _findings(repeated_views(views), VIEW_ID, F.col("surplus"), repeated_pageview=F.lit(True)),
         _findings(stray_views, VIEW_ID, pageview_unknown_session=F.lit(True)),
-        _findings(unmatched, SESSION_ID, session_without_pageview=F.col("known")),
-        _findings(web_orders.groupBy(SESSION_ID).count(), SESSION_ID, session_many_orders=repeats),
-        _orphans("order_unknown_session", web_orders, "order_id", sessions, SESSION_ID),
+        _findings(suspects, SESSION_ID, session_without_pageview=known & ~viewed, session_many_orders=many_orders),
+        _findings(web_orders.join(unknown, SESSION_ID), "order_id", order_unknown_session=F.lit(True)),
         _findings(
             orders.join(baskets, "order_id", "left"),
             "order_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.arithmetic import money_sum, or_zero
 from tillsight.functions.labels import channel
 from tillsight.functions.times import seconds_between
+from tillsight.plans.shares import grouped
 from tillsight.sources.schemas import SESSION_ID, URL, VIEW_ID
 
 EVENT_KEY = (SESSION_ID, "order_id")
@@ -36,7 +37,8 @@ def session_and_order_counts() -> list[Column]:
 
 def repeated_views(views: DataFrame) -> DataFrame:
     """The views that were delivered more than once, with their session and their ``surplus`` of rows."""
-    return views.groupBy(SESSION_ID, VIEW_ID).agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
+    ids = views.select(SESSION_ID, VIEW_ID)
+    return grouped(ids, ids.columns, (F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
 
 
 def session_facts(sessions: DataFrame, views: DataFrame, orders: DataFrame) -> DataFrame:
