@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward_shop import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import deliver
+from tests.tasks import OUTGROWN
 from tillsight import cli
 from tillsight.catalog import all_queries, plain_sql
 from tillsight.functions.times import moment
@@ -153,6 +154,16 @@ def test_a_time_with_a_third_of_a_large_table_stays_in_one_file(spark, tmp_path)
     assert sum(span[2] for span in spans) == 1_200_000 and max(span[3] for span in spans) < 150_000
 
 
+def test_a_long_log_is_sorted_by_time_in_tasks_of_bounded_size(spark, tmp_path, configure):
+    configure(OUTGROWN)
+    time = moment("2013-03-10") + F.make_dt_interval(secs=F.col("id") % 1_500_000)
+    rows = spark.range(0, 1_600_000, numPartitions=1).select(time.alias("at"))
+    files = layout.cluster_by_range(rows, "at", str(tmp_path)).groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in files.agg(F.min("at"), F.max("at"), F.count("*")).collect())
+    assert sum(span[2] for span in spans) == 1_600_000 and max(span[2] for span in spans) < 700_000
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_clustering_again_forgets_the_earlier_tables_but_keeps_their_files(spark, tmp_path):
     first = layout.cluster_by_key({"ids": spark.range(9)}, "id", str(tmp_path), buckets=2)["ids"].bucketed.inputFiles()
     tables = spark.sql("SHOW TABLES").count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import date_of
 from tillsight.jobs.batching import side_by_side
+from tillsight.plans.shares import Shares
 from tillsight.sinks.folders import Folder, VersionLog, job_folder
 from tillsight.sinks.stored import store
 from tillsight.sources.schemas import SESSION_ID, VIEW_ID
@@ -118,10 +119,13 @@ def open_clustered(spark: SparkSession, path: str) -> dict[str, ClusteredTable]:
 def cluster_by_range(rows: DataFrame, column: str, path: str, files: int | None = None) -> DataFrame:
     """Store the rows sorted by a column, in files whose ranges do not overlap, so a range filter skips most.
 
-    Copies of a row cross the shuffle as one row with their number, and are written out again at the end.
+    Unless it is given, the number of files grows with the rows, so that each task sorts a bounded share.
+    A row with very many copies crosses the shuffle once with their number, and is written out again at the end.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ranged = counted.repartitionByRange(files, column) if files else counted.repartitionByRange(column)
+    shares = Shares.of(rows, rows.columns)
+    counted = shares.frequent.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    single = shares.ordinary.withColumn("_copies", F.lit(1))
+    ranged = counted.union(single).repartitionByRange(files or shares.tasks, column)
     copies, first = F.col("_copies"), F.col("_first")
     expanded = (
         ranged.sortWithinPartitions(column)
