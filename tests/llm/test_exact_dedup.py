@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import defaultdict
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import CLASHING, awkward_rows, documents
+from tests.tasks import work_done
 from tillsight.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, sha256
+from tillsight.plans import joins
 
 
 def deliver(folder, name, rows):
@@ -58,6 +61,28 @@ def test_the_state_outlasts_a_stop_and_catches_late_copies(spark, tmp_path, powe
     assert (len(state), doc_id, file.rpartition("/")[2], place, rows) == (4, 9, "early.parquet", 1, 2)
 
 
+def test_a_repeated_text_is_shuffled_once_and_the_corpus_read_three_times(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made up for the test: random digits, which a shuffle cannot compress.
+    texts = [random.Random(seed).randbytes(10_000).hex() for seed in range(50)]
+    rows = list(enumerate(texts * 2 + [f"alone {number}" for number in range(900)]))
+    deliver(tmp_path / "in", "all.parquet", rows)
+    with work_done(spark) as work:
+        marked = mark_exact_duplicates(spark, str(tmp_path / "in"))
+        assert sum(row.kept for row in marked.select("doc_id", "kept").collect()) == 950
+    assert work["bytes_shuffled"] < 1.25 * sum(len(text) for _, text in rows)
+    assert work["rows_read"] < 4 * len(rows)
+
+
+def test_null_and_repeated_rows_are_decided_alike_if_nothing_is_broadcast(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    rows = [(None, None), (1, ""), (2, None), (None, "x"), (3, "a"), (3, "b"), (4, "ab"), (4, "ab")]
+    for name in ("first.parquet", "again.parquet"):
+        deliver(tmp_path / "in", name, rows)
+    assert_decided(mark_exact_duplicates(spark, str(tmp_path / "in"), digest=F.length), rows * 2)
+
+
 def test_kept_rows_come_back_unchanged(spark):
     extra = (*CLASHING, "kept")
     table = documents(spark, [(1, "a"), (2, "a"), (3, None), (4, "b"), (4, "b")], extra)

@@ -1,6 +1,10 @@
 """How a result's work is divided among tasks."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stands for any fixed number of partitions that a table has outgrown.
@@ -14,3 +18,17 @@ def most_rows_in_a_task(rows: DataFrame) -> int:
 def groups_whole_splits(rows: DataFrame) -> bool:
     """Whether the plan's last branch holds its input in an aggregate before any shuffle."""
     return "Aggregate" in rows._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of all its stages."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work["rows_read"] += stage.inputRecords()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+        work["bytes_shuffled"] += stage.shuffleWriteBytes()

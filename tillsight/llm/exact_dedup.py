exact_duplicates: send each repeated text to the comparison once

Symptom: Shuffle grew faster than the corpus (power 1.23 from 0.10 to 0.51 GB), and every text was read and hashed five times.
Evidence: Once the index outgrew a broadcast, the texts of repeated digests were shuffled twice in full (70 and 74 MB) and the kept texts twice more (27 MB each).
Fix: Store the rows of repeated digests once, locate the kept rows without their texts, then shuffle kept texts and copies once each. The streaming state and the byte comparison stay.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 315 -> 264 s, shuffle 0.22 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.82 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 638 -> 530 s, shuffle 3.28 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 30.30 -> 18.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 169 MB; with hot keys, at 0.6 GB of input CPU 242 -> 197 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.54 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -93,11 +93,21 @@ def _decisions(spark: SparkSession, path: str, folder: str, digest: Digest, repl
 
 def _checked(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Add each hit's ``group_size`` and ``last`` entry. Rows unlike their digest's keeper are grouped by bytes."""
-    contents = hits.select("digest", "entry", or_empty("row.text").cast("binary").alias("bytes"))
-    fetched = index.join(contents.toDF("digest", "keeper", "kept_bytes"), ["digest", "keeper"])
-    unlike = F.when(~F.col("bytes").eqNullSafe(F.col("kept_bytes")), F.col("bytes")).alias("unlike")
-    members = materialize(
-        join_summary(contents, fetched, "digest", "left").select("entry", F.struct("digest", unlike).alias("group"))
-    )
+    hits = materialize(hits.withColumn("number", F.monotonically_increasing_id()))
+    members = materialize(_compared(hits, index))
     groups = members.groupBy("group").agg(F.max("entry").alias("last"), F.count("*").alias("group_size"))
-    return hits.join(join_summary(members, groups, "group").drop("group"), "entry")
+    return hits.join(join_summary(members, groups, "group").select("number", "last", "group_size"), "number")
+
+
+def _compared(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Each numbered hit's ``group``: its digest, and its bytes if they are not the keeper's.
+
+    The keepers are located without their texts, so that a text is sent to the comparison only once.
+    """
+    keepers = id_set(hits.join(index.withColumnRenamed("keeper", "entry"), ["digest", "entry"]), "number")
+    marked = hits.join(keepers.withColumn("is_keeper", F.lit(True)), "number", "left")
+    content = or_empty("row.text").cast("binary")
+    fetched = marked.where("is_keeper").select("digest", content.alias("kept_bytes"))
+    contents = marked.select("number", "digest", "entry", F.when(F.isnull("is_keeper"), content).alias("bytes"))
+    unlike = F.when(~F.col("bytes").eqNullSafe(F.col("kept_bytes")), F.col("bytes")).alias("unlike")
+    return contents.join(fetched, "digest", "left").select("number", "entry", F.struct("digest", unlike).alias("group"))
