@@ -54,6 +54,38 @@ def test_the_lander_value_follows_from_another_tests_pages(make):
     assert_same_rows(lander_experiment.sessions_since_test(sessions, views, retired_early), [(6,)])
 
 
+def test_the_lander_test_may_start_in_a_session_far_from_its_traffic(make):
+    views = make.views(
+        "website_pageview_id website_session_id pageview_url",
+        *[(1, 1, "/home"), (2, 900, "/lander-1"), (3, 2, "/home"), (4, 3, "/lander-1"), (5, 4, None)] * 2,
+    )
+    sessions, orders = make.paid_sessions(1, 2, 3, 4), make.orders("website_session_id", 3, None)
+    assert_same_rows(lander_experiment.lander_test_value(sessions, views, orders), [(2, 0, 1, 1, 2, 2, 2, 0.5)])
+    no_traffic = lander_experiment.lander_test_value(make.sessions(), views, orders)
+    assert_same_rows(no_traffic, [(2, None, None, None, None, 0, None, None)])
+
+
+def test_the_old_landing_page_may_be_retired_after_its_test(make):
+    starts = ["2012-07-01", "2012-07-01", "2012-09-01", "2012-10-01"]
+    sessions = make.sessions("created_at utm_source utm_campaign", *((at, "gsearch", "nonbrand") for at in starts))
+    views = make.journeys(["/lander-1"], ["/home"], ["/home"], ["/lander-1"], ["/home"])
+    value = lander_experiment.lander_test_value(sessions, views, make.orders("website_session_id", 1))
+    assert_same_rows(value, [(1, 0, 1, 1, 3, 1, 1, 0.25)])
+
+
+def test_the_billing_test_and_its_month_keep_their_own_views(make):
+    views = make.views(
+        "website_pageview_id website_session_id pageview_url created_at",
+        (1, 1, "/billing", "2012-09-11"),
+        (2, 2, "/billing-2", "2012-09-11"),
+        (3, 3, "/billing-2", "2012-09-10"),
+        (4, 3, None, DURING_BILLING_TEST),
+        *[(5, 3, "/billing-2", "2012-11-27")] * 2,
+    )
+    orders = make.orders("website_session_id price_usd", (1, 50), (1, None), (2, 60), (3, 900), (None, 7))
+    assert_same_rows(billing_experiment.billing_test_value(views, orders), [(50, 60, 10, 2, 20)])
+
+
 def test_the_z_score_matches_a_worked_example(make):
     views, orders = billing_trial(make, [1] * 40 + [None] * 60, [1] * 60 + [None] * 40)
     result = significance.conversion_z_test(significance.billing_arms(views), orders)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward_shop import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import deliver
-from tests.tasks import OUTGROWN
+from tests.tasks import OUTGROWN, work_done
 from tillsight import cli
 from tillsight.catalog import all_queries, plain_sql
 from tillsight.functions.times import moment
@@ -58,6 +58,32 @@ def test_the_suite_resumes_with_only_the_unfinished_reports(spark, shops, tmp_pa
         assert row_counts[report.__name__] == written.count()
 
 
+PAID = {"utm_source": "gsearch", "utm_campaign": "nonbrand"}
+BILLING_AND_LANDING = [
+    {SESSION_ID: 1, "pageview_url": url, "created_at": "2012-11-01"} for url in ("/billing", "/lander-1")
+]
+
+
+@pytest.mark.parametrize(
+    "table, rows, reports, passes",
+    [
+        ("website_sessions", [{}], [queries.channel_conversion, queries.session_order_trend], 1),
+        ("website_sessions", [PAID], [queries.funnel_counts_and_rates], 1),
+        ("shop_orders", [{SESSION_ID: 1}], [queries.page_clickthrough, queries.session_order_trend], 1),
+        ("website_pageviews", BILLING_AND_LANDING, [queries.billing_test_value, queries.lander_test_value], 2),
+    ],
+)
+def test_the_suite_does_not_read_a_table_again_for_the_same_step(spark, tmp_path, table, rows, reports, passes):
+    few = {"website_sessions": [PAID], "website_pageviews": [{SESSION_ID: 1, "pageview_url": "/products"}]}
+    for name, content in (dict.fromkeys(SHOP_TABLES, []) | few | {table: rows * 1000}).items():
+        deliver(tmp_path / "in", name, content)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with work_done(spark) as work:
+        run_report_suite(spark, str(tmp_path / "in"), str(tmp_path / "out"), reports)
+    assert work["rows_read"] // (len(rows) * 1000) == passes
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
 def test_the_suite_redoes_a_report_when_the_input_has_changed(spark, tmp_path):
     for table in SHOP_TABLES:
         deliver(tmp_path / "in", table, [])

@@ -7,12 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.definitions import LANDER_TEST
 from tillsight.jobs.batching import side_by_side
 from tillsight.operators import queries
+from tillsight.operators.lander_experiment import sessions_during
+from tillsight.operators.sessions import orders_per_session
+from tillsight.operators.traffic import monthly_traffic
+from tillsight.plans.lineage import reusing
 from tillsight.sinks.folders import job_folder
 from tillsight.sinks.stored import Batch, StoredTable
-from tillsight.sources.schemas import SHOP_TABLES
-from tillsight.sources.tables import input_fingerprint, load_table
+from tillsight.sources.schemas import SESSION_ID, SHOP_TABLES
+from tillsight.sources.tables import Shop, input_fingerprint, load_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -51,7 +56,17 @@ def run_report_suite(
         output = StoredTable(spark, f"{folder}/{report.__name__}")
         return row_count(report.__name__, published(output, lambda: report(spark, data_dir), this_input))
 
-    return reduce(DataFrame.union, side_by_side(spark, publish, reports))
+    with reusing(*_repeated_steps(Shop(spark, data_dir))):
+        return reduce(DataFrame.union, side_by_side(spark, publish, reports))
+
+
+def _repeated_steps(shop: Shop) -> list[DataFrame]:
+    """What the reports would compute more than once. Each has at most a row per session."""
+    return [
+        orders_per_session(shop.orders),
+        monthly_traffic(shop.sessions, shop.orders),
+        sessions_during(shop.sessions, LANDER_TEST).select(SESSION_ID),
+    ]
 
 
 def published(output: StoredTable, report: Callable[[], DataFrame], this_input: Batch) -> DataFrame:

@@ -8,6 +8,7 @@ from tillsight.functions.arithmetic import MONEY, money_per, money_sum, ratio
 from tillsight.functions.times import created
 from tillsight.operators.sessions import with_orders
 from tillsight.plans.joins import left_join_many
+from tillsight.plans.lineage import materialize
 from tillsight.sources.schemas import SESSION_ID, URL
 
 VERSION = "billing_version_seen"
@@ -62,6 +63,12 @@ def billing_view_count(views: DataFrame, test: BillingTest = BILLING_TEST, dedup
     return counted.agg(F.count("*").alias("billing_sessions_past_month"))
 
 
+def _narrowed(views: DataFrame, test: BillingTest) -> DataFrame:
+    """The views of either page during the test or the month on which it is valued, read once for both uses."""
+    in_either = created(after=test.after, before=test.before) | created(start=test.month_start, end=test.month_end)
+    return materialize(views.where(F.col(URL).isin(*test.pages) & in_either).select(SESSION_ID, URL, "created_at"))
+
+
 def billing_test_value(
     views: DataFrame, orders: DataFrame, test: BillingTest = BILLING_TEST, dedupe_views: bool = False
 ) -> DataFrame:
@@ -69,6 +76,7 @@ def billing_test_value(
 
     With ``dedupe_views``, reloads inflate neither the revenue nor the traffic.
     """
+    views = _narrowed(views, test)
     per_session = ratio("revenue" if dedupe_views else "revenue_by_view", "sessions", MONEY)
     return (
         _revenue_by_version(views, orders, test)

@@ -112,11 +112,22 @@ def sessions_since_test(sessions: DataFrame, views: DataFrame, test: LanderTest
 
 
 def _narrowed(sessions: DataFrame, views: DataFrame, test: LanderTest) -> tuple[DataFrame, DataFrame, LanderTest]:
-    """The test's traffic, the views near it, and the test with its start, each read once for repeated use."""
-    [(start,)] = views.sparkSession.range(1, numPartitions=1).select(_start(views, test)).collect()
+    """The test's traffic, the views that bear on it, and the test with its start, each read once for repeated use.
+
+    One pass over the log keeps all views near the tested sessions, the old page's views near any of the
+    traffic, and the new page's views, of which the first may belong to any session.
+    """
     wanted = tagged(test.traffic) & (created(before=test.before) | created(before=test.valued_before))
     traffic = materialize(sessions.where(wanted).select(SESSION_ID, "created_at", "utm_source", "utm_campaign"))
-    nearby = materialize(within_id_range(views, traffic, SESSION_ID).select(SESSION_ID, VIEW_ID, URL))
+    session, tested = F.col(SESSION_ID), F.when(created(before=test.before), F.col(SESSION_ID))
+    first_tested, last_tested, first, last = traffic.agg(
+        F.min(tested), F.max(tested), F.min(session), F.max(session)
+    ).first()
+    needed = session.between(first_tested, last_tested) | ((F.col(URL) == test.control) & session.between(first, last))
+    if test.first_pageview_id is None:
+        needed |= F.col(URL) == test.treatment
+    nearby = materialize(views.where(needed).select(SESSION_ID, VIEW_ID, URL))
+    [(start,)] = views.sparkSession.range(1, numPartitions=1).select(_start(nearby, test)).collect()
     return traffic, nearby, replace(test, first_pageview_id=start)
 
 

@@ -29,6 +29,31 @@ def _session_order_pairs() -> Column:
     return F.greatest("orders", F.lit(1))
 
 
+def monthly_traffic(sessions: DataFrame, orders: DataFrame, channels: Mapping[str, Column] | None = None) -> DataFrame:
+    """By the session's month: sessions, session-order pairs, orders and revenue, and each channel's pairs and orders.
+
+    The conversion and trend reports both roll this up. Run alone, each computes only the columns that it uses.
+    """
+    channels = channels or marketing_channels()
+    month = F.trunc(date_of(), "month").alias("month_start")
+    marked = sessions.select(SESSION_ID, month, *(holds.alias(name) for name, holds in channels.items()))
+    per_channel = [
+        F.sum(F.when(F.col(name), count)).alias(f"{name}_{suffix}")
+        for name in channels
+        for suffix, count in (("pairs", _session_order_pairs()), ("orders", F.col("orders")))
+    ]
+    return (
+        with_orders(marked, orders)
+        .groupBy("month_start")
+        .agg(
+            *session_and_order_counts(),
+            F.sum(_session_order_pairs()).alias("pairs"),
+            money_sum("revenue").alias("revenue"),
+            *per_channel,
+        )
+    )
+
+
 def channel_conversion(
     sessions: DataFrame, orders: DataFrame, channels: Mapping[str, Column] | None = None, grain: str = "quarter"
 ) -> DataFrame:
@@ -38,13 +63,16 @@ def channel_conversion(
     orders counts once for each, which keeps the rates at or below 1.
     """
     channels = channels or marketing_channels()
-    marked = sessions.select(SESSION_ID, *period_keys(grain), *(holds.alias(name) for name, holds in channels.items()))
 
     def conversion(name: str) -> Column:
-        ordered = F.sum(F.when(F.col(name), F.col("orders")))
-        return ratio(ordered, F.sum(F.when(F.col(name), _session_order_pairs()))).alias(f"{name}_conv_rate")
+        return ratio(F.sum(f"{name}_orders"), F.sum(f"{name}_pairs")).alias(f"{name}_conv_rate")
 
-    return with_orders(marked, orders).groupBy("year", grain).agg(*map(conversion, channels)).orderBy("year", grain)
+    return (
+        monthly_traffic(sessions, orders, channels)
+        .groupBy(*period_keys(grain, "month_start"))
+        .agg(*map(conversion, channels))
+        .orderBy("year", grain)
+    )
 
 
 def session_order_trend(
@@ -54,11 +82,11 @@ def session_order_trend(
 
     With ``distinct=False`` a session counts once per order, as it does in ``channel_conversion``.
     """
-    session_count = F.count("*") if distinct else F.sum(_session_order_pairs())
+    session_count = F.sum("sessions" if distinct else "pairs")
     order_count, revenue = F.sum("orders"), money_sum("revenue")
     return (
-        with_orders(sessions.select(SESSION_ID, *period_keys(grain)), orders)
-        .groupBy("year", grain)
+        monthly_traffic(sessions, orders)
+        .groupBy(*period_keys(grain, "month_start"))
         .agg(
             session_count.alias("sessions"),
             order_count.alias("orders"),

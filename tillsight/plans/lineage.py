@@ -1,7 +1,10 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tillsight.session import shared_folder
@@ -13,6 +16,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def reusing(*results: DataFrame) -> Iterator[None]:
+    """Within the block, each result is computed on first use and then serves every plan that contains it.
+
+    Results are kept on the executors' disks, and a lost part is computed again. One that builds on another
+    must come after it. Those that were cached before stay as they are.
+    """
+    own = [rows.persist(StorageLevel.DISK_ONLY) for rows in results if rows.storageLevel == StorageLevel.NONE]
+    try:
+        yield
+    finally:
+        for rows in reversed(own):
+            rows.unpersist()
+
+
 def write_out(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for loops that join their own results again and again.
 
