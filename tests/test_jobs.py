@@ -217,6 +217,19 @@ def test_the_trend_reads_only_files_that_it_has_not_applied(spark, tmp_path):
     assert_same_rows(refresh_monthly_trend(*arguments), [(2012, 7, 31, 1, 5)])
 
 
+def test_the_first_trend_reads_its_input_and_its_log_once_each(spark, tmp_path):
+    deliver(tmp_path / "in", "website_sessions", [{}] * 3000)
+    orders = [{SESSION_ID: 1, "price_usd": 5}, {SESSION_ID: 3000}, {SESSION_ID: None, "price_usd": 7}]
+    for _ in range(2):
+        deliver(tmp_path / "in", "shop_orders", orders)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with work_done(spark) as work:
+        trend = refresh_monthly_trend(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(trend, [(2012, 7, 3000, 2, 5)])
+    assert work["rows_read"] // 3000 == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
 def test_the_upsert_reads_only_new_exports_and_rewrites_only_what_they_beat(spark, tmp_path):
     def export(line_id: int, night: str, order_id: int):
         doc = json.dumps({"order_id": order_id, "created_at": "2013-01-01 00:00:00"})

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.tasks import work_done
+from tillsight.plans.lineage import reusing
 from tillsight.session import shared_folder
 from tillsight.sinks.folders import job_folder
 from tillsight.sinks.staging import stage
@@ -110,6 +112,32 @@ def test_a_batch_with_a_straggler_opens_only_its_own_partitions(spark, table, pa
     assert ".parquet" not in Path(table.path, "versions", "00000002.json").read_text()
 
 
+def test_a_batch_beyond_all_stored_keys_is_not_joined_with_them(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.append_unseen(spark.range(1000), ["id"], Batch("feed"))
+    with work_done(spark) as work:
+        table.append_unseen(spark.range(1000, 101_000), ["id"], Batch("feed", 1))
+        assert table.earlier_rows(["id"]).isEmpty()
+    # Once to drop copies, and once to be written in ranges.
+    assert work["rows_shuffled"] // 100_000 == 2
+    assert table.read().count() == 101_000
+
+
+@pytest.mark.parametrize("shared_id", [None, 5])
+def test_batches_that_meet_only_in_a_null_or_a_last_key_are_still_compared(table, pairs, shared_id):
+    table.append_unseen(pairs((1, "a"), (5, "b"), (shared_id, "a")), ["id", "value"], Batch("feed"))
+    table.append_unseen(pairs(*[(shared_id, "a"), (shared_id, None), (9, "a")] * 2), ["id", "value"], Batch("feed", 1))
+    assert_same_rows(table.last_added(), [(shared_id, None), (9, "a")])
+    assert_same_rows(table.earlier_rows(["id"]), [(None, "a")] if shared_id is None else [(5, "a"), (5, "b")])
+
+
+def test_rows_seen_before_are_skipped_while_the_table_is_cached(table, pairs):
+    table.append_unseen(pairs((1, "a")), ["id"], Batch("feed"))
+    with reusing(table.read()):
+        table.append_unseen(pairs((1, "a"), (2, "b")), ["id"], Batch("feed", 1))
+    assert_same_rows(table.last_added(), [(2, "b")])
+
+
 def test_compacting_keeps_rows_and_progress(table, pairs):
     for number in range(3):
         table.append_unseen(pairs((number, "a")), ["id"], Batch("feed", number))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import or_zero
+from tillsight.plans.lineage import reusing
 from tillsight.sinks.stored import Batch
 
 ApplyBatch = Callable[[DataFrame, Batch], None]
@@ -30,14 +31,18 @@ def in_order_of_arrival(table: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def first_in_parts(apply: ApplyBatch, batches: int) -> ApplyBatch:
-    """Apply a stream's first delivery, which holds all history, as several batches, so that a stop loses less."""
+    """Apply a stream's first delivery, which holds all history, as several batches, so that a stop loses less.
+
+    Filters do not reach a stream's files, so the delivery is read once and kept until its last part is applied.
+    """
 
     def apply_delivery(rows: DataFrame, batch: Batch) -> None:
         if batch.number > 0:
             apply(rows, batch)
             return
-        for number, part in enumerate(in_order_of_arrival(rows, batches)):
-            apply(part, Batch(f"{batch.feed} in {batches} parts", number))
+        with reusing(rows):
+            for number, part in enumerate(in_order_of_arrival(rows, batches)):
+                apply(part, Batch(f"{batch.feed} in {batches} parts", number))
 
     return apply_delivery
 

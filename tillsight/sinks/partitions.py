@@ -27,6 +27,11 @@ class Partition(NamedTuple):
             return True
         return self.low is not None and cover.overlaps(self.low, self.high)
 
+    def may_overlap(self, other: "Partition") -> bool:
+        if self.rows is None or other.rows is None or (self.has_null and other.has_null):
+            return True
+        return self.low is not None and other.low is not None and self.low <= other.high and other.low <= self.high
+
 
 def in_ranges(rows: DataFrame, column: str, stored_rows: int, folder: str) -> tuple[DataFrame, list[Partition]]:
     """Add to each row the number of its range, and describe the partitions that the ranges make in a folder.

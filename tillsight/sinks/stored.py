@@ -107,8 +107,10 @@ class StoredTable:
         base = self._current()
         if base.has_applied(batch):
             return
-        if base.partitions:
-            unseen = unseen_rows(rows, self._near(base.partitions, rows, key), key)
+        cover = Cover.of(rows, key[0]) if base.partitions else None
+        nearby = [partition for partition in base.partitions if partition.may_hold(cover)]
+        if nearby:
+            unseen = unseen_rows(rows, self._load(nearby).where(cover.holds()), key)
         else:
             unseen = distinct_rows(rows)
         self._apply(base, unseen, key, base.partitions, batch)
@@ -129,8 +131,10 @@ class StoredTable:
     def earlier_rows(self, key: Sequence[str]) -> DataFrame:
         """The rows from before the last ``append_unseen`` that share this key with any row that it added."""
         version = self._current()
+        if not any(old.may_overlap(new) for old in version.kept for new in version.added):
+            return self._load([])
         added = self._load(version.added)
-        return with_keys_in(self._near(version.kept, added, key), added, key) if version.kept else self._load([])
+        return with_keys_in(self._near(version.kept, added, key), added, key)
 
     def merge(
         self,
